@@ -149,8 +149,9 @@ def union_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
 def union_by_grain(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unmerged fund series and holdings cells as one dataset in long form."""
     tables = read_tables(spark, data_dir, "fund_obs", "holding_rows")
-    series = staged.usable_rows(tables["fund_obs"], FUND_SERIES)
-    holdings = staged.holding_cells(tables["holding_rows"]).withColumn("num", F.col("cell.num"))
+    fund_obs, holding_rows = map(cleaning.drop_redeliveries, tables.values())
+    series = staged.usable_rows(fund_obs, FUND_SERIES)
+    holdings = staged.holding_cells(holding_rows).withColumn("num", F.col("cell.num"))
     dataset = merge.union_by_grain([(FUND_SERIES, series), (FUND_HOLDINGS, holdings)])
     return dataset.select(*CELL_KEY, "num", "path")
 
