@@ -6,7 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-CELL_FIELDS = {"num": "double", "text": "string", "ts": "timestamp_ntz", "flag": "boolean"}
+from panelspark.functions.constants import constant
+
+CELL_FIELDS = ("num", "text", "ts", "flag")
 CELL_TYPE = "struct<num:double,text:string,ts:timestamp_ntz,flag:boolean>"
 
 # Texts that stand for "no value". A dash pair, `--`, is a value.
@@ -49,7 +51,7 @@ def is_finite(number: Column) -> Column:
 def text_of(cell: Column, missing_texts: Sequence[str] = MISSING_TEXTS) -> Column:
     """The cell's text, or null if the cell is missing or of another kind."""
     text = cell["text"]
-    return F.when(~text.isin(*missing_texts), text)
+    return F.when(~F.array_contains(constant(missing_texts, "array<string>"), text), text)
 
 
 def is_present(cell: Column, missing_texts: Sequence[str] = MISSING_TEXTS) -> Column:
@@ -69,11 +71,9 @@ def blank_missing(cells: Column, missing_texts: Sequence[str] = MISSING_TEXTS) -
 
 def make_cell(field: str, value: Column) -> Column:
     """A cell with the value in the given field, or null if the value is null."""
-    fields = [
-        (value if name == field else F.lit(None)).cast(sql_type).alias(name)
-        for name, sql_type in CELL_FIELDS.items()
-    ]
-    return F.when(value.isNotNull(), F.struct(*fields))
+    unset = F.lit(None)
+    fields = [value if name == field else unset for name in CELL_FIELDS]
+    return F.when(value.isNotNull(), F.struct(*fields).cast(CELL_TYPE))
 
 
 def number_cell(number: Column) -> Column:

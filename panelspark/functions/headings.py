@@ -1,5 +1,7 @@
 """Headings of tagged sheets, such as `holder_ratio [日期]2023-03-31 [单位]%`."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,14 +20,21 @@ def parse_heading(heading: Column) -> Column:
     """
     unescaped = F.replace(heading, F.lit(CARRIAGE_RETURN), F.lit(" "))
     spaced = F.regexp_replace(F.concat(F.lit(" "), unescaped), r"(?U)\s+", " ")
-    dates = F.transform(F.regexp_extract_all(spaced, F.lit(_DATE_TAG)), _real_date)
-    return F.when(
-        F.forall(dates, F.isnotnull),
-        F.struct(
-            F.trim(F.regexp_replace(spaced, _DATE_TAG, "")).alias("indicator"),
-            F.try_element_at(dates, F.lit(-1)).alias("obs_date"),
-        ),
-    )
+    return _let(spaced, _parse_tokens)
+
+
+def _parse_tokens(spaced: Column) -> Column:
+    def parsed(dates: Column) -> Column:
+        indicator = F.trim(F.regexp_replace(spaced, _DATE_TAG, "")).alias("indicator")
+        obs_date = F.try_element_at(dates, F.lit(-1)).alias("obs_date")
+        return F.when(F.forall(dates, F.isnotnull), F.struct(indicator, obs_date))
+
+    return _let(F.transform(F.regexp_extract_all(spaced, F.lit(_DATE_TAG)), _real_date), parsed)
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, evaluating the value once however often it is used."""
+    return F.transform(F.array(value), use)[0]
 
 
 def _real_date(text: Column) -> Column:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from panelspark.functions.constants import constant
 from panelspark.grains import Period
 
 # The closing month of the first to fourth quarter (季), and of the interim and annual report (报).
@@ -19,8 +20,7 @@ _VALID_LABEL = (
 
 def report_period_end(label: Column) -> Column:
     """The last day of a period such as `2023年一季报` or `2023年中报`, or null if it is unknown."""
-    months = QUARTER_MONTHS | REPORT_MONTHS
-    month_of = F.create_map(*[F.lit(part) for entry in months.items() for part in entry])
+    month_of = constant(QUARTER_MONTHS | REPORT_MONTHS, "map<string,int>")
     year = F.substring(label, 1, 4).try_cast("int")
     month = F.try_element_at(month_of, F.substring(label, 6, 1))
     return F.when(label.rlike(_VALID_LABEL), F.last_day(F.make_date(year, month, F.lit(1))))

@@ -33,8 +33,8 @@ def classify_held_out(features: DataFrame, labels: DataFrame) -> DataFrame:
     rows = materialize(named.union(constant).join(labels.hint("merge"), "item", "left"))
     classes, overall = _fit(rows)
 
-    own = classes.select("feature", "label", F.col("n").alias("own_n"), F.col("mean").alias("own_mean"))
-    rivals = classes.select("feature", F.col("label").alias("candidate"), "n", "mean")
+    own = classes.select("feature", "label", own_n="n", own_mean="mean")
+    rivals = classes.select("feature", "n", "mean", candidate="label")
     scored = join_lookup(rows, overall, ["feature"], ["item"])
     scored = join_lookup(scored, own, ["feature", "label"], ["item"], "left")
     scored = join_lookup(scored, rivals, ["feature"], ["item"], "left")
@@ -72,7 +72,7 @@ def report_accuracy(predictions: DataFrame, folder: str) -> float | None:
 
 
 def _fit(rows: DataFrame) -> tuple[Lookup, Lookup]:
-    """Size and mean per feature and class; centre, variance and scatter within classes per feature."""
+    """Each feature's size and mean by class, and its centre, variance and within-class scatter."""
     classes = Lookup.of(
         rows.groupBy("feature", "label").agg(
             F.count("*").alias("n"), F.avg("x").alias("mean"), F.var_pop("x").alias("variance")
@@ -85,4 +85,4 @@ def _fit(rows: DataFrame) -> tuple[Lookup, Lookup]:
         F.expr("sum(if(label is null, 0, n * variance))").alias("scatter"),
         F.expr("sum(if(label is null, 0, n))").alias("n_labelled"),
     )
-    return Lookup(classes.table.where(F.isnotnull("label")), classes.small), Lookup.of(overall)
+    return classes.where(F.isnotnull("label")), Lookup.of(overall)

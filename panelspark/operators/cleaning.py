@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelspark.functions.cells import is_finite, is_present
-from panelspark.grains import SOURCE_ORDER
+from panelspark.grains import SOURCE_ORDER, SOURCE_ROW
 from panelspark.layouts import FOOTER_MARK
 from panelspark.operators.columns import all_filled
 
@@ -22,6 +22,20 @@ def drop_redeliveries(rows: DataFrame) -> DataFrame:
     return rows.dropDuplicates([name for name in SOURCE_ORDER if name in rows.columns])
 
 
+def count_source_cells(cells: DataFrame, group: Sequence[str], into: str = "n_cells") -> DataFrame:
+    """Count each group's cells, redeliveries once.
+
+    A spreadsheet row's columns are gathered as the bits of a number before the shuffle, which thus
+    carries rows rather than cells.
+    """
+    return (
+        cells.groupBy(*dict.fromkeys([*group, *SOURCE_ROW]), F.shiftright("col_no", 6))
+        .agg(F.expr("bit_or(shiftleft(1L, col_no & 63))").alias("_seen"))
+        .groupBy(*group)
+        .agg(F.sum(F.bit_count("_seen")).alias(into))
+    )
+
+
 def drop_trailing_columns(rows: DataFrame, n: Column | int) -> DataFrame:
     """Cut the sheet's last `n` columns, whatever they hold. Short rows may lose nothing."""
     width = F.greatest(F.col("width") - n, F.lit(0))

@@ -18,7 +18,7 @@ SETTLED = 0.002
 
 
 def k_means(points: DataFrame, key: str, features: Sequence[str], k: int) -> DataFrame:
-    """Add a `cluster_no` below `k`. Every iteration reads `points`, which should be materialized."""
+    """Add a `cluster_no` below `k`. Each iteration reads `points`, so materialize them."""
     sample = points.orderBy(F.xxhash64(key), key).select(*features).take(SEED_SAMPLE)
     if not sample:
         return points.withColumn("cluster_no", F.lit(0))

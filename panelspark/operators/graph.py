@@ -76,10 +76,8 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
 
 def _number_arcs(arcs: DataFrame, nodes: Lookup) -> DataFrame:
     """Arcs between node numbers, each with its share of the sender's score and a salt for hubs."""
-    senders = nodes.select("graph", F.col("node").alias("src"), "id", "ways", "strength")
-    receivers = nodes.select(
-        "graph", F.col("node").alias("dst"), F.col("id").alias("to_id"), F.col("ways").alias("to_ways")
-    )
+    senders = nodes.select("graph", "id", "ways", "strength", src="node")
+    receivers = nodes.select("graph", dst="node", to_id="id", to_ways="ways")
     arcs = join_lookup(arcs, senders, ["graph", "src"], ["dst"])
     return join_lookup(arcs, receivers, ["graph", "dst"], ["src"]).select(
         "id",
@@ -90,17 +88,15 @@ def _number_arcs(arcs: DataFrame, nodes: Lookup) -> DataFrame:
     )
 
 
-def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    offers = edges.select(
-        F.explode(F.array("src", "dst")).alias("node"), F.col("dst").alias("candidate")
-    )
-    lowest = F.min_by("candidate", F.struct(F.xxhash64(F.lit(seed), "candidate"), "candidate"))
-    return offers.groupBy("node").agg(lowest.alias("leader"))
+def _choose_leaders(stars: DataFrame, seed: int) -> DataFrame:
+    """The lowest-hashing centre among the stars that each node is part of."""
+    lowest = F.min_by("dst", F.struct(F.xxhash64(F.lit(seed), "dst"), "dst"))
+    return stars.groupBy(F.col("src").alias("node")).agg(lowest.alias("leader"))
 
 
 def _between_leaders(edges: DataFrame, leaders: Lookup) -> DataFrame:
     for end, other in (("src", "dst"), ("dst", "src")):
-        named = leaders.select(F.col("node").alias(end), F.col("leader").alias(f"{end}_leader"))
+        named = leaders.select(**{end: "node", f"{end}_leader": "leader"})
         edges = join_lookup(edges, named, [end], [other])
     ends = ("src_leader", "dst_leader")
     ordered = edges.select(F.least(*ends).alias("src"), F.greatest(*ends).alias("dst"))
@@ -114,21 +110,21 @@ def _local_stars(edges: DataFrame, seed: int) -> DataFrame:
     """
     hashes = [F.xxhash64(F.lit(seed), end).alias(f"{end}_hash") for end in ("src", "dst")]
     hashed = edges.where("src != dst").select("src", "dst", *hashes)
-    return hashed.mapInArrow(_contract_chunks, "src string, dst string")
+    return hashed.mapInArrow(_stars_by_chunk, "src string, dst string")
 
 
-def _contract_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _stars_by_chunk(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     chunk = []
     for batch in batches:
         chunk.append(batch)
         if sum(map(len, chunk)) >= EDGES_PER_CHUNK:
-            yield _contract(pa.Table.from_batches(chunk))
+            yield _stars(pa.Table.from_batches(chunk))
             chunk = []
     if chunk:
-        yield _contract(pa.Table.from_batches(chunk))
+        yield _stars(pa.Table.from_batches(chunk))
 
 
-def _contract(edges: pa.Table) -> pa.RecordBatch:
+def _stars(edges: pa.Table) -> pa.RecordBatch:
     ends = pa.concat_arrays([*edges["src"].chunks, *edges["dst"].chunks]).dictionary_encode()
     codes = ends.indices.to_numpy()
     hashes = np.empty(len(ends.dictionary), np.int64)

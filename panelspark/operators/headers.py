@@ -1,13 +1,16 @@
 """Read each sheet's header once, judge its shape, and attach it to the sheet's data rows."""
 
+from dataclasses import asdict
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelspark.functions.cells import blank_missing
+from panelspark.functions.constants import constant
 from panelspark.functions.headings import parse_heading
 from panelspark.functions.periods import report_period_end
 from panelspark.grains import SHEET
-from panelspark.layouts import DEFAULT_RULES, SERIES, SUMMARY, TAGGED, ExportRules, Loader
+from panelspark.layouts import DEFAULT_RULES, SERIES, SUMMARY, TAGGED, ExportRules, Layout, Loader
 from panelspark.operators.columns import compute_once
 from panelspark.operators.joins import Lookup
 
@@ -15,6 +18,12 @@ from panelspark.operators.joins import Lookup
 BLOCK_ROWS = 4096
 _BLOCK = f"row_no div {BLOCK_ROWS}"
 
+_SETTINGS = """map<string, struct<
+    entity string, layout string, unlabelled int, code_header string,
+    last_header_row int, data_from int, key_columns int, filler_columns int,
+    drops_footer boolean, needs_complete_rows boolean
+>>"""
+
 
 def describe_sheets(rows: DataFrame, rules: ExportRules = DEFAULT_RULES) -> DataFrame:
     """One row per sheet of routed sheet rows.
@@ -24,19 +33,15 @@ def describe_sheets(rows: DataFrame, rules: ExportRules = DEFAULT_RULES) -> Data
     `labels` has one struct per value column: its `obs_date` and `indicator` where the header gives
     them, and the `fault` that a value below an unusable header would have.
     """
-
-    def header_row(row_no: int) -> Column:
-        cells = blank_missing(F.col("cells"), rules.missing_texts)
-        return F.when(F.col("row_no") == row_no, cells)
-
+    cells = blank_missing(F.col("cells"), rules.missing_texts)
     sheets = (
         rows.select(
             *SHEET,
             "loader",
             "row_no",
             F.size("cells").alias("width"),
-            header_row(1).alias("upper"),
-            header_row(2).alias("lower"),
+            F.when(F.expr("row_no = 1"), cells).alias("upper"),
+            F.when(F.expr("row_no = 2"), cells).alias("lower"),
         )
         .groupBy(*SHEET, "loader")
         .agg(
@@ -47,11 +52,9 @@ def describe_sheets(rows: DataFrame, rules: ExportRules = DEFAULT_RULES) -> Data
             F.collect_set(F.expr(_BLOCK)).alias("blocks"),
         )
     )
-    settings = F.create_map(
-        *[part for loader in rules.loaders for part in (F.lit(loader.name), _settings(loader))]
-    )
+    settings = constant({loader.name: _settings(loader) for loader in rules.loaders}, _SETTINGS)
     sheets = sheets.select("*", F.inline(F.array(settings[F.col("loader")])))
-    return _label_columns(_judge_layout(sheets)).drop("upper", "lower")
+    return _label_columns(_judge_layout(sheets), rules).drop("upper", "lower")
 
 
 def bind_header(rows: DataFrame, sheets: DataFrame) -> DataFrame:
@@ -85,21 +88,8 @@ def header_catalog(sheets: DataFrame) -> DataFrame:
     )
 
 
-def _settings(loader: Loader) -> Column:
-    layout = loader.layout
-    settings = {
-        "entity": loader.entity,
-        "layout": layout.name,
-        "last_header_row": layout.last_header_row,
-        "data_from": layout.data_from,
-        "key_columns": layout.key_columns,
-        "filler_columns": layout.filler_columns,
-        "drops_footer": layout.drops_footer,
-        "needs_complete_rows": layout.needs_complete_rows,
-        "unlabelled": loader.unlabelled,
-        "code_header": loader.code_header,
-    }
-    return F.struct(*[F.lit(value).alias(name) for name, value in settings.items()])
+def _settings(loader: Loader) -> dict:
+    return {**asdict(loader), **asdict(loader.layout), "layout": loader.layout.name}
 
 
 def _judge_layout(sheets: DataFrame) -> DataFrame:
@@ -117,21 +107,27 @@ def _judge_layout(sheets: DataFrame) -> DataFrame:
     return compute_once(sheets, problem=problem, problem_col=column.cast("int"))
 
 
-def _label_columns(sheets: DataFrame) -> DataFrame:
-    layout = F.col("layout")
-    positions = F.expr("sequence(0, width - 1)")
-    upper = F.transform(positions, lambda col_no: F.get("upper", col_no))
-    labels = (
-        F.when(layout == SERIES.name, F.transform(upper, _date_label))
-        .when(layout == TAGGED.name, _heading_labels(upper))
-        .when(layout == SUMMARY.name, _two_level_labels(positions))
-        .otherwise(F.transform(upper, lambda cell: _label(indicator=cell["text"])))
-    )
+def _label_columns(sheets: DataFrame, rules: ExportRules) -> DataFrame:
+    layouts = dict.fromkeys(loader.layout for loader in rules.loaders)
+    labels = F.coalesce(*[F.when(F.col("layout") == it.name, _labels(it)) for it in layouts])
     n_values = F.expr("width - key_columns - filler_columns")
     value_labels = F.slice(labels, F.col("key_columns") + 1, n_values)
     return compute_once(sheets, labels=F.when(F.isnull("problem"), value_labels))
 
 
+def _labels(layout: Layout) -> Column:
+    """A label for every column of a sheet with this layout."""
+    positions = F.expr("sequence(0, width - 1)")
+    if layout.name == SUMMARY.name:
+        return _two_level_labels(positions)
+    upper = F.transform(positions, lambda col_no: F.get("upper", col_no))
+    if layout.name == SERIES.name:
+        return F.transform(upper, _date_label)
+    if layout.name == TAGGED.name:
+        return _heading_labels(upper)
+    return F.transform(upper, lambda cell: _label(indicator=cell["text"]))
+
+
 def _label(
     obs_date: Column | None = None, indicator: Column | None = None, fault: Column | None = None
 ) -> Column:

@@ -1,7 +1,7 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
@@ -40,9 +40,14 @@ class Lookup:
         limit = table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
         return cls(table, _uncompressed_bytes(table) < int(limit))
 
-    def select(self, *columns: Column | str) -> Self:
-        """Pick or rename columns, which cannot make the table larger."""
-        return type(self)(self.table.select(*columns), self.small)
+    def select(self, *kept: str, **renamed: str) -> Self:
+        """Pick columns, some as `new_name="old_name"`, which cannot make the table larger."""
+        aliases = [F.col(old).alias(new) for new, old in renamed.items()]
+        return replace(self, table=self.table.select(*kept, *aliases))
+
+    def where(self, condition: Column) -> Self:
+        """Pick rows, which cannot make the table larger."""
+        return replace(self, table=self.table.where(condition))
 
     def hinted(self) -> DataFrame:
         """The table, marked for a broadcast if it is small and for a sort-merge join otherwise."""
@@ -80,7 +85,7 @@ def join_lookup(
 def join_many(
     left: DataFrame, right: DataFrame | Lookup, on: Sequence[str], spread_by: Sequence[str]
 ) -> DataFrame:
-    """An inner join in which a key may be frequent on both sides, so its output needs many tasks."""
+    """An inner join whose output needs many tasks, as a key may be frequent on both sides."""
     per_task = min(MULTIPLYING_ROWS_PER_TASK, task_rows(left))
     return join_lookup(spread(left, *spread_by), right, on, spread_by, rows_per_task=per_task)
 

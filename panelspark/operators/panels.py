@@ -40,25 +40,26 @@ class PanelColumn:
         return as_number(exact) if self.value_type == "double" else as_text(exact)
 
 
-def profile_indicators(cells: DataFrame) -> DataFrame:
-    """Per grain and indicator of non-missing cells: `n_values`, `kind` and `value_type`.
+def cell_traits() -> dict[str, Column]:
+    """What `profile_indicators` needs to know about each non-missing `cell`."""
+    traits = {f"is_{field}": F.isnotnull(f"cell.{field}") for field in CELL_FIELDS}
+    return traits | {"is_numeric": as_number(F.col("cell")).isNotNull()}
+
+
+def profile_indicators(traits: DataFrame, *extra: Column) -> DataFrame:
+    """Per grain and indicator of rows with `cell_traits`: `kind`, `value_type` and `extra`.
 
     A column of numbers and numeric text is `double`. Any other mixture is `string`.
     """
-    cell = F.col("cell")
-
-    def always(value: Column) -> Column:
-        return F.every(value.isNotNull())
-
-    kinds = [F.when(always(cell[field]), field) for field in CELL_FIELDS]
-    return cells.groupBy("grain", "indicator").agg(
-        F.count("*").alias("n_values"),
-        F.coalesce(*kinds, F.lit(MIXED)).alias("kind"),
-        F.when(always(as_number(cell)), "double")
-        .when(always(cell["ts"]), "timestamp_ntz")
-        .when(always(cell["flag"]), "boolean")
+    kinds = [F.when(F.every(f"is_{field}"), field) for field in CELL_FIELDS]
+    value_type = (
+        F.when(F.every("is_numeric"), "double")
+        .when(F.every("is_ts"), "timestamp_ntz")
+        .when(F.every("is_flag"), "boolean")
         .otherwise("string")
-        .alias("value_type"),
+    )
+    return traits.groupBy("grain", "indicator").agg(
+        F.coalesce(*kinds, F.lit(MIXED)).alias("kind"), value_type.alias("value_type"), *extra
     )
 
 
@@ -69,7 +70,7 @@ def plan_columns(cells: DataFrame) -> dict[str, list[PanelColumn]]:
     such names gets a numbered suffix: `pe__2`.
     """
     profiles = defaultdict(dict)
-    for row in collect_column_rows(profile_indicators(cells)):
+    for row in collect_column_rows(profile_indicators(cells.withColumns(cell_traits()))):
         profiles[row.grain][row.indicator] = row
     return {
         grain: [

@@ -11,6 +11,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelspark.functions.constants import constant
 from panelspark.operators.joins import join_lookup
 from panelspark.operators.reshape import sort_by_key
 from panelspark.workspace import materialize
@@ -31,7 +32,7 @@ def number_rows(df: DataFrame, order: Sequence[str], into: str = "row_index") ->
     )
     sizes = dict(ranged.groupBy("_range").count().collect())
     starts = accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=1)
-    start = F.expr(f"array({', '.join(f'{n}L' for n in starts)})[_range]")
+    start = constant(list(starts), "array<long>")[F.col("_range")]
     return ranged.withColumn(into, start + F.col(into)).drop("_range")
 
 

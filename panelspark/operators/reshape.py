@@ -63,8 +63,7 @@ def pivot_indicators(
     Without `indicators`, all that occur are taken, in code point order.
     """
     if indicators is None:
-        found = collect_column_rows(long.select("indicator").dropna().distinct())
-        indicators = sorted(row.indicator for row in found)
+        indicators = indicator_names(long)
     wanted = long.where(F.col("indicator").isin(*indicators) & F.isnotnull(value))
     return pivot_values(wanted, keys, {name: (name, F.col(value)) for name in indicators})
 
@@ -94,6 +93,12 @@ def pivot_values(
     )
 
 
+def indicator_names(long: DataFrame) -> list[str]:
+    """The indicators of a long table in code point order."""
+    found = collect_column_rows(long.select("indicator").dropna().distinct())
+    return sorted(row.indicator for row in found)
+
+
 def collect_column_rows(columns: DataFrame) -> list[Row]:
     """Fetch a table with one row per future column, failing beyond `spark.sql.pivotMaxValues`."""
     limit = int(columns.sparkSession.conf.get("spark.sql.pivotMaxValues"))
@@ -105,8 +110,7 @@ def collect_column_rows(columns: DataFrame) -> list[Row]:
 
 def prune_empty_columns(wide: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Remove the indicator columns that are null or NaN in every row."""
-    filled = unpivot_indicators(wide, keys).select("indicator").distinct()
-    kept = {*keys, *[row.indicator for row in collect_column_rows(filled)]}
+    kept = {*keys, *indicator_names(unpivot_indicators(wide, keys))}
     return wide.select(*[exact_column(name) for name in wide.columns if name in kept])
 
 

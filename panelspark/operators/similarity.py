@@ -28,11 +28,10 @@ def similar_pairs(members: DataFrame, threshold: Fraction) -> DataFrame:
     """All pairs of owners in a scope whose sets reach the threshold, with `owner_a` < `owner_b`."""
     index = _SetIndex(members, threshold)
     twins = index.owners.table.groupBy("set_id", "size").count().where("count > 1")
-    matches = index.verify(index.candidates(index.prefixes, index.prefixes)).unionByName(
-        twins.selectExpr("set_id as set_a", "set_id as set_b", "size as n_shared", "size as n_either")
-    )
-    first = index.owners.select(F.col("set_id").alias("set_a"), "scope", F.col("owner").alias("a"))
-    second = index.owners.select(F.col("set_id").alias("set_b"), F.col("owner").alias("b"))
+    similar = index.verify(index.candidates(index.prefixes, index.prefixes))
+    matches = similar.union(twins.select("set_id", "set_id", "size", "size"))
+    first = index.owners.select("scope", set_a="set_id", a="owner")
+    second = index.owners.select(set_b="set_id", b="owner")
     half = join_many(first.table, matches, ["set_a"], ["a"])
     return (
         join_many(half, second, ["set_b"], ["a"])
@@ -96,13 +95,14 @@ class _SetIndex:
 
     def verify(self, pairs: DataFrame) -> DataFrame:
         """The pairs that do reach the threshold, with `n_shared` and `n_either`."""
-        items_a, items_b = (self.items.select(F.col("set_id").alias(s), "item") for s in _PAIR[::2])
+        items_a = self.items.select("item", set_a="set_id")
+        items_b = self.items.select("item", set_b="set_id")
         probes = join_lookup(materialize(pairs.distinct()), items_a, ["set_a"], ["set_b"])
         return (
             join_lookup(probes, items_b, ["set_b", "item"], ["set_a"], "left_semi")
             .groupBy(*_PAIR)
-            .count()
-            .selectExpr("set_a", "set_b", "count as n_shared", "size_a + size_b - count as n_either")
+            .agg(F.count("*").alias("n_shared"))
+            .selectExpr("set_a", "set_b", "n_shared", "size_a + size_b - n_shared as n_either")
             .where(_at_least(F.col("n_shared"), self.threshold, F.col("n_either")))
         )
 

@@ -17,7 +17,7 @@ def varies(value: Column | str) -> Column:
 
 
 def correlation(x: Column | str, y: Column | str) -> Column:
-    """The Pearson correlation of two filled columns, null instead of an error if one is constant."""
+    """The Pearson correlation of two filled columns: null, not an error, if one is constant."""
     spread = F.stddev_pop(x) * F.stddev_pop(y)
     return F.when(varies(x) & varies(y), F.try_divide(F.covar_pop(x, y), spread))
 

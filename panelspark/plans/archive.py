@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.functions.cells import cell_fields
+from panelspark.functions.constants import constant_table
 from panelspark.grains import CELL_KEY, ROW_KEY
 from panelspark.operators.columns import exact_column
 from panelspark.operators.merge import union_sheets
@@ -28,7 +29,7 @@ def newest_runs(runs: DataFrame, n: int) -> list[Row | None]:
     if not found:
         log.warning("no snapshot is finished")
     for run in found:
-        log.info("chose snapshot %d in %s, written at %s", run.snapshot_id, run.folder, run.written_at)
+        log.info("chose snapshot %d (%s) of %s", run.snapshot_id, run.folder, run.written_at)
     return found + [None] * (n - len(found))
 
 
@@ -46,10 +47,11 @@ def newest_dataset(runs: DataFrame, cells: DataFrame) -> DataFrame:
 
 def diff_datasets(old: DataFrame, new: DataFrame) -> DataFrame:
     """The cells that were `added`, `removed` or `changed` in kind or value, with both sides."""
-    sides = union_sheets([old.withColumnRenamed("cell", "old"), new.withColumnRenamed("cell", "new")])
+    sides = [old.withColumnRenamed("cell", "old"), new.withColumnRenamed("cell", "new")]
     outcome = F.when(F.isnull("old"), "added").when(F.isnull("new"), "removed").otherwise("changed")
     return (
-        sides.groupBy(*CELL_KEY)
+        union_sheets(sides)
+        .groupBy(*CELL_KEY)
         .agg(F.any_value("old", True).alias("old"), F.any_value("new", True).alias("new"))
         .where("not (old <=> new)")
         .select(
@@ -90,7 +92,8 @@ def publish_newest_run(runs: DataFrame, cells: DataFrame, store: str) -> Snapsho
 
 def publish_runs(runs: DataFrame, cells: DataFrame, store: str) -> None:
     """Save every run. The list of runs has a row per build and does not grow with the data."""
-    run_together(runs.sparkSession, [partial(publish_run, cells, run, store) for run in runs.collect()])
+    publications = [partial(publish_run, cells, run, store) for run in runs.collect()]
+    run_together(runs.sparkSession, publications)
 
 
 def snapshot_folder(store: str, snapshot_id: int) -> str:
@@ -102,7 +105,7 @@ def describe_store(spark: SparkSession, store: str) -> DataFrame:
     """What a reader finds in a store: the size of every finished snapshot's tables."""
     snapshots = list_snapshots(spark, store)
     if not snapshots:
-        return spark.createDataFrame([], _STORE_LISTING)
+        return constant_table(spark, [], _STORE_LISTING)
     return union_sheets(
         snapshot.sizes().select(
             F.lit(snapshot.snapshot_id).cast("long").alias("snapshot_id"),

@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.layouts import DEFAULT_RULES, ExportRules
-from panelspark.operators.joins import Lookup, join_lookup
+from panelspark.operators.joins import Lookup
 from panelspark.operators.merge import consolidate, union_sheets
 from panelspark.operators.routing import route_files, skipped_files
 from panelspark.plans.loading import FaultyExportsError, Load, load_sheet_rows, load_workbooks
 from panelspark.sources.snapshots import Snapshot, timestamped_folder, write_snapshot
 from panelspark.sources.workbooks import scan_workbooks
-from panelspark.workspace import materialize
+from panelspark.workspace import materialize, materialize_table
 
 log = logging.getLogger(__name__)
 
@@ -40,7 +40,7 @@ def build_dataset(
     strict: bool = False,
     rules: ExportRules = DEFAULT_RULES,
 ) -> Build:
-    """Turn a folder tree of workbooks into one saved dataset, by default in a timestamped folder."""
+    """Turn a tree of workbooks into one saved dataset, by default in a timestamped folder."""
     files = scan_workbooks(spark, input_folder)
     return build_from_files(files, output_folder or timestamped_folder(), strict, rules)
 
@@ -97,7 +97,7 @@ def build_strictly_with_retry(
 def _merge_and_save(load: Load, output_folder: str, strict: bool, **reports: DataFrame) -> Build:
     if strict:
         load.require_sound()
-    cells = materialize(consolidate([load.observations()]))
+    cells = materialize_table(consolidate([load.observations()]))
     reports = {"quarantine": load.faults, **reports}
     return Build(write_snapshot(cells, output_folder, reports=reports), cells)
 

@@ -20,14 +20,18 @@ from panelspark.grains import (
 )
 from panelspark.operators import normalize
 from panelspark.operators.checks import check_conversions
-from panelspark.operators.cleaning import drop_null_observations, drop_redeliveries
+from panelspark.operators.cleaning import (
+    count_source_cells,
+    drop_null_observations,
+    drop_redeliveries,
+)
 from panelspark.operators.columns import compute_once
 from panelspark.operators.merge import as_grain, consolidate, union_sheets
-from panelspark.operators.panels import profile_indicators
+from panelspark.operators.panels import cell_traits, profile_indicators
 from panelspark.plans.build import Build
 from panelspark.plans.staged import holding_cells, usable_rows
 from panelspark.sources.snapshots import write_snapshot
-from panelspark.workspace import materialize, save_table
+from panelspark.workspace import materialize_table, save_table
 
 # One file can feed two staged tables; the table's name then decides before the position does.
 STAGED_PRIORITY = ("path", "source_table", "sheet_no", "row_no", "col_no")
@@ -59,7 +63,7 @@ def merge_staged(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def consolidate_dataset(tables: Mapping[str, DataFrame], output_folder: str) -> Build:
     """Merge the staged tables into a snapshot, with the cells that do not convert in quarantine."""
-    cells = materialize(merge_staged(tables))
+    cells = materialize_table(merge_staged(tables))
     problems = conversion_problems(tables)
     reports = {} if problems is None else {"quarantine": problems}
     return Build(write_snapshot(cells, output_folder, reports=reports), cells)
@@ -67,9 +71,11 @@ def consolidate_dataset(tables: Mapping[str, DataFrame], output_folder: str) ->
 
 def infer_panel_schema(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The columns that the wide tables would have: order, type, and names that clash by case."""
-    distinct = {name: drop_redeliveries(rows) for name, rows in tables.items()}
+    traits = cell_traits()
+    cells = staged_observations(tables).withColumns(traits)
+    counts = count_source_cells(cells, ["source_table", "grain", "indicator", *traits])
     folded = F.translate("indicator", string.ascii_uppercase, string.ascii_lowercase)
-    return profile_indicators(staged_observations(distinct)).select(
+    return profile_indicators(counts, F.sum("n_cells").alias("n_values")).select(
         "grain",
         "indicator",
         F.row_number().over(Window.partitionBy("grain").orderBy("indicator")).alias("column_no"),
@@ -112,12 +118,11 @@ def label_tagged_cells(tagged_cells: DataFrame) -> DataFrame:
 
 
 def unpivot_holdings(holding_rows: DataFrame, quarantine_folder: str) -> DataFrame:
-    """One observation per figure of each holdings row. Rows with an invalid period are set aside."""
+    """One observation per figure of each holdings row. Invalid periods go to quarantine."""
     dated = normalize.resolve_report_periods(holding_rows)
     invalid = check_conversions(dated, "period_label", "obs_date").drop("obs_date")
-    drop_redeliveries(invalid).withColumn("problem", F.lit("bad_period")).write.parquet(
-        quarantine_folder
-    )
+    quarantined = drop_redeliveries(invalid).withColumn("problem", F.lit("bad_period"))
+    quarantined.write.parquet(quarantine_folder)
     cells = holding_cells(drop_redeliveries(holding_rows))
     return cells.select(*SOURCE_ROW, "indicator", *FUND_HOLDINGS.keys, "cell.num")
 

@@ -73,7 +73,8 @@ def top_funds_by_type(summary_cells: DataFrame, tagged_cells: DataFrame, k: int
     returns = returns.withColumn("league", F.struct("quarter_end", "fund_type"))
     best = top_rows(returns, ["league"], [F.desc("fund_return"), "fund_id"], k)
     sizes = returns.groupBy("league").agg(F.count("*").alias("n_peers"))
-    return best.join(sizes, "league").select("league.*", "place", "fund_id", "fund_return", "n_peers")
+    shown = ["league.*", "place", "fund_id", "fund_return", "n_peers"]
+    return best.join(sizes, "league").select(*shown)
 
 
 def fund_quarter_panel(

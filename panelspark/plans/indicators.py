@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelspark.functions.cells import as_number
+from panelspark.functions.constants import constant_table
 from panelspark.grains import SOURCE_ORDER
 from panelspark.operators.columns import exact_column, other_columns
 from panelspark.operators.joins import join_lookup
 from panelspark.operators.merge import union_sheets
 from panelspark.operators.normalize import split_tagged_labels
 from panelspark.operators.ranking import running_totals
-from panelspark.operators.reshape import collect_column_rows
+from panelspark.operators.reshape import indicator_names
 from panelspark.operators.statistics import correlation, moments
 from panelspark.plans import staged
 from panelspark.workspace import materialize
@@ -27,13 +28,12 @@ _QUARTILES = [0.25, 0.5, 0.75]
 
 
 def indicator_correlations(stock_obs: DataFrame) -> DataFrame:
-    """Pearson and Spearman correlations of every two indicators over the stock-months they share."""
+    """Pearson and Spearman correlations of every two indicators over their shared stock-months."""
     row = ["stock_id", "month_end"]
     values = staged.period_end_values(stock_obs, "stock_id", "month").drop("source_date")
-    values = materialize(
-        _panel_rows(values, row).select(*row, F.col("cells.indicator").alias("present"), F.inline("cells"))
-    )
-    names = [found.indicator for found in collect_column_rows(values.select("indicator").distinct())]
+    panel = _panel_rows(values, row)
+    values = materialize(panel.selectExpr(*row, "cells.indicator as present", "inline(cells)"))
+    names = indicator_names(values)
 
     # A value's rank depends on the partner, as only the rows that have the partner count.
     weights = {f"with_{slot}": name for slot, name in enumerate(names or [""])}
@@ -77,7 +77,7 @@ def principal_components(
                 (component, indicator, loading, float(size) / len(indicators), found.n)
                 for indicator, loading in zip(indicators, signed.tolist())
             ]
-    return stock_obs.sparkSession.createDataFrame(rows, _COMPONENTS)
+    return constant_table(stock_obs.sparkSession, rows, _COMPONENTS)
 
 
 def match_indicator_aliases(

@@ -5,7 +5,7 @@ unpivoted into values, the values are checked, and the files without any fault d
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -119,6 +119,7 @@ def routed_sheets(
     rows = keep_routed(sheet_rows, rules)
     if loaders:
         rows = rows.where(F.col("loader").isin(*loaders))
+        rules = replace(rules, loaders=tuple(it for it in rules.loaders if it.name in loaders))
     return cleaning.drop_redeliveries(rows), materialize(describe_sheets(rows, rules))
 
 

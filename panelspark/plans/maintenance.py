@@ -1,4 +1,4 @@
-"""Change saved tables in place of rebuilding them: add later exports, and withdraw bad ones."""
+"""Change saved tables instead of rebuilding them: add later exports, and withdraw bad ones."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +25,8 @@ def upsert_snapshot(previous: Snapshot | None, stock_obs: DataFrame, store: str)
     previous snapshot stays as it is. Returns the new stock series with each cell's `outcome`.
     """
     key = list(STOCK_SERIES.cell_key)
-    saved = previous.cells([STOCK_SERIES.name]) if previous else empty_dataset(stock_obs.sparkSession)
+    spark = stock_obs.sparkSession
+    saved = previous.cells([STOCK_SERIES.name]) if previous else empty_dataset(spark)
     incoming = merge_first_non_null(stock_obs, STOCK_SERIES.keys)
     outcome = (
         F.when(F.isnull("cell"), "inserted")
@@ -33,13 +34,9 @@ def upsert_snapshot(previous: Snapshot | None, stock_obs: DataFrame, store: str)
         .when(F.col("cell.num") == F.col("num"), "unchanged")
         .otherwise("updated")
     )
-    merged = materialize(
-        saved.select(*key, "cell")
-        .join(incoming, key, "full")
-        .select(
-            *key, F.coalesce(number_cell(F.col("num")), "cell").alias("cell"), outcome.alias("outcome")
-        )
-    )
+    cell = F.coalesce(number_cell(F.col("num")), "cell")
+    both = saved.select(*key, "cell").join(incoming, key, "full")
+    merged = materialize(both.select(*key, cell.alias("cell"), outcome.alias("outcome")))
     snapshot_id = previous.snapshot_id + 1 if previous else 1
     folder = snapshot_folder(store, snapshot_id)
     write_snapshot(as_grain(merged, STOCK_SERIES), folder, base=previous, snapshot_id=snapshot_id)
@@ -77,7 +74,9 @@ def refresh_quarter_ends(fund_obs: DataFrame, table_folder: str) -> DataFrame:
 def save_merged_series(stock_obs: DataFrame, table_folder: str) -> UpsertTable:
     """Save the merged stock series, with each winner's `path`, as a table that can be repaired."""
     merged = merge_first_non_null(stock_obs, STOCK_SERIES.keys, keep=["path"])
-    table = UpsertTable.create(merged.sparkSession, table_folder, merged.schema, STOCK_SERIES.cell_key)
+    table = UpsertTable.create(
+        merged.sparkSession, table_folder, merged.schema, STOCK_SERIES.cell_key
+    )
     table.upsert(merged)
     return table
 

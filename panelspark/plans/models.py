@@ -139,7 +139,8 @@ def impute_month_end_values(stock_obs: DataFrame) -> DataFrame:
     long-run mean is learned in two folds, each from the other's stocks. Without any such month, the
     stock's and then the market's mean price-to-book stand in.
     """
-    months = materialize(_with_other_months(staged.positive_panel(stock_obs, "stock_id", "month", ["close", "pb"])))
+    panel = staged.positive_panel(stock_obs, "stock_id", "month", ["close", "pb"])
+    months = materialize(_with_other_months(panel))
     base = F.col("base_ratio")
     features = {
         f"{name}_gap": _clip(F.coalesce(f"{name}_ratio", base) - base, -1, 1)
@@ -166,13 +167,13 @@ def impute_month_end_values(stock_obs: DataFrame) -> DataFrame:
 
 
 def _with_other_months(panel: DataFrame) -> DataFrame:
-    """Add the log `ratio` of price-to-book to price, and what the stock's other months say of it."""
+    """Add the log `ratio` of price-to-book to price, and what other months say of it."""
     in_time = Window.partitionBy("stock_id").orderBy("month_end")
     before = in_time.rowsBetween(Window.unboundedPreceding, -1)
     after = in_time.rowsBetween(1, Window.unboundedFollowing)
 
     def mean_of_others(value: Column) -> Column:
-        total = F.nvl(F.sum(value).over(before), F.lit(0)) + F.nvl(F.sum(value).over(after), F.lit(0))
+        total = F.zeroifnull(F.sum(value).over(before)) + F.zeroifnull(F.sum(value).over(after))
         return F.try_divide(total, F.count(value).over(before) + F.count(value).over(after))
 
     ratio = F.log("pb") - F.log("close")

@@ -65,7 +65,10 @@ def holdings_network_rank(holding_rows: DataFrame, iterations: int = 20) -> Data
         staged.positions(holding_rows, ["weight"])
         .where("weight > 0")
         .selectExpr(
-            "quarter_end as graph", "'fund ' || fund_id as src", "'stock ' || stock_id as dst", "weight"
+            "quarter_end as graph",
+            "'fund ' || fund_id as src",
+            "'stock ' || stock_id as dst",
+            "weight",
         )
     )
     return page_rank(edges, iterations).selectExpr(

@@ -49,7 +49,7 @@ def static_stock_profiles(tagged_cells: DataFrame) -> DataFrame:
 
 
 def filled_month_end_panel(stock_obs: DataFrame) -> DataFrame:
-    """A row for every month of each series' life, carrying the last value over months without one."""
+    """A row for every month of each series' life, carrying the last value over empty months."""
     values = period_end_values(stock_obs, "stock_id", "month")
     in_time = Window.partitionBy("stock_id", "indicator").orderBy("month_end")
     until_next = F.months_between(F.lead("month_end").over(in_time), "month_end").cast("int")

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelspark.grains import SOURCE_ORDER, Grain
-from panelspark.operators.cleaning import drop_null_observations, drop_redeliveries, is_observation
+from panelspark.operators.cleaning import count_source_cells, drop_null_observations, is_observation
 from panelspark.operators.columns import all_filled
-from panelspark.operators.joins import Lookup, join_lookup
+from panelspark.operators.joins import join_lookup
 from panelspark.operators.merge import first_by, union_sheets
 from panelspark.plans.staged import usable_rows
 from panelspark.workspace import materialize
@@ -63,12 +63,19 @@ def export_contribution(obs: DataFrame, grain: Grain) -> DataFrame:
     winners = materialize(
         first_by(usable_rows(obs, grain), key, SOURCE_ORDER, ["num", "path"], [_is_disputed()])
     )
-    disputed = Lookup.of_stored(winners.where("disputed").selectExpr(*key, "num as kept_num"))
-    rows = join_lookup(drop_redeliveries(obs), disputed, key, SOURCE_ORDER, "left")
-    offered = rows.groupBy("path").agg(
-        F.count("*").alias("n_cells"),
-        F.count_if(~is_observation(rows, key, "num")).alias("n_unusable"),
-        F.count_if(F.expr("num != kept_num and not isnan(num)")).alias("n_overruled"),
+    disputed = winners.where("disputed").selectExpr(*key, "num as kept_num")
+    fate = F.when(~is_observation(obs, key, "num"), "unusable").when(
+        F.col("num") != F.col("kept_num"), "overruled"
+    )
+    rows = join_lookup(obs, disputed, key, SOURCE_ORDER, "left").withColumn("fate", fate)
+    offered = (
+        count_source_cells(rows, ["path", "fate"], "n")
+        .groupBy("path")
+        .agg(
+            F.sum("n").alias("n_cells"),
+            F.expr("sum(if(fate = 'unusable', n, 0))").alias("n_unusable"),
+            F.expr("sum(if(fate = 'overruled', n, 0))").alias("n_overruled"),
+        )
     )
     won = winners.groupBy("path").agg(F.count("*").alias("n_won"))
     return (

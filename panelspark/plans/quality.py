@@ -8,7 +8,11 @@ from pyspark.sql import functions as F
 from panelspark.functions.cells import finite
 from panelspark.grains import FUND_HOLDINGS, SOURCE_ORDER, STOCK_SERIES, Grain
 from panelspark.operators.checks import check_unique_cells, check_unique_keys
-from panelspark.operators.cleaning import drop_null_observations, drop_redeliveries
+from panelspark.operators.cleaning import (
+    count_source_cells,
+    drop_null_observations,
+    drop_redeliveries,
+)
 from panelspark.operators.joins import Lookup, join_lookup
 from panelspark.operators.merge import union_sheets
 from panelspark.operators.normalize import snap_to_month_end
@@ -80,7 +84,8 @@ def indicator_profile(series: Mapping[Grain, DataFrame]) -> DataFrame:
 def series_gaps(stock_obs: DataFrame) -> DataFrame:
     """Runs of trading days that a stock's prices skip. A trading day is one with any price."""
     priced = materialize(_priced_days(stock_obs).distinct())
-    calendar = Lookup.of_stored(number_rows(priced.select("obs_date").distinct(), ["obs_date"], "day"))
+    trading_days = priced.select("obs_date").distinct()
+    calendar = Lookup.of_stored(number_rows(trading_days, ["obs_date"], "day"))
     following = F.lead("day").over(Window.partitionBy("stock_id").orderBy("day"))
     gaps = (
         join_lookup(priced, calendar, ["obs_date"], ["stock_id"])
@@ -98,6 +103,7 @@ def value_outliers(stock_obs: DataFrame, factor: float = 20, min_readings: int =
 
     A stock has one reading per indicator and day, so a group has at most 31.
     """
+    median = F.expr("(sizes[(n_readings - 1) div 2] + sizes[n_readings div 2]) / 2")
     months = (
         snap_to_month_end(staged.readings(stock_obs, "stock_id"), into="month_end")
         .groupBy("stock_id", "indicator", "month_end")
@@ -106,7 +112,7 @@ def value_outliers(stock_obs: DataFrame, factor: float = 20, min_readings: int =
             F.sort_array(F.collect_list(F.abs("num"))).alias("sizes"),
             F.collect_list(F.struct("obs_date", "num")).alias("readings"),
         )
-        .withColumn("typical", F.expr("(sizes[(n_readings - 1) div 2] + sizes[n_readings div 2]) / 2"))
+        .withColumn("typical", median)
         .where((F.col("n_readings") >= min_readings) & (F.col("typical") > 0))
     )
     size, typical = F.abs("num"), F.col("typical")
@@ -182,10 +188,10 @@ def approx_distinct_coverage(stock_obs: DataFrame) -> DataFrame:
 def sample_cells_for_audit(stock_obs: DataFrame, per_file: int = 5, seed: int = 0) -> DataFrame:
     """A uniform sample of each file's usable cells. A hash of the position makes it repeatable."""
     shown = [*SOURCE_ORDER[1:], "stock_id", "obs_date", "indicator", "num"]
-    rows = drop_redeliveries(staged.usable_rows(stock_obs, STOCK_SERIES).select("path", *shown))
+    rows = staged.usable_rows(stock_obs, STOCK_SERIES).select("path", *shown)
     lot = F.xxhash64(F.lit(seed), *SOURCE_ORDER)
-    drawn = top_rows(rows, ["path"], [lot, *SOURCE_ORDER[1:]], per_file, "draw_no")
-    sizes = rows.groupBy("path").agg(F.count("*").alias("n_cells"))
+    drawn = top_rows(rows.distinct(), ["path"], [lot, *SOURCE_ORDER[1:]], per_file, "draw_no")
+    sizes = count_source_cells(rows, ["path"])
     return drawn.join(sizes, "path").select("path", "draw_no", "n_cells", *shown)
 
 

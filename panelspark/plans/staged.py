@@ -10,14 +10,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelspark.functions.cells import is_finite, text_of
+from panelspark.functions.periods import period_end
 from panelspark.functions.ranks import PEER_RANK, rank_ratio
 from panelspark.grains import FUND_HOLDINGS, SOURCE_ORDER, SOURCE_ROW, Grain, Period
 from panelspark.operators.cleaning import drop_null_observations
 from panelspark.operators.columns import all_filled, compute_once
 from panelspark.operators.merge import first_by, merge_first_non_null
 from panelspark.operators.normalize import resolve_report_periods
-from panelspark.operators.reshape import pivot_indicators, unpivot_indicators
 from panelspark.operators.resample import resample_last
+from panelspark.operators.reshape import unpivot_indicators
 
 FIGURES = ("shares", "market_value", "weight", "locked_shares")
 MAIN_INDICATORS = ("close", "mkt_cap", "pb", "pe", "turnover", "volume")
@@ -60,13 +61,16 @@ def positive_panel(
     obs: DataFrame, security: str, period: Period, indicators: Sequence[str]
 ) -> DataFrame:
     """A row per id and period, with each indicator's latest reading above 0 as a column."""
-    keys = [security, "obs_date"]
-    latest = resample_last(positive_readings(obs, security, indicators), keys, period)
-    return pivot_indicators(latest, keys, indicators).withColumnRenamed("obs_date", f"{period}_end")
+    latest = [
+        F.max_by("num", F.when(F.col("indicator") == name, F.col("obs_date"))).alias(name)
+        for name in indicators
+    ]
+    end = period_end("obs_date", period).alias(f"{period}_end")
+    return positive_readings(obs, security, indicators).groupBy(security, end).agg(*latest)
 
 
 def positions(holding_rows: DataFrame, figures: Sequence[str] = ()) -> DataFrame:
-    """One row per `fund_id`, `quarter_end` and `stock_id`, with each figure's first finite value."""
+    """One row per `fund_id`, `quarter_end` and `stock_id`, with the first finite figures."""
     keys = ["fund_id", "quarter_end", "stock_id"]
     rows = resolve_report_periods(holding_rows, into="quarter_end").where(all_filled(keys))
     if not figures:
@@ -90,7 +94,8 @@ def attribute(tagged_cells: DataFrame, entity_type: str, heading: str) -> DataFr
     security = f"{entity_type}_id"
     rows = tagged_cells.where((F.col("entity_type") == entity_type) & (F.col("heading") == heading))
     rows = rows.withColumns({security: F.col("entity_id"), heading: text_of(F.col("cell"))})
-    return first_by(rows.where(all_filled([security, heading])), [security], SOURCE_ORDER, [heading])
+    texts = rows.where(all_filled([security, heading]))
+    return first_by(texts, [security], SOURCE_ORDER, [heading])
 
 
 def return_reports(summary_cells: DataFrame) -> DataFrame:

@@ -68,8 +68,8 @@ def cross_section_scores(stock_obs: DataFrame) -> DataFrame:
     spreads = values.groupBy(*peers).agg(
         F.avg("num").alias("mean"), F.when(varies("num"), F.stddev_samp("num")).alias("std")
     )
-    scored = join_lookup(rank_values(values, peers, "num", ["stock_id"]), spreads, peers, ["stock_id"])
-    return scored.selectExpr(
+    ranked = rank_values(values, peers, "num", ["stock_id"])
+    return join_lookup(ranked, spreads, peers, ["stock_id"]).selectExpr(
         "stock_id",
         *peers,
         "num",

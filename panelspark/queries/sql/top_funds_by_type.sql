@@ -1,4 +1,5 @@
-SELECT quarter_end, fund_type, row_number() OVER (peers ORDER BY fund_return DESC, fund_id) AS place,
+SELECT quarter_end, fund_type,
+       row_number() OVER (peers ORDER BY fund_return DESC, fund_id) AS place,
        fund_id, fund_return, count(*) OVER peers AS n_peers
 FROM ${reported_returns}
 LEFT JOIN ${fund_types} USING (fund_id)

@@ -29,7 +29,9 @@ def validate_holdings(holding_rows: DataFrame, folder: str) -> StreamJob:
         f"{folder}/quarantine": judged.where("status != 'accepted'"),
     }
     writers = [
-        checkpointed(drop_redeliveries(rows), output).format("parquet").option("path", f"{output}/table")
+        checkpointed(drop_redeliveries(rows), output)
+        .format("parquet")
+        .option("path", f"{output}/table")
         for output, rows in outputs.items()
     ]
 
