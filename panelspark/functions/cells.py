@@ -69,31 +69,30 @@ def blank_missing(cells: Column, missing_texts: Sequence[str] = MISSING_TEXTS) -
     return F.transform(cells, lambda cell: F.when(is_present(cell, missing_texts), cell))
 
 
-def make_cell(field: str, value: Column) -> Column:
-    """A cell with the value in the given field, or null if the value is null."""
-    unset = F.lit(None)
-    fields = [value if name == field else unset for name in CELL_FIELDS]
-    return F.when(value.isNotNull(), F.struct(*fields).cast(CELL_TYPE))
-
-
 def number_cell(number: Column) -> Column:
     """A cell holding the number, or null if the number is null or NaN."""
-    return make_cell("num", finite(number.cast("double")))
+    unset = F.lit(None)
+    return F.when(is_finite(number), F.struct(number, unset, unset, unset).cast(CELL_TYPE))
+
 
+def cell_sql(value: str, data_type: T.DataType) -> str:
+    """SQL that wraps a plain value as a cell of the matching kind. Cells pass through.
 
-def to_cell(value: Column, data_type: T.DataType) -> Column:
-    """Wrap a plain value as a cell of the matching kind. Cells pass through."""
+    It is text, not a `Column`, so that hundreds of columns can go to the JVM in one call.
+    """
     match data_type:
         case T.StructType():
-            return value.cast(CELL_TYPE)
+            return f"cast({value} as {CELL_TYPE})"
         case T.NumericType():
-            return number_cell(value)
+            kind, value = "num", f"nanvl(double({value}), null)"
         case T.BooleanType():
-            return make_cell("flag", value)
+            kind = "flag"
         case T.DateType() | T.TimestampType() | T.TimestampNTZType():
-            return make_cell("ts", value)
+            kind = "ts"
         case _:
-            return make_cell("text", value)
+            kind = "text"
+    fields = ", ".join(value if field == kind else "null" for field in CELL_FIELDS)
+    return f"if({value} is null, null, cast(struct({fields}) as {CELL_TYPE}))"
 
 
 def as_number(cell: Column, spelling: str = SCIENTIFIC_NUMBER) -> Column:

@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ def constant(value: object, sql_type: str) -> Column:
     The optimizer folds it into a literal. Building it from `lit` calls would take several trips to
     the JVM for each element.
     """
-    return F.from_json(F.lit(json.dumps(value)), sql_type)
+    return F.from_json(F.lit(json.dumps(value, default=date.isoformat)), sql_type)
 
 
 def constant_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from panelspark.functions.cells import number_cell
+
 # The name of the peer rank indicator in performance summaries.
 PEER_RANK = "同类排名"
 
@@ -31,6 +33,11 @@ def rank_ratio(cell: Column) -> Column:
     return F.when(ratio <= 1, ratio)
 
 
+def rank_cell(cell: Column) -> Column:
+    """A rank cell as a cell of its ratio, or null if the rank is invalid."""
+    return number_cell(rank_ratio(cell))
+
+
 def rank_problem(cell: Column) -> Column:
     """Why a rank cell that `rank_ratio` rejects is invalid."""
     text = cell["text"]

@@ -70,8 +70,9 @@ def drop_blank_rows(rows: DataFrame) -> DataFrame:
 def drop_footer_rows(
     rows: DataFrame, mark: str = FOOTER_MARK, among: Column | bool = True
 ) -> DataFrame:
-    """Drop the attribution lines among the chosen rows."""
-    return rows.where(~(F.lit(among) & is_footer_row(mark)))
+    """Among the chosen rows, drop the attribution lines and those that do not start with text."""
+    starts_with_text = F.get("cells", 0)["text"].isNotNull()
+    return rows.where(~F.lit(among) | (starts_with_text & ~is_footer_row(mark)))
 
 
 def keep_complete_rows(rows: DataFrame, among: Column | bool = True) -> DataFrame:

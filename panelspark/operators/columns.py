@@ -1,21 +1,24 @@
 """Small helpers for naming, testing and computing columns."""
 
-import operator
 from collections.abc import Iterable
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def quoted(name: str) -> str:
+    """A column name, which may contain dots or backticks, as SQL."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def exact_column(name: str) -> Column:
-    """The column of exactly this name, which may contain dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    """The column of exactly this name."""
+    return F.col(quoted(name))
 
 
 def all_filled(names: Iterable[str]) -> Column:
     """True where none of the named columns is null."""
-    return reduce(operator.and_, [F.isnotnull(exact_column(name)) for name in names])
+    return F.expr(" and ".join(f"{quoted(name)} is not null" for name in names))
 
 
 def other_columns(df: DataFrame, names: Iterable[str]) -> list[str]:
@@ -31,4 +34,6 @@ def compute_once(df: DataFrame, **columns: Column) -> DataFrame:
     with the output of a generator, even one that yields a single row.
     """
     computed = F.struct(*[column.alias(name) for name, column in columns.items()])
-    return df.select(*map(exact_column, other_columns(df, columns)), F.inline(F.array(computed)))
+    replaced = ", ".join(quoted(name) for name in df.columns if name in columns)
+    kept = F.expr(f"* except ({replaced})" if replaced else "*")
+    return df.select(kept, F.inline(F.array(computed)))

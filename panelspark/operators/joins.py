@@ -20,6 +20,8 @@ MULTIPLYING_ROWS_PER_TASK = 256
 
 # Any key beyond the heaviest 10,000 holds under a ten-thousandth of the rows and joins unsplit.
 MAX_HOT_KEYS = 10_000
+# The fixed size, in 64-bit words, of the bitmap that stands in for a large lookup's keys.
+SCREEN_WORDS = 1 << 21
 
 
 @dataclass(frozen=True)
@@ -66,20 +68,19 @@ def join_lookup(
 
     A lookup measured to be small is broadcast. Otherwise the rows of each hot key are dealt over
     several tasks by a hash of `spread_by`, and only those keys' lookup rows are replicated.
-    `spread_by` should tell a key's rows apart and come out the same when a task is retried.
+    `spread_by` should tell a key's rows apart and come out the same when a task is retried. Semi
+    and anti joins shuffle only the facts that a bitmap of the lookup's keys cannot rule out.
     """
     if isinstance(lookup, DataFrame):
         lookup = Lookup.of(lookup)
     keys = list(on)
     if lookup.small:
         return facts.join(lookup.hinted(), keys, how)
-
-    hot = F.broadcast(materialize(_hot_keys(facts, keys, rows_per_task or task_rows(facts))))
-    ways = F.coalesce("_ways", F.lit(1))
-    dealt = facts.join(hot, keys, "left").withColumn("_salt", salt(spread_by, ways))
-    copied = lookup.table.join(hot, keys, "left").withColumn("_salt", every_salt(ways))
-    joined = dealt.drop("_ways").join(copied.drop("_ways").hint("merge"), [*keys, "_salt"], how)
-    return joined.drop("_salt")
+    if how not in ("left_semi", "left_anti"):
+        return _join_salted(facts, lookup.table, keys, spread_by, how, rows_per_task)
+    doubtful, unmatched = _screen(facts, lookup.table, keys)
+    joined = _join_salted(doubtful, lookup.table, keys, spread_by, how, rows_per_task)
+    return joined if how == "left_semi" else joined.unionByName(unmatched)
 
 
 def join_many(
@@ -90,6 +91,13 @@ def join_many(
     return join_lookup(spread(left, *spread_by), right, on, spread_by, rows_per_task=per_task)
 
 
+def hot_keys(df: DataFrame, keys: Sequence[str], rows_per_task: int | None = None) -> DataFrame:
+    """The keys too frequent for one task, with the `_ways` to split each, ready to broadcast."""
+    ways = F.ceil(F.count("*") / (rows_per_task or task_rows(df)))
+    hot = df.groupBy(*keys).agg(ways.alias("_ways")).where("_ways > 1")
+    return F.broadcast(materialize(hot.orderBy(F.desc("_ways")).limit(MAX_HOT_KEYS)))
+
+
 def task_rows(df: DataFrame) -> int:
     """How many rows of one key a task takes before the key counts as hot."""
     return int(df.sparkSession.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
@@ -110,9 +118,33 @@ def spread(df: DataFrame, *columns: str) -> DataFrame:
     return df.repartition(task_count(df.sparkSession), *columns)
 
 
-def _hot_keys(facts: DataFrame, keys: Sequence[str], rows_per_task: int) -> DataFrame:
-    loads = facts.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_task).alias("_ways"))
-    return loads.where("_ways > 1").orderBy(F.desc("_ways")).limit(MAX_HOT_KEYS)
+def _join_salted(
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: list[str],
+    spread_by: Sequence[str],
+    how: str,
+    rows_per_task: int | None,
+) -> DataFrame:
+    hot = hot_keys(facts, keys, rows_per_task)
+    ways = F.coalesce("_ways", F.lit(1))
+    dealt = facts.join(hot, keys, "left").withColumn("_salt", salt(spread_by, ways))
+    copied = lookup.join(hot, keys, "left").withColumn("_salt", every_salt(ways))
+    joined = dealt.drop("_ways").join(copied.drop("_ways").hint("merge"), [*keys, "_salt"], how)
+    return joined.drop("_salt")
+
+
+def _screen(facts: DataFrame, lookup: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Without a shuffle, split the facts into those that may have a match and those that do not."""
+    digest = F.xxhash64(*[F.col(key).try_cast(facts.schema[key].dataType) for key in keys])
+    word, bit = F.pmod(F.shiftright(digest, 6), F.lit(SCREEN_WORDS)), F.pmod(digest, F.lit(64))
+    bitmap = materialize(
+        lookup.select(word.alias("_word"), bit.alias("_bit"))
+        .groupBy("_word")
+        .agg(F.expr("bit_or(shiftleft(1L, _bit))").alias("_bits"))
+    )
+    is_set = (word == F.col("_word")) & (F.getbit("_bits", bit) == 1)
+    return tuple(facts.join(F.broadcast(bitmap), is_set, how) for how in ("left_semi", "left_anti"))
 
 
 def _uncompressed_bytes(df: DataFrame) -> int:

@@ -3,17 +3,18 @@
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelspark.functions.cells import CELL_FIELDS, as_number, as_text
+from panelspark.functions.cells import CELL_FIELDS, CELL_TYPE, as_number, as_text
+from panelspark.functions.constants import constant
 from panelspark.grains import ROW_KEY
-from panelspark.operators.reshape import collect_column_rows, pivot_values
+from panelspark.operators.columns import compute_once
+from panelspark.operators.reshape import collect_column_rows, column_names, duplicate_error
 
 MIXED = "mixed"
-_RESERVED_NAMES = (*ROW_KEY, "path", "")
+_KEY_NAMES = (*ROW_KEY, "path")
 
 
 @dataclass(frozen=True)
@@ -29,9 +30,9 @@ class PanelColumn:
     kind: str
     value_type: str
 
-    def exact(self, cell: Column) -> Column:
-        """The value without loss: plain where the column has one kind, else the whole cell."""
-        return cell if self.kind == MIXED else cell[self.kind]
+    def exact(self, cell: str) -> str:
+        """SQL for a cell's value without loss: plain if the column has one kind, else the cell."""
+        return cell if self.kind == MIXED else f"{cell}.{self.kind}"
 
     def plain(self, exact: Column) -> Column:
         """An exact value as `value_type`."""
@@ -64,18 +65,14 @@ def profile_indicators(traits: DataFrame, *extra: Column) -> DataFrame:
 
 
 def plan_columns(cells: DataFrame) -> dict[str, list[PanelColumn]]:
-    """The columns of each grain that has cells, in code point order of their indicators.
-
-    Spark cannot store both `PE` and `pe`, nor an indicator named like a key, so the later of two
-    such names gets a numbered suffix: `pe__2`.
-    """
+    """The columns of each grain that has cells, in code point order of their indicators."""
     profiles = defaultdict(dict)
     for row in collect_column_rows(profile_indicators(cells.withColumns(cell_traits()))):
         profiles[row.grain][row.indicator] = row
     return {
         grain: [
             PanelColumn(indicator, name, found[indicator].kind, found[indicator].value_type)
-            for indicator, name in _column_names(sorted(found)).items()
+            for indicator, name in column_names(sorted(found), _KEY_NAMES).items()
         ]
         for grain, found in sorted(profiles.items())
     }
@@ -84,22 +81,29 @@ def plan_columns(cells: DataFrame) -> dict[str, list[PanelColumn]]:
 def pivot_cells(cells: DataFrame, keys: Sequence[str], columns: Sequence[PanelColumn]) -> DataFrame:
     """The panel of one grain's cells, with every value exact and the rows sorted by key.
 
-    Partitioning by key range first lets the pivot and the sort share a single shuffle.
+    Partitioning by key range first lets the pivot and the sort share a single shuffle. For values
+    other than numbers, `DataFrame.pivot` runs an aggregate per column on every row, which is very
+    slow for hundreds of indicators. Each key's cells are laid out in one array instead.
     """
-    values = {column.name: (column.indicator, column.exact(F.col("cell"))) for column in columns}
-    ranged = cells.select(*keys, "indicator", "cell").repartitionByRange(*keys)
-    return pivot_values(ranged, keys, values).sortWithinPartitions(*keys)
-
-
-def _column_names(indicators: Sequence[str]) -> dict[str, str]:
-    wanted = {indicator.casefold() for indicator in indicators}
-    taken = set(_RESERVED_NAMES)
-    names = {}
-    for indicator in indicators:
-        name = indicator
-        if name.casefold() in taken:
-            numbered = (f"{indicator}__{number}" for number in count(2))
-            name = next(option for option in numbered if option.casefold() not in taken | wanted)
-        taken.add(name.casefold())
-        names[indicator] = name
-    return names
+    indicators = constant([column.indicator for column in columns], "array<string>")
+    slot = F.array_position(indicators, F.col("indicator")).cast("int") - 1
+    entries = F.col("entries")
+
+    def after_gap(entry: Column, i: Column) -> Column:
+        gap = entry["slot"] - F.coalesce(F.get(entries, i - 1)["slot"], F.lit(-1)) - 1
+        padded = F.array_append(F.array_repeat(F.lit(None).cast(CELL_TYPE), gap), entry["cell"])
+        return F.when(gap >= 0, padded).otherwise(duplicate_error())
+
+    gathered = (
+        cells.select(*keys, slot.alias("slot"), "cell")
+        .repartitionByRange(*keys)
+        .groupBy(*keys)
+        .agg(F.sort_array(F.collect_list(F.struct("slot", "cell"))).alias("entries"))
+        .sortWithinPartitions(*keys)
+    )
+    values = [column.exact(f"get(row, {i})") for i, column in enumerate(columns)]
+    return (
+        compute_once(gathered, row=F.flatten(F.transform(entries, after_gap)))
+        .selectExpr(*keys, *values)
+        .toDF(*keys, *[column.name for column in columns])
+    )

@@ -28,7 +28,7 @@ def resample_last(
     original date becomes `source_date`. The rows must all have a value.
     """
     cell_key = [*keys, "indicator"]
-    keep = other_columns(long, cell_key) if keep is None else keep
+    keep = other_columns(long, [*cell_key, "source_date"]) if keep is None else keep
     end = period if isinstance(period, Column) else period_end("obs_date", period)
     moved = long.withColumn("source_date", F.col("obs_date")).withColumn("obs_date", end)
     return first_by(moved, cell_key, [F.expr(LATEST_FIRST), *ties], [*keep, "source_date"])

@@ -2,12 +2,14 @@
 
 from collections.abc import Mapping, Sequence
 from datetime import date, datetime
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from panelspark.functions.cells import CELL_TYPE, to_cell
-from panelspark.operators.columns import exact_column, other_columns
+from panelspark.functions.cells import CELL_TYPE, cell_sql
+from panelspark.functions.constants import constant
+from panelspark.operators.columns import exact_column, other_columns, quoted
 
 
 def unpivot_cells(rows: DataFrame, carry: Sequence[str]) -> DataFrame:
@@ -35,13 +37,14 @@ def unpivot_indicators(
     """
     if indicators is None:
         indicators = {name: name for name in other_columns(wide, keys)}
-    labels = {name: (indicator,) for name, indicator in indicators.items()}
+    labels = {name: {"indicator": indicator} for name, indicator in indicators.items()}
     return _stack(wide, keys, labels, "indicator:string")
 
 
 def unpivot_dates(wide: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Turn columns named by ISO dates or timestamps into `obs_date` and `cell` rows."""
-    dates = {name: (datetime.fromisoformat(name).date(),) for name in other_columns(wide, keys)}
+    names = other_columns(wide, keys)
+    dates = {name: {"obs_date": datetime.fromisoformat(name).date()} for name in names}
     return _stack(wide, keys, dates, "obs_date:date")
 
 
@@ -49,7 +52,8 @@ def unpivot_two_level(
     wide: DataFrame, keys: Sequence[str], labels: Mapping[str, tuple[str, date | None]]
 ) -> DataFrame:
     """Turn columns that `labels` maps to an indicator and a date into rows of those and `cell`."""
-    return _stack(wide, keys, labels, "indicator:string,obs_date:date")
+    named = {name: {"indicator": what, "obs_date": when} for name, (what, when) in labels.items()}
+    return _stack(wide, keys, named, "indicator:string,obs_date:date")
 
 
 def pivot_indicators(
@@ -60,37 +64,43 @@ def pivot_indicators(
 ) -> DataFrame:
     """One row per key with any of the indicators, and one column of `value` for each of them.
 
-    Without `indicators`, all that occur are taken, in code point order.
+    Without `indicators`, all that occur are taken, in code point order. Nothing is aggregated away:
+    two values for one key and indicator fail the job.
     """
-    if indicators is None:
-        indicators = indicator_names(long)
-    wanted = long.where(F.col("indicator").isin(*indicators) & F.isnotnull(value))
-    return pivot_values(wanted, keys, {name: (name, F.col(value)) for name in indicators})
+    names = indicator_names(long) if indicators is None else list(indicators)
+    only_value = F.when(F.count(value) > 1, duplicate_error()).otherwise(F.first(value, True))
+    return (
+        long.where(F.col("indicator").isin(names) & F.isnotnull(value))
+        # Both of the pivot's aggregations can use this one shuffle.
+        .repartition(*keys)
+        .groupBy(*keys)
+        .pivot("indicator", names)
+        .agg(only_value)
+        .toDF(*keys, *column_names(names, keys).values())
+    )
 
 
-def pivot_values(
-    long: DataFrame, keys: Sequence[str], columns: Mapping[str, tuple[str, Column]]
-) -> DataFrame:
-    """Pivot with a type of its own for each column; `columns` maps names to indicator and value.
+def column_names(indicators: Sequence[str], keys: Sequence[str]) -> dict[str, str]:
+    """A column name for each indicator, which is the indicator itself wherever possible.
 
-    Nothing is aggregated away: every input row must fill exactly one output cell, so two values
-    for one key and indicator fail the job.
+    Spark cannot tell `pe` from an earlier `PE` or from a key of that name, so it becomes `pe__2`.
     """
-    slots = [f"_slot{i}" for i in range(len(columns))]
-    picks = [
-        F.any_value(F.when(F.col("indicator") == indicator, value), True).alias(slot)
-        for slot, (indicator, value) in zip(slots, columns.values())
-    ]
-    flags = ", ".join(["false", *[f"{slot} is not null" for slot in slots]])
-    lossless = F.expr(f"_n_values = size(array_remove(array({flags}), false))")
-    complaint = F.concat(F.lit("an indicator occurs twice for "), F.to_json(F.struct(*keys)))
-    return (
-        long.groupBy(*keys)
-        .agg(F.count("*").alias("_n_values"), *picks)
-        .where(F.assert_true(lossless, complaint).isNull())
-        .drop("_n_values")
-        .toDF(*keys, *columns)
-    )
+    wanted = {indicator.casefold() for indicator in indicators}
+    taken = {"", *[key.casefold() for key in keys]}
+    names = {}
+    for indicator in indicators:
+        name = indicator
+        if name.casefold() in taken:
+            numbered = (f"{indicator}__{number}" for number in count(2))
+            name = next(option for option in numbered if option.casefold() not in taken | wanted)
+        taken.add(name.casefold())
+        names[indicator] = name
+    return names
+
+
+def duplicate_error() -> Column:
+    """Fails a pivot that would otherwise have to drop a value."""
+    return F.raise_error("an indicator occurs twice for one key; merge the rows before pivoting")
 
 
 def indicator_names(long: DataFrame) -> list[str]:
@@ -125,11 +135,14 @@ def sort_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _stack(
-    wide: DataFrame, keys: Sequence[str], labels: Mapping[str, tuple], label_fields: str
+    wide: DataFrame, keys: Sequence[str], labels: Mapping[str, dict], label_fields: str
 ) -> DataFrame:
     # `DataFrame.unpivot` takes the nullability of struct fields from the first column, which turns
     # later nulls into zeros. An array cast to the nullable type has no such trap.
-    cells = {name: to_cell(exact_column(name), wide.schema[name].dataType) for name in labels}
-    entries = [F.struct(*map(F.lit, labels[name]), cells[name].alias("cell")) for name in labels]
-    stacked = F.array(*entries).cast(f"array<struct<{label_fields},cell:{CELL_TYPE}>>")
-    return wide.select(*keys, F.inline(stacked)).where(F.isnotnull("cell"))
+    cells = ", ".join(cell_sql(quoted(name), wide.schema[name].dataType) for name in labels)
+    pairs = F.arrays_zip(
+        constant(list(labels.values()), f"array<struct<{label_fields}>>").alias("label"),
+        F.expr(f"cast(array({cells}) as array<{CELL_TYPE}>)").alias("cell"),
+    )
+    stacked = wide.select(*keys, F.inline(pairs)).where(F.isnotnull("cell"))
+    return stacked.select(*keys, "label.*", "cell")

@@ -13,7 +13,7 @@ from panelspark.operators.columns import exact_column
 from panelspark.operators.merge import union_sheets
 from panelspark.operators.panels import pivot_cells, plan_columns
 from panelspark.session import run_together
-from panelspark.sources.snapshots import Snapshot, list_snapshots, write_snapshot
+from panelspark.sources.snapshots import Snapshot, list_snapshots, snapshot_folder, write_snapshot
 
 log = logging.getLogger(__name__)
 
@@ -96,11 +96,6 @@ def publish_runs(runs: DataFrame, cells: DataFrame, store: str) -> None:
     run_together(runs.sparkSession, publications)
 
 
-def snapshot_folder(store: str, snapshot_id: int) -> str:
-    """Where a store keeps the snapshot with this id."""
-    return f"{store}/snapshot_{snapshot_id}"
-
-
 def describe_store(spark: SparkSession, store: str) -> DataFrame:
     """What a reader finds in a store: the size of every finished snapshot's tables."""
     snapshots = list_snapshots(spark, store)

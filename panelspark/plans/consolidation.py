@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelspark.functions.cells import as_text, cell_fields, is_present, number_cell
-from panelspark.functions.ranks import PEER_RANK, rank_problem, rank_ratio
+from panelspark.functions.ranks import PEER_RANK, rank_cell, rank_problem, rank_ratio
 from panelspark.grains import (
     CELL_KEY,
     FUND_HOLDINGS,
@@ -132,7 +132,7 @@ def normalize_peer_ranks(summary_cells: DataFrame) -> DataFrame:
     cell = F.col("cell")
     is_rank = F.col("indicator").eqNullSafe(PEER_RANK)
     rows = drop_redeliveries(summary_cells.where(is_present(cell)))
-    rows = compute_once(rows, converted=F.when(is_rank, number_cell(rank_ratio(cell))))
+    rows = compute_once(rows, converted=F.when(is_rank, rank_cell(cell)))
     outcome = (
         F.when(~is_rank, "untouched")
         .when(F.isnull("converted"), "invalid")
@@ -159,9 +159,7 @@ def _tagged_observations(tagged_cells: DataFrame) -> DataFrame:
 def _summary_observations(summary_cells: DataFrame) -> DataFrame:
     dated = normalize.resolve_report_periods(summary_cells)
     present = drop_null_observations(dated, FUND_SERIES.cell_key)
-    converted = normalize.transform_indicator(
-        present, PEER_RANK, lambda cell: number_cell(rank_ratio(cell))
-    )
+    converted = normalize.transform_indicator(present, PEER_RANK, rank_cell)
     return as_grain(converted.where(F.isnotnull("cell")), FUND_SERIES)
 
 

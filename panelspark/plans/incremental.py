@@ -15,7 +15,7 @@ from panelspark.plans.loading import load_workbooks
 from panelspark.session import run_together
 from panelspark.sources.snapshots import Snapshot, write_snapshot
 from panelspark.sources.upserts import UpsertTable
-from panelspark.workspace import materialize
+from panelspark.workspace import materialize, materialize_table
 
 FILES_PER_STEP = 100_000
 PROGRESS_FOLDER = "progress"
@@ -108,7 +108,7 @@ class ResumableBuild:
             "quarantine": self.dataset.quarantine.read(),
             "skipped": skipped_files(self.files, self.dataset.rules),
         }
-        cells = materialize(self.dataset.cells())
+        cells = materialize_table(self.dataset.cells())
         return write_snapshot(cells, self.output_folder, reports=reports)
 
     def _path_ranges(self, files_per_step: int) -> list[tuple[str, str]]:

@@ -10,9 +10,9 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelspark.functions.cells import blank_missing, number_cell
+from panelspark.functions.cells import blank_missing
 from panelspark.functions.periods import report_period_end
-from panelspark.functions.ranks import rank_ratio
+from panelspark.functions.ranks import rank_cell
 from panelspark.grains import CELL_KEY, FUND_HOLDINGS, KEY_TYPES, SHEET, SOURCE_ORDER, SOURCE_ROW
 from panelspark.layouts import DEFAULT_RULES, HOLDINGS, SERIES, SUMMARY, ExportRules
 from panelspark.operators import cleaning
@@ -25,7 +25,7 @@ from panelspark.operators.normalize import assign_grain, transform_indicator
 from panelspark.operators.reshape import unpivot_cells
 from panelspark.operators.routing import keep_routed
 from panelspark.sources.workbooks import read_sheets
-from panelspark.workspace import materialize
+from panelspark.workspace import materialize, materialize_table
 
 SHEET_FAULTS = (
     "layout",
@@ -95,7 +95,7 @@ def load_sheet_rows(
 ) -> Load:
     """Load decoded sheets, which may hold redelivered rows, with the named loaders or with all."""
     rows, sheets = routed_sheets(sheet_rows, loaders, rules)
-    values = materialize(extract_values(data_rows(rows, sheets, rules), rules))
+    values = materialize_table(extract_values(data_rows(rows, sheets, rules), rules))
     faults = materialize(summarize_faults(_fault_cases(sheets, values)))
     return Load(sheets.select("path", "loader"), sheets, values, faults)
 
@@ -104,7 +104,7 @@ def load_workbooks(files: DataFrame, rules: ExportRules = DEFAULT_RULES) -> Load
     """Decode and load the routed workbooks among `files`. The others are never opened."""
     decoded = read_sheets(keep_routed(files, rules))
     sheets = materialize(describe_sheets(keep_routed(decoded.rows, rules), rules))
-    values = materialize(extract_values(data_rows(decoded.rows, sheets, rules), rules))
+    values = materialize_table(extract_values(data_rows(decoded.rows, sheets, rules), rules))
     unreadable = decoded.unreadable().selectExpr("path", "'unreadable' as fault", "error as detail")
     faults = materialize(summarize_faults(union_sheets([_fault_cases(sheets, values), unreadable])))
     return Load(keep_routed(decoded.files.select("path"), rules), sheets, values, faults)
@@ -155,12 +155,8 @@ def extract_values(rows: DataFrame, rules: ExportRules = DEFAULT_RULES) -> DataF
             "date_fault": for_holdings(F.when(F.isnull("row_date"), "bad_period"), label["fault"]),
         }
     ).where(F.isnotnull("indicator"))
-    values = transform_indicator(
-        values,
-        rules.rank_indicator,
-        lambda cell: number_cell(rank_ratio(cell)),
-        among=layout == SUMMARY.name,
-    )
+    summary = layout == SUMMARY.name
+    values = transform_indicator(values, rules.rank_indicator, rank_cell, among=summary)
     values = assign_grain(values, "entity").withColumns(
         {
             "grain": for_holdings(F.lit(FUND_HOLDINGS.name), F.col("grain")),

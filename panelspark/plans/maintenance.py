@@ -9,9 +9,8 @@ from panelspark.operators.checks import key_faults, summarize_faults
 from panelspark.operators.joins import Lookup, join_lookup
 from panelspark.operators.merge import as_grain, merge_first_non_null
 from panelspark.operators.resample import LATEST_FIRST, resample_last
-from panelspark.plans.archive import snapshot_folder
 from panelspark.plans.staged import usable_rows
-from panelspark.sources.snapshots import Snapshot, empty_dataset, write_snapshot
+from panelspark.sources.snapshots import Snapshot, add_snapshot, empty_dataset
 from panelspark.sources.upserts import UpsertTable
 from panelspark.workspace import materialize, save_table
 
@@ -37,9 +36,7 @@ def upsert_snapshot(previous: Snapshot | None, stock_obs: DataFrame, store: str)
     cell = F.coalesce(number_cell(F.col("num")), "cell")
     both = saved.select(*key, "cell").join(incoming, key, "full")
     merged = materialize(both.select(*key, cell.alias("cell"), outcome.alias("outcome")))
-    snapshot_id = previous.snapshot_id + 1 if previous else 1
-    folder = snapshot_folder(store, snapshot_id)
-    write_snapshot(as_grain(merged, STOCK_SERIES), folder, base=previous, snapshot_id=snapshot_id)
+    add_snapshot(as_grain(merged, STOCK_SERIES), store, base=previous)
     return merged.select(*key, *cell_fields(), "outcome")
 
 

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelspark.grains import SOURCE_ORDER, Grain
@@ -10,6 +10,8 @@ from panelspark.operators.cleaning import count_source_cells, drop_null_observat
 from panelspark.operators.columns import all_filled
 from panelspark.operators.joins import join_lookup
 from panelspark.operators.merge import first_by, union_sheets
+from panelspark.operators.runs import collapse_runs
+from panelspark.operators.statistics import varies
 from panelspark.plans.staged import usable_rows
 from panelspark.workspace import materialize
 
@@ -119,31 +121,18 @@ def merge_as_known_on(obs: DataFrame, grain: Grain, cutoff: datetime) -> DataFra
 
 
 def value_revision_history(obs: DataFrame, security: str) -> DataFrame:
-    """Every version of every value, with the interval of export times in which it was current.
-
-    Rows are first reduced to one per cell and export time, so copies and overlapping files do not
-    lengthen the windows.
-    """
+    """Every version of every value, with the interval of export times in which it was current."""
     cell = [security, "obs_date", "indicator"]
     rows = drop_null_observations(obs, cell, "num")
     exports = first_by(rows, [*cell, "exported_at"], SOURCE_ORDER, ["num"])
-    in_time = Window.partitionBy(*cell).orderBy("exported_at")
-    whole = in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    starts = exports.withColumns(
-        {
-            "previous": F.lag("num").over(in_time),
-            "export_no": F.row_number().over(in_time),
-            "past_last": F.count("*").over(whole) + 1,
-        }
-    ).where("not (num <=> previous)")
-    next_start = F.coalesce(F.lead("export_no").over(in_time), "past_last")
-    return starts.select(
+    n_export_times = obs.select("exported_at").distinct().count()
+    return collapse_runs(exports, cell, "exported_at", "num", longest=n_export_times).selectExpr(
         *cell,
-        F.row_number().over(in_time).alias("version_no"),
+        "int(run_no) as version_no",
         "num",
-        F.col("exported_at").alias("valid_from"),
-        F.lead("exported_at").over(in_time).alias("valid_to"),
-        (next_start - F.col("export_no")).alias("n_exports"),
+        "start as valid_from",
+        "end as valid_to",
+        "length as n_exports",
     )
 
 
@@ -187,4 +176,4 @@ def _file_values(obs: DataFrame, grain: Grain) -> DataFrame:
 
 
 def _is_disputed() -> Column:
-    return (F.min("num") != F.max("num")).alias("disputed")
+    return varies("num").alias("disputed")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelspark.functions.cells import finite
-from panelspark.grains import FUND_HOLDINGS, SOURCE_ORDER, STOCK_SERIES, Grain
+from panelspark.grains import FUND_HOLDINGS, SHEET, SOURCE_ORDER, STOCK_SERIES, Grain
 from panelspark.operators.checks import check_unique_cells, check_unique_keys
 from panelspark.operators.cleaning import (
     count_source_cells,
@@ -15,8 +15,9 @@ from panelspark.operators.cleaning import (
 )
 from panelspark.operators.joins import Lookup, join_lookup
 from panelspark.operators.merge import union_sheets
-from panelspark.operators.normalize import snap_to_month_end
+from panelspark.operators.normalize import resolve_report_periods, snap_to_month_end
 from panelspark.operators.ranking import number_rows, top_rows
+from panelspark.operators.statistics import varies
 from panelspark.plans import staged
 from panelspark.workspace import materialize
 
@@ -50,7 +51,12 @@ def duplicate_holding_cells(holding_rows: DataFrame) -> DataFrame:
         F.size(F.collect_set("period_label")).cast("long").alias("n_labels"),
         F.sort_array(F.collect_list("row_no")).alias("row_nos"),
     ]
-    cells = staged.holding_cells(drop_redeliveries(holding_rows))
+    # Only rows that share their key with another row are worth unpivoting.
+    key = [*SHEET, *FUND_HOLDINGS.keys]
+    rows = resolve_report_periods(holding_rows)
+    repeated = rows.groupBy(*key).agg(varies("row_no").alias("repeated")).where("repeated")
+    suspects = join_lookup(rows, repeated, key, ["row_no"], "left_semi")
+    cells = staged.holding_cells(drop_redeliveries(suspects))
     return check_unique_cells(cells, FUND_HOLDINGS.keys, details).drop("first_row_no")
 
 
@@ -58,15 +64,16 @@ def indicator_profile(series: Mapping[Grain, DataFrame]) -> DataFrame:
     """Per grain and indicator, before merging: coverage, missing values, dates and distribution."""
     number = finite(F.col("num"))
     rows = union_sheets(
-        drop_redeliveries(obs.where(F.isnotnull("indicator"))).select(
+        obs.where(F.isnotnull("indicator")).select(
             F.lit(grain.name).alias("grain"),
+            *SOURCE_ORDER,
             "indicator",
             F.when(number.isNotNull(), F.col(grain.keys[0])).alias("security"),
             F.when(number.isNotNull(), F.col("obs_date")).alias("obs_date"),
             number.alias("num"),
         )
         for grain, obs in series.items()
-    )
+    ).distinct()
     return rows.groupBy("grain", "indicator").agg(
         F.count("*").alias("n_cells"),
         F.count_if(F.isnull("num")).alias("n_missing"),
@@ -103,25 +110,19 @@ def value_outliers(stock_obs: DataFrame, factor: float = 20, min_readings: int =
 
     A stock has one reading per indicator and day, so a group has at most 31.
     """
-    median = F.expr("(sizes[(n_readings - 1) div 2] + sizes[n_readings div 2]) / 2")
-    months = (
-        snap_to_month_end(staged.readings(stock_obs, "stock_id"), into="month_end")
-        .groupBy("stock_id", "indicator", "month_end")
-        .agg(
-            F.count("*").alias("n_readings"),
-            F.sort_array(F.collect_list(F.abs("num"))).alias("sizes"),
-            F.collect_list(F.struct("obs_date", "num")).alias("readings"),
-        )
-        .withColumn("typical", median)
-        .where((F.col("n_readings") >= min_readings) & (F.col("typical") > 0))
-    )
     size, typical = F.abs("num"), F.col("typical")
+    month = Window.partitionBy("stock_id", "indicator", "month_end")
+    # Only a month whose sizes span the factor can hold an outlier, and few do.
+    suspect = F.max(size).over(month) >= F.min(size).over(month) * factor
     direction = F.when(size > typical * factor, "high").when(size < typical / factor, "low")
     return (
-        months.select("stock_id", "indicator", "typical", "n_readings", F.inline("readings"))
+        snap_to_month_end(staged.readings(stock_obs, "stock_id"), into="month_end")
+        .withColumns({"n_readings": F.count("*").over(month), "suspect": suspect})
+        .where(F.col("suspect") & (F.col("n_readings") >= min_readings))
+        .withColumn("typical", F.median(size).over(month))
         .select("stock_id", "obs_date", "indicator", "num", "typical", "n_readings")
         .withColumn("direction", direction)
-        .where(F.isnotnull("direction"))
+        .where((typical > 0) & F.isnotnull("direction"))
     )
 
 

@@ -26,7 +26,8 @@ def filled_month_end_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 def pivot_stock_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily panel of the main stock indicators, numbered and saved in key order."""
     panel = panels.daily_stock_panel(read_table(spark, data_dir, "stock_obs"))
-    return save_table(panel, new_folder(spark, "stock_panel"))
+    panel.write.parquet(new_folder(spark, "stock_panel"))
+    return panel
 
 
 def pivot_static_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

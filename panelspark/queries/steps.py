@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelspark.functions.cells import cell_fields, number_cell
-from panelspark.functions.ranks import PEER_RANK, rank_ratio
+from panelspark.functions.cells import cell_fields
+from panelspark.functions.ranks import PEER_RANK, rank_cell
 from panelspark.grains import (
     CELL_KEY,
     FUND_HOLDINGS,
@@ -70,7 +70,7 @@ def drop_blank_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_footer_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The data rows that are not an attribution line."""
+    """The data rows that start with text other than an attribution line."""
     return _row_outline(cleaning.drop_footer_rows(_data_rows(spark, data_dir)))
 
 
@@ -186,11 +186,8 @@ def rank_date_to_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transform_indicator(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary cells with every peer rank replaced by its ratio, or by null if it has none."""
-    converted = normalize.transform_indicator(
-        read_table(spark, data_dir, "summary_cells"),
-        PEER_RANK,
-        lambda cell: number_cell(rank_ratio(cell)),
-    )
+    cells = read_table(spark, data_dir, "summary_cells")
+    converted = normalize.transform_indicator(cells, PEER_RANK, rank_cell)
     return converted.select(*SOURCE_ORDER, "indicator", *cell_fields())
 
 

@@ -10,6 +10,7 @@ files stay, so whoever is still reading them is not disturbed.
 """
 
 import logging
+import posixpath
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from datetime import UTC, datetime
@@ -114,6 +115,11 @@ def timestamped_folder() -> str:
     return f"output_{datetime.now():%Y%m%dT%H%M%S}"
 
 
+def snapshot_folder(store: str, snapshot_id: int) -> str:
+    """Where a store keeps the snapshot with this id."""
+    return f"{store}/snapshot_{snapshot_id}"
+
+
 def write_snapshot(
     cells: DataFrame,
     folder: str,
@@ -155,7 +161,7 @@ def write_snapshot(
         spark,
         folder,
         snapshot_id,
-        written_at or datetime.now(UTC).replace(tzinfo=None),
+        written_at or _now(),
         tables,
         {name: f"{data}/{name}" for name in reports},
     )
@@ -164,6 +170,19 @@ def write_snapshot(
     return snapshot
 
 
+def add_snapshot(cells: DataFrame, store: str, base: Snapshot | None = None) -> Snapshot:
+    """Save a dataset as the newest snapshot of a store, under an id that no folder there has."""
+    spark = cells.sparkSession
+    earlier = list_snapshots(spark, store)
+    taken = {posixpath.basename(folder) for folder in list_folders(spark, store)}
+    snapshot_id = max((snapshot.snapshot_id for snapshot in earlier), default=0) + 1
+    while posixpath.basename(folder := snapshot_folder(store, snapshot_id)) in taken:
+        snapshot_id += 1
+    # Another machine's clock may have been ahead of this one.
+    written_at = max([_now(), *[snapshot.written_at for snapshot in earlier]])
+    return write_snapshot(cells, folder, base=base, snapshot_id=snapshot_id, written_at=written_at)
+
+
 def open_snapshot(spark: SparkSession, folder: str) -> Snapshot | None:
     """The snapshot in a folder, or None if none has been finished there."""
     mark = Journal(spark, f"{folder}/{MARK_FOLDER}").latest()
@@ -192,6 +211,10 @@ def read_latest_snapshot(spark: SparkSession, root: str) -> Snapshot:
     return snapshots[-1]
 
 
+def _now() -> datetime:
+    return datetime.now(UTC).replace(tzinfo=None)
+
+
 def _mark_finished(snapshot: Snapshot) -> None:
     Journal(snapshot.spark, f"{snapshot.folder}/{MARK_FOLDER}").append(
         {

@@ -1,12 +1,13 @@
 """List a folder tree and decode its workbooks into sheet rows, both on the executors."""
 
+import posixpath
 from collections import deque
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
-from functools import partial
+from functools import cache, partial
 from itertools import accumulate
-from typing import Self
+from typing import NamedTuple, Self
 
 import pyarrow as pa
 from pyarrow import fs
@@ -15,13 +16,15 @@ from pyspark.sql import functions as F
 
 from panelspark.functions.cells import CELL_TYPE, cell_fields, is_present
 from panelspark.grains import SOURCE_ORDER, SOURCE_ROW
-from panelspark.operators.joins import spread
+from panelspark.operators.joins import Lookup, every_salt, join_lookup, spread
 from panelspark.sources.journal import qualified_uri
-from panelspark.sources.xlsx import UNREADABLE, read_rows
+from panelspark.sources.xlsx import UNREADABLE, Value, read_rows
 from panelspark.workspace import materialize, materialize_table, save_table
 
 # A listing task walks this many further folders, then hands the rest of its subtree to other tasks.
 FOLDERS_PER_TASK = 1000
+BYTES_PER_TASK = 4 * 1024 * 1024
+MAX_TASKS_PER_FILE = 16
 CELLS_PER_BATCH = 100_000
 
 _LISTING = "path string, n_bytes long, is_folder boolean"
@@ -34,6 +37,14 @@ _ARROW_CELL = {
 }
 
 
+class _Row(NamedTuple):
+    path: str
+    sheet_no: int | None = None
+    row_no: int | None = None
+    values: Sequence[Value] = ()
+    error: str | None = None
+
+
 @dataclass(frozen=True)
 class DecodedWorkbooks:
     """Sheet `rows`, and the `files` they came from, with an `error` for each unreadable one."""
@@ -75,32 +86,37 @@ def scan_workbooks(
     return entries.where("not is_folder").select("path", "n_bytes", F.lit(uri).alias("root"))
 
 
-def read_sheets(files: DataFrame) -> DecodedWorkbooks:
+def read_sheets(files: DataFrame, bytes_per_task: int = BYTES_PER_TASK) -> DecodedWorkbooks:
     """Decode every sheet of every file, once. An unreadable file yields no rows at all.
 
-    `files` has a `path` and either the bytes in `content` or the `root` to open it from. A zip
-    archive cannot be split, so one task reads one file, which the format keeps to a bounded size.
+    `files` has a `path` and either the bytes in `content`, or `n_bytes` and the `root` to open it
+    from. The sheets of a large file are shared among several tasks, which stream their rows out.
     """
-    source = "content" if "content" in files.columns else "root"
-    dealt = spread(files.select("path", source), "path")
-    decoded = materialize_table(dealt.mapInArrow(_decode_files, _DECODED))
+    inline = "content" in files.columns
+    size = F.length("content") if inline else F.col("n_bytes")
+    ways = F.least(F.floor(size / bytes_per_task) + 1, F.lit(MAX_TASKS_PER_FILE))
+    shares = files.select(
+        "path", "content" if inline else "root", ways.alias("ways"), every_salt(ways).alias("share")
+    )
+    decoded = materialize_table(spread(shares, "path", "share").mapInArrow(_decode, _DECODED))
     is_row = F.isnotnull("row_no")
+    broken = Lookup.of_stored(decoded.where(F.isnotnull("error")).select("path"))
+    rows = decoded.where(is_row).drop("error")
     return DecodedWorkbooks(
-        rows=decoded.where(is_row).drop("error"),
-        files=decoded.where(~is_row).select("path", "error"),
+        rows=join_lookup(rows, broken, ["path"], SOURCE_ROW, "left_anti"),
+        files=decoded.where(~is_row).groupBy("path").agg(F.min("error").alias("error")),
     )
 
 
 def _walk(root: str, budget: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """List the given folders and `budget` more. Folders left unvisited are part of the output."""
     store, base = fs.FileSystem.from_uri(root)
-    base = base.rstrip("/")
     schema = pa.schema({"path": pa.string(), "n_bytes": pa.int64(), "is_folder": pa.bool_()})
     for batch in batches:
         pending = deque(batch["path"].to_pylist())
         while pending:
             folder, entries = pending.popleft(), []
-            for info in store.get_file_info(fs.FileSelector(f"{base}/{folder}")):
+            for info in store.get_file_info(fs.FileSelector(posixpath.join(base, folder))):
                 path = folder + info.base_name
                 if info.type == fs.FileType.File:
                     entries.append({"path": path, "n_bytes": info.size, "is_folder": False})
@@ -112,47 +128,41 @@ def _walk(root: str, budget: int, batches: Iterable[pa.RecordBatch]) -> Iterator
             yield pa.RecordBatch.from_pylist(entries, schema)
 
 
-def _decode_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each file's rows, then one row without a position that closes the file."""
-    for path, content in _contents(batches):
-        try:
-            pieces, error = [_to_arrow(path, rows) for rows in _in_batches(content)], None
-        except UNREADABLE as failure:
-            pieces, error = [], f"{type(failure).__name__}: {failure}"
-        yield from pieces
-        yield _to_arrow(path, [(None, None, [])], error)
-
-
-def _contents(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
-    """Each file's bytes. A storage error fails the task, to be retried, and condemns no file."""
-    stores = {}
-    for batch in batches:
-        for path, source in zip(batch.column(0), batch.column(1)):
-            path, source = path.as_py(), source.as_py()
-            if isinstance(source, bytes):
-                yield path, source
-                continue
-            if source not in stores:
-                stores[source] = fs.FileSystem.from_uri(source)
-            store, base = stores[source]
-            with store.open_input_file(f"{base.rstrip('/')}/{path}") as file:
-                yield path, file.read()
-
-
-def _in_batches(content: bytes) -> Iterator[list[tuple]]:
+def _decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows, n_cells = [], 0
-    for row in read_rows(content):
+    for row in _decoded_rows(batches):
         rows.append(row)
-        n_cells += len(row[2])
+        n_cells += 1 + len(row.values)
         if n_cells >= CELLS_PER_BATCH:
-            yield rows
+            yield _to_arrow(rows)
             rows, n_cells = [], 0
     if rows:
-        yield rows
+        yield _to_arrow(rows)
+
+
+def _decoded_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[_Row]:
+    """The rows of each share of a file, then one without a position that tells how it went."""
+    connect = cache(fs.FileSystem.from_uri)
+    for file in (file for batch in batches for file in batch.to_pylist()):
+        path = file["path"]
+        # A storage error fails the task, to be retried. It is no reason to quarantine the file.
+        content = file["content"] if "content" in file else _fetch(*connect(file["root"]), path)
+        try:
+            for row in read_rows(content, slice(file["share"], None, file["ways"])):
+                yield _Row(path, *row)
+        except UNREADABLE as failure:
+            yield _Row(path, error=f"{type(failure).__name__}: {failure}")
+        else:
+            yield _Row(path)
+
+
+def _fetch(store: fs.FileSystem, base: str, path: str) -> bytes:
+    with store.open_input_file(posixpath.join(base, path)) as file:
+        return file.read()
 
 
-def _to_arrow(path: str, rows: list[tuple], error: str | None = None) -> pa.RecordBatch:
-    sheet_nos, row_nos, grid = zip(*rows)
+def _to_arrow(rows: Sequence[_Row]) -> pa.RecordBatch:
+    paths, sheet_nos, row_nos, grid, errors = zip(*rows)
     values = [value for row in grid for value in row]
     fields = [
         pa.array([value if type(value) is kind else None for value in values], arrow_type)
@@ -163,10 +173,10 @@ def _to_arrow(path: str, rows: list[tuple], error: str | None = None) -> pa.Reco
     offsets = pa.array(accumulate(map(len, grid), initial=0), pa.int32())
     return pa.record_batch(
         {
-            "path": pa.array([path] * len(rows), pa.string()),
+            "path": pa.array(paths, pa.string()),
             "sheet_no": pa.array(sheet_nos, pa.int32()),
             "row_no": pa.array(row_nos, pa.int32()),
             "cells": pa.ListArray.from_arrays(offsets, cells),
-            "error": pa.array([error] * len(rows), pa.string()),
+            "error": pa.array(errors, pa.string()),
         }
     )

@@ -29,18 +29,18 @@ UNREADABLE = (
 _DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59), *range(71, 82)}
 # Quoted text, escaped characters, colours and locales, none of which make a format a date format.
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|[\\_*].|\[(?![hms]+\])[^\]]*\]', re.IGNORECASE)
-_MAX_COLUMNS = 16_384
+_MAX_ROWS, _MAX_COLUMNS = 2**31, 16_384
 _SECONDS_PER_DAY = 86_400
 
 
-def read_rows(content: bytes) -> Iterator[tuple[int, int, list[Value]]]:
-    """Yield `(sheet_no, row_no, values)` for each row that holds anything, in tab order.
+def read_rows(content: bytes, tabs: slice = slice(None)) -> Iterator[tuple[int, int, list[Value]]]:
+    """Yield `(sheet_no, row_no, values)` for each row of the chosen tabs that holds anything.
 
     A row reaches to its last value or error. Errors and empty cells are `None`.
     """
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         book = _Workbook(archive)
-        for sheet_no, member in enumerate(book.tabs):
+        for sheet_no, member in list(enumerate(book.tabs))[tabs]:
             for row_no, values in book.rows(member):
                 yield sheet_no, row_no, values
 
@@ -74,6 +74,8 @@ class _Workbook:
                 if row.tag != row_tag:
                     continue
                 row_no = int(row.get("r", row_no + 2)) - 1
+                if not 0 <= row_no < _MAX_ROWS:
+                    raise ValueError(f"impossible row number {row_no + 1}")
                 found, col_no = {}, -1
                 for cell in row.findall(cell_tag):
                     address = cell.get("r")

@@ -5,13 +5,14 @@ import pytest
 
 from panelspark import cli
 from panelspark.grains import GRAINS
-from panelspark.plans.build import build_dataset
+from panelspark.plans.build import build_dataset, build_strictly_with_retry
 from panelspark.plans.incremental import ResumableBuild
 from panelspark.sources.snapshots import open_snapshot
 from panelspark.sources.workbooks import scan_workbooks
 from tests.support.compare import assert_same_rows, tuples
 from tests.support.sheets import FEB_1, JAN_28, JAN_29, MAR_31, ONE_OF_EACH, SERIES, with_cell
-from tests.support.workbooks import write_tree
+from tests.support.tables import frame
+from tests.support.workbooks import workbook, write_tree
 
 TREE = ONE_OF_EACH | {
     "z late/_补/stocks.xlsx": [with_cell(with_cell(SERIES, 2, 4, 99), 3, 4, 600)],
@@ -72,6 +73,15 @@ def test_a_failed_strict_build_leaves_the_output_untouched(tree, snapshot, caplo
     assert files_in(snapshot.folder) == before
 
 
+def test_a_strict_build_succeeds_once_the_refused_files_are_gone(spark, tmp_path):
+    files = {"stock.xlsx": workbook([SERIES]), "b/stock.xlsx": b"", "B/stock.xlsx": b"", "x": b""}
+    table = frame(spark, "workbooks", [{"path": p, "content": c} for p, c in files.items()])
+    assert tuples(build_strictly_with_retry(table, str(tmp_path))) == [
+        (1, 3, 1, 2, "B/stock.xlsx", False, 0, 0),
+        (2, 1, 1, 0, None, True, 1, 6),
+    ]
+
+
 def test_a_tree_without_exports_gives_an_empty_dataset(spark, tmp_path):
     tree = write_tree(tmp_path / "in", {"notes.txt": b"x"})
     assert cli.main(["build", "--strict", "--input", tree, "--output", str(tmp_path / "out")]) == 0

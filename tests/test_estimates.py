@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 
 from panelspark.operators.classify import classify_held_out
 from panelspark.operators.statistics import LinearModel
-from panelspark.plans import indicators, models, networks, quality
+from panelspark.plans import indicators, models, quality
 from panelspark.plans.staged import MAIN_INDICATORS
+from panelspark.queries import ingest, stocks
+from panelspark.queries import quality as quality_queries
 from panelspark.queries.sql import FOLDER, load_sql
 from panelspark.sources.tables import read_table, read_tables
 from tests.support.compare import assert_same_rows, run_sql, tuples
-from tests.support.tables import cell, frame
+from tests.support.sheets import HOLDINGS, ONE_OF_EACH, SUMMARY
+from tests.support.tables import cell, frame, grid_rows, write_table
 
 
 def exact(part: str, folder: str) -> pd.DataFrame:
@@ -41,9 +44,9 @@ def sample_obs(spark, data_dir):
     return read_table(spark, data_dir, "stock_obs")
 
 
-def test_quantile_estimates_are_readings_of_nearly_the_right_rank(odd_obs, odd_dir):
+def test_quantile_estimates_are_readings_of_nearly_the_right_rank(spark, odd_dir):
     months = exact("stock_readings", odd_dir).groupby(["indicator", "month_end"]).num
-    rows = quality.approx_indicator_quantiles(odd_obs).collect()
+    rows = quality_queries.approx_indicator_quantiles(spark, odd_dir).collect()
     assert len(rows) == months.ngroups
     for row in rows:
         values = months.get_group((row.indicator, row.month_end)).to_numpy()
@@ -54,7 +57,9 @@ def test_quantile_estimates_are_readings_of_nearly_the_right_rank(odd_obs, odd_d
             assert (values <= row[name]).sum() >= (q - 0.001) * len(values) - 1
 
 
-def test_distinct_estimates_are_within_five_percent(sample_obs, data_dir):
+@pytest.mark.parametrize("tables", ["odd_dir", "data_dir"])
+def test_distinct_estimates_are_within_five_percent(spark, request, tables):
+    folder = request.getfixturevalue(tables)
     counts = """
         SELECT indicator, last_day(obs_date) AS month_end, count(*) AS n,
                count(DISTINCT stock_id) AS stocks, count(DISTINCT (stock_id, obs_date)) AS days
@@ -62,20 +67,24 @@ def test_distinct_estimates_are_within_five_percent(sample_obs, data_dir):
         WHERE (stock_id || obs_date || indicator) IS NOT NULL AND NOT isnan(num)
         GROUP BY ROLLUP (indicator, month_end)
     """
-    expected = {row[:2]: row[2:] for row in tuples(run_sql(counts, data_dir))}
-    found = {row[:2]: row[2:] for row in tuples(quality.approx_distinct_coverage(sample_obs))}
+    expected = {row[:2]: row[2:] for row in tuples(run_sql(counts, folder))}
+    estimates = quality_queries.approx_distinct_coverage(spark, folder)
+    found = {row[:2]: row[2:] for row in tuples(estimates)}
     assert found.keys() == expected.keys()
     for key, (n_rows, *distinct) in found.items():
         assert n_rows == expected[key][0]
         assert distinct == pytest.approx(expected[key][1:], rel=0.05, abs=2)
-    assert quality.approx_distinct_coverage(sample_obs.where("row_no < 0")).isEmpty()
 
 
-def test_the_audit_sample_is_made_of_real_cells_uniform_and_repeatable(odd_obs, odd_dir):
+def test_coverage_of_nothing_has_no_total_row(odd_obs):
+    assert quality.approx_distinct_coverage(odd_obs.where("row_no < 0")).isEmpty()
+
+
+def test_the_audit_sample_is_made_of_real_cells_uniform_and_repeatable(spark, odd_obs, odd_dir):
     usable = exact("usable_stock_rows", odd_dir).sort_values(["sheet_no", "row_no", "col_no"])
     usable["n_cells"] = usable.groupby("path").path.transform("size")
     usable["depth"] = (usable.groupby("path").cumcount() + 0.5) / usable.n_cells
-    sample = quality.sample_cells_for_audit(odd_obs)
+    sample = quality_queries.sample_cells_for_audit(spark, odd_dir)
     drawn = fetch(sample).merge(usable, validate="one_to_one")
 
     sizes = usable.groupby("path").size().clip(upper=5)
@@ -85,7 +94,7 @@ def test_the_audit_sample_is_made_of_real_cells_uniform_and_repeatable(odd_obs,
     assert_same_rows(quality.sample_cells_for_audit(odd_obs.repartition(7)), tuples(sample))
 
 
-def test_correlated_stocks_are_the_true_peers_among_few(odd_obs, odd_dir):
+def test_correlated_stocks_are_the_true_peers_among_few(spark, odd_dir):
     prices = exact("stock_readings", odd_dir).query("indicator == 'close' and num > 0")
     prices = prices.sort_values("obs_date")
     prices["move"] = np.log(prices.num / prices.groupby("stock_id").num.shift())
@@ -98,10 +107,10 @@ def test_correlated_stocks_are_the_true_peers_among_few(odd_obs, odd_dir):
         for own in cosine
         for place, peer in enumerate(cosine[own].drop(own).nlargest(5).index, start=1)
     ]
-    assert_same_rows(networks.approx_correlated_stocks(odd_obs), expected)
+    assert_same_rows(stocks.approx_correlated_stocks(spark, odd_dir), expected)
 
 
-def test_principal_components_match_a_direct_decomposition(odd_obs, odd_dir):
+def test_principal_components_match_a_direct_decomposition(spark, odd_obs, odd_dir):
     logs = np.log(month_end_panel(odd_dir)[list(MAIN_INDICATORS)].dropna())
     _, sizes, directions = np.linalg.svd(logs.corr())
     expected = [
@@ -109,7 +118,7 @@ def test_principal_components_match_a_direct_decomposition(odd_obs, odd_dir):
         for number, (size, direction) in enumerate(zip(sizes, directions), start=1)
         for name, loading in zip(MAIN_INDICATORS, direction)
     ]
-    assert_same_rows(indicators.principal_components(odd_obs), expected)
+    assert_same_rows(stocks.indicator_principal_components(spark, odd_dir), expected)
     constant = odd_obs.withColumn("num", F.expr("if(indicator = 'pb', 0.3D, num)"))
     assert indicators.principal_components(constant).isEmpty()
 
@@ -138,11 +147,11 @@ def test_without_training_examples_nothing_is_predicted(odd_obs, tmp_path):
     assert set(tuples(scored, ["predicted"])) == {(None,)}
 
 
-def test_clusters_are_tight_settled_and_independent_of_partitioning(sample_obs, data_dir):
+def test_clusters_are_tight_settled_and_independent_of_partitioning(spark, sample_obs, data_dir):
     readings = exact("stock_readings", data_dir).query("num > 0")
     levels = readings.assign(num=np.log(readings.num)).pivot_table("num", "stock_id", "indicator")
     levels = levels[list(models.CLUSTER_FEATURES)].dropna()
-    found = fetch(models.cluster_stocks(sample_obs)).set_index("stock_id").sort_index()
+    found = fetch(stocks.cluster_stocks(spark, data_dir)).set_index("stock_id").sort_index()
     points = found.drop(columns="cluster_no").to_numpy()
     assert points == pytest.approx(((levels - levels.mean()) / levels.std(ddof=0)).to_numpy())
 
@@ -180,6 +189,33 @@ def test_layouts_are_recognised(spark, data_dir, tmp_path):
     assert (routed.known_layout == routed.predicted_layout).mean() >= 0.97
 
 
+def test_a_missing_sector_is_filled_and_a_wrong_one_questioned(spark, tmp_path):
+    stated = ["Banks"] * 4 + ["N/A", "Chips"] + ["Chips"] * 6
+    key = {"obs_date": date(2024, 1, 5), "indicator": "pe"}
+    readings = [key | {"stock_id": f"S{i}", "num": (5 if i < 6 else 60) + i / 9} for i in range(12)]
+    write_table(tmp_path, "stock_obs", [*readings, key | {"stock_id": "zero", "num": 0.0}, key])
+    label = {"entity_type": "stock", "heading": "sector"}
+    labels = [label | {"entity_id": f"S{i}", "cell": cell(text)} for i, text in enumerate(stated)]
+    folder = write_table(tmp_path, "tagged_cells", labels * 2)
+
+    found = {row[0]: row[1:] for row in tuples(stocks.predict_stock_sector(spark, folder))}
+
+    assert [found[f"S{i}"][1] for i in range(12)] == ["Banks"] * 6 + ["Chips"] * 6
+    assert (found["S4"][0], found["S5"][0], found["zero"]) == (None, "Chips", (None, "Chips"))
+
+
+def test_misnamed_files_are_recognised_by_their_cells(spark, tmp_path):
+    files = {f"{desk}/{name}": grids for desk in "abcd" for name, grids in ONE_OF_EACH.items()}
+    files |= {"copy of it.xlsx": [SUMMARY], "stock.mistake.xlsx": [HOLDINGS], "bare": [[[]]]}
+    folder = write_table(tmp_path, "sheet_rows", grid_rows(files) * 2)
+    found = ingest.predict_export_layout(spark, folder)
+    assert found.where("predicted_layout is not null").count() == len(files)
+    assert_same_rows(
+        found.where("not (known_layout <=> predicted_layout) and path != 'bare'"),
+        [("copy of it.xlsx", None, "summary"), ("stock.mistake.xlsx", "series", "holdings")],
+    )
+
+
 @pytest.mark.parametrize(
     ("items", "expected"),
     [
@@ -194,9 +230,9 @@ def test_an_items_own_label_is_never_used(spark, items, expected):
     assert dict(tuples(found, ["item", "predicted"])) == expected
 
 
-def test_imputed_values_are_close_and_made_without_the_actual(sample_obs, data_dir):
+def test_imputed_values_are_close_and_made_without_the_actual(spark, sample_obs, data_dir):
     key = ["stock_id", "month_end"]
-    found = fetch(models.impute_month_end_values(sample_obs)).set_index(key).sort_index()
+    found = fetch(stocks.impute_month_end_values(spark, data_dir)).set_index(key).sort_index()
     assert found.actual.equals(month_end_panel(data_dir).dropna(subset="close").pb)
     assert (found.estimate > 0).all() and found.filled.equals(found.actual.fillna(found.estimate))
     known = found.dropna()

@@ -29,7 +29,8 @@ def test_the_month_end_panel_filters_and_prunes_in_the_scan(plan):
 
 @pytest.mark.parametrize("query", [steps.unpivot_two_level, steps.align_dataset])
 def test_cleaning_converting_and_merging_stay_in_the_jvm(plan, query):
-    assert not re.search("Python|InArrow|InPandas|Cartesian|NestedLoop|SinglePartition", plan(query))
+    unwanted = "Python|InArrow|InPandas|Cartesian|NestedLoop|SinglePartition"
+    assert not re.search(unwanted, plan(query))
 
 
 @pytest.mark.parametrize("query", [funds.top_funds_by_type, quality.sample_cells_for_audit])

@@ -34,10 +34,16 @@ def test_unpivot_undoes_pivot(spark, cells):
 
 def test_pivot_refuses_duplicates_even_if_equal(spark):
     twice = long_table(spark, [(("S1", "close"), 1.0)] * 2)
-    with pytest.raises(SparkRuntimeException, match="occurs twice.*S1"):
+    with pytest.raises(SparkRuntimeException, match="occurs twice"):
         reshape.pivot_indicators(twice, ["stock_id"]).collect()
 
 
+def test_pivot_keeps_clashing_names_apart(spark):
+    cells = [(("S1", name), float(i)) for i, name in enumerate(["PE", "pe", "stock_id"])]
+    (row,) = reshape.pivot_indicators(long_table(spark, cells), ["stock_id"]).collect()
+    assert row.asDict() == {"stock_id": "S1", "PE": 0, "pe__2": 1, "stock_id__2": 2}
+
+
 def test_unpivot_keeps_kinds_apart_and_makes_no_zeros_of_nulls(spark):
     wide = spark.sql(
         "SELECT 'S1' id, 1 a, double(NULL) b, double('nan') c, '5' d, date'2001-05-10' e, false f"

@@ -105,7 +105,8 @@ def test_saving_again_replaces_the_result_only_if_it_succeeds(spark, tmp_path):
 def test_an_upsert_makes_a_new_snapshot_and_leaves_the_old_one(spark, tmp_path):
     prices = dataset(spark, {"close": [1.0, "2", 3.0]}, "stock_series", obs_date=JAN_28)
     profiles = dataset(spark, {"sector": ["Banks"]})
-    old = write_snapshot(prices.union(profiles), str(tmp_path / "old"))
+    ahead = datetime(2999, 1, 1)
+    old = write_snapshot(prices.union(profiles), str(tmp_path / "snapshot_1"), written_at=ahead)
     key = {"stock_name": "n", "obs_date": JAN_28, "indicator": "close"}
     incoming = {"S0": 1.0, "S1": 2.0, "S2": None, "S3": 4.0}
     rows = [key | {"stock_id": stock, "num": num} for stock, num in incoming.items()]
@@ -115,7 +116,7 @@ def test_an_upsert_makes_a_new_snapshot_and_leaves_the_old_one(spark, tmp_path):
     expected = [(1.0, "unchanged"), (2.0, "updated"), (3.0, "kept"), (4.0, "inserted")]
     assert_same_rows(outcomes.select("num", "outcome"), expected)
     new = read_latest_snapshot(spark, str(tmp_path))
-    assert Path(new.folder).name != "old"
+    assert Path(new.folder).name == "snapshot_2"
     assert tuples(new.panel("stock_series"), ["close"]) == [(1.0,), (2.0,), (3.0,), (4.0,)]
     assert_same_rows(new.cells(["stock_static"]), tuples(profiles))
     assert_same_rows(open_snapshot(spark, old.folder).cells(), tuples(prices.union(profiles)))

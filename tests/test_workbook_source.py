@@ -41,15 +41,17 @@ def test_routing_goes_by_the_first_matching_prefix_of_the_base_name(spark):
     assert tuples(routed, ["path", "status", "loader"]) == expected
 
 
-def test_a_file_that_breaks_halfway_yields_no_rows_and_is_quarantined(spark, tmp_path):
+@pytest.mark.parametrize("bytes_per_task", [500, 1_000_000], ids=["shared out", "whole"])
+def test_a_file_that_breaks_halfway_yields_no_rows(spark, tmp_path, bytes_per_task):
     # The second sheet is cut off on purpose.
     broken = workbook_from_xml(["<row><c><v>1</v></c></row>", "<row><c>"])
-    root = write_tree(tmp_path / "in", {"bad.xlsx": broken, "good.xlsx": [[[1]]], "bare.xlsx": []})
-    decoded = read_sheets(scan_workbooks(spark, root)).save(str(tmp_path / "out"))
+    files = {"bad.xlsx": broken, "good.xlsx": [[[1]]] * 20, "bare.xlsx": []}
+    listed = scan_workbooks(spark, write_tree(tmp_path / "in", files))
+    decoded = read_sheets(listed, bytes_per_task).save(str(tmp_path / "out"))
 
     assert decoded.files.count() == 3
     saved = read_table(spark, str(tmp_path / "out"), "sheet_rows")
-    assert tuples(saved, ["path"]) == [("good.xlsx",)]
+    assert_same_rows(saved.select("path", "sheet_no"), [("good.xlsx", i) for i in range(20)])
     (refused,) = spark.read.parquet(str(tmp_path / "out/quarantine.parquet")).collect()
     assert refused.path == "bad.xlsx" and refused.error.startswith("ParseError")
 
