@@ -64,19 +64,21 @@ class _SetIndex:
         members = materialize(members)
         halves = [F.bit_xor(F.xxhash64(F.lit(seed), "item")) for seed in (1, 2)]
         fingerprint = F.md5(F.concat_ws(" ", "scope", F.count("*"), *halves))
+        # Each item flips one bit, so two sketches differ in no more bits than their sets in items.
+        sketch = F.expr("bit_xor(shiftleft(1L, hash(item) & 63))")
         self.owners = Lookup.of(
             members.groupBy("scope", "owner").agg(
-                fingerprint.alias("set_id"), F.count("*").alias("size")
+                fingerprint.alias("set_id"), F.count("*").alias("size"), sketch.alias("sketch")
             )
         )
         labelled = join_lookup(members, self.owners, ["scope", "owner"], ["item"])
-        self.items = Lookup.of(labelled.select("set_id", *_BUCKET).distinct())
+        self.items = Lookup.of(labelled.select("set_id", "size", "sketch", *_BUCKET).distinct())
 
         items = self.items.table
         counted = join_lookup(items, items.groupBy(*_BUCKET).count(), _BUCKET, ["set_id"])
         ordered = running_totals(
             counted.withColumn("n", F.lit(1)), ["set_id"], ["count", "item"], ["n"]
-        ).selectExpr("set_id", *_BUCKET, "count", "n_total as size", "n_total - n_before as rest")
+        ).selectExpr(*items.columns, "count", "size - n_before as rest")
         # `rest` counts an item and all commoner ones of its set: the most that a partner can share
         # if this is the rarest item they have in common.
         in_prefix = _at_least(F.col("rest"), threshold, F.col("size")) & (F.col("count") > 1)
@@ -86,10 +88,13 @@ class _SetIndex:
         """Pairs of sets, one from each table of prefixes, that could reach the threshold."""
         needed = self.threshold / (1 + self.threshold)
         smaller = smaller.where(_at_least(F.col("rest"), 2 * needed, F.col("size")))
+        most_shared = F.least(
+            "rest_a", "rest_b", F.expr("(size_a + size_b - bit_count(sketch_a ^ sketch_b)) div 2")
+        )
         return (
             join_many(_side(larger, "b"), _side(smaller, "a"), _BUCKET, ["set_b"])
             .where("size_a < size_b or (size_a = size_b and set_a < set_b)")
-            .where(_at_least(F.least("rest_a", "rest_b"), needed, F.expr("size_a + size_b")))
+            .where(_at_least(most_shared, needed, F.expr("size_a + size_b")))
             .select(*_PAIR)
         )
 
@@ -133,9 +138,8 @@ class _SetIndex:
 
 
 def _side(prefixes: DataFrame, side: str) -> DataFrame:
-    return prefixes.selectExpr(
-        *_BUCKET, f"set_id as set_{side}", f"size as size_{side}", f"rest as rest_{side}"
-    )
+    measures = [f"{name} as {name}_{side}" for name in ("size", "rest", "sketch")]
+    return prefixes.selectExpr(*_BUCKET, f"set_id as set_{side}", *measures)
 
 
 def _at_least(part: Column, share: Fraction, whole: Column) -> Column:

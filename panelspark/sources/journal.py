@@ -10,6 +10,7 @@ from bisect import bisect_left
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+from panelspark.sources.paths import locate
 from panelspark.workspace import unique_name
 
 
@@ -17,7 +18,7 @@ class Journal:
     """A folder of consecutively numbered records, for one writer at a time."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._files, self._folder = _locate(spark, folder)
+        self._files, self._folder = locate(spark, folder)
 
     def latest(self) -> dict | None:
         """The last record, or None if there is none yet."""
@@ -52,27 +53,3 @@ class Journal:
         while not is_free(beyond):
             beyond *= 2
         return bisect_left(range(1, beyond), True, lo=beyond // 2, key=is_free)
-
-
-def list_folders(spark: SparkSession, root: str) -> list[str]:
-    """The folders directly inside `root`; none if it does not exist."""
-    files, path = _locate(spark, root)
-    entries = files.listStatus(path) if files.exists(path) else []
-    return sorted(entry.getPath().toString() for entry in entries if entry.isDirectory())
-
-
-def qualified_uri(spark: SparkSession, location: str) -> str:
-    """The absolute URI that Spark would read for a path."""
-    files, path = _locate(spark, location)
-    return files.makeQualified(path).toUri().toASCIIString()
-
-
-def qualified_path(spark: SparkSession, folder: str, location: str) -> str:
-    """The absolute form of a path that is absolute already or relative to `folder`."""
-    files, path = _locate(spark, folder, location)
-    return files.makeQualified(path).toString()
-
-
-def _locate(spark: SparkSession, *parts: str) -> tuple[JavaObject, JavaObject]:
-    path = spark._jvm.org.apache.hadoop.fs.Path(*parts)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

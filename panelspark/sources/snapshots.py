@@ -26,7 +26,8 @@ from panelspark.operators.merge import union_by_grain, union_sheets
 from panelspark.operators.panels import PanelColumn, pivot_cells, plan_columns
 from panelspark.operators.reshape import unpivot_indicators
 from panelspark.session import run_together
-from panelspark.sources.journal import Journal, list_folders, qualified_path
+from panelspark.sources.journal import Journal
+from panelspark.sources.paths import list_folders, qualified_path
 from panelspark.workspace import unique_name
 
 log = logging.getLogger(__name__)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from panelspark.functions.cells import CELL_TYPE, cell_fields, is_present
 from panelspark.grains import SOURCE_ORDER, SOURCE_ROW
 from panelspark.operators.joins import Lookup, every_salt, join_lookup, spread
-from panelspark.sources.journal import qualified_uri
+from panelspark.sources.paths import arrow_uri
 from panelspark.sources.xlsx import UNREADABLE, Value, read_rows
 from panelspark.workspace import materialize, materialize_table, save_table
 
@@ -76,7 +76,7 @@ def scan_workbooks(
     silently passes over empty files and names that start with `_` or `.`, all of which have to be
     loaded, reported or quarantined.
     """
-    uri = qualified_uri(spark, root).replace("s3a://", "s3://", 1)
+    uri = arrow_uri(spark, root)
     walk = partial(_walk, uri, folders_per_task)
     folders = spark.range(1, numPartitions=1).select(F.lit("").alias("path"))
     entries = listed = materialize(folders.mapInArrow(walk, _LISTING))

@@ -29,6 +29,7 @@ UNREADABLE = (
 _DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59), *range(71, 82)}
 # Quoted text, escaped characters, colours and locales, none of which make a format a date format.
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|[\\_*].|\[(?![hms]+\])[^\]]*\]', re.IGNORECASE)
+_USUAL_PARTS = {"sharedStrings": "xl/sharedStrings.xml", "styles": "xl/styles.xml"}
 _MAX_ROWS, _MAX_COLUMNS = 2**31, 16_384
 _SECONDS_PER_DAY = 86_400
 
@@ -48,13 +49,13 @@ def read_rows(content: bytes, tabs: slice = slice(None)) -> Iterator[tuple[int,
 class _Workbook:
     def __init__(self, archive: zipfile.ZipFile):
         self.archive = archive
-        main = dict(self._links("").values())["officeDocument"]
+        main = dict(self._links("").values()).get("officeDocument", "xl/workbook.xml")
         book = self._parse(main)
         self.ns = book.tag.removesuffix("workbook")
         if self.ns == book.tag:
-            raise ValueError("the document is not a workbook")
+            raise ValueError("the archive holds no workbook")
         links = self._links(main)
-        parts = dict(links.values())
+        parts = _USUAL_PARTS | dict(links.values())
         self.tabs = [
             links[value][1]
             for tab in book.iterfind("{*}sheets/{*}sheet")
@@ -63,8 +64,8 @@ class _Workbook:
         ]
         options = book.iterfind("{*}workbookPr")
         self.from_1904 = any(option.get("date1904") in ("1", "true") for option in options)
-        self.strings = [self._text(item) for item in self._parse(parts.get("sharedStrings"))]
-        self.date_styles = _date_styles(self._parse(parts.get("styles")))
+        self.strings = [self._text(item) for item in self._parse(parts["sharedStrings"])]
+        self.date_styles = _date_styles(self._parse(parts["styles"]))
 
     def rows(self, member: str) -> Iterator[tuple[int, list[Value]]]:
         row_tag, cell_tag = self.ns + "row", self.ns + "c"
@@ -130,8 +131,10 @@ class _Workbook:
             for link in self._parse(posixpath.join(folder, "_rels", name + ".rels"))
         }
 
-    def _parse(self, member: str | None) -> Element:
-        return ElementTree.fromstring(self.archive.read(member)) if member else Element("absent")
+    def _parse(self, member: str) -> Element:
+        if member not in self.archive.namelist():
+            return Element("absent")
+        return ElementTree.fromstring(self.archive.read(member))
 
 
 def _date_styles(styles: Element) -> set[str]:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from panelspark.layouts import DEFAULT_RULES, ExportRules
 from panelspark.operators.routing import WORKBOOK_SUFFIX
 from panelspark.plans.incremental import GrowingDataset
-from panelspark.sources.journal import qualified_path
+from panelspark.sources.paths import qualified_path
 from panelspark.streaming.jobs import StreamJob, checkpointed
 
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"

@@ -43,10 +43,19 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> int:
     """The DataFrame has the statement's columns and rows. Returns the number of rows."""
     expected = run_sql(sql, data_dir)
     assert sorted(actual.columns) == sorted(expected.column_names), expected.column_names
-    assert_same_rows(actual, tuples(expected, actual.columns))
+    found, expected = actual.toArrow(), expected.select(actual.columns)
+    assert_same_rows(_without(found, expected), _without(expected, found))
     return len(expected)
 
 
+def _without(rows: pa.Table, others: pa.Table) -> list[tuple]:
+    """The rows that have no exact partner, which leaves few to compare with a tolerance."""
+    with duckdb.connect() as database:
+        database.register("these", rows)
+        database.register("those", others)
+        return database.sql("FROM these EXCEPT ALL FROM those").fetchall()
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [math.inf if math.isnan(v) else v for v in row if isinstance(v, float)]

@@ -93,12 +93,13 @@ def test_date_systems(options, serial, expected):
     [
         b"",
         b"<html>not a workbook</html>",
+        b"PK\x05\x06" + bytes(18),
         workbook_from_xml(["<row><c><v>1</v></c></row>"])[:-40],
         workbook_from_xml(["<row><c><v>1</v></row>"]),
         workbook_from_xml(['<row><c t="s"><v>9</v></c></row>']),
         workbook_from_xml(['<row><c r="ZZZZZZ1"><v>1</v></c></row>']),
     ],
-    ids=["empty", "web page", "cut off", "broken xml", "no such string", "no such column"],
+    ids=["empty", "web page", "bare zip", "cut off", "broken xml", "bad string", "bad column"],
 )
 def test_damaged_files_are_unreadable(content):
     with pytest.raises(UNREADABLE):
