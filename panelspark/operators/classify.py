@@ -2,12 +2,12 @@
 
 The model is diagonal linear discriminant analysis: a mean per class and feature, and a variance per
 feature. Those are sums, so taking one item back out of them is a subtraction, and exact
-leave-one-out validation costs one aggregation and two joins instead of a fit per item.
+leave-one-out validation costs an aggregation and a few joins instead of a fit per item.
 """
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelspark.operators.joins import Lookup, join_lookup
@@ -38,23 +38,10 @@ def classify_held_out(features: DataFrame, labels: DataFrame) -> DataFrame:
     scored = join_lookup(rows, overall, ["feature"], ["item"])
     scored = join_lookup(scored, own, ["feature", "label"], ["item"], "left")
     scored = join_lookup(scored, rivals, ["feature"], ["item"], "left")
-
-    x = F.col("x")
-    left_out = F.col("candidate").eqNullSafe(F.col("label")).cast("int")
-    n = F.col("n") - left_out
-    mean = F.try_divide(F.col("n") * F.col("mean") - left_out * x, n)
-    own_scatter = F.expr("coalesce(try_divide(own_n * pow(x - own_mean, 2), own_n - 1), 0)")
-    within = (F.col("scatter") - own_scatter + F.col("variance")) / F.expr(
-        "n_labelled + int(label is null)"
-    )
-    spread = 2 * (within + VARIANCE_SMOOTHING * F.col("variance"))
-    evidence = F.when(F.col("feature") == "prior", F.log(n)).when(
-        F.col("variance") > _NO_VARIANCE, ((x - F.col("centre")) ** 2 - (x - mean) ** 2) / spread
-    )
     best = F.when(F.isnotnull("score"), F.struct(-F.round("score", 6), "candidate"))
     return (
         scored.groupBy("item", "label", "candidate")
-        .agg(F.sum(evidence).alias("score"))
+        .agg(F.sum(_evidence()).alias("score"))
         .groupBy("item", "label")
         .agg(F.min_by("candidate", best).alias("predicted"))
     )
@@ -71,6 +58,24 @@ def report_accuracy(predictions: DataFrame, folder: str) -> float | None:
     return accuracy
 
 
+def _evidence() -> Column:
+    """How much likelier, as a logarithm, a candidate class makes a value than all items do.
+
+    The item is first taken out of its own class's size and mean, and out of the variance.
+    """
+    x, variance = F.col("x"), F.col("variance")
+    left_out = F.expr("int(candidate <=> label)")
+    n = F.col("n") - left_out
+    mean = F.try_divide(F.col("n") * F.col("mean") - left_out * x, n)
+    own_scatter = F.expr("coalesce(try_divide(own_n * pow(x - own_mean, 2), own_n - 1), 0)")
+    n_others = F.expr("n_labelled - int(label is not null)")
+    within = (F.col("scatter") - own_scatter + variance) / (n_others + 1)
+    gain = (x - F.col("centre")) ** 2 - (x - mean) ** 2
+    return F.when(F.col("feature") == "prior", F.log(n)).when(
+        variance > _NO_VARIANCE, gain / (2 * (within + VARIANCE_SMOOTHING * variance))
+    )
+
+
 def _fit(rows: DataFrame) -> tuple[Lookup, Lookup]:
     """Each feature's size and mean by class, and its centre, variance and within-class scatter."""
     classes = Lookup.of(

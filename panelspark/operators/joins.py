@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from panelspark.operators.columns import exact_column
+from panelspark.operators.columns import all_filled, exact_column
 from panelspark.session import task_count
 from panelspark.workspace import materialize
 
@@ -128,7 +128,9 @@ def _join_salted(
 ) -> DataFrame:
     hot = hot_keys(facts, keys, rows_per_task)
     ways = F.coalesce("_ways", F.lit(1))
-    dealt = facts.join(hot, keys, "left").withColumn("_salt", salt(spread_by, ways))
+    # A null key matches nothing, so its rows may go to any task.
+    share = F.when(all_filled(keys), salt(spread_by, ways)).otherwise(F.xxhash64(*spread_by))
+    dealt = facts.join(hot, keys, "left").withColumn("_salt", share)
     copied = lookup.join(hot, keys, "left").withColumn("_salt", every_salt(ways))
     joined = dealt.drop("_ways").join(copied.drop("_ways").hint("merge"), [*keys, "_salt"], how)
     return joined.drop("_salt")
