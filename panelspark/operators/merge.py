@@ -24,9 +24,12 @@ def first_by(
     streams. `extra` are further aggregates over the same groups.
     """
     keep = other_columns(df, keys) if keep is None else keep
-    first = F.min_by(F.struct(*keep), F.struct(*order)).alias("_first")
-    grouped = df.groupBy(*keys).agg(first, *extra)
-    return grouped.select(*keys, "_first.*", *other_columns(grouped, [*keys, "_first"]))
+    terms = [term if isinstance(term, str) else term.alias(f"_{i}") for i, term in enumerate(order)]
+    ordered_by = {term for term in order if isinstance(term, str)}
+    row = F.struct(*terms, *[name for name in keep if name not in ordered_by])
+    grouped = df.groupBy(*keys).agg(F.min(row).alias("_first"), *extra)
+    kept = [f"_first.{name}" for name in keep]
+    return grouped.select(*keys, *kept, *other_columns(grouped, [*keys, "_first"]))
 
 
 def merge_first_non_null(

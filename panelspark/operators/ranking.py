@@ -21,7 +21,7 @@ _SERIALS_PER_PARTITION = 1 << 33
 
 
 def number_rows(df: DataFrame, order: Sequence[str], into: str = "row_index") -> DataFrame:
-    """Sort by a unique key and number the rows from 1 without gaps."""
+    """Sort by a unique key and number the rows from 1 without gaps. Reads `df` twice."""
     ranged = materialize(
         sort_by_key(df, order).withColumns(
             {

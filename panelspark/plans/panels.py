@@ -12,6 +12,7 @@ from panelspark.operators.ranking import number_rows
 from panelspark.operators.resample import resample_last
 from panelspark.operators.reshape import pivot_indicators
 from panelspark.plans.staged import MAIN_INDICATORS, only_indicators, period_end_values, usable_rows
+from panelspark.workspace import materialize
 
 
 def month_end_stock_panel(
@@ -29,7 +30,8 @@ def daily_stock_panel(
 ) -> DataFrame:
     """The merged indicators side by side for every date, sorted by key and with a `row_index`."""
     merged = merge_first_non_null(only_indicators(stock_obs, indicators), STOCK_SERIES.keys)
-    return number_rows(pivot_indicators(merged, STOCK_SERIES.keys, indicators), STOCK_SERIES.keys)
+    panel = materialize(pivot_indicators(merged, STOCK_SERIES.keys, indicators))
+    return number_rows(panel, STOCK_SERIES.keys)
 
 
 def static_stock_profiles(tagged_cells: DataFrame) -> DataFrame:

@@ -94,7 +94,8 @@ class UpsertTable:
         rows = self.spark.read.schema(schema).parquet(*paths)
         if len(segments) <= 1:
             return rows
-        order = [F.expr(term) for term in [*state["priority"], "-_version"]]
+        terms = [*state["priority"], "-_version"]
+        order = [term if term in schema.names else F.expr(term) for term in terms]
         return first_by(rows, state["keys"], order)
 
 

@@ -107,6 +107,7 @@ def test_a_restarted_build_never_reads_a_finished_file_again(spark, snapshot, tm
     # Spoiled on purpose: reading one of these again would change the outcome.
     write_tree(tmp_path / "in", dict.fromkeys(finished, b"spoiled"))
 
-    resumed = ResumableBuild(scan_workbooks(spark, tree), output).run()
+    assert cli.main(["resume", "--input", tree, "--output", output]) == 0
+    resumed = open_snapshot(spark, output)
     assert_same_rows(resumed.cells(), tuples(snapshot.cells()))
     assert_same_rows(resumed.report("quarantine"), tuples(snapshot.report("quarantine")))

@@ -24,7 +24,7 @@ def test_the_month_end_panel_filters_and_prunes_in_the_scan(plan):
     assert re.search(r"PushedFilters: .*In\(indicator", text)
     assert "exported_at" not in text
     assert len(re.findall(r"^\(\d+\) Exchange", text, re.MULTILINE)) == 2
-    assert "partial_min_by" in text
+    assert "partial_min(" in text
 
 
 @pytest.mark.parametrize("query", [steps.unpivot_two_level, steps.align_dataset])

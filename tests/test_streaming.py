@@ -4,8 +4,10 @@ from datetime import date, datetime
 
 import pytest
 
+from panelspark import cli
+from panelspark.plans.incremental import GrowingDataset
 from panelspark.sources.upserts import UpsertTable
-from panelspark.streaming import holdings, observations, workbooks
+from panelspark.streaming import holdings, observations
 from panelspark.streaming.jobs import stream_table
 from tests.support.compare import assert_same_rows, tuples
 from tests.support.sheets import JAN_28, JAN_29, JUN_30, SERIES, with_cell
@@ -113,10 +115,9 @@ def test_either_half_of_a_report_may_arrive_first(deliver):
 
 def test_a_watched_folder_keeps_the_dataset_current(spark, tmp_path):
     def arrive(files):
-        stream = workbooks.watch_workbooks(spark, write_tree(tmp_path / "导 入", files))
-        job = workbooks.ingest_workbooks(stream, str(tmp_path / "job"))
-        job.catch_up()
-        return job.result()
+        tree, output = write_tree(tmp_path / "导 入", files), str(tmp_path / "job")
+        assert cli.main(["watch", "--once", "--input", tree, "--output", output]) == 0
+        return GrowingDataset(spark, output).cells()
 
     # The second file is not a workbook, on purpose.
     arrive({"stock.xlsx": [SERIES[:3]], "stock.broken.xlsx": b"broken"})
