@@ -1,29 +1,27 @@
 """Report period labels and calendar period ends."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from panelspark.functions.constants import constant
 from panelspark.grains import Period
 
-# The closing month of the first to fourth quarter (季), and of the interim and annual report (报).
-QUARTER_MONTHS = {"一": 3, "二": 6, "三": 9, "四": 12}
-REPORT_MONTHS = {"中": 6, "年": 12}
+# The closing month of the first to fourth quarter, the interim report and the annual report.
+PERIOD_MONTHS = {"一季": 3, "二季": 6, "三季": 9, "四季": 12, "中报": 6, "年报": 12}
 
 MONTHS_IN = {"month": 1, "quarter": 3}
 
-_VALID_LABEL = (
-    r"^(?!0000)[0-9]{4}年"
-    rf"([{''.join(QUARTER_MONTHS)}]季[^季]*|[{''.join(REPORT_MONTHS)}]报[^季报]*)\z"
-)
+# After the year, a period's name runs to the last 季 (quarter), or else to the last 报 (report).
+_PERIOD_NAME = r"(?s)^(?!0000)[0-9]{4}年(.*季|.*报)"
 
 
-def report_period_end(label: Column) -> Column:
+def report_period_end(label: Column, period_months: Mapping[str, int] = PERIOD_MONTHS) -> Column:
     """The last day of a period such as `2023年一季报` or `2023年中报`, or null if it is unknown."""
-    month_of = constant(QUARTER_MONTHS | REPORT_MONTHS, "map<string,int>")
-    year = F.substring(label, 1, 4).try_cast("int")
-    month = F.try_element_at(month_of, F.substring(label, 6, 1))
-    return F.when(label.rlike(_VALID_LABEL), F.last_day(F.make_date(year, month, F.lit(1))))
+    name = F.regexp_extract(label, _PERIOD_NAME, 1)
+    month = F.try_element_at(constant(dict(period_months), "map<string,int>"), name)
+    return F.last_day(F.make_date(F.substring(label, 1, 4).try_cast("int"), month, F.lit(1)))
 
 
 def period_end(date: Column | str, period: Period) -> Column:

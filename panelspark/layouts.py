@@ -1,8 +1,10 @@
 """What the exports look like: four sheet layouts, and the file names that select them."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from panelspark.functions.cells import MISSING_TEXTS
+from panelspark.functions.periods import PERIOD_MONTHS
 from panelspark.functions.ranks import PEER_RANK
 
 
@@ -100,6 +102,7 @@ class ExportRules:
     footer_mark: str = FOOTER_MARK
     rank_indicator: str = PEER_RANK
     missing_texts: tuple[str, ...] = MISSING_TEXTS
+    period_months: Mapping[str, int] = field(default_factory=PERIOD_MONTHS.copy)
 
 
 DEFAULT_RULES = ExportRules()

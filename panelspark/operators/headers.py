@@ -109,17 +109,17 @@ def _judge_layout(sheets: DataFrame) -> DataFrame:
 
 def _label_columns(sheets: DataFrame, rules: ExportRules) -> DataFrame:
     layouts = dict.fromkeys(loader.layout for loader in rules.loaders)
-    labels = F.coalesce(*[F.when(F.col("layout") == it.name, _labels(it)) for it in layouts])
+    labels = F.coalesce(*[F.when(F.col("layout") == it.name, _labels(it, rules)) for it in layouts])
     n_values = F.expr("width - key_columns - filler_columns")
     value_labels = F.slice(labels, F.col("key_columns") + 1, n_values)
     return compute_once(sheets, labels=F.when(F.isnull("problem"), value_labels))
 
 
-def _labels(layout: Layout) -> Column:
+def _labels(layout: Layout, rules: ExportRules) -> Column:
     """A label for every column of a sheet with this layout."""
     positions = F.expr("sequence(0, width - 1)")
     if layout.name == SUMMARY.name:
-        return _two_level_labels(positions)
+        return _two_level_labels(positions, rules)
     upper = F.transform(positions, lambda col_no: F.get("upper", col_no))
     if layout.name == SERIES.name:
         return F.transform(upper, _date_label)
@@ -147,7 +147,7 @@ def _heading_labels(upper: Column) -> Column:
     return F.zip_with(upper, F.transform(upper, lambda cell: parse_heading(cell["text"])), label)
 
 
-def _two_level_labels(positions: Column) -> Column:
+def _two_level_labels(positions: Column, rules: ExportRules) -> Column:
     """Report period over indicator. Both fill rightwards, but no indicator crosses a period."""
 
     def starts_period(col_no: Column) -> Column:
@@ -158,7 +158,7 @@ def _two_level_labels(positions: Column) -> Column:
 
     periods = _fill_rightwards("upper", F.filter(positions, starts_period))
     return F.zip_with(
-        F.transform(periods, report_period_end),
+        F.transform(periods, lambda period: report_period_end(period, rules.period_months)),
         _fill_rightwards("lower", F.filter(positions, starts_indicator)),
         lambda date, indicator: _label(date, indicator, F.when(date.isNull(), "bad_period")),
     )

@@ -103,7 +103,7 @@ def task_rows(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
 
 
-def salt(spread_by: Sequence[str], ways: Column) -> Column:
+def salt(spread_by: Sequence[Column | str], ways: Column) -> Column:
     """The share, out of `ways`, that a row of a hot key belongs to."""
     return F.pmod(F.xxhash64(*spread_by), ways)
 
@@ -128,8 +128,10 @@ def _join_salted(
 ) -> DataFrame:
     hot = hot_keys(facts, keys, rows_per_task)
     ways = F.coalesce("_ways", F.lit(1))
+    # The input partition, which a retry does not change, tells even exact copies of a row apart.
+    marks = [*spread_by, F.spark_partition_id()]
     # A null key matches nothing, so its rows may go to any task.
-    share = F.when(all_filled(keys), salt(spread_by, ways)).otherwise(F.xxhash64(*spread_by))
+    share = F.when(all_filled(keys), salt(marks, ways)).otherwise(F.xxhash64(*marks))
     dealt = facts.join(hot, keys, "left").withColumn("_salt", share)
     copied = lookup.join(hot, keys, "left").withColumn("_salt", every_salt(ways))
     joined = dealt.drop("_ways").join(copied.drop("_ways").hint("merge"), [*keys, "_salt"], how)

@@ -145,7 +145,8 @@ def extract_values(rows: DataFrame, rules: ExportRules = DEFAULT_RULES) -> DataF
     def for_holdings(value: Column, otherwise: Column) -> Column:
         return F.when(holdings, value).otherwise(otherwise)
 
-    rows = rows.withColumn("row_date", F.when(holdings, report_period_end(F.col("row_label"))))
+    row_date = report_period_end(F.col("row_label"), rules.period_months)
+    rows = rows.withColumn("row_date", F.when(holdings, row_date))
     values = unpivot_cells(rows, [*SOURCE_ROW, "entity", "layout", *_KEY_CELLS, "row_date"])
     row_indicator = F.when(layout == SERIES.name, F.col("row_label"))
     values = values.withColumns(
