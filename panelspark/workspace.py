@@ -2,11 +2,18 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from panelspark.sources.paths import locate
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_stage_folder: ContextVar[str | None] = ContextVar("stage_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
@@ -31,22 +38,53 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{unique_name(label)}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """Make a folder of a new name in the shared folder, and remove it when the block ends."""
+    folder = new_folder(spark, "scratch")
+    files, path = locate(spark, folder)
+    files.mkdirs(path)
+    try:
+        yield folder
+    finally:
+        files.delete(path, True)
+
+
+@contextmanager
+def temporary_stages(spark: SparkSession) -> Iterator[None]:
+    """Remove what `materialize_table` stores during the block when the block ends.
+
+    For jobs that save their results elsewhere: no DataFrame built on such a table may be used later.
+    """
+    with scratch_folder(spark) as folder:
+        outer = _stage_folder.set(folder)
+        try:
+            yield
+        finally:
+            _stage_folder.reset(outer)
+
+
+def stage_path(spark: SparkSession) -> str:
+    """A new path for an intermediate table, which lasts as long as any `temporary_stages` block."""
+    return f"{_stage_folder.get() or shared_folder(spark)}/{unique_name('stage')}"
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute `df` once and cut its lineage with a reliable checkpoint."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
 
 
-def materialize_table(df: DataFrame) -> DataFrame:
+def materialize_table(df: DataFrame, *partition_by: str) -> DataFrame:
     """Like `materialize`, but as Parquet.
 
     Worth its higher fixed cost when readers need few of the columns or rows, and in loops, where
     the size estimates that a checkpoint inherits would multiply with every iteration.
     """
-    return save_table(df, new_folder(df.sparkSession, "stage"))
+    return save_table(df, stage_path(df.sparkSession), *partition_by)
 
 
-def save_table(df: DataFrame, folder: str) -> DataFrame:
+def save_table(df: DataFrame, folder: str, *partition_by: str) -> DataFrame:
     """Write `df` as Parquet to a folder that does not exist yet, and read it from there."""
-    df.write.parquet(folder)
+    df.write.parquet(folder, partitionBy=list(partition_by) or None)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
