@@ -61,7 +61,7 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, window: int, gram: int) ->
     lengths = [length for (length,) in index.table.select("needed").distinct().collect()]
     shortest = {min(length, gram): length for length in sorted([window, *lengths], reverse=True)}
 
-    # One row of each document stays whether it matches or not, so the texts are read only once.
+    # A document's first gram also gives a marker that matches nothing, so texts are read only once.
     grams = _grams(_hashed_words(docs.select(doc_key(), "text")), shortest)
     is_first = (F.col("gram") == gram) & (F.coalesce("at", F.lit(0)) == 0)
     probes = grams.where(is_first | _is_minimum(window - gram)).select(
@@ -72,8 +72,13 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, window: int, gram: int) ->
         "fingerprint",
         *_surroundings("doc", window, gram),
     )
-    hits = join_lookup(probes, known, ["fingerprint"], ["doc_key"], "left")
-    hits = hits.where("is_first or known")
+    roles = "explode(array_compact(array(if(is_first, true, null), if(known, false, null))))"
+    hits = (
+        join_lookup(probes, known, ["fingerprint"], ["doc_key"], "left")
+        .where("is_first or known")
+        .withColumn("is_marker", F.expr(roles))
+        .withColumn("fingerprint", F.expr("if(is_marker, null, fingerprint)"))
+    )
     if not index.small:
         hits = materialize_table(hits)
     hits = join_lookup(hits, index, ["fingerprint"], ["doc_key"], "left")
@@ -87,7 +92,7 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, window: int, gram: int) ->
     runs = F.collect_set(F.when(is_shared, F.struct("start", "end")))
     words = F.flatten(F.transform(runs, lambda run: F.sequence(run["start"], run["end"] - 1)))
     return extended.groupBy("doc_key", "n_words").agg(
-        F.count_if("is_first").alias("n_rows"),
+        F.count_if("is_marker").alias("n_rows"),
         F.sort_array(F.collect_set(F.when(is_shared, F.col("item_id")))).alias("item_ids"),
         F.sort_array(F.array_distinct(words)).alias("hit"),
     )
