@@ -18,10 +18,8 @@ DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 DEFAULT_ROWS_PER_TASK = 200_000
 MULTIPLYING_ROWS_PER_TASK = 256
 
-# Any key beyond the heaviest 10,000 holds under a ten-thousandth of the rows and joins unsplit.
-MAX_HOT_KEYS = 10_000
-# The fixed size, in 64-bit words, of the bitmap that stands in for a large lookup's keys.
-SCREEN_WORDS = 1 << 21
+# The most entries, of two numbers each, in the broadcast table that says how to split hot keys.
+HOT_SLOTS = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -68,19 +66,14 @@ def join_lookup(
 
     A lookup measured to be small is broadcast. Otherwise the rows of each hot key are dealt over
     several tasks by a hash of `spread_by`, and only those keys' lookup rows are replicated.
-    `spread_by` should tell a key's rows apart and come out the same when a task is retried. Semi
-    and anti joins shuffle only the facts that a bitmap of the lookup's keys cannot rule out.
+    `spread_by` should tell a key's rows apart and come out the same when a task is retried.
     """
     if isinstance(lookup, DataFrame):
         lookup = Lookup.of(lookup)
     keys = list(on)
     if lookup.small:
         return facts.join(lookup.hinted(), keys, how)
-    if how not in ("left_semi", "left_anti"):
-        return _join_salted(facts, lookup.table, keys, spread_by, how, rows_per_task)
-    doubtful, unmatched = _screen(facts, lookup.table, keys)
-    joined = _join_salted(doubtful, lookup.table, keys, spread_by, how, rows_per_task)
-    return joined if how == "left_semi" else joined.unionByName(unmatched)
+    return _join_salted(facts, lookup.table, keys, spread_by, how, rows_per_task)
 
 
 def join_many(
@@ -92,10 +85,9 @@ def join_many(
 
 
 def hot_keys(df: DataFrame, keys: Sequence[str], rows_per_task: int | None = None) -> DataFrame:
-    """The keys too frequent for one task, with the `_ways` to split each, ready to broadcast."""
+    """All keys too frequent for one task, materialized, with the `_ways` to split each."""
     ways = F.ceil(F.count("*") / (rows_per_task or task_rows(df)))
-    hot = df.groupBy(*keys).agg(ways.alias("_ways")).where("_ways > 1")
-    return F.broadcast(materialize(hot.orderBy(F.desc("_ways")).limit(MAX_HOT_KEYS)))
+    return materialize(df.groupBy(*keys).agg(ways.alias("_ways")).where("_ways > 1"))
 
 
 def task_rows(df: DataFrame) -> int:
@@ -127,28 +119,25 @@ def _join_salted(
     rows_per_task: int | None,
 ) -> DataFrame:
     hot = hot_keys(facts, keys, rows_per_task)
+    fields = facts.schema.toNullable()
+    slot = F.xxhash64(*[F.col(key).try_cast(fields[key].dataType) for key in keys])
+    splits = hot.select(slot.alias("_slot"), "_ways")
+    if hot.count() > HOT_SLOTS:
+        # Keys that share a slot are all split as finely as the hottest of them.
+        slot = F.pmod(slot, F.lit(HOT_SLOTS))
+        splits = materialize(hot.groupBy(slot.alias("_slot")).agg(F.max("_ways").alias("_ways")))
+
+    def salted(rows: DataFrame, share: Column) -> DataFrame:
+        marked = rows.join(F.broadcast(splits), slot == F.col("_slot"), "left")
+        return marked.withColumn("_salt", share).drop("_slot", "_ways")
+
     ways = F.coalesce("_ways", F.lit(1))
     # The input partition, which a retry does not change, tells even exact copies of a row apart.
     marks = [*spread_by, F.spark_partition_id()]
     # A null key matches nothing, so its rows may go to any task.
-    share = F.when(all_filled(keys), salt(marks, ways)).otherwise(F.xxhash64(*marks))
-    dealt = facts.join(hot, keys, "left").withColumn("_salt", share)
-    copied = lookup.join(hot, keys, "left").withColumn("_salt", every_salt(ways))
-    joined = dealt.drop("_ways").join(copied.drop("_ways").hint("merge"), [*keys, "_salt"], how)
-    return joined.drop("_salt")
-
-
-def _screen(facts: DataFrame, lookup: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
-    """Without a shuffle, split the facts into those that may have a match and those that do not."""
-    digest = F.xxhash64(*[F.col(key).try_cast(facts.schema[key].dataType) for key in keys])
-    word, bit = F.pmod(F.shiftright(digest, 6), F.lit(SCREEN_WORDS)), F.pmod(digest, F.lit(64))
-    bitmap = materialize(
-        lookup.select(word.alias("_word"), bit.alias("_bit"))
-        .groupBy("_word")
-        .agg(F.expr("bit_or(shiftleft(1L, _bit))").alias("_bits"))
-    )
-    is_set = (word == F.col("_word")) & (F.getbit("_bits", bit) == 1)
-    return tuple(facts.join(F.broadcast(bitmap), is_set, how) for how in ("left_semi", "left_anti"))
+    dealt = salted(facts, F.when(all_filled(keys), salt(marks, ways)).otherwise(F.xxhash64(*marks)))
+    copied = salted(lookup, every_salt(ways))
+    return dealt.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def _uncompressed_bytes(df: DataFrame) -> int:

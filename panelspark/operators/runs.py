@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelspark.operators.columns import other_columns
-from panelspark.operators.joins import hot_keys, task_rows
+from panelspark.operators.joins import Lookup, hot_keys, join_lookup, task_rows
 from panelspark.operators.ranking import number_rows
 from panelspark.workspace import materialize
 
@@ -22,8 +22,8 @@ def collapse_runs(
     if longest is not None and longest <= task_rows(df):
         return _runs(df, series, time, value, _neighbours_in_window)
     df = materialize(df)
-    long_ones = hot_keys(df, series)
-    short, long = (df.join(long_ones, list(series), how) for how in ("left_anti", "left_semi"))
+    hot = Lookup.of_stored(hot_keys(df, series).select(*series))
+    short, long = (join_lookup(df, hot, series, [time], how) for how in ("left_anti", "left_semi"))
     return _runs(short, series, time, value, _neighbours_in_window).union(
         _runs(long, series, time, value, _neighbours_across_tasks)
     )
@@ -63,7 +63,7 @@ def _neighbours_in_window(df: DataFrame, series: Sequence[str], time: str, step:
 def _neighbours_across_tasks(
     df: DataFrame, series: Sequence[str], time: str, step: int
 ) -> DataFrame:
-    """The same by a join on row numbers, for the bounded number of series from `hot_keys`."""
+    """The same by a join on row numbers, for series that are too long for a window."""
     numbered = number_rows(df, [*series, time])
     index = F.col("row_index")
     row = F.struct(*other_columns(df, series)).alias("neighbour")
@@ -71,8 +71,6 @@ def _neighbours_across_tasks(
     extents = numbered.groupBy(*series).agg(
         F.min(index).alias("base"), F.count("*").alias("n_rows")
     )
-    return (
-        numbered.join(neighbours.hint("merge"), [*series, "row_index"], "left")
-        .join(F.broadcast(extents), list(series))
-        .withColumn("position", index - F.col("base") + 1)
-    )
+    placed = join_lookup(numbered, extents, series, ["row_index"])
+    paired = placed.join(neighbours.hint("merge"), [*series, "row_index"], "left")
+    return paired.withColumn("position", index - F.col("base") + 1)
