@@ -1,104 +1,132 @@
-"""Approximate nearest neighbours by cosine, at a cost that grows linearly with the vectors.
+"""Approximate nearest neighbours by cosine, improved in steps until they are measured to be good.
 
-In each of a few passes, the vectors are sorted by which of some randomly drawn anchor vectors they
-resemble most, and the order is cut into blocks of equal size. A vector looks for peers in its own
-blocks only. Since blocks are cut by position, no crowd of look-alikes can make one of them large.
+A vector looks for peers only within small blocks, of two kinds. Some are cut from an order by
+random hyperplane signs, which tells vectors apart the more finely the more there are. Others unite
+the neighbourhoods found so far, so that a peer's peers become peers (Dong, Charikar and Li, 2011).
+The true peers of a few probe vectors, found by a scan of all rows, show when to stop.
 """
 
+import logging
 from collections.abc import Iterable, Iterator
 from functools import partial
-from math import ceil
+from math import ceil, isqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelspark.operators.joins import spread
+from panelspark.operators.joins import Lookup, join_lookup, spread
 from panelspark.operators.ranking import number_rows, top_rows
-from panelspark.workspace import materialize
+from panelspark.workspace import materialize, materialize_table
 
-ANCHORS_PER_PASS = 32
-ANCHORS_IN_SORT_KEY = 3
+log = logging.getLogger(__name__)
+
+ORDERS_PER_STEP = 4
+SIGNS_PER_ORDER = 62
+PROBES = 256
+MAX_STEPS = 200
+
+_PEERS = "id string, peer_id string, similarity double"
 
 
 def nearest_by_cosine(
-    entries: DataFrame, k: int, block_size: int = 512, passes: int = 6
+    entries: DataFrame, k: int, block_size: int = 512, tolerance: float = 0.005
 ) -> DataFrame:
     """For every `id`, about its `k` most similar others: `place`, `peer_id`, exact `similarity`.
 
     `entries` holds the non-zero entries of sparse vectors: a string `id`, an integer `dimension`
-    out of a bounded range, and a `value`.
+    out of a bounded range, and a `value`. The search ends when the probes' peers are on average
+    at most `tolerance` less similar than their true ones.
     """
     if block_size < 2 * (k + 1):
         raise ValueError("a block must have room for twice the wanted peers")
-    vectors = materialize(
-        entries.groupBy("id").agg(F.collect_list(F.struct("dimension", "value")).alias("entries"))
-    )
-
-    def best_in_block(block: pa.Table) -> pa.Table:
-        return _best_peers(block, k)
-
-    peers = (
-        spread(_into_blocks(vectors, block_size, passes), "block")
-        .groupBy("block")
-        .applyInArrow(best_in_block, "id string, peer_id string, similarity double")
-        .groupBy("id", "peer_id")
-        .agg(F.max("similarity").alias("similarity"))
+    gathered = F.sort_array(F.collect_list(F.struct("dimension", "value"))).alias("entries")
+    vectors = Lookup.of(
+        entries.groupBy("id").agg(gathered).select("id", "entries.dimension", "entries.value")
     )
-    best = top_rows(peers, ["id"], [F.desc("similarity"), "peer_id"], k)
-    return best.select("id", "place", "peer_id", "similarity")
-
-
-def _into_blocks(vectors: DataFrame, block_size: int, passes: int) -> DataFrame:
-    n_vectors = vectors.count()
-    if n_vectors <= block_size:
-        return vectors.withColumn("block", F.lit(0))
-    drawn = vectors.orderBy(F.xxhash64("id"), "id").limit(passes * ANCHORS_PER_PASS).toArrow()
-    anchors = vectors.sparkSession.sparkContext.broadcast(_unit_rows(drawn["entries"]))
-    keys = vectors.mapInArrow(partial(_sort_keys, anchors, passes), "id string, pass int, key long")
-    order = ["pass", "key", "lot", "id"]
-    numbered = number_rows(materialize(keys).withColumn("lot", F.xxhash64("pass", "id")), order)
-    # Every pass holds each vector once, so these blocks never reach from one pass into the next.
-    block = F.expr(f"(row_index - 1) * {ceil(n_vectors / block_size)} div {n_vectors}")
-    return numbered.select("id", block.alias("block")).join(vectors.hint("merge"), "id")
-
-
-def _sort_keys(
-    anchors: Broadcast, passes: int, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    anchor_dimensions, anchor_rows = anchors.value
+    n_vectors = vectors.table.count()
+    n_blocks = ceil(n_vectors / max(min(block_size, 4 * isqrt(n_vectors)), 2 * (k + 1)))
+    probes = vectors.table.orderBy(F.xxhash64("id"), "id").limit(PROBES).toArrow()
+
+    def probed_mean(peers: DataFrame) -> float:
+        of_probes = peers.where(F.col("id").isin(probes["id"].to_pylist()))
+        return of_probes.agg(F.avg("similarity")).first()[0] or 0.0
+
+    def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from _best_peers(probes, pa.table(batch), k).to_batches()
+
+    def search(block: pa.Table) -> pa.Table:
+        return _best_peers(block, block, k)
+
+    goal = probed_mean(_keep_best(vectors.table.mapInArrow(scan, _PEERS), k))
+    peers = None
+    for step in range(MAX_STEPS):
+        members = _ordered_blocks(vectors.table, n_vectors, n_blocks, step)
+        if peers is not None:
+            members = members.union(_neighbourhood_blocks(peers, k, n_blocks, step))
+        blocks = spread(join_lookup(members, vectors, ["id"], ["block"]), "block")
+        found = blocks.groupBy("block").applyInArrow(search, _PEERS)
+        offered = found if peers is None else found.union(peers.drop("place"))
+        peers = materialize_table(_keep_best(offered, k))
+        if (loss := goal - probed_mean(peers)) <= tolerance:
+            break
+    else:
+        log.warning("after %d steps, the peers still miss the best by %.3f", MAX_STEPS, loss)
+    return peers.select("id", "place", "peer_id", "similarity")
+
+
+def _keep_best(offered: DataFrame, k: int) -> DataFrame:
+    distinct = offered.groupBy("id", "peer_id").agg(F.max("similarity").alias("similarity"))
+    return top_rows(distinct, ["id"], [F.desc("similarity"), "peer_id"], k)
+
+
+def _ordered_blocks(vectors: DataFrame, n_vectors: int, n_blocks: int, step: int) -> DataFrame:
+    """Blocks cut by position, so that no crowd of look-alikes can make one of them large."""
+    keys = vectors.mapInArrow(partial(_sort_keys, step), "id string, turn long, key long")
+    drawn = materialize(keys).withColumn("lot", F.xxhash64(F.lit(step), "turn", "id"))
+    numbered = number_rows(drawn, ["turn", "key", "lot", "id"])
+    # Every order holds each vector once, so no block reaches from one order into the next.
+    return numbered.selectExpr("id", f"(row_index - 1) * {n_blocks} div {n_vectors or 1} as block")
+
+
+def _neighbourhood_blocks(peers: DataFrame, k: int, n_blocks: int, step: int) -> DataFrame:
+    """Blocks in which a vector's peers meet the `k` closest of those whose peer it is."""
+    admirers = top_rows(peers, ["peer_id"], [F.desc("similarity"), "id"], k)
+    around = peers.selectExpr("peer_id as id", "id as hub").union(admirers.select("id", "peer_id"))
+    block = -1 - F.pmod(F.xxhash64(F.lit(step), "hub"), F.lit(2 * k * n_blocks))
+    return around.select("id", block.alias("block")).distinct()
+
+
+def _sort_keys(step: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    shape = (ORDERS_PER_STEP, SIGNS_PER_ORDER)
     for batch in batches:
-        dimensions, rows = _unit_rows(pa.chunked_array([batch["entries"]]))
-        _, own, theirs = np.intersect1d(dimensions, anchor_dimensions, return_indices=True)
-        likeness = rows[:, own] @ anchor_rows[:, theirs].T
-        for number in range(passes):
-            nearest = np.argsort(-likeness[:, number::passes], axis=1)[:, :ANCHORS_IN_SORT_KEY]
-            key = nearest @ ANCHORS_PER_PASS ** np.arange(nearest.shape[1])[::-1]
-            this_pass = np.full(len(batch), number, np.int32)
-            yield pa.record_batch({"id": batch["id"], "pass": this_pass, "key": key})
-
-
-def _best_peers(block: pa.Table, k: int) -> pa.Table:
-    block = block.sort_by("id")
-    _, rows = _unit_rows(block["entries"])
+        dimensions, rows = _unit_rows(pa.table(batch))
+        draws = [np.random.default_rng([step, d % 2**64]).normal(size=shape) for d in dimensions]
+        for turn, planes in enumerate(np.stack(draws, axis=1)):
+            key = (rows @ planes > 0) @ (1 << np.arange(SIGNS_PER_ORDER))
+            yield pa.record_batch({"id": batch["id"], "turn": np.full(len(key), turn), "key": key})
+
+
+def _best_peers(own: pa.Table, others: pa.Table, k: int) -> pa.Table:
+    """For each of `own`, the `k` most similar among `others`, leaving out itself."""
+    others = others.sort_by("id")
+    (own_dimensions, own_rows), (dimensions, rows) = _unit_rows(own), _unit_rows(others)
+    _, ours, theirs = np.intersect1d(own_dimensions, dimensions, return_indices=True)
     # Rounding makes equal vectors tie exactly, so that their ids decide.
-    similarity = np.round(rows @ rows.T, 12)
-    np.fill_diagonal(similarity, -np.inf)
-    best = np.argsort(-similarity, axis=1, kind="stable")[:, : min(k, len(block) - 1)]
-    own, peer = np.repeat(np.arange(len(block)), best.shape[1]), best.ravel()
-    ids = block["id"]
-    return pa.table(
-        {"id": ids.take(own), "peer_id": ids.take(peer), "similarity": similarity[own, peer]}
-    )
+    similarity = np.round(own_rows[:, ours] @ rows[:, theirs].T, 12)
+    best = np.argsort(-similarity, axis=1, kind="stable")[:, : k + 1]
+    row, peer = np.repeat(np.arange(len(own)), best.shape[1]), best.ravel()
+    pairs = [own["id"].take(row), others["id"].take(peer), similarity[row, peer]]
+    is_other = np.array(pairs[0]) != np.array(pairs[1])
+    return pa.table(pairs, ["id", "peer_id", "similarity"]).filter(is_other)
 
 
-def _unit_rows(vectors: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+def _unit_rows(vectors: pa.Table) -> tuple[list[int], np.ndarray]:
     """The dimensions that occur, and the vectors as dense rows of length 1 over those."""
-    lists = vectors.combine_chunks()
-    entries = lists.flatten()
-    dimensions, column = np.unique(entries.field("dimension").to_numpy(), return_inverse=True)
-    rows = np.zeros((len(lists), len(dimensions)))
-    rows[lists.value_parent_indices().to_numpy(), column] = entries.field("value").to_numpy()
-    return dimensions, rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    places, values = (vectors[name].combine_chunks() for name in ("dimension", "value"))
+    dimensions, column = np.unique(places.flatten().to_numpy(), return_inverse=True)
+    rows = np.zeros((len(vectors), len(dimensions)))
+    rows[places.value_parent_indices().to_numpy(), column] = values.flatten().to_numpy()
+    return dimensions.tolist(), rows / np.linalg.norm(rows, axis=1, keepdims=True)

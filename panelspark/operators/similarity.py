@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from panelspark.operators.graph import connected_components
 from panelspark.operators.joins import Lookup, join_lookup, join_many
 from panelspark.operators.ranking import running_totals
-from panelspark.workspace import materialize
+from panelspark.workspace import materialize, materialize_table
 
-# Above this many sets, an item's bucket is first compared with its most typical member.
+# A bucket of more sets is compared in turns, whose leaders grow in number by this factor.
 CROWDED_BUCKET = 64
+LEADERS_GROWTH = 4
 
 _BUCKET = ["scope", "item"]
 _PAIR = ["set_a", "size_a", "set_b", "size_b"]
@@ -28,7 +29,7 @@ def similar_pairs(members: DataFrame, threshold: Fraction) -> DataFrame:
     """All pairs of owners in a scope whose sets reach the threshold, with `owner_a` < `owner_b`."""
     index = _SetIndex(members, threshold)
     twins = index.owners.table.groupBy("set_id", "size").count().where("count > 1")
-    similar = index.verify(index.candidates(index.prefixes, index.prefixes))
+    similar = index.verify(index.candidates())
     matches = similar.union(twins.select("set_id", "set_id", "size", "size"))
     first = index.owners.select("scope", set_a="set_id", a="owner")
     second = index.owners.select(set_b="set_id", b="owner")
@@ -47,11 +48,8 @@ def similar_families(
 ) -> DataFrame:
     """A `family` label for every `scope` and `owner`, shared along chains of similar sets."""
     index = _SetIndex(members, threshold)
-    links = index.spanning_links(crowded).selectExpr("set_a as src", "set_b as dst")
-    labels = connected_components(links).withColumnRenamed("node", "set_id")
-    return join_lookup(index.owners.table, labels, ["set_id"], ["owner"], "left").select(
-        "scope", "owner", F.coalesce("component", "set_id").alias("family")
-    )
+    owners = _with_families(index.owners.table, index.spanning_links(crowded), "owner")
+    return owners.select("scope", "owner", "family")
 
 
 class _SetIndex:
@@ -84,19 +82,12 @@ class _SetIndex:
         in_prefix = _at_least(F.col("rest"), threshold, F.col("size")) & (F.col("count") > 1)
         self.prefixes = materialize(ordered.where(in_prefix).drop("count"))
 
-    def candidates(self, smaller: DataFrame, larger: DataFrame) -> DataFrame:
-        """Pairs of sets, one from each table of prefixes, that could reach the threshold."""
-        needed = self.threshold / (1 + self.threshold)
-        smaller = smaller.where(_at_least(F.col("rest"), 2 * needed, F.col("size")))
-        most_shared = F.least(
-            "rest_a", "rest_b", F.expr("(size_a + size_b - bit_count(sketch_a ^ sketch_b)) div 2")
-        )
-        return (
-            join_many(_side(larger, "b"), _side(smaller, "a"), _BUCKET, ["set_b"])
-            .where("size_a < size_b or (size_a = size_b and set_a < set_b)")
-            .where(_at_least(most_shared, needed, F.expr("size_a + size_b")))
-            .select(*_PAIR)
-        )
+    def candidates(self) -> DataFrame:
+        """The pairs of sets that could reach the threshold, each with the smaller set first."""
+        needed = 2 * self.threshold / (1 + self.threshold)
+        smaller = self.prefixes.where(_at_least(F.col("rest"), needed, F.col("size")))
+        pairs = join_many(_side(self.prefixes, "b"), _side(smaller, "a"), _BUCKET, ["set_b"])
+        return self._promising(pairs.where("size_a < size_b or size_a = size_b and set_a < set_b"))
 
     def verify(self, pairs: DataFrame) -> DataFrame:
         """The pairs that do reach the threshold, with `n_shared` and `n_either`."""
@@ -114,32 +105,67 @@ class _SetIndex:
     def spanning_links(self, crowded: int) -> DataFrame:
         """Enough of the similar pairs to connect everything that all of them would connect.
 
-        The followers of a crowded bucket's leader are connected through it, so they are not
-        compared with each other. That keeps a large family of near copies from costing its square.
+        A bucket's sets take turns as leaders that the others are compared with, and the families
+        found so far are updated after each turn. Members of a bucket's largest family never meet
+        again, which keeps a large family of near copies from costing its square.
         """
-        leader = F.max_by(F.struct("set_id", "size"), F.struct(F.expr("rest / size"), "set_id"))
-        leaders = Lookup.of(
-            self.prefixes.groupBy(*_BUCKET)
-            .agg(leader.alias("leader"), F.count("*").alias("n_sets"))
-            .where(F.col("n_sets") > crowded)
-            .selectExpr(*_BUCKET, "leader.set_id as set_b", "leader.size as size_b")
+        sizes = Lookup.of(self.prefixes.groupBy(*_BUCKET).count())
+        is_crowded, done = F.col("count") > crowded, max(crowded // LEADERS_GROWTH, 1)
+        place = F.when(is_crowded, F.pmod(F.xxhash64("set_id", "item"), "count")).otherwise(0)
+        queued = join_lookup(self.prefixes, sizes, _BUCKET, ["set_id"]).withColumn("place", place)
+        alone = queued.selectExpr("*", "set_id as family", "false as in_largest")
+        links = self._link_leaders(alone, F.col("place") < done)
+        (most_sets,) = sizes.table.where(is_crowded).agg(F.max("count")).first()
+        while done < (most_sets or 0):
+            marked = _mark_families(queued.where(is_crowded & (F.col("count") > done)), links)
+            leads = F.col("place").between(done, done * LEADERS_GROWTH - 1)
+            links, done = links.union(self._link_leaders(marked, leads)), done * LEADERS_GROWTH
+        return links
+
+    def _link_leaders(self, marked: DataFrame, leads: Column) -> DataFrame:
+        """The similar pairs of a leader and a set of another family in the same bucket."""
+        meets = F.expr("explode(if(in_largest, array(false), array(false, true)))")
+        leaders = _side(marked.where(leads).withColumn("in_largest", meets), "a", "in_largest")
+        others = _side(marked, "b", "in_largest")
+        pairs = join_many(others, leaders, [*_BUCKET, "in_largest"], ["set_b"])
+        return materialize_table(self.verify(self._promising(pairs.where("family_a != family_b"))))
+
+    def _promising(self, pairs: DataFrame) -> DataFrame:
+        """The pairs that the position filter and the sketches leave, each in one fixed order."""
+        most_shared = F.least(
+            "rest_a", "rest_b", F.expr("(size_a + size_b - bit_count(sketch_a ^ sketch_b)) div 2")
         )
-        if leaders.table.isEmpty():
-            return self.verify(self.candidates(self.prefixes, self.prefixes))
-
-        led = join_lookup(self.prefixes, leaders, _BUCKET, ["set_id"], "left")
-        to_leader = led.selectExpr("set_id as set_a", "size as size_a", "set_b", "size_b").dropna()
-        follows = materialize(self.verify(to_leader))
-        marks = follows.selectExpr("set_a as set_id", "set_b", "true as follows")
-        marked = materialize(join_lookup(led, marks, ["set_id", "set_b"], ["item"], "left"))
-        followers, others = marked.where("follows"), marked.where("follows is null")
-        undecided = self.candidates(others, marked).union(self.candidates(followers, others))
-        return follows.union(self.verify(undecided))
-
-
-def _side(prefixes: DataFrame, side: str) -> DataFrame:
-    measures = [f"{name} as {name}_{side}" for name in ("size", "rest", "sketch")]
-    return prefixes.selectExpr(*_BUCKET, f"set_id as set_{side}", *measures)
+        needed = self.threshold / (1 + self.threshold)
+        ends = [F.expr(f"struct(set_{side} as id, size_{side} as size)") for side in "ab"]
+        return (
+            pairs.where(_at_least(most_shared, needed, F.expr("size_a + size_b")))
+            .select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
+            .select("a.*", "b.*")
+            .toDF(*_PAIR)
+        )
+
+
+def _with_families(sets: DataFrame, links: DataFrame, spread_by: str) -> DataFrame:
+    """Label each `set_id` with the `family` that the links connect it to."""
+    labels = connected_components(links.selectExpr("set_a as src", "set_b as dst"))
+    by_set = labels.withColumnRenamed("node", "set_id")
+    joined = join_lookup(sets, by_set, ["set_id"], [spread_by], "left")
+    return joined.withColumn("family", F.coalesce("component", "set_id")).drop("component")
+
+
+def _mark_families(prefixes: DataFrame, links: DataFrame) -> DataFrame:
+    """The prefixes with their `family`, and whether that is their bucket's largest one."""
+    labelled = materialize_table(_with_families(prefixes, links, "item"))
+    members = labelled.groupBy(*_BUCKET, "family").count()
+    largest = F.max_by("family", F.struct("count", "family")).alias("largest")
+    marked = join_lookup(labelled, members.groupBy(*_BUCKET).agg(largest), _BUCKET, ["set_id"])
+    return marked.withColumn("in_largest", F.expr("family = largest"))
+
+
+def _side(prefixes: DataFrame, side: str, *keys: str) -> DataFrame:
+    names = [name for name in ("size", "rest", "sketch", "family") if name in prefixes.columns]
+    measures = [f"{name} as {name}_{side}" for name in names]
+    return prefixes.selectExpr(*_BUCKET, *keys, f"set_id as set_{side}", *measures)
 
 
 def _at_least(part: Column, share: Fraction, whole: Column) -> Column:

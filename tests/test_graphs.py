@@ -6,9 +6,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from panelspark.operators.clustering import k_means
 from panelspark.operators.graph import connected_components, page_rank
 from panelspark.operators.neighbours import nearest_by_cosine
-from panelspark.operators.similarity import similar_families, similar_pairs
+from panelspark.operators.similarity import _SetIndex, similar_families, similar_pairs
 from tests.support.compare import assert_same_rows, tuples
 
 OVERLAP = Fraction(3, 5)
@@ -25,8 +26,9 @@ def groups(labelled) -> set[frozenset]:
 def plain_components(edges) -> set[frozenset]:
     group = {}
     for a, b in edges:
-        joined = group.get(a, frozenset([a])) | group.get(b, frozenset([b]))
-        group.update(dict.fromkeys(joined, joined))
+        if b not in group.get(a, ()):
+            joined = group.get(a, frozenset([a])) | group.get(b, frozenset([b]))
+            group.update(dict.fromkeys(joined, joined))
     return set(group.values())
 
 
@@ -89,9 +91,38 @@ def test_families_stay_exact_when_crowded_buckets_follow_a_leader(sets, members)
     assert groups(tuples(families, ["owner", "family"])) == plain_components(links)
 
 
+def test_the_links_of_a_crowd_of_near_copies_grow_about_linearly(spark):
+    random, n_links = Random(5), []
+    lists = [random.sample(range(20), 10) for _ in range(2000)]
+    for n_funds in (500, 2000):
+        rows = [(0, f"f{i}", str(item)) for i in range(n_funds) for item in lists[i]]
+        index = _SetIndex(table(spark, "scope owner item", rows), OVERLAP)
+        links = tuples(index.spanning_links(crowded=64), ["set_a", "set_b"])
+        n_links.append(len(links))
+    (family,) = plain_components(links)
+    assert len(family) == len(set(map(frozenset, lists)))
+    assert n_links[1] < 6 * n_links[0]
+
+
 def sparse(spark, vectors):
-    rows = [(f"v{i:03}", d, value) for (i, d), value in np.ndenumerate(vectors) if value]
-    return table(spark, "id dimension value", rows)
+    numbers, dimensions = np.nonzero(vectors)
+    ids = pa.array([f"v{i:03}" for i in range(len(vectors))]).take(numbers)
+    entries = {"id": ids, "dimension": dimensions, "value": vectors[numbers, dimensions]}
+    return spark.createDataFrame(pa.table(entries))
+
+
+def test_small_peer_groups_are_found_among_many_vectors(spark):
+    random = np.random.default_rng(4)
+    vectors = np.repeat(random.normal(size=(3000, 120)), 6, axis=0)
+    vectors += random.normal(size=vectors.shape) * 0.7
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    best = [-np.partition(-(some @ units.T), 6)[:, :6] for some in np.split(units, 36)]
+    true_mean = (np.vstack(best).sum(axis=1).mean() - 1) / 5
+
+    found = nearest_by_cosine(sparse(spark, vectors), k=5).toArrow()
+
+    assert len(found) == 5 * len(units)
+    assert np.mean(found["similarity"]) > true_mean - 0.02
 
 
 def test_blocked_neighbours_are_nearly_the_true_ones(spark):
@@ -114,3 +145,23 @@ def test_with_few_vectors_all_others_are_peers_and_ids_break_ties(spark):
     found = nearest_by_cosine(sparse(spark, vectors), k=5).where("id = 'v001'")
     assert tuples(found.drop("id")) == [(1, "v000", 1.0), (2, "v002", 1.0), (3, "v003", 0.0)]
     assert nearest_by_cosine(sparse(spark, vectors[:1]), k=5).isEmpty()
+
+
+@pytest.fixture
+def rare_groups(spark):
+    """A crowd of 100,000 points, and five far groups of two points each."""
+    points = spark.range(100_010).selectExpr("id", "if(id < 10, id % 5 + 1, 0) as truth")
+    return points.selectExpr("*", "truth * 1000 + id % 7 / 10 as x", "id % 3 / 10 as y")
+
+
+def test_rare_distant_groups_get_clusters_under_any_partitioning(rare_groups):
+    first, second = [
+        set(tuples(k_means(points, "id", ["x", "y"], 6).select("truth", "cluster_no").distinct()))
+        for points in (rare_groups, rare_groups.coalesce(1))
+    ]
+    assert first == second and len(first) == len({cluster for _, cluster in first}) == 6
+
+
+def test_clusters_that_have_not_settled_are_reported(rare_groups, caplog):
+    k_means(rare_groups, "id", ["x", "y"], 2, max_iterations=1)
+    assert "have not settled" in caplog.text
