@@ -6,15 +6,16 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
+from panelspark.layouts import LOADERS
 from panelspark.operators.resample import align_dataset
-from panelspark.plans.build import DEFAULT_INPUT_FOLDER, build_dataset
+from panelspark.plans.build import DEFAULT_INPUT_FOLDER, build_dataset, load_as
 from panelspark.plans.incremental import FILES_PER_STEP, ResumableBuild
 from panelspark.plans.loading import FaultyExportsError, load_workbooks
 from panelspark.session import get_session
 from panelspark.sources import snapshots
 from panelspark.sources.workbooks import scan_workbooks
-from panelspark.streaming.workbooks import ingest_workbooks, watch_workbooks
-from panelspark.workspace import materialize
+from panelspark.streaming.workbooks import watch_workbooks
+from panelspark.workspace import materialize_table, temporary_stages
 
 log = logging.getLogger(__name__)
 
@@ -24,8 +25,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("panelspark").setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession() or get_session()
     try:
-        options.run(SparkSession.getActiveSession() or get_session(), options)
+        with temporary_stages(spark):
+            options.run(spark, options)
     except (FaultyExportsError, snapshots.NoSnapshotError) as error:
         log.error("%s", error)
         return 1
@@ -38,6 +41,12 @@ def _build(spark: SparkSession, options: argparse.Namespace) -> None:
     _summarize(built.snapshot)
 
 
+def _load(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run a chosen loader on a workbook, or on a folder of them, whatever they are called."""
+    loaded = load_as(spark, options.input, options.loader, options.output, options.strict)
+    _summarize(loaded.snapshot)
+
+
 def _resume(spark: SparkSession, options: argparse.Namespace) -> None:
     """Build in recorded steps, or carry on where such a build stopped."""
     build = ResumableBuild(scan_workbooks(spark, options.input), options.output)
@@ -53,13 +62,13 @@ def _validate(spark: SparkSession, options: argparse.Namespace) -> None:
 def _align(spark: SparkSession, options: argparse.Namespace) -> None:
     """Save the newest snapshot again, moved to month and quarter ends."""
     cells = snapshots.read_latest_snapshot(spark, options.store).cells()
-    aligned = materialize(align_dataset(cells, options.mode))
+    aligned = materialize_table(align_dataset(cells, options.mode), "grain")
     _summarize(snapshots.write_snapshot(aligned, options.output))
 
 
 def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
     """Keep one table per grain current while workbooks arrive."""
-    job = ingest_workbooks(watch_workbooks(spark, options.input), options.output)
+    job = watch_workbooks(spark, options.input, options.output)
     if options.once:
         job.catch_up()
     else:
@@ -89,6 +98,11 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--output", help="default: output_<timestamp>")
     build.add_argument("--strict", action="store_true", help="save nothing if a file is faulty")
 
+    load = command("load", _load)
+    load.add_argument("--loader", required=True, choices=[loader.name for loader in LOADERS])
+    load.add_argument("--output", required=True)
+    load.add_argument("--strict", action="store_true", help="save nothing if a file is faulty")
+
     resume = command("resume", _resume)
     resume.add_argument("--output", required=True)
     resume.add_argument("--files-per-step", type=int, default=FILES_PER_STEP)

@@ -96,13 +96,21 @@ FOOTER_MARK = "数据来源："
 
 @dataclass(frozen=True)
 class ExportRules:
-    """The conventions of one supplier's exports. Replace fields to read another supplier's."""
+    """The conventions of one supplier's exports. Replace fields to read another supplier's.
+
+    With a `forced_loader`, every file goes to the loader of that name, whatever the file is called.
+    """
 
     loaders: tuple[Loader, ...] = LOADERS
     footer_mark: str = FOOTER_MARK
     rank_indicator: str = PEER_RANK
     missing_texts: tuple[str, ...] = MISSING_TEXTS
     period_months: Mapping[str, int] = field(default_factory=PERIOD_MONTHS.copy)
+    forced_loader: str | None = None
+
+    def __post_init__(self):
+        if self.forced_loader not in (None, *[loader.name for loader in self.loaders]):
+            raise ValueError(f"unknown loader: {self.forced_loader!r}")
 
 
 DEFAULT_RULES = ExportRules()

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelspark.grains import SHEET
-from panelspark.operators.merge import union_sheets
+from panelspark.operators.statistics import varies
 
 
 def check_layout(sheets: DataFrame) -> DataFrame:
@@ -32,8 +32,7 @@ def check_unique_cells(
     A redelivered row is in the same place as its original and is no duplicate. `details` are
     further aggregates over the colliding rows.
     """
-    place = F.shiftleft(F.col("row_no").cast("long"), 32) + F.col("col_no")
-    collides = (F.min(place) != F.max(place)).alias("_collides")
+    collides = varies(_place_in_sheet()).alias("_collides")
     return (
         long.groupBy(*SHEET, *keys, "indicator")
         .agg(collides, F.min("row_no").alias("first_row_no"), *details)
@@ -51,18 +50,38 @@ def check_conversions(
     return df.where(F.isnotnull(raw) & failed)
 
 
-def key_faults(long: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Both key checks as cases for `summarize_faults`."""
-    duplicates = check_unique_cells(long, keys).selectExpr(
-        *SHEET, "first_row_no as row_no", "'duplicate_cell' as fault", "indicator as detail"
+def judge_keys(long: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Both key checks in one scan and one shuffle: each cell of a sheet and each key of a file.
+
+    A row has its `fault` or null, the place and `detail` to report, and for a cell its `n_values`.
+    """
+    key, cell = ["path", *keys], ["path", *keys, "_sheet", "indicator"]
+    groups = (
+        long.withColumn("_sheet", F.col("sheet_no"))
+        .groupingSets([key, cell], *cell)
+        .agg(
+            (F.grouping("indicator") == 0).alias("is_cell"),
+            F.count("*").alias("n"),
+            varies(_place_in_sheet()).alias("collides"),
+            varies("sheet_no").alias("splits"),
+            F.max("sheet_no").alias("sheet_no"),
+            F.min("row_no").alias("row_no"),
+        )
     )
-    split = check_unique_keys(long, keys).select(
-        "path",
-        F.col("last_sheet_no").alias("sheet_no"),
-        F.lit("split_key").alias("fault"),
-        F.concat_ws(" ", *keys).alias("detail"),
+    return groups.selectExpr(
+        *key,
+        "sheet_no",
+        "if(is_cell, row_no, null) as row_no",
+        "if(is_cell, if(collides, 'duplicate_cell', null), if(splits, 'split_key', null)) as fault",
+        f"if(is_cell, indicator, concat_ws(' ', {', '.join(keys)})) as detail",
+        "if(is_cell, n, 0) as n_values",
     )
-    return union_sheets([duplicates, split])
+
+
+def key_faults(long: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Both key checks as cases for `summarize_faults`."""
+    faulty = judge_keys(long, keys).where(F.isnotnull("fault"))
+    return faulty.select(*SHEET, "row_no", "fault", "detail")
 
 
 def summarize_faults(cases: DataFrame) -> DataFrame:
@@ -73,3 +92,7 @@ def summarize_faults(cases: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n_cases"), first.alias("first"))
         .select("path", "fault", "n_cases", "first.*")
     )
+
+
+def _place_in_sheet() -> Column:
+    return F.shiftleft(F.col("row_no").cast("long"), 32) + F.col("col_no")

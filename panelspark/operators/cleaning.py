@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from panelspark.functions.cells import is_finite, is_present
+from panelspark.functions.cells import MISSING_TEXTS, is_finite, is_present
 from panelspark.grains import SOURCE_ORDER, SOURCE_ROW
 from panelspark.layouts import FOOTER_MARK
 from panelspark.operators.columns import all_filled
@@ -80,11 +80,13 @@ def keep_complete_rows(rows: DataFrame, among: Column | bool = True) -> DataFram
     return rows.where(~F.lit(among) | is_complete_row())
 
 
-def is_observation(long: DataFrame, keys: Sequence[str], value: str) -> Column:
+def is_observation(
+    long: DataFrame, keys: Sequence[str], value: str, missing_texts: Sequence[str] = MISSING_TEXTS
+) -> Column:
     """True where all keys are filled and the value, a cell or a plain column, is not missing."""
     match long.schema[value].dataType:
         case T.StructType():
-            has_value = is_present(F.col(value))
+            has_value = is_present(F.col(value), missing_texts)
         case T.DoubleType() | T.FloatType():
             has_value = is_finite(F.col(value))
         case _:
@@ -92,6 +94,11 @@ def is_observation(long: DataFrame, keys: Sequence[str], value: str) -> Column:
     return all_filled(keys) & has_value
 
 
-def drop_null_observations(long: DataFrame, keys: Sequence[str], value: str = "cell") -> DataFrame:
+def drop_null_observations(
+    long: DataFrame,
+    keys: Sequence[str],
+    value: str = "cell",
+    missing_texts: Sequence[str] = MISSING_TEXTS,
+) -> DataFrame:
     """Drop the rows of a long table that lack a key or a value."""
-    return long.where(is_observation(long, keys, value))
+    return long.where(is_observation(long, keys, value, missing_texts))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from panelspark.functions.headings import parse_heading
 from panelspark.functions.periods import period_end, report_period_end
 from panelspark.functions.ranks import date_ratio, text_ratio
+from panelspark.layouts import DEFAULT_RULES, ExportRules
 from panelspark.operators.columns import compute_once
 
 
@@ -18,10 +19,13 @@ def split_tagged_labels(df: DataFrame, heading: str = "heading") -> DataFrame:
 
 
 def resolve_report_periods(
-    df: DataFrame, label: str = "period_label", into: str = "obs_date"
+    df: DataFrame,
+    label: str = "period_label",
+    into: str = "obs_date",
+    rules: ExportRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Add the last day of each report period label."""
-    return compute_once(df, **{into: report_period_end(F.col(label))})
+    return compute_once(df, **{into: report_period_end(F.col(label), rules.period_months)})
 
 
 def rank_text_to_ratio(df: DataFrame, text: str, into: str = "ratio") -> DataFrame:

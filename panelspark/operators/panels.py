@@ -8,13 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelspark.functions.cells import CELL_FIELDS, CELL_TYPE, as_number, as_text
-from panelspark.functions.constants import constant
-from panelspark.grains import ROW_KEY
+from panelspark.functions.constants import constant_table
+from panelspark.grains import GRAINS, ROW_KEY
 from panelspark.operators.columns import compute_once
 from panelspark.operators.reshape import collect_column_rows, column_names, duplicate_error
 
 MIXED = "mixed"
 _KEY_NAMES = (*ROW_KEY, "path")
+_KIND_OF_TYPE = {"double": "num", "string": "text", "timestamp_ntz": "ts", "boolean": "flag"}
 
 
 @dataclass(frozen=True)
@@ -30,15 +31,21 @@ class PanelColumn:
     kind: str
     value_type: str
 
-    def exact(self, cell: str) -> str:
-        """SQL for a cell's value without loss: plain if the column has one kind, else the cell."""
-        return cell if self.kind == MIXED else f"{cell}.{self.kind}"
-
-    def plain(self, exact: Column) -> Column:
-        """An exact value as `value_type`."""
+    def value(self, cell: str) -> Column:
+        """The value of the cell that a SQL expression gives, as `value_type`."""
         if self.kind != MIXED:
-            return exact.cast(self.value_type)
-        return as_number(exact) if self.value_type == "double" else as_text(exact)
+            return F.expr(f"cast({cell}.{self.kind} as {self.value_type})")
+        return as_number(F.expr(cell)) if self.value_type == "double" else as_text(F.expr(cell))
+
+    @property
+    def stored_kind(self) -> str:
+        """The kind of cell that a value of `value_type` is read back as."""
+        return _KIND_OF_TYPE[self.value_type]
+
+    @property
+    def is_exact(self) -> bool:
+        """Whether the column alone gives back every cell in its own kind."""
+        return self.kind == self.stored_kind
 
 
 def cell_traits() -> dict[str, Column]:
@@ -67,7 +74,8 @@ def profile_indicators(traits: DataFrame, *extra: Column) -> DataFrame:
 def plan_columns(cells: DataFrame) -> dict[str, list[PanelColumn]]:
     """The columns of each grain that has cells, in code point order of their indicators."""
     profiles = defaultdict(dict)
-    for row in collect_column_rows(profile_indicators(cells.withColumns(cell_traits()))):
+    profiled = profile_indicators(cells.withColumns(cell_traits()))
+    for row in collect_column_rows(profiled, len(GRAINS)):
         profiles[row.grain][row.indicator] = row
     return {
         grain: [
@@ -79,14 +87,14 @@ def plan_columns(cells: DataFrame) -> dict[str, list[PanelColumn]]:
 
 
 def pivot_cells(cells: DataFrame, keys: Sequence[str], columns: Sequence[PanelColumn]) -> DataFrame:
-    """The panel of one grain's cells, with every value exact and the rows sorted by key.
+    """The panel of one grain's cells, with plainly typed columns and the rows sorted by key.
 
     Partitioning by key range first lets the pivot and the sort share a single shuffle. For values
     other than numbers, `DataFrame.pivot` runs an aggregate per column on every row, which is very
     slow for hundreds of indicators. Each key's cells are laid out in one array instead.
     """
-    indicators = constant([column.indicator for column in columns], "array<string>")
-    slot = F.array_position(indicators, F.col("indicator")).cast("int") - 1
+    numbered = list(enumerate(column.indicator for column in columns))
+    slots = constant_table(cells.sparkSession, numbered, "slot int, indicator string")
     entries = F.col("entries")
 
     def after_gap(entry: Column, i: Column) -> Column:
@@ -95,15 +103,27 @@ def pivot_cells(cells: DataFrame, keys: Sequence[str], columns: Sequence[PanelCo
         return F.when(gap >= 0, padded).otherwise(duplicate_error())
 
     gathered = (
-        cells.select(*keys, slot.alias("slot"), "cell")
+        cells.join(F.broadcast(slots), "indicator")
+        .select(*keys, "slot", "cell")
         .repartitionByRange(*keys)
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_list(F.struct("slot", "cell"))).alias("entries"))
         .sortWithinPartitions(*keys)
     )
-    values = [column.exact(f"get(row, {i})") for i, column in enumerate(columns)]
+    values = [column.value(f"get(row, {i})") for i, column in enumerate(columns)]
     return (
         compute_once(gathered, row=F.flatten(F.transform(entries, after_gap)))
-        .selectExpr(*keys, *values)
+        .select(*keys, *values)
         .toDF(*keys, *[column.name for column in columns])
     )
+
+
+def recast_cells(cells: DataFrame, columns: Sequence[PanelColumn]) -> DataFrame:
+    """The cells that their column holds as another kind, such as a number stored as text."""
+    inexact = [column for column in columns if not column.is_exact]
+
+    def recast_as(kind: str) -> Column:
+        indicators = [column.indicator for column in inexact if column.stored_kind == kind]
+        return F.col("indicator").isin(indicators) & F.isnull(f"cell.{kind}")
+
+    return cells.where(recast_as("num") | recast_as("text"))

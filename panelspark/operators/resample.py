@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 from panelspark.functions.periods import period_end, shift_period_end
 from panelspark.grains import GRAINS, ROW_KEY, Period
 from panelspark.operators.columns import other_columns
-from panelspark.operators.merge import first_by, has_whole_key, union_sheets
-from panelspark.operators.normalize import split_timed_static
+from panelspark.operators.merge import first_by, has_whole_key
 
 LATEST_FIRST = "-unix_date(source_date)"
 
@@ -37,12 +36,13 @@ def resample_last(
 def resample_last_cell(long: DataFrame, keys: Sequence[str], period: Period | Column) -> DataFrame:
     """Keep a single cell per key and period: the last-sorting indicator, at its latest date.
 
-    `n_lost` counts the period's other indicators, which this form of alignment discards.
+    `n_lost` counts the period's other indicators, which this form of alignment discards. Rows
+    without a date are in no period, so each of their indicators stays.
     """
     latest = resample_last(long, keys, period)
     last = F.max_by(F.struct(*other_columns(latest, keys)), "indicator")
     return (
-        latest.groupBy(*keys)
+        latest.groupBy(*keys, F.when(F.isnull("obs_date"), F.col("indicator")))
         .agg(last.alias("_last"), (F.count("*") - 1).alias("n_lost"))
         .select(*keys, "_last.*", "n_lost")
     )
@@ -59,12 +59,11 @@ def align_dataset(
     dated = [spec for spec in GRAINS.values() if spec.period]
     end = F.coalesce(*[F.when(grain == g.name, period_end("obs_date", g.period)) for g in dated])
     usable = has_whole_key() | ~grain.isin(*[spec.name for spec in dated])
-    timed, static = split_timed_static(cells.drop("source_date", "n_lost").where(usable))
+    rows = cells.drop("source_date", "n_lost").where(usable)
     if mode == "per_indicator":
-        return union_sheets([resample_last(timed, ROW_KEY, end), static])
+        return resample_last(rows, ROW_KEY, end)
     if mode == "last_cell":
-        whole = static.withColumn("n_lost", F.lit(0))
-        return union_sheets([resample_last_cell(timed, ROW_KEY, end), whole])
+        return resample_last_cell(rows, ROW_KEY, end)
     raise ValueError(f"unknown alignment mode: {mode!r}")
 
 

@@ -1,7 +1,7 @@
 """Between wide tables, with a column per indicator or date, and long ones, with a row per value."""
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
-from datetime import date, datetime
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, Row
@@ -37,23 +37,14 @@ def unpivot_indicators(
     """
     if indicators is None:
         indicators = {name: name for name in other_columns(wide, keys)}
-    labels = {name: {"indicator": indicator} for name, indicator in indicators.items()}
-    return _stack(wide, keys, labels, "indicator:string")
-
-
-def unpivot_dates(wide: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Turn columns named by ISO dates or timestamps into `obs_date` and `cell` rows."""
-    names = other_columns(wide, keys)
-    dates = {name: {"obs_date": datetime.fromisoformat(name).date()} for name in names}
-    return _stack(wide, keys, dates, "obs_date:date")
-
-
-def unpivot_two_level(
-    wide: DataFrame, keys: Sequence[str], labels: Mapping[str, tuple[str, date | None]]
-) -> DataFrame:
-    """Turn columns that `labels` maps to an indicator and a date into rows of those and `cell`."""
-    named = {name: {"indicator": what, "obs_date": when} for name, (what, when) in labels.items()}
-    return _stack(wide, keys, named, "indicator:string,obs_date:date")
+    # `DataFrame.unpivot` takes the nullability of struct fields from the first column, which turns
+    # later nulls into zeros. An array cast to the nullable type has no such trap.
+    cells = ", ".join(cell_sql(quoted(name), wide.schema[name].dataType) for name in indicators)
+    pairs = F.arrays_zip(
+        constant(list(indicators.values()), "array<string>").alias("indicator"),
+        F.expr(f"cast(array({cells}) as array<{CELL_TYPE}>)").alias("cell"),
+    )
+    return wide.select(*keys, F.inline(pairs)).where(F.isnotnull("cell"))
 
 
 def pivot_indicators(
@@ -109,19 +100,22 @@ def indicator_names(long: DataFrame) -> list[str]:
     return sorted(row.indicator for row in found)
 
 
-def collect_column_rows(columns: DataFrame) -> list[Row]:
-    """Fetch a table with one row per future column, failing beyond `spark.sql.pivotMaxValues`."""
+def collect_column_rows(columns: DataFrame, n_grains: int = 1) -> list[Row]:
+    """Fetch a row per future column, failing if a `grain` has over `spark.sql.pivotMaxValues`."""
     limit = int(columns.sparkSession.conf.get("spark.sql.pivotMaxValues"))
-    rows = columns.limit(limit + 1).collect()
-    if len(rows) > limit:
+    rows = columns.limit(n_grains * limit + 1).collect()
+    widths = Counter(row.asDict().get("grain") for row in rows)
+    if len(rows) > n_grains * limit or max(widths.values(), default=0) > limit:
         raise ValueError(f"over {limit} indicators; raise spark.sql.pivotMaxValues to pivot them")
     return rows
 
 
 def prune_empty_columns(wide: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Remove the indicator columns that are null or NaN in every row."""
-    kept = {*keys, *indicator_names(unpivot_indicators(wide, keys))}
-    return wide.select(*[exact_column(name) for name in wide.columns if name in kept])
+    names = other_columns(wide, keys)
+    counts = [f"count({cell_sql(quoted(name), wide.schema[name].dataType)})" for name in names]
+    empty = {name for name, n in zip(names, wide.selectExpr(*counts).first() or ()) if n == 0}
+    return wide.select(*map(exact_column, other_columns(wide, empty)))
 
 
 def sort_indicator_columns(wide: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -132,17 +126,3 @@ def sort_indicator_columns(wide: DataFrame, keys: Sequence[str]) -> DataFrame:
 def sort_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Sort by the whole key: each partition holds one range of it, in order."""
     return df.repartitionByRange(*keys).sortWithinPartitions(*keys)
-
-
-def _stack(
-    wide: DataFrame, keys: Sequence[str], labels: Mapping[str, dict], label_fields: str
-) -> DataFrame:
-    # `DataFrame.unpivot` takes the nullability of struct fields from the first column, which turns
-    # later nulls into zeros. An array cast to the nullable type has no such trap.
-    cells = ", ".join(cell_sql(quoted(name), wide.schema[name].dataType) for name in labels)
-    pairs = F.arrays_zip(
-        constant(list(labels.values()), f"array<struct<{label_fields}>>").alias("label"),
-        F.expr(f"cast(array({cells}) as array<{CELL_TYPE}>)").alias("cell"),
-    )
-    stacked = wide.select(*keys, F.inline(pairs)).where(F.isnotnull("cell"))
-    return stacked.select(*keys, "label.*", "cell")

@@ -28,10 +28,11 @@ def route_files(files: DataFrame, rules: ExportRules = DEFAULT_RULES) -> DataFra
         F.when(reduce(operator.or_, map(name.startswith, loader.prefixes)), loader.name)
         for loader in rules.loaders
     ]
-    status = F.when(~export, "ignored").when(F.isnull("loader"), "unmatched").otherwise("routed")
+    by_name = F.when(export, F.coalesce(*matches))
+    status = F.when(F.isnotnull("loader"), "routed").when(~export, "ignored").otherwise("unmatched")
     return (
         files.withColumn("file_name", F.substring_index("path", "/", -1))
-        .withColumn("loader", F.when(export, F.coalesce(*matches)))
+        .withColumn("loader", F.coalesce(F.lit(rules.forced_loader), by_name))
         .withColumn("status", status)
     )
 

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from panelspark.functions.cells import cell_fields
 from panelspark.functions.constants import constant_table
 from panelspark.grains import CELL_KEY, ROW_KEY
-from panelspark.operators.columns import exact_column
 from panelspark.operators.merge import union_sheets
 from panelspark.operators.panels import pivot_cells, plan_columns
 from panelspark.session import run_together
@@ -69,8 +68,7 @@ def pivot_dataset(cells: DataFrame) -> DataFrame:
     An indicator that occurs in two grains has one column, of a type that suits both.
     """
     columns = plan_columns(cells.withColumn("grain", F.lit("all"))).get("all", [])
-    plain = [column.plain(exact_column(column.name)).alias(column.name) for column in columns]
-    return pivot_cells(cells, ROW_KEY, columns).select(*ROW_KEY, *plain)
+    return pivot_cells(cells, ROW_KEY, columns)
 
 
 def publish_run(cells: DataFrame, run: Row, store: str) -> Snapshot:

@@ -5,7 +5,9 @@ report. With `strict`, it stops the job instead and the output folder stays unto
 """
 
 import logging
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +19,7 @@ from panelspark.operators.routing import route_files, skipped_files
 from panelspark.plans.loading import FaultyExportsError, Load, load_sheet_rows, load_workbooks
 from panelspark.sources.snapshots import Snapshot, timestamped_folder, write_snapshot
 from panelspark.sources.workbooks import scan_workbooks
-from panelspark.workspace import materialize, materialize_table
+from panelspark.workspace import save_table, stage_path, temporary_stages
 
 log = logging.getLogger(__name__)
 
@@ -49,8 +51,8 @@ def build_from_files(
     files: DataFrame, output_folder: str, strict: bool = False, rules: ExportRules = DEFAULT_RULES
 ) -> Build:
     """Build from a listing or a table of files. Where files overlap, the smallest path wins."""
-    load = load_workbooks(files, rules)
-    return _merge_and_save(load, output_folder, strict, skipped=skipped_files(files, rules))
+    load, skipped = partial(load_workbooks, files, rules), skipped_files(files, rules)
+    return _merge_and_save(load, files.sparkSession, output_folder, strict, skipped=skipped)
 
 
 def build_from_sheets(
@@ -60,7 +62,8 @@ def build_from_sheets(
     rules: ExportRules = DEFAULT_RULES,
 ) -> Build:
     """Build from sheets that are decoded already."""
-    return _merge_and_save(load_sheet_rows(sheet_rows, rules=rules), output_folder, strict)
+    load = partial(load_sheet_rows, sheet_rows, rules=rules)
+    return _merge_and_save(load, sheet_rows.sparkSession, output_folder, strict)
 
 
 def run_loader(
@@ -71,12 +74,20 @@ def run_loader(
     rules: ExportRules = DEFAULT_RULES,
 ) -> Build:
     """Run one loader without merging: its wide tables have a row per key and file."""
-    load = load_sheet_rows(sheet_rows, [loader], rules)
-    if strict:
-        load.require_sound()
-    cells = materialize(load.observations())
-    reports = {"quarantine": load.faults}
-    return Build(write_snapshot(cells, output_folder, reports=reports, extra_keys=["path"]), cells)
+    return _save_unmerged(load_sheet_rows(sheet_rows, [loader], rules), output_folder, strict)
+
+
+def load_as(
+    spark: SparkSession,
+    path: str,
+    loader: str,
+    output_folder: str,
+    strict: bool = False,
+    rules: ExportRules = DEFAULT_RULES,
+) -> Build:
+    """Like `run_loader`, for one workbook or a folder of them, whatever they are called."""
+    load = load_workbooks(scan_workbooks(spark, path), replace(rules, forced_loader=loader))
+    return _save_unmerged(load, output_folder, strict)
 
 
 def build_strictly_with_retry(
@@ -94,12 +105,29 @@ def build_strictly_with_retry(
     )
 
 
-def _merge_and_save(load: Load, output_folder: str, strict: bool, **reports: DataFrame) -> Build:
+def _merge_and_save(
+    run_load: Callable[[], Load],
+    spark: SparkSession,
+    folder: str,
+    strict: bool,
+    **reports: DataFrame,
+) -> Build:
+    """Decoded rows and unmerged values are released as soon as the merged cells are stored."""
+    merged_path = stage_path(spark)
+    with temporary_stages(spark):
+        load = run_load()
+        if strict:
+            load.require_sound()
+        cells = save_table(consolidate([load.observations()]), merged_path, "grain")
+    reports = {"quarantine": load.faults, **reports}
+    return Build(write_snapshot(cells, folder, reports=reports), cells)
+
+
+def _save_unmerged(load: Load, folder: str, strict: bool) -> Build:
     if strict:
         load.require_sound()
-    cells = materialize_table(consolidate([load.observations()]))
-    reports = {"quarantine": load.faults, **reports}
-    return Build(write_snapshot(cells, output_folder, reports=reports), cells)
+    cells, reports = load.observations(), {"quarantine": load.faults}
+    return Build(write_snapshot(cells, folder, reports=reports, extra_keys=["path"]), cells)
 
 
 def _strict_attempt(

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelspark.functions.cells import as_text, cell_fields, is_present, number_cell
-from panelspark.functions.ranks import PEER_RANK, rank_cell, rank_problem, rank_ratio
+from panelspark.functions.ranks import rank_cell, rank_problem, rank_ratio
 from panelspark.grains import (
     CELL_KEY,
     FUND_HOLDINGS,
@@ -18,6 +18,7 @@ from panelspark.grains import (
     STOCK_SERIES,
     Grain,
 )
+from panelspark.layouts import DEFAULT_RULES, ExportRules
 from panelspark.operators import normalize
 from panelspark.operators.checks import check_conversions
 from panelspark.operators.cleaning import (
@@ -37,7 +38,9 @@ from panelspark.workspace import materialize_table, save_table
 STAGED_PRIORITY = ("path", "source_table", "sheet_no", "row_no", "col_no")
 
 
-def staged_observations(tables: Mapping[str, DataFrame]) -> DataFrame:
+def staged_observations(
+    tables: Mapping[str, DataFrame], rules: ExportRules = DEFAULT_RULES
+) -> DataFrame:
     """The unmerged observations of staged tables, given by name, as one dataset in long form.
 
     A cell without a whole key, a value or a valid conversion is left out on its own.
@@ -45,9 +48,9 @@ def staged_observations(tables: Mapping[str, DataFrame]) -> DataFrame:
     converters = {
         "stock_obs": lambda rows: _series_observations(rows, STOCK_SERIES),
         "fund_obs": lambda rows: _series_observations(rows, FUND_SERIES),
-        "tagged_cells": _tagged_observations,
-        "summary_cells": _summary_observations,
-        "holding_rows": lambda rows: as_grain(holding_cells(rows), FUND_HOLDINGS),
+        "tagged_cells": lambda rows: _tagged_observations(rows, rules),
+        "summary_cells": lambda rows: _summary_observations(rows, rules),
+        "holding_rows": lambda rows: as_grain(holding_cells(rows, rules), FUND_HOLDINGS),
     }
     columns = [*SOURCE_ORDER, *CELL_KEY, "cell"]
     return union_sheets(
@@ -56,23 +59,27 @@ def staged_observations(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def merge_staged(tables: Mapping[str, DataFrame]) -> DataFrame:
+def merge_staged(tables: Mapping[str, DataFrame], rules: ExportRules = DEFAULT_RULES) -> DataFrame:
     """The staged tables merged cell by cell, with the `path` of each winner."""
-    return consolidate([staged_observations(tables)], STAGED_PRIORITY)
+    return consolidate([staged_observations(tables, rules)], STAGED_PRIORITY)
 
 
-def consolidate_dataset(tables: Mapping[str, DataFrame], output_folder: str) -> Build:
+def consolidate_dataset(
+    tables: Mapping[str, DataFrame], output_folder: str, rules: ExportRules = DEFAULT_RULES
+) -> Build:
     """Merge the staged tables into a snapshot, with the cells that do not convert in quarantine."""
-    cells = materialize_table(merge_staged(tables))
-    problems = conversion_problems(tables)
+    cells = materialize_table(merge_staged(tables, rules), "grain")
+    problems = conversion_problems(tables, rules)
     reports = {} if problems is None else {"quarantine": problems}
     return Build(write_snapshot(cells, output_folder, reports=reports), cells)
 
 
-def infer_panel_schema(tables: Mapping[str, DataFrame]) -> DataFrame:
+def infer_panel_schema(
+    tables: Mapping[str, DataFrame], rules: ExportRules = DEFAULT_RULES
+) -> DataFrame:
     """The columns that the wide tables would have: order, type, and names that clash by case."""
     traits = cell_traits()
-    cells = staged_observations(tables).withColumns(traits)
+    cells = staged_observations(tables, rules).withColumns(traits)
     counts = count_source_cells(cells, ["source_table", "grain", "indicator", *traits])
     folded = F.translate("indicator", string.ascii_uppercase, string.ascii_lowercase)
     return profile_indicators(counts, F.sum("n_cells").alias("n_values")).select(
@@ -85,7 +92,9 @@ def infer_panel_schema(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def conversion_problems(tables: Mapping[str, DataFrame]) -> DataFrame | None:
+def conversion_problems(
+    tables: Mapping[str, DataFrame], rules: ExportRules = DEFAULT_RULES
+) -> DataFrame | None:
     """Each invalid date tag, period and rank with its `raw_value`; None if no table has such."""
     checks = {
         "tagged_cells": [_bad_tags],
@@ -93,17 +102,19 @@ def conversion_problems(tables: Mapping[str, DataFrame]) -> DataFrame | None:
         "holding_rows": [_bad_periods],
     }
     found = [
-        check(rows).select(F.lit(name).alias("source_table"), "*")
+        check(rows, rules).select(F.lit(name).alias("source_table"), "*")
         for name, rows in tables.items()
         for check in checks.get(name, [])
     ]
     return union_sheets(found).distinct() if found else None
 
 
-def report_conversions(tables: Mapping[str, DataFrame], quarantine_folder: str) -> DataFrame:
+def report_conversions(
+    tables: Mapping[str, DataFrame], quarantine_folder: str, rules: ExportRules = DEFAULT_RULES
+) -> DataFrame:
     """Quarantine the rows that do not convert, and count them per sheet and problem."""
     return (
-        save_table(conversion_problems(tables), quarantine_folder)
+        save_table(conversion_problems(tables, rules), quarantine_folder)
         .groupBy("source_table", *SHEET, "problem")
         .agg(F.count("*").alias("n_rows"), F.min("row_no").alias("first_row_no"))
     )
@@ -117,21 +128,23 @@ def label_tagged_cells(tagged_cells: DataFrame) -> DataFrame:
     return placed.select(*SOURCE_ORDER, "indicator", "obs_date", grain)
 
 
-def unpivot_holdings(holding_rows: DataFrame, quarantine_folder: str) -> DataFrame:
+def unpivot_holdings(
+    holding_rows: DataFrame, quarantine_folder: str, rules: ExportRules = DEFAULT_RULES
+) -> DataFrame:
     """One observation per figure of each holdings row. Invalid periods go to quarantine."""
-    dated = normalize.resolve_report_periods(holding_rows)
+    dated = normalize.resolve_report_periods(holding_rows, rules=rules)
     invalid = check_conversions(dated, "period_label", "obs_date").drop("obs_date")
     quarantined = drop_redeliveries(invalid).withColumn("problem", F.lit("bad_period"))
     quarantined.write.parquet(quarantine_folder)
-    cells = holding_cells(drop_redeliveries(holding_rows))
+    cells = holding_cells(drop_redeliveries(holding_rows), rules)
     return cells.select(*SOURCE_ROW, "indicator", *FUND_HOLDINGS.keys, "cell.num")
 
 
-def normalize_peer_ranks(summary_cells: DataFrame) -> DataFrame:
+def normalize_peer_ranks(summary_cells: DataFrame, rules: ExportRules = DEFAULT_RULES) -> DataFrame:
     """Every summary value with its period end, ranks as ratios, and the conversion's `outcome`."""
     cell = F.col("cell")
-    is_rank = F.col("indicator").eqNullSafe(PEER_RANK)
-    rows = drop_redeliveries(summary_cells.where(is_present(cell)))
+    is_rank = F.col("indicator").eqNullSafe(rules.rank_indicator)
+    rows = drop_redeliveries(summary_cells.where(is_present(cell, rules.missing_texts)))
     rows = compute_once(rows, converted=F.when(is_rank, rank_cell(cell)))
     outcome = (
         F.when(~is_rank, "untouched")
@@ -140,7 +153,7 @@ def normalize_peer_ranks(summary_cells: DataFrame) -> DataFrame:
         .otherwise("from_date")
     )
     return (
-        normalize.resolve_report_periods(rows)
+        normalize.resolve_report_periods(rows, rules=rules)
         .withColumns({"outcome": outcome, "cell": F.coalesce("converted", cell)})
         .select(*SOURCE_ORDER, "fund_id", "obs_date", "indicator", "outcome", *cell_fields())
     )
@@ -150,32 +163,35 @@ def _series_observations(obs: DataFrame, grain: Grain) -> DataFrame:
     return as_grain(usable_rows(obs, grain).withColumn("cell", number_cell(F.col("num"))), grain)
 
 
-def _tagged_observations(tagged_cells: DataFrame) -> DataFrame:
-    present = drop_null_observations(tagged_cells, ["entity_id", "entity_name"])
+def _tagged_observations(tagged_cells: DataFrame, rules: ExportRules) -> DataFrame:
+    entity = ["entity_id", "entity_name"]
+    present = drop_null_observations(tagged_cells, entity, missing_texts=rules.missing_texts)
     labelled = normalize.split_tagged_labels(present).where(F.isnotnull("indicator"))
     return normalize.assign_grain(labelled, "entity_type")
 
 
-def _summary_observations(summary_cells: DataFrame) -> DataFrame:
-    dated = normalize.resolve_report_periods(summary_cells)
-    present = drop_null_observations(dated, FUND_SERIES.cell_key)
-    converted = normalize.transform_indicator(present, PEER_RANK, rank_cell)
+def _summary_observations(summary_cells: DataFrame, rules: ExportRules) -> DataFrame:
+    dated = normalize.resolve_report_periods(summary_cells, rules=rules)
+    present = drop_null_observations(dated, FUND_SERIES.cell_key, missing_texts=rules.missing_texts)
+    converted = normalize.transform_indicator(present, rules.rank_indicator, rank_cell)
     return as_grain(converted.where(F.isnotnull("cell")), FUND_SERIES)
 
 
-def _bad_tags(tagged_cells: DataFrame) -> DataFrame:
+def _bad_tags(tagged_cells: DataFrame, _rules: ExportRules) -> DataFrame:
     invalid = check_conversions(normalize.split_tagged_labels(tagged_cells), "heading", "indicator")
     return _as_problem(invalid, F.lit("bad_tag"), F.col("heading"))
 
 
-def _bad_periods(rows: DataFrame) -> DataFrame:
-    invalid = check_conversions(normalize.resolve_report_periods(rows), "period_label", "obs_date")
+def _bad_periods(rows: DataFrame, rules: ExportRules) -> DataFrame:
+    dated = normalize.resolve_report_periods(rows, rules=rules)
+    invalid = check_conversions(dated, "period_label", "obs_date")
     return _as_problem(invalid, F.lit("bad_period"), F.col("period_label"))
 
 
-def _bad_ranks(summary_cells: DataFrame) -> DataFrame:
+def _bad_ranks(summary_cells: DataFrame, rules: ExportRules) -> DataFrame:
     cell = F.col("cell")
-    ranks = summary_cells.where((F.col("indicator") == PEER_RANK) & is_present(cell))
+    is_rank = F.col("indicator") == rules.rank_indicator
+    ranks = summary_cells.where(is_rank & is_present(cell, rules.missing_texts))
     invalid = check_conversions(ranks, cell, rank_ratio(cell))
     return _as_problem(invalid, rank_problem(cell), as_text(cell))
 

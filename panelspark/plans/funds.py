@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelspark.layouts import DEFAULT_RULES, ExportRules
 from panelspark.operators.ranking import top_rows
 from panelspark.operators.resample import value_in_adjacent_period
 from panelspark.operators.reshape import pivot_indicators
@@ -12,7 +13,10 @@ _QUARTER = ["fund_id", "quarter_end"]
 
 
 def reconcile_fund_returns(
-    summary_cells: DataFrame, fund_obs: DataFrame, tolerance: float = 1.0
+    summary_cells: DataFrame,
+    fund_obs: DataFrame,
+    tolerance: float = 1.0,
+    rules: ExportRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Each reported quarterly return beside the one that unit values imply, both in percent."""
     levels = staged.positive_panel(fund_obs, "fund_id", "quarter", ["nav"])
@@ -23,7 +27,8 @@ def reconcile_fund_returns(
         .when(F.abs(F.col("reported") - F.col("implied")) > tolerance, "mismatch")
         .otherwise("match")
     )
-    reported = staged.reported_returns(summary_cells).withColumnRenamed("fund_return", "reported")
+    returns = staged.reported_returns(summary_cells, rules=rules)
+    reported = returns.withColumnRenamed("fund_return", "reported")
     return reported.join(implied, _QUARTER, "left").withColumn("status", status)
 
 
@@ -49,13 +54,15 @@ def fund_drawdowns(fund_obs: DataFrame) -> DataFrame:
     )
 
 
-def peer_rank_transitions(summary_cells: DataFrame) -> DataFrame:
+def peer_rank_transitions(
+    summary_cells: DataFrame, rules: ExportRules = DEFAULT_RULES
+) -> DataFrame:
     """How many funds move from each peer-rank quartile to each other between adjacent quarters."""
     quartile = F.greatest(F.ceil(F.greatest("peer_rank", F.lit(0)) * 4), F.lit(1)).cast("int")
     before = value_in_adjacent_period("to_quartile", ["fund_id"], "quarter", -1)
     origin = Window.partitionBy("quarter_end", "from_quartile")
     return (
-        staged.peer_ranks(summary_cells)
+        staged.peer_ranks(summary_cells, rules=rules)
         .withColumn("to_quartile", quartile)
         .withColumn("from_quartile", before)
         .where(F.isnotnull("from_quartile"))
@@ -65,10 +72,15 @@ def peer_rank_transitions(summary_cells: DataFrame) -> DataFrame:
     )
 
 
-def top_funds_by_type(summary_cells: DataFrame, tagged_cells: DataFrame, k: int = 10) -> DataFrame:
+def top_funds_by_type(
+    summary_cells: DataFrame,
+    tagged_cells: DataFrame,
+    k: int = 10,
+    rules: ExportRules = DEFAULT_RULES,
+) -> DataFrame:
     """The `k` best-returning funds of each type and quarter. Funds without a type form one."""
-    types = staged.attribute(tagged_cells, "fund", "fund_type")
-    returns = staged.reported_returns(summary_cells).join(types, "fund_id", "left")
+    types = staged.attribute(tagged_cells, "fund", "fund_type", rules=rules)
+    returns = staged.reported_returns(summary_cells, rules=rules).join(types, "fund_id", "left")
     # As part of a struct, a null type equals itself in the join below.
     returns = returns.withColumn("league", F.struct("quarter_end", "fund_type"))
     best = top_rows(returns, ["league"], [F.desc("fund_return"), "fund_id"], k)
@@ -78,23 +90,27 @@ def top_funds_by_type(summary_cells: DataFrame, tagged_cells: DataFrame, k: int
 
 
 def fund_quarter_panel(
-    fund_obs: DataFrame, summary_cells: DataFrame, holding_rows: DataFrame, tagged_cells: DataFrame
+    fund_obs: DataFrame,
+    summary_cells: DataFrame,
+    holding_rows: DataFrame,
+    tagged_cells: DataFrame,
+    rules: ExportRules = DEFAULT_RULES,
 ) -> DataFrame:
     """One row per fund and quarter, from its series, summaries, holdings and type."""
     indicators = ["nav", "net_assets"]
     levels = staged.period_end_values(fund_obs, "fund_id", "quarter", indicators)
     holdings = (
-        staged.positions(holding_rows, ["weight"])
+        staged.positions(holding_rows, ["weight"], rules=rules)
         .groupBy(*_QUARTER)
         .agg(F.count("*").alias("n_positions"), F.sum("weight").alias("total_weight"))
     )
     figures = [*indicators, "fund_return", "peer_rank", "n_positions", "total_weight"]
     return (
         pivot_indicators(levels, _QUARTER, indicators)
-        .join(staged.reported_returns(summary_cells), _QUARTER, "full")
-        .join(staged.peer_ranks(summary_cells), _QUARTER, "full")
+        .join(staged.reported_returns(summary_cells, rules=rules), _QUARTER, "full")
+        .join(staged.peer_ranks(summary_cells, rules=rules), _QUARTER, "full")
         .join(holdings, _QUARTER, "full")
-        .join(staged.attribute(tagged_cells, "fund", "fund_type"), "fund_id", "left")
+        .join(staged.attribute(tagged_cells, "fund", "fund_type", rules=rules), "fund_id", "left")
         .fillna({"n_positions": 0})
         .select(*_QUARTER, "fund_type", *figures)
     )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelspark.functions.periods import shift_period_end
+from panelspark.layouts import DEFAULT_RULES, ExportRules
 from panelspark.operators.joins import join_lookup
 from panelspark.operators.merge import union_sheets
 from panelspark.operators.resample import resample_last
@@ -15,12 +16,14 @@ _POSITION = [*_REPORT, "stock_id"]
 _STOCK_QUARTER = ["stock_id", "quarter_end"]
 
 
-def value_holdings_as_of(holding_rows: DataFrame, stock_obs: DataFrame) -> DataFrame:
+def value_holdings_as_of(
+    holding_rows: DataFrame, stock_obs: DataFrame, rules: ExportRules = DEFAULT_RULES
+) -> DataFrame:
     """Every position, valued at the stock's last price on or before the quarter's end.
 
     The as-of search runs once per stock and quarter, not once per position.
     """
-    positions = materialize(staged.positions(holding_rows, ["shares"]))
+    positions = materialize(staged.positions(holding_rows, ["shares"], rules=rules))
     closes = staged.positive_readings(stock_obs, "stock_id", ["close"])
     prices = resample_last(closes, ["stock_id", "obs_date"], "quarter").selectExpr(
         "stock_id", "obs_date as quarter_end", "struct(source_date, num) as price"
@@ -41,10 +44,12 @@ def value_holdings_as_of(holding_rows: DataFrame, stock_obs: DataFrame) -> DataF
     )
 
 
-def fund_sector_exposure(holding_rows: DataFrame, tagged_cells: DataFrame) -> DataFrame:
+def fund_sector_exposure(
+    holding_rows: DataFrame, tagged_cells: DataFrame, rules: ExportRules = DEFAULT_RULES
+) -> DataFrame:
     """Each fund's reported weight per sector and quarter. Stocks without a sector form one."""
-    sectors = staged.attribute(tagged_cells, "stock", "sector")
-    positions = staged.positions(holding_rows, ["weight"])
+    sectors = staged.attribute(tagged_cells, "stock", "sector", rules=rules)
+    positions = staged.positions(holding_rows, ["weight"], rules=rules)
     total = F.sum("weight").over(Window.partitionBy(*_REPORT))
     return (
         join_lookup(positions, sectors, ["stock_id"], _REPORT, "left")
@@ -54,9 +59,9 @@ def fund_sector_exposure(holding_rows: DataFrame, tagged_cells: DataFrame) -> Da
     )
 
 
-def holdings_changes(holding_rows: DataFrame) -> DataFrame:
+def holdings_changes(holding_rows: DataFrame, rules: ExportRules = DEFAULT_RULES) -> DataFrame:
     """How each stock moved between two adjacent reports of a fund. An absent report is no sale."""
-    positions = materialize(staged.positions(holding_rows, ["shares"]))
+    positions = materialize(staged.positions(holding_rows, ["shares"], rules=rules))
     earlier = positions.withColumn("quarter_end", shift_period_end("quarter_end", "quarter", 1))
     comparable = positions.select(*_REPORT).distinct().join(
         earlier.select(*_REPORT).distinct(), _REPORT
@@ -79,9 +84,9 @@ def holdings_changes(holding_rows: DataFrame) -> DataFrame:
     return changes.select(*_POSITION, before, after, move.alias("move"))
 
 
-def stock_fund_ownership(holding_rows: DataFrame) -> DataFrame:
+def stock_fund_ownership(holding_rows: DataFrame, rules: ExportRules = DEFAULT_RULES) -> DataFrame:
     """Per stock and quarter: how many funds hold it, its largest holder, and its crowding rank."""
-    positions = materialize(staged.positions(holding_rows, ["shares"]))
+    positions = materialize(staged.positions(holding_rows, ["shares"], rules=rules))
     largest = F.when(F.isnotnull("shares"), F.struct(-F.col("shares"), "fund_id"))
     stocks = positions.groupBy(*_STOCK_QUARTER).agg(
         F.count("*").alias("n_funds"),

@@ -11,11 +11,11 @@ from panelspark.layouts import DEFAULT_RULES, ExportRules
 from panelspark.operators.merge import consolidate, union_by_grain
 from panelspark.operators.ranking import number_rows
 from panelspark.operators.routing import keep_routed, skipped_files
-from panelspark.plans.loading import load_workbooks
+from panelspark.plans.loading import Load, load_workbooks
 from panelspark.session import run_together
 from panelspark.sources.snapshots import Snapshot, write_snapshot
 from panelspark.sources.upserts import UpsertTable
-from panelspark.workspace import materialize, materialize_table
+from panelspark.workspace import materialize_table, temporary_stages
 
 FILES_PER_STEP = 100_000
 PROGRESS_FOLDER = "progress"
@@ -52,15 +52,18 @@ class GrowingDataset:
         """Check and apply the pending ones among `files`.
 
         The ledger is written last. After a failure before that, adding the files again rewrites
-        the same rows, which changes nothing.
+        the same rows, which changes nothing. No intermediate table outlives the call.
         """
-        load = load_workbooks(self.pending(files), self.rules)
-        cells = materialize(consolidate([load.observations()]))
+        with temporary_stages(files.sparkSession):
+            self._apply(load_workbooks(self.pending(files), self.rules), attempt)
+
+    def _apply(self, load: Load, attempt: int) -> None:
+        cells = materialize_table(consolidate([load.observations()]), "grain")
         upserts = [
             partial(table.upsert, cells.where(F.col("grain") == grain.name))
             for grain, table in self.tables.items()
         ]
-        run_together(files.sparkSession, [*upserts, partial(self.quarantine.upsert, load.faults)])
+        run_together(cells.sparkSession, [*upserts, partial(self.quarantine.upsert, load.faults)])
 
         sound = F.size("faults") == 0
         outcome = {
@@ -108,8 +111,9 @@ class ResumableBuild:
             "quarantine": self.dataset.quarantine.read(),
             "skipped": skipped_files(self.files, self.dataset.rules),
         }
-        cells = materialize_table(self.dataset.cells())
-        return write_snapshot(cells, self.output_folder, reports=reports)
+        with temporary_stages(self.files.sparkSession):
+            cells = materialize_table(self.dataset.cells(), "grain")
+            return write_snapshot(cells, self.output_folder, reports=reports)
 
     def _path_ranges(self, files_per_step: int) -> list[tuple[str, str]]:
         """The first and last path of each step that is still to do."""

@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 from panelspark.functions.cells import as_number
 from panelspark.functions.constants import constant_table
 from panelspark.grains import SOURCE_ORDER
+from panelspark.operators.cleaning import drop_null_observations
 from panelspark.operators.columns import exact_column, other_columns
-from panelspark.operators.joins import join_lookup
-from panelspark.operators.merge import union_sheets
+from panelspark.operators.joins import join_lookup, spread
+from panelspark.operators.merge import first_by, union_sheets
 from panelspark.operators.normalize import split_tagged_labels
-from panelspark.operators.ranking import running_totals
-from panelspark.operators.reshape import indicator_names
+from panelspark.operators.ranking import value_distribution
 from panelspark.operators.statistics import correlation, moments
 from panelspark.plans import staged
 from panelspark.workspace import materialize
@@ -28,26 +28,35 @@ _QUARTILES = [0.25, 0.5, 0.75]
 
 
 def indicator_correlations(stock_obs: DataFrame) -> DataFrame:
-    """Pearson and Spearman correlations of every two indicators over their shared stock-months."""
+    """Pearson and Spearman correlations of every two indicators over their shared stock-months.
+
+    A value's rank depends on the partner, as only the rows that have the partner count. Values are
+    ranked in long form, once for all partners whose `coverage` is the same set of rows.
+    """
     row = ["stock_id", "month_end"]
-    values = staged.period_end_values(stock_obs, "stock_id", "month").drop("source_date")
-    panel = _panel_rows(values, row)
-    values = materialize(panel.selectExpr(*row, "cells.indicator as present", "inline(cells)"))
-    names = indicator_names(values)
-
-    # A value's rank depends on the partner, as only the rows that have the partner count.
-    weights = {f"with_{slot}": name for slot, name in enumerate(names or [""])}
-    counts = values.groupBy("indicator", "num").agg(
-        *[F.count_if(F.array_contains("present", name)).alias(w) for w, name in weights.items()]
+    latest = staged.period_end_values(stock_obs, "stock_id", "month").drop("source_date")
+    values = materialize(latest)
+    coverages = values.groupBy("indicator").agg(F.bit_xor(F.xxhash64(*row)).alias("coverage"))
+    covered = spread(join_lookup(values, coverages, ["indicator"], row), *row)
+    cells = (
+        materialize(_panel_rows(covered, row))
+        .selectExpr(*row, "cells", "explode(array_distinct(cells.coverage)) as partner")
+        .selectExpr(*row, "partner", "inline(cells)")
+    )
+    ranking = ["indicator", "partner"]
+    ranks = value_distribution(cells, ranking, "num").selectExpr(
+        *ranking, "num", "n_before + (n + 1) / 2 as rank"
     )
-    mean_ranks = F.array(*[F.expr(f"{w}_before + ({w} + 1) / 2") for w in weights])
-    ranks = running_totals(counts, ["indicator"], ["num"], list(weights)).select(
-        "indicator", "num", mean_ranks.alias("ranks")
+    ranked = (
+        spread(join_lookup(cells, ranks, [*ranking, "num"], row), *row)
+        .groupBy(*row, "indicator", "num")
+        .agg(
+            F.sort_array(F.collect_list(F.struct("partner", "rank")))["rank"].alias("ranks"),
+            F.count_if(F.col("partner") < F.col("coverage")).cast("int").alias("slot"),
+        )
     )
-    slot = F.array_position(F.lit(list(weights.values())), F.col("indicator")).cast("int") - 1
-    ranked = join_lookup(values.drop("present"), ranks, ["indicator", "num"], row)
     return (
-        _indicator_pairs(ranked.withColumn("slot", slot), row)
+        _indicator_pairs(ranked, row)
         .groupBy("indicator_a", "indicator_b")
         .agg(
             F.count("*").alias("n_pairs"),
@@ -89,10 +98,10 @@ def match_indicator_aliases(
 ) -> DataFrame:
     """Propose pairs of indicators that measure the same thing, perhaps in different units.
 
-    Names play no part. Two indicators match if, over the months in which a security has both,
-    their ratio hardly moves although their values do: the ratio's interquartile range, `spread`,
-    is within `tolerance` and under a fifth of either indicator's own. Quartiles shrug off unit
-    slips and stale values. `indicator_b` is about `scale` times `indicator_a`.
+    Names play no part. Values meet wherever a security has both on one date, or both undated. Two
+    indicators match if their ratio hardly moves although their values do: the ratio's interquartile
+    range, `spread`, is within `tolerance` and under a fifth of either indicator's own. Quartiles
+    shrug off unit slips and stale values. `indicator_b` is about `scale` times `indicator_a`.
     """
     tagged = split_tagged_labels(tagged_cells).withColumn("num", as_number(F.col("cell")))
     series = [
@@ -104,9 +113,10 @@ def match_indicator_aliases(
         source.select(entity, "obs_date", "indicator", "num", *SOURCE_ORDER)
         for source in [*series, tagged]
     )
-    values = staged.period_end_values(rows, "entity", "month").where("num != 0").drop("source_date")
+    present = drop_null_observations(rows, ["entity", "indicator"], "num")
+    values = first_by(present, ["entity", "obs_date", "indicator"], SOURCE_ORDER, ["num"])
     quartiles = (
-        _indicator_pairs(values, ["entity", "month_end"])
+        _indicator_pairs(values.where("num != 0"), ["entity", "obs_date"])
         .groupBy("entity.entity_type", "indicator_a", "indicator_b")
         .agg(
             F.count("*").alias("n_shared"),

@@ -16,7 +16,7 @@ from panelspark.functions.ranks import rank_cell
 from panelspark.grains import CELL_KEY, FUND_HOLDINGS, KEY_TYPES, SHEET, SOURCE_ORDER, SOURCE_ROW
 from panelspark.layouts import DEFAULT_RULES, HOLDINGS, SERIES, SUMMARY, ExportRules
 from panelspark.operators import cleaning
-from panelspark.operators.checks import check_layout, key_faults, summarize_faults
+from panelspark.operators.checks import check_layout, judge_keys, key_faults, summarize_faults
 from panelspark.operators.columns import all_filled, compute_once
 from panelspark.operators.headers import bind_header, describe_sheets
 from panelspark.operators.joins import Lookup, join_lookup
@@ -135,6 +135,17 @@ def extract_values(rows: DataFrame, rules: ExportRules = DEFAULT_RULES) -> DataF
 
     A value whose date or period does not convert has a `date_fault`. An invalid rank has no `cell`.
     """
+    values = unpivot_values(rows, rules).where(F.isnotnull("indicator"))
+    summary = F.col("layout") == SUMMARY.name
+    converted = transform_indicator(values, rules.rank_indicator, rank_cell, among=summary)
+    return converted.drop("layout")
+
+
+def unpivot_values(rows: DataFrame, rules: ExportRules = DEFAULT_RULES) -> DataFrame:
+    """The same with every `cell` as it stands in the sheet, and with the sheet's `layout`.
+
+    Values below an invalid date tag are kept too, with that `date_fault` and no indicator.
+    """
     rows = cleaning.drop_blank_rows(rows).where(_has_valid_keys())
     rows = cleaning.drop_footer_rows(rows, rules.footer_mark, among=F.col("drops_footer"))
     rows = cleaning.keep_complete_rows(rows, among=F.col("needs_complete_rows"))
@@ -155,9 +166,7 @@ def extract_values(rows: DataFrame, rules: ExportRules = DEFAULT_RULES) -> DataF
             "obs_date": F.coalesce("row_date", label["obs_date"]),
             "date_fault": for_holdings(F.when(F.isnull("row_date"), "bad_period"), label["fault"]),
         }
-    ).where(F.isnotnull("indicator"))
-    summary = layout == SUMMARY.name
-    values = transform_indicator(values, rules.rank_indicator, rank_cell, among=summary)
+    ).where("indicator is not null or date_fault = 'bad_tag'")
     values = assign_grain(values, "entity").withColumns(
         {
             "grain": for_holdings(F.lit(FUND_HOLDINGS.name), F.col("grain")),
@@ -165,17 +174,42 @@ def extract_values(rows: DataFrame, rules: ExportRules = DEFAULT_RULES) -> DataF
             "stock_name": for_holdings(F.col("held_name"), F.col("stock_name")),
         }
     )
-    return values.select(*SOURCE_ORDER, *CELL_KEY, "cell", "date_fault")
+    return values.select(*SOURCE_ORDER, *CELL_KEY, "cell", "date_fault", "layout")
 
 
 def validate_exports(sheet_rows: DataFrame, rules: ExportRules = DEFAULT_RULES) -> DataFrame:
-    """A verdict on every routed file, with a flag for each fault, instead of a first failure."""
-    verdicts = load_sheet_rows(sheet_rows, rules=rules).verdicts()
-    flags = [F.array_contains("faults", fault).alias(fault) for fault in SHEET_FAULTS]
+    """A verdict on every routed file, with a flag for each fault, instead of a first failure.
+
+    The values flow through one aggregation and are never stored.
+    """
+    rows, sheets = routed_sheets(sheet_rows, rules=rules)
+    values = extract_values(data_rows(rows, sheets, rules), rules)
+    marked = values.selectExpr("*", "if(cell is null, 'bad_rank', null) as rank_fault")
+    converted = "date_fault is null and rank_fault is null"
+    of_values = judge_keys(marked, [*KEY_TYPES, "date_fault", "rank_fault"]).selectExpr(
+        "path",
+        f"if({converted}, n_values, 0) as n",
+        f"array(date_fault, rank_fault, if({converted}, fault, null)) as faults",
+    )
+    of_sheets = sheets.selectExpr(
+        *SHEET,
+        "loader",
+        "0L as n",
+        "array(nvl2(problem, 'layout', null), "
+        "if(array_contains(labels.fault, 'bad_tag'), 'bad_tag', null)) as faults",
+    )
+    flags = [(F.count_if(F.array_contains("faults", it)) > 0).alias(it) for it in SHEET_FAULTS]
     return (
-        verdicts.select("*", *flags, (F.size("faults") == 0).alias("sound"))
+        union_sheets([of_values, of_sheets])
+        .groupBy("path")
+        .agg(
+            F.max("loader").alias("loader"),
+            F.count("sheet_no").alias("n_sheets"),
+            F.sum("n").alias("n_observations"),
+            *flags,
+        )
+        .withColumn("sound", ~F.expr(" or ".join(SHEET_FAULTS)))
         .withColumnRenamed("layout", "bad_layout")
-        .drop("faults")
     )
 
 

@@ -87,7 +87,10 @@ def cluster_stocks(stock_obs: DataFrame, k: int = 6) -> DataFrame:
 
 
 def predict_stock_sector(
-    stock_obs: DataFrame, tagged_cells: DataFrame, report_folder: str
+    stock_obs: DataFrame,
+    tagged_cells: DataFrame,
+    report_folder: str,
+    rules: ExportRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Each stock's sector as its indicators suggest it, judged without its own label.
 
@@ -98,7 +101,7 @@ def predict_stock_sector(
         .groupBy(F.col("stock_id").alias("item"), F.col("indicator").alias("feature"))
         .agg(F.avg(F.log(F.abs("num"))).alias("x"))
     )
-    labels = staged.attribute(tagged_cells, "stock", "sector").toDF("item", "label")
+    labels = staged.attribute(tagged_cells, "stock", "sector", rules=rules).toDF("item", "label")
     predictions = materialize(classify_held_out(features, labels))
     report_accuracy(predictions, report_folder)
     return predictions.toDF("stock_id", "known_sector", "predicted_sector")

@@ -5,6 +5,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelspark.layouts import DEFAULT_RULES, ExportRules
 from panelspark.operators.graph import connected_components, page_rank
 from panelspark.operators.joins import join_lookup
 from panelspark.operators.neighbours import nearest_by_cosine
@@ -36,9 +37,11 @@ def security_identity_groups(stock_obs: DataFrame, holding_rows: DataFrame) -> D
     return join_lookup(nodes.dropna(), groups, ["component"], ["stock_id"]).drop("component")
 
 
-def similar_fund_pairs(holding_rows: DataFrame, overlap: Fraction = CLONE_OVERLAP) -> DataFrame:
+def similar_fund_pairs(
+    holding_rows: DataFrame, overlap: Fraction = CLONE_OVERLAP, rules: ExportRules = DEFAULT_RULES
+) -> DataFrame:
     """All pairs of funds whose lists of a quarter share at least `overlap` of their stocks."""
-    return similar_pairs(_fund_lists(holding_rows), overlap).selectExpr(
+    return similar_pairs(_fund_lists(holding_rows, rules=rules), overlap).selectExpr(
         "scope as quarter_end",
         "owner_a as fund_a",
         "owner_b as fund_b",
@@ -48,9 +51,11 @@ def similar_fund_pairs(holding_rows: DataFrame, overlap: Fraction = CLONE_OVERLA
     )
 
 
-def fund_clone_groups(holding_rows: DataFrame, overlap: Fraction = CLONE_OVERLAP) -> DataFrame:
+def fund_clone_groups(
+    holding_rows: DataFrame, overlap: Fraction = CLONE_OVERLAP, rules: ExportRules = DEFAULT_RULES
+) -> DataFrame:
     """Each fund's family in each quarter: the funds that chains of similar lists connect it to."""
-    members = materialize(similar_families(_fund_lists(holding_rows), overlap))
+    members = materialize(similar_families(_fund_lists(holding_rows, rules=rules), overlap))
     families = members.groupBy("family").agg(
         F.min("owner").alias("family_id"), F.count("*").alias("n_funds")
     )
@@ -59,10 +64,12 @@ def fund_clone_groups(holding_rows: DataFrame, overlap: Fraction = CLONE_OVERLAP
     )
 
 
-def holdings_network_rank(holding_rows: DataFrame, iterations: int = 20) -> DataFrame:
+def holdings_network_rank(
+    holding_rows: DataFrame, iterations: int = 20, rules: ExportRules = DEFAULT_RULES
+) -> DataFrame:
     """PageRank of the funds and stocks in each quarter's network of weighted holdings."""
     edges = (
-        staged.positions(holding_rows, ["weight"])
+        staged.positions(holding_rows, ["weight"], rules=rules)
         .where("weight > 0")
         .selectExpr(
             "quarter_end as graph",
@@ -92,6 +99,6 @@ def approx_correlated_stocks(stock_obs: DataFrame, k: int = 5) -> DataFrame:
     return nearest_by_cosine(moves, k).withColumnRenamed("id", "stock_id")
 
 
-def _fund_lists(holding_rows: DataFrame) -> DataFrame:
-    positions = staged.positions(holding_rows)
+def _fund_lists(holding_rows: DataFrame, rules: ExportRules) -> DataFrame:
+    positions = staged.positions(holding_rows, rules=rules)
     return positions.selectExpr("quarter_end as scope", "fund_id as owner", "stock_id as item")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from panelspark.functions.cells import finite
 from panelspark.grains import FUND_HOLDINGS, SHEET, SOURCE_ORDER, STOCK_SERIES, Grain
+from panelspark.layouts import DEFAULT_RULES, ExportRules
 from panelspark.operators.checks import check_unique_cells, check_unique_keys
 from panelspark.operators.cleaning import (
     count_source_cells,
@@ -40,7 +41,9 @@ def keys_across_sheets(obs: DataFrame, grain: Grain) -> DataFrame:
     )
 
 
-def duplicate_holding_cells(holding_rows: DataFrame) -> DataFrame:
+def duplicate_holding_cells(
+    holding_rows: DataFrame, rules: ExportRules = DEFAULT_RULES
+) -> DataFrame:
     """Holdings cells that occur twice in a sheet, also under two labels for one period end.
 
     The list `row_nos` cannot be longer than one sheet.
@@ -53,10 +56,10 @@ def duplicate_holding_cells(holding_rows: DataFrame) -> DataFrame:
     ]
     # Only rows that share their key with another row are worth unpivoting.
     key = [*SHEET, *FUND_HOLDINGS.keys]
-    rows = resolve_report_periods(holding_rows)
+    rows = resolve_report_periods(holding_rows, rules=rules)
     repeated = rows.groupBy(*key).agg(varies("row_no").alias("repeated")).where("repeated")
     suspects = join_lookup(rows, repeated, key, ["row_no"], "left_semi")
-    cells = staged.holding_cells(drop_redeliveries(suspects))
+    cells = staged.holding_cells(drop_redeliveries(suspects), rules=rules)
     return check_unique_cells(cells, FUND_HOLDINGS.keys, details).drop("first_row_no")
 
 
@@ -127,11 +130,14 @@ def value_outliers(stock_obs: DataFrame, factor: float = 20, min_readings: int =
 
 
 def unmatched_holdings(
-    holding_rows: DataFrame, stock_obs: DataFrame, tagged_cells: DataFrame
+    holding_rows: DataFrame,
+    stock_obs: DataFrame,
+    tagged_cells: DataFrame,
+    rules: ExportRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Held stocks for which the other exports have no prices or no sector."""
     held = (
-        staged.positions(holding_rows)
+        staged.positions(holding_rows, rules=rules)
         .groupBy("stock_id")
         .agg(
             F.count("*").alias("n_positions"),
@@ -140,7 +146,7 @@ def unmatched_holdings(
         )
     )
     priced = _priced_days(stock_obs).selectExpr("stock_id", "true as has_prices").distinct()
-    sectors = staged.attribute(tagged_cells, "stock", "sector")
+    sectors = staged.attribute(tagged_cells, "stock", "sector", rules=rules)
     return (
         held.join(priced, "stock_id", "left")
         .join(sectors.selectExpr("stock_id", "true as has_sector"), "stock_id", "left")

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from panelspark.functions.cells import is_finite, text_of
 from panelspark.functions.periods import period_end
-from panelspark.functions.ranks import PEER_RANK, rank_ratio
+from panelspark.functions.ranks import rank_ratio
 from panelspark.grains import FUND_HOLDINGS, SOURCE_ORDER, SOURCE_ROW, Grain, Period
+from panelspark.layouts import DEFAULT_RULES, ExportRules
 from panelspark.operators.cleaning import drop_null_observations
 from panelspark.operators.columns import all_filled, compute_once
 from panelspark.operators.merge import first_by, merge_first_non_null
@@ -69,10 +70,13 @@ def positive_panel(
     return positive_readings(obs, security, indicators).groupBy(security, end).agg(*latest)
 
 
-def positions(holding_rows: DataFrame, figures: Sequence[str] = ()) -> DataFrame:
+def positions(
+    holding_rows: DataFrame, figures: Sequence[str] = (), rules: ExportRules = DEFAULT_RULES
+) -> DataFrame:
     """One row per `fund_id`, `quarter_end` and `stock_id`, with the first finite figures."""
     keys = ["fund_id", "quarter_end", "stock_id"]
-    rows = resolve_report_periods(holding_rows, into="quarter_end").where(all_filled(keys))
+    dated = resolve_report_periods(holding_rows, into="quarter_end", rules=rules)
+    rows = dated.where(all_filled(keys))
     if not figures:
         return rows.select(*keys).distinct()
     firsts = [
@@ -82,42 +86,45 @@ def positions(holding_rows: DataFrame, figures: Sequence[str] = ()) -> DataFrame
     return rows.groupBy(*keys).agg(*firsts)
 
 
-def holding_cells(holding_rows: DataFrame) -> DataFrame:
+def holding_cells(holding_rows: DataFrame, rules: ExportRules = DEFAULT_RULES) -> DataFrame:
     """One unmerged row per finite figure of the holdings rows with a whole key and valid period."""
-    rows = resolve_report_periods(holding_rows).where(all_filled(FUND_HOLDINGS.keys))
+    rows = resolve_report_periods(holding_rows, rules=rules).where(all_filled(FUND_HOLDINGS.keys))
     keys = [*SOURCE_ROW, *FUND_HOLDINGS.keys, "period_label"]
     return unpivot_indicators(rows.select(*keys, *FIGURES), keys).withColumn("col_no", F.lit(0))
 
 
-def attribute(tagged_cells: DataFrame, entity_type: str, heading: str) -> DataFrame:
+def attribute(
+    tagged_cells: DataFrame, entity_type: str, heading: str, rules: ExportRules = DEFAULT_RULES
+) -> DataFrame:
     """Per `stock_id` or `fund_id`, the first text under a heading, in a column of that name."""
     security = f"{entity_type}_id"
     rows = tagged_cells.where((F.col("entity_type") == entity_type) & (F.col("heading") == heading))
-    rows = rows.withColumns({security: F.col("entity_id"), heading: text_of(F.col("cell"))})
+    text = text_of(F.col("cell"), rules.missing_texts)
+    rows = rows.withColumns({security: F.col("entity_id"), heading: text})
     texts = rows.where(all_filled([security, heading]))
     return first_by(texts, [security], SOURCE_ORDER, [heading])
 
 
-def return_reports(summary_cells: DataFrame) -> DataFrame:
+def return_reports(summary_cells: DataFrame, rules: ExportRules = DEFAULT_RULES) -> DataFrame:
     """Every finite `fund_return` that a summary reports for a `fund_id` and `quarter_end`."""
     rows = summary_cells.where(F.col("indicator") == "return")
-    return _quarterly(rows.withColumn("fund_return", F.col("cell.num")), "fund_return")
+    return _quarterly(rows.withColumn("fund_return", F.col("cell.num")), "fund_return", rules)
 
 
-def reported_returns(summary_cells: DataFrame) -> DataFrame:
+def reported_returns(summary_cells: DataFrame, rules: ExportRules = DEFAULT_RULES) -> DataFrame:
     """The first reported `fund_return` per `fund_id` and `quarter_end`."""
-    reports = return_reports(summary_cells)
+    reports = return_reports(summary_cells, rules)
     return first_by(reports, ["fund_id", "quarter_end"], SOURCE_ORDER, ["fund_return"])
 
 
-def peer_ranks(summary_cells: DataFrame) -> DataFrame:
+def peer_ranks(summary_cells: DataFrame, rules: ExportRules = DEFAULT_RULES) -> DataFrame:
     """The first valid `peer_rank`, as a ratio, per `fund_id` and `quarter_end`."""
-    rows = summary_cells.where(F.col("indicator") == PEER_RANK)
-    ranks = _quarterly(compute_once(rows, peer_rank=rank_ratio(F.col("cell"))), "peer_rank")
+    rows = summary_cells.where(F.col("indicator") == rules.rank_indicator)
+    ranks = _quarterly(compute_once(rows, peer_rank=rank_ratio(F.col("cell"))), "peer_rank", rules)
     return first_by(ranks, ["fund_id", "quarter_end"], SOURCE_ORDER, ["peer_rank"])
 
 
-def _quarterly(summary_rows: DataFrame, value: str) -> DataFrame:
-    dated = resolve_report_periods(summary_rows, into="quarter_end")
+def _quarterly(summary_rows: DataFrame, value: str, rules: ExportRules) -> DataFrame:
+    dated = resolve_report_periods(summary_rows, into="quarter_end", rules=rules)
     keys = ["fund_id", "quarter_end"]
     return drop_null_observations(dated, keys, value).select(*SOURCE_ORDER, *keys, value)

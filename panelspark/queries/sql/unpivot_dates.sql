@@ -1,3 +1 @@
-SELECT * EXCLUDE (loader, bad_date, bad_period, bad_rank)
-FROM ${sheet_values}
-WHERE loader IN ('stock_series', 'fund_series') AND NOT bad_date
+SELECT * EXCLUDE layout FROM ${dated_values} WHERE layout = 'series'

@@ -9,6 +9,7 @@ from panelspark.grains import (
     CELL_KEY,
     FUND_HOLDINGS,
     FUND_SERIES,
+    KEY_TYPES,
     SOURCE_ORDER,
     SOURCE_ROW,
     STOCK_SERIES,
@@ -22,7 +23,7 @@ from panelspark.sources import workbooks
 from panelspark.sources.tables import STAGED_TABLES, read_table, read_tables
 
 _SERIES_LOADERS = ("stock_series", "fund_series")
-_TWO_LEVEL_LOADERS = ("stock_tagged", "fund_tagged", "fund_summary")
+_TAGGED_LOADERS = ("stock_tagged", "fund_tagged")
 
 
 def route_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,8 +44,9 @@ def check_layout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bind_header(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The value cells of series and holdings sheets, each with its one header's meaning."""
-    return _labelled_cells(_data_rows(spark, data_dir, *_SERIES_LOADERS, "fund_holdings"))
+    """The value cells of all sheets with one header row, each with its header's meaning."""
+    loaders = (*_SERIES_LOADERS, *_TAGGED_LOADERS, "fund_holdings")
+    return _labelled_cells(_data_rows(spark, data_dir, *loaders))
 
 
 def bind_two_level_header(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,10 +55,16 @@ def bind_two_level_header(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def name_key_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The id, name and indicator of every data row of the stock series sheets."""
-    names = ["stock_id", "stock_name", "indicator"]
-    rows = cleaning.name_key_columns(_data_rows(spark, data_dir, "stock_series"), names)
-    return rows.select(*SOURCE_ROW, *names)
+    """The leading cells of every data row, under the names that its loader gives them."""
+    return _data_rows(spark, data_dir).selectExpr(
+        *SOURCE_ROW,
+        "if(entity = 'fund', entity_id, null) as fund_id",
+        "if(entity = 'fund', entity_name, null) as fund_name",
+        "if(entity = 'stock', entity_id, if(layout = 'holdings', held_id, null)) as stock_id",
+        "if(entity = 'stock', entity_name, if(layout = 'holdings', held_name, null)) as stock_name",
+        "if(layout = 'series', row_label, null) as indicator",
+        "if(layout = 'holdings', row_label, null) as period_label",
+    )
 
 
 def drop_trailing_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,13 +88,14 @@ def keep_complete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unpivot_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The unchecked values of the sheets that have a column per date."""
+    """Every value of the sheets with a column per date. A bad date gives a `date_fault`."""
     return _values(_data_rows(spark, data_dir, *_SERIES_LOADERS))
 
 
 def unpivot_two_level(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The unchecked values of the sheets whose columns name both an indicator and a date."""
-    return _values(_data_rows(spark, data_dir, *_TWO_LEVEL_LOADERS))
+    """Every unconverted value of the columns that name an indicator and a date, even a bad one."""
+    values = _values(_data_rows(spark, data_dir, *_TAGGED_LOADERS, "fund_summary"))
+    return values.where("obs_date is not null or date_fault is not null")
 
 
 def unpivot_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -241,8 +250,8 @@ def _labelled_cells(rows: DataFrame) -> DataFrame:
 
 
 def _values(rows: DataFrame) -> DataFrame:
-    values = loading.extract_values(rows).where(F.isnull("date_fault"))
-    return values.select(*SOURCE_ORDER, *CELL_KEY, *cell_fields())
+    values = loading.unpivot_values(rows)
+    return values.select(*SOURCE_ORDER, *KEY_TYPES, "indicator", *cell_fields(), "date_fault")
 
 
 def _merged_funds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,13 @@
 """Saved datasets: one wide Parquet table per grain, made visible by a mark that is written last.
 
     <snapshot folder>/
-        data-<unique>/<grain>/      a wide table, sorted by key
-        data-<unique>/<report>/     such as the quarantined files
-        _finished/00000001.json     the mark: write time, tables, and each column's indicator
+        data-<unique>/<grain>/          a wide table of plain types, sorted by key
+        data-<unique>/<grain>_recast/   the original cells where a column holds another kind
+        data-<unique>/<report>/         such as the quarantined files
+        _finished/00000001.json         the mark: write time, tables, and each column's indicator
 
 Saving into a folder again replaces the result for all readers by adding a newer mark. The earlier
-files stay, so whoever is still reading them is not disturbed.
+files stay, so whoever is still reading them is not disturbed; `unreferenced_folders` finds them.
 """
 
 import logging
@@ -23,7 +24,7 @@ from panelspark.functions.cells import CELL_TYPE
 from panelspark.grains import GRAINS, KEY_TYPES
 from panelspark.operators.columns import exact_column, other_columns
 from panelspark.operators.merge import union_by_grain, union_sheets
-from panelspark.operators.panels import PanelColumn, pivot_cells, plan_columns
+from panelspark.operators.panels import PanelColumn, pivot_cells, plan_columns, recast_cells
 from panelspark.operators.reshape import unpivot_indicators
 from panelspark.session import run_together
 from panelspark.sources.journal import Journal
@@ -41,12 +42,17 @@ class NoSnapshotError(LookupError):
 
 @dataclass(frozen=True)
 class SavedTable:
-    """One grain's wide table. Its path is absolute, or relative to the snapshot's folder."""
+    """One grain's wide table. Paths are absolute, or relative to the snapshot's folder."""
 
     path: str
     keys: Sequence[str]
     columns: Sequence[PanelColumn]
 
+    @property
+    def recast_path(self) -> str | None:
+        """Where the cells are that the wide table holds as another kind, if there are any."""
+        return None if all(column.is_exact for column in self.columns) else f"{self.path}_recast"
+
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -59,15 +65,9 @@ class Snapshot:
     tables: Mapping[str, SavedTable]
     reports: Mapping[str, str]
 
-    def table(self, grain: str) -> DataFrame:
-        """A grain's table as stored. An indicator of mixed kinds is a column of cells."""
-        return self.spark.read.parquet(self.locate(self.tables[grain].path))
-
     def panel(self, grain: str) -> DataFrame:
-        """A grain's table for analysis, with one plain type for every indicator."""
-        saved = self.tables[grain]
-        plain = [c.plain(exact_column(c.name)).alias(c.name) for c in saved.columns]
-        return self.table(grain).select(*saved.keys, *plain)
+        """A grain's wide table as stored, with one plain type for every indicator."""
+        return self.spark.read.parquet(self.locate(self.tables[grain].path))
 
     def cells(self, grains: Sequence[str] = tuple(GRAINS)) -> DataFrame:
         """The dataset, or some grains of it, in long form and exactly as it was saved."""
@@ -89,7 +89,7 @@ class Snapshot:
     def _size(self, grain: str) -> DataFrame:
         table, indicators = self.spark.range(0), []
         if grain in self.tables:
-            table = self.table(grain)
+            table = self.panel(grain)
             indicators = other_columns(table, self.tables[grain].keys)
         filled = F.array(*[F.count(exact_column(name)) for name in indicators]).cast("array<long>")
         return table.agg(
@@ -100,9 +100,20 @@ class Snapshot:
         )
 
     def _unpivot(self, grain: str) -> DataFrame:
-        saved = self.tables[grain]
-        indicators = {column.name: column.indicator for column in saved.columns}
-        return unpivot_indicators(self.table(grain), saved.keys, indicators)
+        saved, panel = self.tables[grain], self.panel(grain)
+
+        def cells_of(is_exact: bool) -> DataFrame:
+            indicators = {c.name: c.indicator for c in saved.columns if c.is_exact == is_exact}
+            return unpivot_indicators(panel, saved.keys, indicators)
+
+        if saved.recast_path is None:
+            return cells_of(is_exact=True)
+        typed, place = cells_of(is_exact=False), F.struct(*saved.keys, "indicator").alias("place")
+        recast = self.spark.read.schema(typed.schema).parquet(self.locate(saved.recast_path))
+        originals = recast.select(place, F.col("cell").alias("original"))
+        restored = typed.select("*", place).join(originals, "place", "left")
+        cells = restored.select(*saved.keys, "indicator", F.coalesce("original", "cell"))
+        return cells_of(is_exact=True).union(cells)
 
 
 def empty_dataset(spark: SparkSession) -> DataFrame:
@@ -147,11 +158,16 @@ def write_snapshot(
         for grain, columns in plan_columns(cells).items()
     }
 
-    def write_table(grain: str, saved: SavedTable) -> None:
+    def write_panel(grain: str, saved: SavedTable) -> None:
         panel = pivot_cells(cells.where(F.col("grain") == grain), saved.keys, saved.columns)
         panel.write.parquet(f"{folder}/{saved.path}")
 
-    writes = [partial(write_table, grain, saved) for grain, saved in tables.items()]
+    def write_recast(grain: str, saved: SavedTable) -> None:
+        own = cells.where(F.col("grain") == grain).select(*saved.keys, "indicator", "cell")
+        recast_cells(own, saved.columns).write.parquet(f"{folder}/{saved.recast_path}")
+
+    writes = [partial(write_panel, grain, saved) for grain, saved in tables.items()]
+    writes += [partial(write_recast, g, saved) for g, saved in tables.items() if saved.recast_path]
     writes += [partial(df.write.parquet, f"{folder}/{data}/{name}") for name, df in reports.items()]
     run_together(spark, writes)
 
@@ -212,6 +228,30 @@ def read_latest_snapshot(spark: SparkSession, root: str) -> Snapshot:
     return snapshots[-1]
 
 
+def unreferenced_folders(spark: SparkSession, store: str) -> list[str]:
+    """The table folders in a store that no snapshot's mark points to, its own or a later one's.
+
+    They are replaced or were never finished, and may be removed while no job uses the store.
+    """
+    referenced = {
+        snapshot.locate(path)
+        for snapshot in list_snapshots(spark, store)
+        for path in (
+            *snapshot.reports.values(),
+            *[saved.path for saved in snapshot.tables.values()],
+            *[saved.recast_path for saved in snapshot.tables.values() if saved.recast_path],
+        )
+    }
+    return [
+        table
+        for folder in list_folders(spark, store)
+        for data in list_folders(spark, folder)
+        if posixpath.basename(data).startswith("data-")
+        for table in list_folders(spark, data)
+        if table not in referenced
+    ]
+
+
 def _now() -> datetime:
     return datetime.now(UTC).replace(tzinfo=None)
 

@@ -6,6 +6,7 @@ has about log n segments. Applying the same rows twice changes nothing, which ma
 harmless.
 """
 
+import posixpath
 from collections.abc import Sequence
 from typing import Self
 
@@ -15,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from panelspark.operators.merge import first_by
 from panelspark.sources.journal import Journal
+from panelspark.sources.paths import list_folders
 from panelspark.workspace import unique_name
 
 SEGMENTS_PER_FOLD = 6
@@ -77,6 +79,12 @@ class UpsertTable:
             segments = [*segments[: -len(due)], folded]
         self._journal.append({**state, "version": version, "segments": segments})
 
+    def unreferenced_folders(self) -> list[str]:
+        """The folded or unfinished segments, which may be removed while no job uses the table."""
+        live = {segment["name"] for segment in self._state()["segments"]}
+        names = {path: posixpath.basename(path) for path in list_folders(self.spark, self.folder)}
+        return [p for p, name in names.items() if name.startswith("segment-") and name not in live]
+
     def _state(self) -> dict:
         state = self._journal.latest()
         if state is None:

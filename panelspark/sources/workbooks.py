@@ -1,7 +1,6 @@
 """List a folder tree and decode its workbooks into sheet rows, both on the executors."""
 
 import posixpath
-from collections import deque
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
@@ -15,14 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.functions.cells import CELL_TYPE, cell_fields, is_present
+from panelspark.functions.constants import constant_table
 from panelspark.grains import SOURCE_ORDER, SOURCE_ROW
 from panelspark.operators.joins import Lookup, every_salt, join_lookup, spread
-from panelspark.sources.paths import arrow_uri
+from panelspark.sources.paths import arrow_uri, locate
 from panelspark.sources.xlsx import UNREADABLE, Value, read_rows
 from panelspark.workspace import materialize, materialize_table, save_table
 
-# A listing task walks this many further folders, then hands the rest of its subtree to other tasks.
-FOLDERS_PER_TASK = 1000
+FILE_LISTING = "path string, n_bytes long, root string"
+ENTRIES_PER_BATCH = 10_000
 BYTES_PER_TASK = 4 * 1024 * 1024
 MAX_TASKS_PER_FILE = 16
 CELLS_PER_BATCH = 100_000
@@ -67,22 +67,26 @@ class DecodedWorkbooks:
         return cells.where(is_present(F.col("cell"))).select(*SOURCE_ORDER, *cell_fields())
 
 
-def scan_workbooks(
-    spark: SparkSession, root: str, folders_per_task: int = FOLDERS_PER_TASK
-) -> DataFrame:
+def scan_workbooks(spark: SparkSession, root: str) -> DataFrame:
     """Every file below `root`, unopened: its relative `path`, `n_bytes`, and the `root` as a URI.
 
+    The folders of each level are listed side by side. If `root` is a file, it is the only one.
     Spark's `binaryFile` source is no use here. It holds the whole listing in one process, and it
     silently passes over empty files and names that start with `_` or `.`, all of which have to be
     loaded, reported or quarantined.
     """
+    files, path = locate(spark, root)
+    if files.isFile(path):
+        size, parent = files.getFileStatus(path).getLen(), files.makeQualified(path).getParent()
+        entry = (path.getName(), size, arrow_uri(spark, parent.toString()))
+        return constant_table(spark, [entry], FILE_LISTING)
     uri = arrow_uri(spark, root)
-    walk = partial(_walk, uri, folders_per_task)
+    list_folders = partial(_list_folders, uri)
     folders = spark.range(1, numPartitions=1).select(F.lit("").alias("path"))
-    entries = listed = materialize(folders.mapInArrow(walk, _LISTING))
-    while not (folders := listed.where("is_folder").select("path")).isEmpty():
-        listed = materialize(spread(folders, "path").mapInArrow(walk, _LISTING))
-        entries = entries.union(listed)
+    entries = level = materialize(folders.mapInArrow(list_folders, _LISTING))
+    while not (folders := level.where("is_folder").select("path")).isEmpty():
+        level = materialize(spread(folders, "path").mapInArrow(list_folders, _LISTING))
+        entries = entries.union(level)
     return entries.where("not is_folder").select("path", "n_bytes", F.lit(uri).alias("root"))
 
 
@@ -108,23 +112,20 @@ def read_sheets(files: DataFrame, bytes_per_task: int = BYTES_PER_TASK) -> Decod
     )
 
 
-def _walk(root: str, budget: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """List the given folders and `budget` more. Folders left unvisited are part of the output."""
+def _list_folders(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What lies directly inside the given folders. A folder's path ends in a slash."""
     store, base = fs.FileSystem.from_uri(root)
     schema = pa.schema({"path": pa.string(), "n_bytes": pa.int64(), "is_folder": pa.bool_()})
-    for batch in batches:
-        pending = deque(batch["path"].to_pylist())
-        while pending:
-            folder, entries = pending.popleft(), []
-            for info in store.get_file_info(fs.FileSelector(posixpath.join(base, folder))):
-                path = folder + info.base_name
-                if info.type == fs.FileType.File:
-                    entries.append({"path": path, "n_bytes": info.size, "is_folder": False})
-                elif info.type == fs.FileType.Directory and budget > 0:
-                    budget -= 1
-                    pending.append(path + "/")
-                elif info.type == fs.FileType.Directory:
-                    entries.append({"path": path + "/", "is_folder": True})
+    for folder in (folder for batch in batches for folder in batch["path"].to_pylist()):
+        found = store.get_file_info(fs.FileSelector(posixpath.join(base, folder)))
+        for start in range(0, len(found), ENTRIES_PER_BATCH):
+            entries = [
+                {"path": folder + info.base_name, "n_bytes": info.size, "is_folder": False}
+                if info.is_file
+                else {"path": f"{folder}{info.base_name}/", "is_folder": True}
+                for info in found[start : start + ENTRIES_PER_BATCH]
+                if info.is_file or info.type == fs.FileType.Directory
+            ]
             yield pa.RecordBatch.from_pylist(entries, schema)
 
 

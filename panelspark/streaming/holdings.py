@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from panelspark.functions.cells import finite
 from panelspark.grains import SOURCE_ORDER, SOURCE_ROW
+from panelspark.layouts import DEFAULT_RULES, ExportRules
 from panelspark.operators.cleaning import drop_redeliveries
 from panelspark.operators.columns import all_filled
 from panelspark.operators.merge import union_sheets
@@ -15,7 +16,9 @@ from panelspark.streaming.jobs import StreamJob, checkpointed, upsert_job
 _REQUIRED = ("fund_id", "fund_name", "period_label", "stock_id", "stock_name")
 
 
-def validate_holdings(holding_rows: DataFrame, folder: str) -> StreamJob:
+def validate_holdings(
+    holding_rows: DataFrame, folder: str, rules: ExportRules = DEFAULT_RULES
+) -> StreamJob:
     """Append each distinct row to `accepted/table`, or with its `status` to `quarantine/table`."""
     status = (
         F.when(~all_filled(_REQUIRED), "missing_key")
@@ -23,7 +26,7 @@ def validate_holdings(holding_rows: DataFrame, folder: str) -> StreamJob:
         .when(F.coalesce(*[finite(F.col(figure)) for figure in FIGURES]).isNull(), "no_values")
         .otherwise("accepted")
     )
-    judged = resolve_report_periods(holding_rows).withColumn("status", status)
+    judged = resolve_report_periods(holding_rows, rules=rules).withColumn("status", status)
     outputs = {
         f"{folder}/accepted": judged.where("status = 'accepted'"),
         f"{folder}/quarantine": judged.where("status != 'accepted'"),
@@ -44,7 +47,10 @@ def validate_holdings(holding_rows: DataFrame, folder: str) -> StreamJob:
 
 
 def holdings_with_returns(
-    holding_rows: DataFrame, summary_cells: DataFrame, folder: str
+    holding_rows: DataFrame,
+    summary_cells: DataFrame,
+    folder: str,
+    rules: ExportRules = DEFAULT_RULES,
 ) -> StreamJob:
     """Pair each fund's holdings and return for a quarter, and show which of them is still due.
 
@@ -58,7 +64,7 @@ def holdings_with_returns(
         .otherwise("complete")
     )
     reports = (
-        union_sheets([positions(holding_rows), return_reports(summary_cells)])
+        union_sheets([positions(holding_rows, rules=rules), return_reports(summary_cells, rules)])
         .groupBy(*key)
         .agg(
             F.count("stock_id").alias("n_positions"),

@@ -15,19 +15,37 @@ from panelspark.sources.tables import SCHEMAS
 from panelspark.sources.upserts import UpsertTable
 
 
+@dataclass(frozen=True)
+class Poller:
+    """An action that looks for a job's new input, for sources that do not announce it."""
+
+    spark: SparkSession
+    folder: str
+    poll: Callable[[], None]
+
+    def writer(self) -> DataStreamWriter:
+        """A streaming query that polls once at every trigger."""
+        ticks = self.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+        return checkpointed(ticks, self.folder).foreachBatch(lambda *_: self.poll())
+
+
 @dataclass(frozen=True)
 class StreamJob:
     """Streaming queries that are ready to start. `result()` reads what they have saved so far."""
 
     writers: Sequence[DataStreamWriter]
     result: Callable[[], DataFrame]
+    poller: Poller | None = None
 
     def start(self, interval: str = "1 minute") -> list[StreamingQuery]:
         """Run in the background, looking for new input at the given interval."""
-        return [writer.trigger(processingTime=interval).start() for writer in self.writers]
+        writers = [*self.writers, self.poller.writer()] if self.poller else self.writers
+        return [writer.trigger(processingTime=interval).start() for writer in writers]
 
     def catch_up(self) -> None:
         """Process what has arrived since the last run, then stop."""
+        if self.poller:
+            self.poller.poll()
         for query in [writer.trigger(availableNow=True).start() for writer in self.writers]:
             query.awaitTermination()
 

@@ -8,7 +8,7 @@ from panelspark.grains import SOURCE_ORDER, STOCK_SERIES, Grain
 from panelspark.operators.cleaning import drop_null_observations, drop_redeliveries
 from panelspark.operators.merge import merge_first_non_null
 from panelspark.operators.normalize import truncate_to_date
-from panelspark.operators.resample import resample_last
+from panelspark.operators.resample import LATEST_FIRST, resample_last
 from panelspark.operators.statistics import varies
 from panelspark.plans.provenance import NEWEST_FIRST
 from panelspark.plans.staged import usable_rows
@@ -37,12 +37,23 @@ def merge_observations(obs: DataFrame, folder: str, grain: Grain = STOCK_SERIES)
 
 
 def month_end_values(stock_obs: DataFrame, folder: str) -> StreamJob:
-    """Keep each stock's latest value of every indicator in every month current."""
+    """Keep each stock's latest value of every indicator in every month current.
+
+    A saved row remembers its date and source position, so the saved table is the only state.
+    """
     key = ["stock_id", "stock_name", "indicator", "month_end"]
-    rows = usable_rows(stock_obs, STOCK_SERIES)
-    latest = resample_last(rows, STOCK_SERIES.keys, "month", ties=SOURCE_ORDER, keep=["num"])
-    updates = latest.withColumnRenamed("obs_date", "month_end").select(*key, "num", "source_date")
-    return upsert_job(updates, folder, key)
+
+    def latest(obs: DataFrame) -> DataFrame:
+        rows, kept = usable_rows(obs, STOCK_SERIES), ["num", *SOURCE_ORDER]
+        reduced = resample_last(rows, STOCK_SERIES.keys, "month", ties=SOURCE_ORDER, keep=kept)
+        return reduced.withColumnRenamed("obs_date", "month_end")
+
+    schema, priority = latest(stock_obs).schema, [LATEST_FIRST, *SOURCE_ORDER]
+    table = UpsertTable.create(stock_obs.sparkSession, f"{folder}/table", schema, key, priority)
+    return StreamJob(
+        [checkpointed(stock_obs, folder).foreachBatch(lambda obs, _: table.upsert(latest(obs)))],
+        lambda: table.read().select(*key, "num", "source_date"),
+    )
 
 
 def export_activity(obs: DataFrame, folder: str) -> StreamJob:

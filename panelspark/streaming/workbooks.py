@@ -1,41 +1,49 @@
 """Keep a dataset current while workbooks arrive."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from panelspark.layouts import DEFAULT_RULES, ExportRules
-from panelspark.operators.routing import WORKBOOK_SUFFIX
 from panelspark.plans.incremental import GrowingDataset
-from panelspark.sources.paths import qualified_path
-from panelspark.streaming.jobs import StreamJob, checkpointed
+from panelspark.sources.paths import locate
+from panelspark.sources.workbooks import FILE_LISTING, scan_workbooks
+from panelspark.streaming.jobs import Poller, StreamJob, checkpointed
+from panelspark.workspace import materialize
 
-_BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
+# A batch takes at most the product of these in workbooks.
+ARRIVALS_PER_LOG_FILE = 1000
+LOG_FILES_PER_BATCH = 100
 
 
-def watch_workbooks(spark: SparkSession, root: str, files_per_batch: int = 10_000) -> DataFrame:
-    """The workbooks arriving below a folder, as a stream of relative `path` and `content`.
+def watch_workbooks(
+    spark: SparkSession, root: str, folder: str, rules: ExportRules = DEFAULT_RULES
+) -> StreamJob:
+    """Ingest the workbooks that arrive below `root`, where they must be moved into place whole.
 
-    Files must be moved into place whole. Spark's file source does not see empty files, nor any
-    whose name or folder starts with an underscore.
+    The executors list the tree exactly as for a batch build, and the paths that are new go to the
+    log `<folder>/arrivals`. That log is the stream, so workbooks are opened only where they are
+    decoded, and their bytes are never shuffled.
     """
-    files = (
-        spark.readStream.format("binaryFile")
-        .schema(_BINARY_FILE)
-        .option("recursiveFileLookup", True)
-        .option("pathGlobFilter", f"*{WORKBOOK_SUFFIX}")
-        .option("maxFilesPerTrigger", files_per_batch)
-        # A copied workbook keeps its old modification time, and must still count as new.
-        .option("maxFileAge", "36500d")
-        .load(root)
-    )
-    prefix = qualified_path(spark, root, ".").rstrip("/") + "/"
-    return files.select(F.substr("path", F.lit(len(prefix) + 1)).alias("path"), "content")
+    log = f"{folder}/arrivals"
+    files, path = locate(spark, log)
+    files.mkdirs(path)
+
+    def log_arrivals() -> None:
+        known = spark.read.schema(FILE_LISTING).parquet(log)
+        new = materialize(scan_workbooks(spark, root).join(known, "path", "left_anti"))
+        if not new.isEmpty():
+            new.write.option("maxRecordsPerFile", ARRIVALS_PER_LOG_FILE).parquet(log, mode="append")
+
+    reader = spark.readStream.schema(FILE_LISTING).option("maxFilesPerTrigger", LOG_FILES_PER_BATCH)
+    job = ingest_workbooks(reader.parquet(log), folder, rules)
+    return replace(job, poller=Poller(spark, f"{folder}/poller", log_arrivals))
 
 
 def ingest_workbooks(
     files: DataFrame, folder: str, rules: ExportRules = DEFAULT_RULES
 ) -> StreamJob:
-    """Check each arriving file, and upsert the sound ones into one saved table per grain.
+    """Check each file of a stream, and upsert the sound ones into one saved table per grain.
 
     Faulty files go to the quarantine table and do not stop the stream. The result equals one batch
     build over the same files.

@@ -54,7 +54,7 @@ def scratch_folder(spark: SparkSession) -> Iterator[str]:
 def temporary_stages(spark: SparkSession) -> Iterator[None]:
     """Remove what `materialize_table` stores during the block when the block ends.
 
-    For jobs that save their results elsewhere: no DataFrame built on such a table may be used later.
+    For jobs that save their results elsewhere: nothing built on such a table may be used later.
     """
     with scratch_folder(spark) as folder:
         outer = _stage_folder.set(folder)
@@ -87,4 +87,5 @@ def materialize_table(df: DataFrame, *partition_by: str) -> DataFrame:
 def save_table(df: DataFrame, folder: str, *partition_by: str) -> DataFrame:
     """Write `df` as Parquet to a folder that does not exist yet, and read it from there."""
     df.write.parquet(folder, partitionBy=list(partition_by) or None)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    saved = df.sparkSession.read.schema(df.schema).parquet(folder)
+    return saved.select(*df.columns) if partition_by else saved

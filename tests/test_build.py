@@ -5,13 +5,28 @@ import pytest
 
 from panelspark import cli
 from panelspark.grains import GRAINS
-from panelspark.plans.build import build_dataset, build_strictly_with_retry
+from panelspark.layouts import ExportRules
+from panelspark.plans.build import build_dataset, build_strictly_with_retry, load_as
+from panelspark.plans.consolidation import merge_staged
 from panelspark.plans.incremental import ResumableBuild
+from panelspark.plans.loading import load_sheet_rows
+from panelspark.plans.staged import peer_ranks
 from panelspark.sources.snapshots import open_snapshot
 from panelspark.sources.workbooks import scan_workbooks
+from panelspark.workspace import shared_folder
+from tests.support.by_hand import reported
 from tests.support.compare import assert_same_rows, tuples
-from tests.support.sheets import FEB_1, JAN_28, JAN_29, MAR_31, ONE_OF_EACH, SERIES, with_cell
-from tests.support.tables import frame
+from tests.support.sheets import (
+    FEB_1,
+    JAN_28,
+    JAN_29,
+    MAR_31,
+    ONE_OF_EACH,
+    SERIES,
+    SUMMARY,
+    with_cell,
+)
+from tests.support.tables import frame, grid_rows
 from tests.support.workbooks import workbook, write_tree
 
 TREE = ONE_OF_EACH | {
@@ -111,3 +126,43 @@ def test_a_restarted_build_never_reads_a_finished_file_again(spark, snapshot, tm
     resumed = open_snapshot(spark, output)
     assert_same_rows(resumed.cells(), tuples(snapshot.cells()))
     assert_same_rows(resumed.report("quarantine"), tuples(snapshot.report("quarantine")))
+
+
+def test_a_build_keeps_only_its_merged_cells(spark, tree, tmp_path):
+    before = set(Path(shared_folder(spark)).iterdir())
+    built = build_dataset(spark, tree, str(tmp_path))
+    (kept,) = set(Path(shared_folder(spark)).iterdir()) - before
+    assert all(kept.name in file for file in built.cells.inputFiles())
+
+
+def test_a_misnamed_export_loads_like_a_well_named_one(spark, tmp_path):
+    tree = write_tree(tmp_path / "导 入", {"stock 副本.bak": [SUMMARY], "stock.xlsx": [SERIES]})
+    command = ["load", "--input", f"{tree}/stock 副本.bak", "--output", str(tmp_path / "out")]
+    assert cli.main([*command, "--loader", "fund_summary"]) == 0
+    well_named = frame(spark, "sheet_rows", grid_rows({"funds.perf_summary.xlsx": [SUMMARY]}))
+    expected = tuples(load_sheet_rows(well_named).observations().drop("path"))
+    assert len(expected) == 4
+    assert_same_rows(open_snapshot(spark, str(tmp_path / "out")).cells().drop("path"), expected)
+    with pytest.raises(ValueError, match="unknown loader"):
+        load_as(spark, tree, "bonds", str(tmp_path / "other"))
+
+
+def test_another_suppliers_rules_convert_alike_from_sheets_and_staged_tables(spark):
+    rules = ExportRules(period_months={"春季": 3}, rank_indicator="place", missing_texts=("?",))
+    sheet = [
+        ["title"],
+        ["id", "name", "2021年春季", None, "x", "y", "z"],
+        [None, None, "note", "place"],
+        ["F", "n", "N/A", "1/4"],
+        ["G", "n", "?", "?"],
+    ]
+    rows = frame(spark, "sheet_rows", grid_rows({"funds.perf_summary.xlsx": [sheet]}))
+    staged = [reported(row[0], "2021年春季", row[i], sheet[2][i]) for row in sheet[3:] for i in (2, 3)]
+    cells = frame(spark, "summary_cells", staged)
+    expected = [(MAR_31, "note", None, "N/A"), (MAR_31, "place", 0.25, None)]
+    for found in (
+        load_sheet_rows(rows, rules=rules).observations(),
+        merge_staged({"summary_cells": cells}, rules),
+    ):
+        assert_same_rows(found.select("obs_date", "indicator", "cell.num", "cell.text"), expected)
+    assert tuples(peer_ranks(cells, rules)) == [("F", MAR_31, 0.25)]

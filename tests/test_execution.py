@@ -1,13 +1,24 @@
 """Properties of the plans and of the workspace that matter on a cluster."""
 
 import re
+from pathlib import Path
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
+import numpy as np
+import pandas as pd
 import pytest
 
 from panelspark import workspace
+from panelspark.grains import STOCK_SERIES
+from panelspark.operators.checks import key_faults
+from panelspark.plans.indicators import indicator_correlations
 from panelspark.queries import funds, merging, quality, steps
-from panelspark.session import RUNTIME_DEFAULTS, apply_defaults
+from panelspark.session import RUNTIME_DEFAULTS, apply_defaults, run_together
+from panelspark.sources.tables import read_table
+from tests.support.by_hand import JAN, price
+from tests.support.compare import assert_same_rows
+from tests.support.tables import frame
 
 
 @pytest.fixture
@@ -38,6 +49,51 @@ def test_top_rows_are_cut_before_the_shuffle(plan, query):
     assert re.search(r"row_number\(\), \d+, Partial", plan(query))
 
 
+def count_steps(plan_text: str, *names: str) -> list[int]:
+    return [len(re.findall(rf"^\(\d+\) {name}", plan_text, re.MULTILINE)) for name in names]
+
+
+def test_aligning_reads_each_table_once(plan):
+    assert count_steps(plan(steps.align_dataset), "Scan parquet", "Exchange") == [5, 2]
+
+
+def test_both_key_checks_share_a_scan_and_a_shuffle(plan):
+    text = plan(lambda *where: key_faults(read_table(*where, "stock_obs"), STOCK_SERIES.keys))
+    assert count_steps(text, "Scan parquet", "Exchange") == [1, 1]
+
+
+def test_one_grain_of_the_merged_cells_is_read_without_the_others(plan):
+    text = plan(lambda *where: merging.consolidate_dataset(*where).where("grain = 'fund_static'"))
+    assert re.search(r"PartitionFilters: .*fund_static", text)
+
+
+def test_correlations_match_pandas_with_a_plan_that_does_not_widen(spark, plan):
+    random = np.random.default_rng(1)
+    values = pd.DataFrame(
+        random.integers(6, size=(30, 300)), columns=[f"i{n:03}" for n in range(300)]
+    )
+    values = values.mask((random.random((30, 7)) < 0.2)[:, np.arange(300) % 7])
+    sizes = []
+    for panel in (values.iloc[:, :10], values):
+        rows = [price(str(stock), JAN, num, name) for (stock, name), num in panel.stack().items()]
+        found = indicator_correlations(frame(spark, "stock_obs", rows))
+        sizes.append(len(re.findall(r"#\d+", plan(lambda *_, result=found: result))))
+        pearson, spearman = [panel.corr(method).stack() for method in ("pearson", "spearman")]
+        pairs = zip(pearson.index, pearson, spearman)
+        assert_same_rows(found.drop("n_pairs"), [(a, b, p, s) for (a, b), p, s in pairs if a < b])
+    assert sizes[0] == sizes[1]
+
+
+def test_temporary_stages_go_when_their_block_ends(spark):
+    with workspace.temporary_stages(spark):
+        outer = workspace.materialize_table(spark.range(3))
+        with workspace.temporary_stages(spark):
+            (inner,) = run_together(spark, [lambda: workspace.materialize_table(spark.range(1))])
+            inner_file = Path(urlparse(inner.inputFiles()[0]).path)
+            assert inner_file.exists()
+        assert not inner_file.exists() and outer.count() == 3
+
+
 def test_defaults_leave_the_sessions_own_settings_alone(spark):
     key = "spark.sql.files.openCostInBytes"
     spark.conf.set(key, "123")

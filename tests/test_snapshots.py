@@ -6,11 +6,13 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from panelspark.plans import archive, maintenance
+from panelspark.session import setting
 from panelspark.sources.journal import Journal
 from panelspark.sources.snapshots import (
     NoSnapshotError,
     open_snapshot,
     read_latest_snapshot,
+    unreferenced_folders,
     write_snapshot,
 )
 from tests.support.compare import assert_same_rows, tuples
@@ -53,8 +55,9 @@ def test_every_name_and_kind_survives_saving(spark, tmp_path):
     write_snapshot(cells, str(tmp_path / "trial 一"))
     snapshot = read_latest_snapshot(spark, str(tmp_path))
     assert_same_rows(snapshot.cells(), tuples(cells))
-    panel = snapshot.panel("stock_static").drop("stock_id", "stock_name")
-    assert list(panel.toArrow().to_pydict().items()) == list(PLAIN_COLUMNS.items())
+    (folder,) = tmp_path.glob("*/data-*/stock_static")
+    for panel in (snapshot.panel("stock_static").toArrow(), pq.read_table(folder)):
+        assert list(panel.to_pydict().items())[2:] == list(PLAIN_COLUMNS.items())
 
 
 def test_all_grains_pivot_into_typed_columns(spark):
@@ -122,6 +125,26 @@ def test_an_upsert_makes_a_new_snapshot_and_leaves_the_old_one(spark, tmp_path):
     assert_same_rows(open_snapshot(spark, old.folder).cells(), tuples(prices.union(profiles)))
 
 
+def test_only_replaced_and_unfinished_tables_are_unreferenced(spark, tmp_path):
+    store, prices = tmp_path / "库 1", dataset(spark, {"n": [1.0]}, "stock_series", obs_date=JAN_28)
+    first = write_snapshot(dataset(spark, PROFILES).union(prices), str(store / "a"))
+    carrying = write_snapshot(prices, str(store / "b"), base=first)
+    write_snapshot(prices, first.folder)
+    unfinished = write_snapshot(prices, str(store / "c"), finish=False)
+    expected = [old.locate(old.tables["stock_series"].path) for old in (first, unfinished)]
+    assert unreferenced_folders(spark, str(store)) == expected
+    assert_same_rows(carrying.cells(["stock_static"]), tuples(dataset(spark, PROFILES)))
+
+
+def test_the_limit_on_columns_holds_for_each_table(spark, tmp_path):
+    two = {"a": [1.0], "b": [1.0]}
+    both = dataset(spark, two).union(dataset(spark, two, "stock_series", obs_date=JAN_28))
+    with setting(spark, "spark.sql.pivotMaxValues", "2"):
+        assert len(write_snapshot(both, str(tmp_path)).tables) == 2
+        with pytest.raises(ValueError, match="over 2 indicators"):
+            write_snapshot(dataset(spark, two | {"c": [1.0]}), str(tmp_path))
+
+
 def test_a_journal_always_returns_its_last_record(spark, tmp_path):
     journal = Journal(spark, str(tmp_path / "journal"))
     assert journal.latest() is None

@@ -1,14 +1,19 @@
 """Each batch is handled by a newly started job, so every step is also a restart."""
 
+import time
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 
 from panelspark import cli
+from panelspark.plans.build import build_dataset
 from panelspark.plans.incremental import GrowingDataset
 from panelspark.sources.upserts import UpsertTable
 from panelspark.streaming import holdings, observations
 from panelspark.streaming.jobs import stream_table
+from panelspark.streaming.workbooks import watch_workbooks
+from panelspark.workspace import shared_folder
 from tests.support.compare import assert_same_rows, tuples
 from tests.support.sheets import JAN_28, JAN_29, JUN_30, SERIES, with_cell
 from tests.support.tables import cell, write_table
@@ -126,3 +131,44 @@ def test_a_watched_folder_keeps_the_dataset_current(spark, tmp_path):
     assert_same_rows(cells.select("path", "cell.num"), expected)
     quarantine = UpsertTable(spark, str(tmp_path / "job/quarantine")).read()
     assert tuples(quarantine, ["path", "fault"]) == [("stock.broken.xlsx", "unreadable")]
+
+
+def test_watching_equals_building_and_leaves_no_stage_tables(spark, tmp_path):
+    def stage_tables() -> set[Path]:
+        return set(Path(shared_folder(spark)).glob("s[tc]*"))
+
+    before, output = stage_tables(), str(tmp_path / "job")
+    for files in (
+        {"stock.xlsx": [SERIES], "stock.empty.xlsx": b""},
+        {"_2023/stock.xlsx": [with_cell(SERIES, 3, 4, 600)], ".old/stock.xlsx": [SERIES]},
+        {},
+    ):
+        tree = write_tree(tmp_path / "in", files)
+        watch_workbooks(spark, tree, output).catch_up()
+        assert stage_tables() == before
+
+    watched, built = GrowingDataset(spark, output), build_dataset(
+        spark, tree, str(tmp_path / "out")
+    )
+    assert_same_rows(watched.cells(), tuples(built.cells))
+    assert_same_rows(watched.quarantine.read(), tuples(built.snapshot.report("quarantine")))
+    assert set(tuples(watched.cells(), ["path"])) == {("_2023/stock.xlsx",)}
+    assert tuples(watched.quarantine.read(), ["path"]) == [("stock.empty.xlsx",)]
+    arrivals = spark.read.parquet(f"{output}/arrivals")
+    assert arrivals.count() == 4 and "content" not in arrivals.columns
+
+
+def test_a_running_watcher_keeps_looking_for_files(spark, tmp_path):
+    output, deadline = str(tmp_path / "job"), time.monotonic() + 120
+    job = watch_workbooks(spark, write_tree(tmp_path / "in", {"notes.txt": b"x"}), output)
+    queries = job.start("1 second")
+    try:
+        write_tree(tmp_path / "elsewhere", {"stock.xlsx": [SERIES]})
+        (tmp_path / "elsewhere").rename(tmp_path / "in/new")
+        while UpsertTable(spark, f"{output}/ledger").read().isEmpty():
+            assert time.monotonic() < deadline and all(query.isActive for query in queries)
+            time.sleep(0.5)
+    finally:
+        for query in queries:
+            query.stop()
+    assert job.result().count() == 6

@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -37,6 +39,9 @@ def test_priority_outranks_arrival_also_after_folding(spark, tmp_path, monkeypat
         table.upsert(rows(spark, f"('a', {value})", f"('{value}', 0)"))
     assert_same_rows(table.read(), [("a", 3), *[(key, 0) for key in "53978"]])
     assert len({file.rsplit("/", 1)[0] for file in table.read().inputFiles()}) == 2
+    spent = {Path(folder).name for folder in table.unreferenced_folders()}
+    live = {Path(file).parent.name for file in table.read().inputFiles()}
+    assert spent == {folder.name for folder in tmp_path.glob("segment-*")} - live != set()
 
 
 def test_a_folder_without_a_table_is_an_error(spark, tmp_path):

@@ -1,3 +1,5 @@
+from collections import Counter
+
 import pytest
 
 from panelspark.operators.routing import route_files
@@ -18,13 +20,20 @@ def decoded_dir(data_dir, tmp_path_factory):
     return decode_sample_workbooks(data_dir, tmp_path_factory.mktemp("decoded"))
 
 
-@pytest.mark.parametrize("folders_per_task", [0, 1000])
-def test_listing_finds_every_file_at_any_depth(spark, tmp_path, folders_per_task):
+def test_listing_finds_every_file_at_any_depth(spark, tmp_path):
     files = {"a.xlsx": b"abc", "_old/b c/补导/d%20[1].xlsx": b"x", ".trash/.e": b"xy", "empty": b""}
-    listed = scan_workbooks(spark, write_tree(tmp_path / "导 入", files), folders_per_task)
+    listed = scan_workbooks(spark, write_tree(tmp_path / "导 入", files))
     assert_same_rows(listed.drop("root"), [(path, len(data)) for path, data in files.items()])
 
 
+def test_the_folders_of_a_level_are_listed_by_several_tasks(spark, tmp_path):
+    files = {f"exports/{folder}/{name}.xlsx": b"" for folder in range(50) for name in "ab"}
+    tasks = tuples(
+        scan_workbooks(spark, write_tree(tmp_path, files)).selectExpr("spark_partition_id()")
+    )
+    assert len(tasks) == 100 and max(Counter(tasks).values()) <= 50
+
+
 def test_routing_goes_by_the_first_matching_prefix_of_the_base_name(spark):
     expected = [
         ("stock.avg_value.2021.xlsx", "routed", "stock_tagged"),
