@@ -34,7 +34,7 @@ def utf8(text: Column | str) -> Column:
 def map_texts(
     text: Column | str, function: Callable[[Iterator[bytes]], Iterable], result_type: str
 ) -> Column:
-    """A column computed by a function that gets a batch of UTF-8 texts and gives a value for each."""
+    """A column computed by a function that gives a value for each of a batch of UTF-8 texts."""
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 
@@ -47,7 +47,7 @@ def map_texts(
 def map_rows(
     df: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str
 ) -> DataFrame:
-    """`mapInArrow` for a function from a task's rows to new rows, for rows that are much work each."""
+    """`mapInArrow` for a function from a task's rows to new rows, where each is much work."""
     layout = arrow_schema(schema)
 
     def per_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,7 +89,7 @@ def in_chunks(items: Iterable[T], size: Callable[[T], int], limit: int) -> Itera
 
 
 def save_blobs(df: DataFrame, folder: str) -> DataFrame:
-    """Store a table of large binary values and read it back. The shuffles behind it are released."""
+    """Store a table of large binary values and read it back, releasing the shuffles behind it."""
     with setting(df.sparkSession, _SHUFFLE_CLEANUP, "true"):
         df.write.options(**_BLOB_OPTIONS).parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)

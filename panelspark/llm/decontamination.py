@@ -35,8 +35,8 @@ def find_contamination(
     A word is hit if it lies in `window` consecutive words of an item, or in a whole shorter item.
     `n_hit` counts those words, `spans` has their runs as word numbers from 0 with the end excluded,
     and `item_ids` names the items, each once. A to Z are compared in lower case, and ASCII
-    punctuation only separates words. Null and empty texts have no words and match nothing, on either
-    side. An item without an id hits words but is not named.
+    punctuation only separates words. Null and empty texts have no words and match nothing, on
+    either side. An item without an id hits words but is not named.
     """
     found = repeated(_overlaps(docs, benchmark, window, gram), "n_rows")
     return found.selectExpr(
@@ -53,7 +53,10 @@ def drop_contaminated(
 
 
 def _overlaps(docs: DataFrame, benchmark: DataFrame, window: int, gram: int) -> DataFrame:
-    """Per `doc_key`: its `n_rows`, `n_words`, `item_ids` and the sorted numbers of the words `hit`."""
+    """Per `doc_key`: `n_rows`, `n_words`, `item_ids` and the sorted numbers of the words `hit`.
+
+    A row's repeats are counted per input partition, so that no task has to restore them all.
+    """
     if not 0 < gram <= window:
         raise ValueError("gram must lie between 1 and window")
     index = Lookup.of(_index(benchmark, window, gram))
@@ -62,10 +65,12 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, window: int, gram: int) ->
     shortest = {min(length, gram): length for length in sorted([window, *lengths], reverse=True)}
 
     # A document's first gram also gives a marker that matches nothing, so texts are read only once.
-    grams = _grams(_hashed_words(docs.select(doc_key(), "text")), shortest)
+    texts = docs.select(doc_key(), F.spark_partition_id().alias("part"), "text")
+    grams = _grams(_hashed_words(texts), shortest)
     is_first = (F.col("gram") == gram) & (F.coalesce("at", F.lit(0)) == 0)
     probes = grams.where(is_first | _is_minimum(window - gram)).select(
         "doc_key",
+        "part",
         is_first.alias("is_first"),
         F.size("words").cast("long").alias("n_words"),
         "at",
@@ -91,7 +96,7 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, window: int, gram: int) ->
     is_shared = F.col("end") - F.col("start") >= F.col("needed")
     runs = F.collect_set(F.when(is_shared, F.struct("start", "end")))
     words = F.flatten(F.transform(runs, lambda run: F.sequence(run["start"], run["end"] - 1)))
-    return extended.groupBy("doc_key", "n_words").agg(
+    return extended.groupBy("doc_key", "part", "n_words").agg(
         F.count_if("is_marker").alias("n_rows"),
         F.sort_array(F.collect_set(F.when(is_shared, F.col("item_id")))).alias("item_ids"),
         F.sort_array(F.array_distinct(words)).alias("hit"),
@@ -137,7 +142,7 @@ def _grams(texts: DataFrame, needed: Mapping[int, int]) -> DataFrame:
 def _is_minimum(reach: int) -> Column:
     """Whether a gram is the last smallest one of some window of `needed` words.
 
-    That is so if the neighbours it beats, counted outwards on both sides, fill the rest of a window.
+    That is so if the neighbours it beats, counted outwards on both sides, fill up a window.
     """
 
     def beaten(side: str, comparison: str) -> str:

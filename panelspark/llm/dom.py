@@ -98,7 +98,8 @@ class _TreeBuilder(HTMLParser):
             self._push(tag, None)
         elif is_block:
             self.end_block()
-            self._push(tag, Node(tag, node, _names(values)) if len(self._open) < MAX_DEPTH else node)
+            too_deep = len(self._open) >= MAX_DEPTH
+            self._push(tag, node if too_deep else Node(tag, node, _names(values)))
         elif tag == "a":
             self._in_link = "href" in values
 

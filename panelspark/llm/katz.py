@@ -3,9 +3,9 @@
     P(word | context) = discount(c) * c / total(context)                if seen there c > 0 times
                       = backoff(context) * P(word | shorter context)    otherwise
 
-The discounts are Good-Turing estimates, and a backoff weight gives the unseen words exactly the mass
-that the discounts freed. A context that frees none counts one occurrence more. What the single words
-free is spread evenly over as many unknown words as there are known ones, and one more.
+The discounts are Good-Turing estimates, and a backoff weight gives the unseen words exactly the
+mass that the discounts freed. A context that frees none counts one occurrence more. What the single
+words free is spread evenly over as many unknown words as there are known ones, and one more.
 
 Nothing is pruned, broadcast or collected but a few counts of counts. The model is a vocabulary, in
 which words are told apart by a 64-bit hash, and a table for each order, all partitioned by key.
@@ -53,7 +53,7 @@ _BLOCK = "doc_ids array<long>, n_tokens long, tokens binary, words binary"
 
 @dataclass(frozen=True)
 class _Summary:
-    """What is known of a model without its tables. `discounts` has a list by count for each order."""
+    """A model without its tables. `discounts` has a list by count for each order."""
 
     n_shards: int
     n_tokens: int
@@ -87,7 +87,7 @@ class KatzModel:
         return self._table("vocabulary", 1, 2)
 
     def ngrams(self) -> list[PackedTable]:
-        """For each order, from ids to their count and, as a context, their total and log backoff."""
+        """Per order, from ids to their count and, as a context, their total and log backoff."""
         top = len(self.summary.discounts)
         return [self._table(f"order-{n}", n, 1 if n == top else 3) for n in range(1, top + 1)]
 
@@ -165,7 +165,8 @@ def _hash_blocks(rows: Iterator[tuple]) -> Iterator[tuple]:
         bounds = np.append(0, np.cumsum(np.array(is_word)))[split.offsets.to_numpy()]
         tokens = np.insert(np.array(coded.indices) + 2, bounds.repeat(2)[1:-1], [0, 1] * len(texts))
         hashes = b"".join(map(xxh3_64_digest, [_START, _END, *coded.dictionary.to_pylist()]))
-        yield doc_ids, len(tokens) - len(texts), pack([tokens]), pack([np.frombuffer(hashes, "<i8")])
+        words = pack([np.frombuffer(hashes, "<i8")])
+        yield doc_ids, len(tokens) - len(texts), pack([tokens]), words
 
 
 def _count_words(hashed: DataFrame, n_shards: int, folder: str) -> PackedTable:
@@ -300,7 +301,7 @@ def _normalise(
 
 
 def _positions(block: tuple) -> tuple[np.ndarray, np.ndarray]:
-    """Which positions are not start marks, and the position before each; a start mark's is its own."""
+    """Which positions are not start marks, and the one before each; a start mark's is its own."""
     *_, tokens, _ = block
     is_token = unpack(tokens)[0] != 0
     return is_token, np.arange(len(is_token)) - is_token

@@ -1,12 +1,11 @@
 """Language identification by sparse multinomial logistic regression on character n-grams.
 
 N-grams are hashed to a fixed number of features and weighted by TF-IDF. Document frequencies cover
-every labelled text. The weights are fitted on a bounded sample by follow-the-regularised-leader with
-elastic-net penalties (McMahan et al., 2013): each task runs it on one shard, and Spark merges their
-accumulators. A further shard, which no task trains on, sets the softmax temperature.
+every labelled text. The weights are fitted on a bounded sample by follow-the-regularised-leader
+with elastic-net penalties (McMahan et al., 2013): each task runs it on one shard, and Spark merges
+their accumulators. A further shard, which no task trains on, sets the softmax temperature.
 """
 
-import math
 import zlib
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
@@ -55,7 +54,7 @@ class LanguageSettings:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """`weights` has a row per feature and a column per language; the L1 penalty leaves most zero."""
+    """`weights` has a row per feature and a column per language; most weights are zero."""
 
     settings: LanguageSettings
     languages: tuple[str, ...]
@@ -162,7 +161,8 @@ def _fit(sample: DataFrame, model: LanguageModel) -> np.ndarray:
     )
     z, root_n = [(F.sum(name) / model.settings.shards).alias(name) for name in ("z", "root_n")]
     merged = states.groupBy("feature", "label").agg(z, root_n)
-    feature, label, z, root_n = map(np.array, merged.where(F.abs("z") > model.settings.l1).toArrow())
+    active = merged.where(F.abs("z") > model.settings.l1)
+    feature, label, z, root_n = map(np.array, active.toArrow())
     weights = np.zeros_like(model.weights)
     weights[feature, label] = _leader(z, root_n, model.settings)
     return weights
@@ -182,7 +182,7 @@ def _examples(rows: Iterable[tuple], settings: LanguageSettings) -> tuple[list[i
 def _follow_the_leader(
     labels: Sequence[int], texts: Sequence[bytes], model: LanguageModel
 ) -> Iterator[tuple]:
-    """FTRL-Proximal over one shard. Gives the accumulators of the weights that it leaves nonzero."""
+    """FTRL-Proximal over one shard. Gives the accumulators of its nonzero weights."""
     settings = model.settings
     examples = [
         (vectors.features[start:end], vectors.values[start:end])

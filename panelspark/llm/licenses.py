@@ -52,7 +52,8 @@ NOTICES = (
 )
 
 _FINDINGS = """struct<n_words: long, spans: array<struct<
-    word: long, start: long, end: long, label: string, phrase: string, edits: int, found: string>>>"""
+    word: long, start: long, end: long,
+    label: string, phrase: string, edits: int, found: string>>>"""
 _WORD = re.compile("[0-9A-Za-z\x80-\U0010ffff]+")
 _FOLDED = bytes(code if _WORD.match(chr(code)) else ord(" ") for code in range(256)).lower()
 

@@ -1,16 +1,17 @@
 """Extracting the main text of web pages by wrapper induction.
 
-Spark brings each host's pages together in cohorts of bounded size, so a large host is shared by many
-tasks and the pages are shuffled once. A cohort's trees are aligned to one template. Nodes whose text
-is constant across different articles are template, and the slot whose text varies most holds the
-content. Adverts and comments vary too, and a lone page has nothing to be compared with, so what the
-markup itself calls navigation, a notice or the like is never content.
+Spark brings each host's pages together in cohorts of bounded size, so a large host is shared by
+many tasks and the pages are shuffled once. A cohort's trees are aligned to one template. Nodes
+whose text is constant across different articles are template, and the slot whose text varies most
+holds the content. Adverts and comments vary too, and a lone page has nothing to be compared with,
+so what the markup itself calls navigation, a notice or the like is never content.
 """
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from itertools import groupby, repeat
 from operator import itemgetter
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,14 +27,18 @@ COHORT_BYTES = 8 << 20
 # Elements, and words in classes, ids and roles, that mark the furniture around an article.
 FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
 FURNITURE_NAMES = frozenset(
-    """ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs
-    comment comments complementary consent contentinfo cookie cookies copyright disqus footer gdpr
-    login menu modal nav navbar navigation newsletter notice pager pagination popup promo recommended
-    related replies reply search share sharing sidebar signup social sponsor sponsored subscribe
-    toolbar widget""".split()
+    """ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb
+    breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright disqus
+    footer gdpr login menu modal nav navbar navigation newsletter notice pager pagination popup
+    promo recommended related replies reply search share sharing sidebar signup social sponsor
+    sponsored subscribe toolbar widget""".split()
 )
 HEADER_NAMES = frozenset(("header", "masthead"))
 MAX_LINK_SHARE = 0.7
+# Where no element declares the article, a slot this much more varied is it, whatever its name.
+OVERRULING_VARIETY = 8
+# A nameless box of paragraphs beside the content continues it if it has this share of its variety.
+CONTINUING_VARIETY = 0.3
 
 # Running text may repeat by chance, so it takes more articles to show it constant than a box does.
 MIN_ARTICLES_FOR_TEXT = 4
@@ -43,6 +48,13 @@ CONSTANT_SHARE = 0.9
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:(?=//))?(?://)?(?:[^/?#@]*@)?([^/?#:]*)"
 
 
+class _Article(NamedTuple):
+    """An article's blocks, and those among them that are set apart from its running text."""
+
+    blocks: list[Node]
+    boxed: set[Node]
+
+
 def extract_main_text(pages: DataFrame, cohort_pages: int = COHORT_PAGES) -> DataFrame:
     """Every page's `page_id`, `url` and main `text`, and how many of its blocks are `n_template`.
 
@@ -77,39 +89,43 @@ def _extract(sources: Sequence[bytes]) -> Iterator[tuple[str, int]]:
     """Induce the wrapper of a cohort's distinct pages, and apply it to each."""
     trees = [parse_html(source.decode("utf-8-sig", "replace")) for source in sources]
     slots = align_pages(trees)
-    candidates = [list(_unfurnished(tree, _landmark(tree))) for tree in trees]
-    variety = _variety(candidates, slots)
-    articles = [_article(nodes, slots, variety) for nodes in candidates]
+    variety = _variety(trees, slots)
+    may_overrule = len(trees) >= MIN_ARTICLES_FOR_TEXT
+    articles = [_article(_candidates(tree, variety, may_overrule), variety) for tree in trees]
     constant = _constant_texts(_different(articles), slots)
-    for _, blocks in articles:
+    for blocks, _ in articles:
         kept = [block.text for block in blocks if (slots[block], block.text) not in constant]
         yield "\n".join(kept), len(blocks) - len(kept)
 
 
-def _landmark(tree: Node) -> set[Node]:
-    """The element that most surely belongs to the article, and its ancestors."""
-    first = {node.tag: node for node in reversed(list(tree.walk()))}
-    landmark = first.get("main") or first.get("h1") or first.get("article")
-    return set(landmark.lineage()) if landmark else set()
+def _candidates(tree: Node, variety: Mapping[Node, float], may_overrule: bool) -> list[Node]:
+    """The nodes of a page that may be content, in page order."""
+    everything = list(tree.walk())
+    first = {node.tag: node for node in reversed(everything)}
+    landmark = first.get("main") or first.get("h1") or first.get("article") or tree
+    nodes = list(_unfurnished(tree, set(filter(_wraps_article, landmark.lineage()))))
+    if may_overrule and not first.keys() & {"main", "article"}:
+        richest = max(everything, key=lambda node: variety.get(node, 0))
+        if variety[richest] > OVERRULING_VARIETY * max(variety.get(node, 0) for node in nodes):
+            return list(_unfurnished(tree, set(richest.lineage())))
+    return nodes
 
 
-def _unfurnished(node: Node, around_article: set[Node]) -> Iterator[Node]:
-    """The nodes outside all furniture. A wrapper of the article is none, whatever it is called."""
+def _unfurnished(node: Node, wrappers: set[Node]) -> Iterator[Node]:
+    """The nodes outside all furniture. The article's wrappers are none, whatever their names."""
     yield node
     for child in node.children:
         is_header = child.tag == "header" or not HEADER_NAMES.isdisjoint(child.names)
         is_marked = child.tag in FURNITURE_TAGS or not FURNITURE_NAMES.isdisjoint(child.names)
         is_list = child.tag not in FLOW or child.tag in ("ul", "ol")
         is_links = is_list and child.link_chars > MAX_LINK_SHARE * child.n_chars
-        if not (is_header or is_marked or is_links) or _wraps_article(child, around_article):
-            yield from _unfurnished(child, around_article)
+        if not (is_header or is_marked or is_links) or child in wrappers:
+            yield from _unfurnished(child, wrappers)
         elif is_header and any(above.tag in ("article", "main") for above in node.lineage()):
             yield from (leaf for leaf in child.walk() if leaf.text and leaf.parent.tag in HEADINGS)
 
 
-def _wraps_article(node: Node, around_article: set[Node]) -> bool:
-    if node not in around_article:
-        return False
+def _wraps_article(node: Node) -> bool:
     *_, page = node.lineage()
     has_most = 2 * (node.n_chars - node.link_chars) > page.n_chars - page.link_chars
     has_article = any(below.tag in ("article", "main") for below in node.walk())
@@ -121,83 +137,83 @@ def _holder(block: Node) -> Node:
     return next(node for node in block.lineage() if node.tag not in FLOW)
 
 
-def _variety(pages: Sequence[Sequence[Node]], slots: Mapping[Node, Slot]) -> dict[Slot, float]:
-    """For each container slot, the characters of text not seen before that a filling brings."""
-    fillings, texts = Counter(), defaultdict(set)
-    for node in (node for nodes in pages for node in nodes):
+def _variety(trees: Sequence[Node], slots: Mapping[Node, Slot]) -> dict[Node, float]:
+    """For each container, the characters of new, unlinked text that its slot has per filling."""
+    containers, texts = [], defaultdict(dict)
+    for node in (node for tree in trees for node in tree.walk()):
         if node.tag == TEXT:
-            texts[slots[_holder(node)]].add(node.text)
+            texts[slots[_holder(node)]][node.text] = node.n_chars - node.link_chars
         elif node.tag not in FLOW:
-            fillings[slots[node]] += 1
-    return {slot: sum(map(len, texts[slot])) / n for slot, n in fillings.items()}
+            containers.append(node)
+    fillings = Counter(slots[node] for node in containers)
+    by_slot = {slot: sum(texts[slot].values()) / n for slot, n in fillings.items()}
+    return {node: by_slot[slots[node]] for node in containers}
 
 
-def _article(
-    nodes: Sequence[Node], slots: Mapping[Node, Slot], variety: Mapping[Slot, float]
-) -> tuple[Node, list[Node]]:
-    """A page's node in the most varying slot, and the blocks of the article around that node."""
+def _article(nodes: Sequence[Node], variety: Mapping[Node, float]) -> _Article:
+    """The article around a page's container in the most varied slot, from its headline on."""
 
     def promise(node: Node) -> tuple[float, int]:
         is_marked = any(above.tag in ("article", "main") for above in node.lineage())
         has_headline = any(child.tag == "h1" for child in node.children)
-        return variety[slots[node]] * 4 ** (is_marked + has_headline), node.n_chars
+        return variety[node] * 4 ** (is_marked + has_headline), node.n_chars
 
-    core = max((node for node in nodes if node.tag not in FLOW), key=promise)
-    inside = {node for part in _article_parts(core) for node in part.walk()}
+    parts = _article_parts(max((node for node in nodes if node in variety), key=promise), variety)
+    inside = {node for part in parts for node in part.walk()}
     blocks = [node for node in nodes if node.tag == TEXT]
     body = [block for block in blocks if block in inside]
-    if body and not any(block.parent.tag == "h1" for block in body):
+    if not body:
+        return _Article([], set())
+
+    usual_names = ((), max(body, key=lambda block: block.n_chars).parent.names)
+    boxed = {
+        block
+        for block, holder in zip(body, map(_holder, body))
+        if (holder.tag == "div" and holder not in parts)
+        or (block.parent.tag == "p" and block.parent.names not in usual_names)
+    }
+    if not any(block.parent.tag == "h1" for block in body):
         before = blocks[: blocks.index(body[0])]
         body[:0] = [block for block in before if block.parent.tag == "h1"][-1:]
-    return core, body
-
-
-def _article_parts(core: Node) -> list[Node]:
-    """The subtrees that continue the core's text: its article, or its equals among the siblings."""
-    for node in core.lineage():
-        if node.tag == "article":
-            return [node]
-    parts = [core]
-    for node in core.lineage():
-        siblings = node.parent.children if node.parent else []
-        equals = [other for other in siblings if (other.tag, other.names) == (node.tag, node.names)]
-        is_paragraph = all(child.tag == TEXT for child in node.children)
-        if len(equals) > 1 and (node.names or node.tag == "section" or is_paragraph):
-            parts = equals
-        elif len(siblings) == 1:
-            continue
-        if node.parent and node.parent.parent:
-            parts = [*parts, *[other for other in siblings if other.tag in FLOW]]
-        break
+    return _Article(body, boxed)
+
+
+def _article_parts(core: Node, variety: Mapping[Node, float]) -> set[Node]:
+    """The core, the siblings that continue its text, and the `article` element around it."""
+    parts = {core, *[node for node in core.lineage() if node.tag == "article"][:1]}
+    node = next(it for it in core.lineage() if not it.parent or len(it.parent.children) > 1)
+    if node.parent is None or any(it.tag == "article" and node in it.lineage() for it in parts):
+        return parts
+    siblings, in_wrapper = node.parent.children, node.parent.parent is not None
+    is_telling = node.names or node.tag == "section" or all(it.text for it in node.children)
+    after_headline = False
+    for other in siblings:
+        is_prose = other.children and other.children[0].tag == "p"
+        is_rich = is_prose and variety.get(other, 0) >= CONTINUING_VARIETY * variety[core]
+        is_equal = (other.tag, other.names) == (node.tag, node.names) and other.tag != "td"
+        is_lead = in_wrapper and after_headline and is_prose
+        if (is_equal and (is_telling or is_rich)) or is_lead or (in_wrapper and other.tag in FLOW):
+            parts.add(other)
+        after_headline = (after_headline or other.tag == "h1") and other is not node
     return parts
 
 
-def _different(articles: Sequence[tuple[Node, list[Node]]]) -> Iterator[tuple[Node, list[Node]]]:
+def _different(articles: Sequence[_Article]) -> Iterator[_Article]:
     """The articles whose running text mostly has word triples that no earlier article has."""
     seen = set()
-    for core, blocks in articles:
-        words = " ".join(block.text for block in blocks if not _is_boxed(block, core)).split()
+    for article in articles:
+        words = " ".join(it.text for it in article.blocks if it not in article.boxed).split()
         triples = set(zip(words, words[1:], words[2:]))
         if 2 * len(triples - seen) > len(triples):
-            yield core, blocks
+            yield article
         seen |= triples
 
 
-def _is_boxed(block: Node, core: Node) -> bool:
-    """Whether a block is set apart from the running text, by a name or a box of its own."""
-    holder = _holder(block)
-    is_like_core = (holder.tag, holder.names) == (core.tag, core.names)
-    in_box = holder.tag == "div" and not (is_like_core and holder.parent is core.parent)
-    return in_box or (block.parent.tag == "p" and bool(block.parent.names))
-
-
-def _constant_texts(
-    articles: Iterator[tuple[Node, list[Node]]], slots: Mapping[Node, Slot]
-) -> set[tuple[Slot, str]]:
-    """The template: texts that nearly all articles have in a slot, and all of a box that repeats."""
+def _constant_texts(articles: Iterator[_Article], slots: Mapping[Node, Slot]) -> set[tuple]:
+    """The texts that nearly all articles have in a slot, and all of a box that repeats."""
     n_articles, texts, boxes = 0, defaultdict(Counter), set()
-    for n_articles, (core, blocks) in enumerate(articles, 1):
-        boxes.update(slots[block] for block in blocks if _is_boxed(block, core))
+    for n_articles, (blocks, boxed) in enumerate(articles, 1):
+        boxes.update(slots[block] for block in boxed)
         for slot, text in {(slots[block], block.text) for block in blocks}:
             texts[slot][text] += 1
     everywhere = max(MIN_ARTICLES_FOR_TEXT, CONSTANT_SHARE * n_articles)

@@ -32,7 +32,7 @@ def measure_documents(docs: DataFrame, seed: int = 0) -> DataFrame:
 
 
 def cyclic_weights(measured: DataFrame, cycle: Sequence[float]) -> DataFrame:
-    """Deal the weights of `cycle`, again and again, to the sources in code point order, null last."""
+    """Deal the weights of `cycle` in turn to the sources in code point order, null last."""
     sources = measured.select("source").distinct().withColumn("unnamed", F.isnull("source"))
     numbered = number_rows(sources, ["unnamed", "source"], into="place")
     weight = constant(list(cycle), "array<double>")[(F.col("place") - 1) % len(cycle)]
@@ -74,7 +74,7 @@ def count_copies(measured: DataFrame, plan: DataFrame) -> DataFrame:
 
 
 def apply_mix(docs: DataFrame, plan: DataFrame, seed: int = 0) -> DataFrame:
-    """The rows of `docs`, with all their columns, as often as the plan for one budget takes them."""
+    """The rows of `docs`, with their columns, as often as the plan for one budget takes them."""
     drawn = docs.select(F.struct("*").alias("doc"), "source", _draw(seed))
     return repeated(count_copies(drawn, plan), "copies").select("doc.*")
 
@@ -124,7 +124,8 @@ def _thresholds(measured: DataFrame, targets: DataFrame) -> DataFrame:
         )
         if searches.where("lowest < highest").isEmpty():
             break
-    return searches.selectExpr("pool", "budget", "lowest + int(2 * remaining >= words) as threshold")
+    threshold = "lowest + int(2 * remaining >= words) as threshold"
+    return searches.selectExpr("pool", "budget", threshold)
 
 
 def _histogram(rows: DataFrame, shift: int) -> DataFrame:

@@ -92,7 +92,7 @@ def sum_by_key(
     n_summed: int,
     finish: Callable[[int, np.ndarray], Sequence[np.ndarray]] | None = None,
 ) -> DataFrame:
-    """One row per shard, with the last columns summed. Those in between must follow from the key."""
+    """One row per shard, with the last columns summed. The others must follow from the key."""
     layout = arrow_schema(SHARDS)
 
     def merge(key: tuple[pa.Scalar], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,7 +158,8 @@ def look_up(
     share = salt(["block"], F.lit(ways)).cast("int")
     asked = map_rows(blocks, ask, _MESSAGES).withColumn("salt", share)
     address = ["table", "shard", "salt"]
-    replies = asked.groupBy(address).cogroup(copied.groupBy(address)).applyInArrow(answer, _MESSAGES)
+    paired = asked.groupBy(address).cogroup(copied.groupBy(address))
+    replies = paired.applyInArrow(answer, _MESSAGES)
     return blocks.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(gather, schema)
 
 

@@ -14,7 +14,6 @@ from functools import partial
 import numpy as np
 import zstandard
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from panelspark.llm.batches import map_texts
 
@@ -52,7 +51,7 @@ class QualityRules:
 
 
 def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """Every document's counts and compression ratios, whether it is `kept`, and if not the `reason`.
+    """Every document's counts and compression ratios, whether it is `kept`, or else the `reason`.
 
     Words are separated by ASCII white space. `n_repeat_words` counts those in a run of three that
     the text has more than once, and `n_dup_lines` the lines with a word that repeat an earlier one.

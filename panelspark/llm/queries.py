@@ -129,7 +129,8 @@ def plan_training_mix(measured: DataFrame) -> DataFrame:
 def write_tokens(docs: DataFrame) -> token_files.TokenFiles:
     """Write token files with the production tokenizer and end id."""
     folder = new_folder(docs.sparkSession, "tokens")
-    return token_files.write_token_files(docs, folder, token_files.tokenizer_path(TOKENIZER), END_ID)
+    tokenizer = token_files.tokenizer_path(TOKENIZER)
+    return token_files.write_token_files(docs, folder, tokenizer, END_ID)
 
 
 def _held_out(folds: int) -> Column:

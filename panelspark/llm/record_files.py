@@ -25,7 +25,7 @@ GAP_BYTES = 64 << 10
 def append_records(
     uri: str, prefix: str, suffix: str, records: Iterable[tuple], file_bytes: int = FILE_BYTES
 ) -> Iterator[tuple]:
-    """Write the bytes that lead each tuple, and give the tuple with their location in their place."""
+    """Write the bytes that lead each tuple, and give the tuple with their location instead."""
     store, folder = fs.FileSystem.from_uri(uri)
     records, attempt = iter(records), uuid4().hex
     for number, first in enumerate(records):
@@ -58,7 +58,7 @@ def fetch_records(uri: str, rows: Iterable[tuple], gap_bytes: int = GAP_BYTES) -
                     yield data[offset - start : offset - start + length], *details
 
 
-def coalesce_ranges(rows: Iterable[tuple], gap_bytes: int) -> Iterator[tuple[int, int, list[tuple]]]:
+def coalesce_ranges(rows: Iterable[tuple], gap_bytes: int) -> Iterator[tuple[int, int, list]]:
     """Merge one file's sorted locations into reads of bounded size that skip only small gaps."""
     start, end, wanted, members = 0, 0, 0, []
     for row in rows:

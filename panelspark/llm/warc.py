@@ -69,7 +69,7 @@ class Archive:
         return map_rows(located, describe, f"{_RECORD}, refers_to long")
 
     def payloads(self) -> DataFrame:
-        """The `page_id`, `url` and `payload` of the selected records; a revisit gets its response's."""
+        """Each selected record's `page_id`, `url` and `payload`; a revisit has its response's."""
         uri, place, page = self._uri(), ["file", "offset", "length"], ["page_id", "url"]
 
         def extract(rows: Iterator[tuple]) -> Iterator[tuple]:
