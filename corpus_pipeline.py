@@ -1,7 +1,7 @@
 """From raw documents to token files: filter, deduplicate, decontaminate, mix and encode.
 
 Every stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the Parquet tables, and
-works on all that the one before kept. All but the last return rows of `docs` with all their columns,
+works on all that the one before kept. All but the last return rows of `docs` with their columns,
 whatever those are called. An empty table passes through every stage as an empty one.
 """
 
@@ -46,7 +46,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. What they hand on is stored as Parquet until the last ends."""
+    """Apply the stages to `documents`. What they hand on is kept as Parquet until the end."""
     docs = queries.read_corpus(spark, sf_dir)
     *filters, (_, encode) = STAGES
     with scratch_folder(spark) as folder:
