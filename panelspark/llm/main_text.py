@@ -19,10 +19,13 @@ from pyspark.sql import functions as F
 from panelspark.llm.batches import map_rows, utf8
 from panelspark.llm.dom import FLOW, HEADINGS, TEXT, Node, parse_html
 from panelspark.llm.tree_matching import Slot, align_pages
-from panelspark.operators.joins import join_lookup, salt, spread
+from panelspark.operators.joins import Lookup, join_lookup, salt
+from panelspark.session import task_count
+from panelspark.workspace import materialize
 
 COHORT_PAGES = 128
 COHORT_BYTES = 8 << 20
+COHORTS_PER_TASK = 8
 
 # Elements, and words in classes, ids and roles, that mark the furniture around an article.
 FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
@@ -66,13 +69,16 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = COHORT_PAGES) -> Dat
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), _HOST, 1)).alias("host")
     hosted = pages.select(host, F.col("page_id").cast("long"), "url", utf8("html").alias("html"))
     load = F.greatest(F.count("*") / cohort_pages, F.sum(F.length("html")) / COHORT_BYTES)
-    large_hosts = hosted.groupBy("host").agg(F.ceil(load).alias("ways")).where("ways > 1")
+    hosts = materialize(hosted.groupBy("host").agg(load.alias("load")))
+    large_hosts = Lookup.of_stored(hosts.where("load > 1").selectExpr("host", "ceil(load) as ways"))
+    (needed,) = hosts.agg(F.ceil(F.sum("load") / COHORTS_PER_TASK)).first()
+    n_tasks = max(needed or 0, task_count(pages.sparkSession))
 
     cohort = salt(["page_id", "url", "html"], F.coalesce("ways", F.lit(1))).alias("cohort")
     dealt = join_lookup(hosted, large_hosts, ["host"], ["page_id", "url"], "left").select(
         "host", cohort, "page_id", "url", "html"
     )
-    ordered = spread(dealt, "host", "cohort").sortWithinPartitions("host", "cohort")
+    ordered = dealt.repartition(n_tasks, "host", "cohort").sortWithinPartitions("host", "cohort")
     return map_rows(ordered, _per_cohort, "page_id long, url string, text string, n_template long")
 
 
