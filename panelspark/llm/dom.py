@@ -36,6 +36,8 @@ _IMPLIED_ENDS = {
 MAX_DEPTH = 64
 
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Python refuses to convert a number of thousands of digits, which names no character anyway.
+_ENDLESS_REFERENCE = re.compile("&#[0-9]{100,};?")
 _NAME = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -71,7 +73,7 @@ class Node:
 def parse_html(html: str) -> Node:
     """The tree of any markup, however broken. Elements below `MAX_DEPTH` keep only their text."""
     builder = _TreeBuilder()
-    builder.feed(html)
+    builder.feed(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
     builder.close()
     builder.end_block()
     return builder.root

@@ -79,6 +79,7 @@ def test_the_parser_keeps_visible_text_in_blocks():
         <ul><li>five<li>six</ul><p hidden>no<p>a < b<span style="display: none">no</span></div>"""
     assert blocks_of(markup) == ["One & two!", "three", "four", "five", "six", "a < b"]
     assert blocks_of("<div>x" * 3000) == ["x"] * 3000
+    assert blocks_of(f"a&#{'9' * 5000};b") == ["a\ufffdb"]
 
 
 def test_tree_matching_keeps_order_and_ancestors():
