@@ -161,7 +161,7 @@ def _hash_blocks(rows: Iterator[tuple]) -> Iterator[tuple]:
         doc_ids, texts = zip(*chunk)
         split = pc.ascii_split_whitespace(pc.ascii_lower(pa.array(texts).view(pa.string())))
         is_word = pc.not_equal(split.values, "")
-        coded = split.values.filter(is_word).dictionary_encode()
+        coded = split.values.filter(is_word).view(pa.binary()).dictionary_encode()
         bounds = np.append(0, np.cumsum(np.array(is_word)))[split.offsets.to_numpy()]
         tokens = np.insert(np.array(coded.indices) + 2, bounds.repeat(2)[1:-1], [0, 1] * len(texts))
         hashes = b"".join(map(xxh3_64_digest, [_START, _END, *coded.dictionary.to_pylist()]))
@@ -181,7 +181,8 @@ def _count_words(hashed: DataFrame, n_shards: int, folder: str) -> PackedTable:
         rank = np.argsort(np.argsort(-counts, kind="stable"))
         return [hashes, rank * n_shards + shard + 1, counts]
 
-    summed = sum_by_key(map_rows(hashed.select("tokens", "words"), count, SHARDS), 1, 1, add_ids)
+    scattered = map_rows(hashed.select("tokens", "words"), count, SHARDS)
+    summed = sum_by_key(scattered, 1, n_shards, finish=add_ids)
     return PackedTable(save_blobs(summed, folder), n_shards, 1, 2)
 
 
@@ -204,7 +205,7 @@ def _number_words(
 def _word_counts(vocabulary: PackedTable, folder: str) -> PackedTable:
     n_shards = vocabulary.n_shards
     by_id = map_shards(vocabulary.shards, lambda _, columns: scatter(columns[1:], 1, n_shards))
-    return PackedTable(save_blobs(sum_by_key(by_id, 1, 1), folder), n_shards, 1, 1)
+    return PackedTable(save_blobs(sum_by_key(by_id, 1, n_shards), folder), n_shards, 1, 1)
 
 
 def _count_ngrams(
@@ -225,7 +226,7 @@ def _count_ngrams(
         return scatter(columns.compress(counts > 0, axis=1), order, summary.n_shards)
 
     scattered = look_up(blocks, lower, partial(_ngrams, order - 1), count, SHARDS)
-    summed = save_blobs(sum_by_key(scattered, order, 1), folder)
+    summed = save_blobs(sum_by_key(scattered, order, summary.n_shards), folder)
     return PackedTable(summed, summary.n_shards, order, 3)
 
 
@@ -273,8 +274,8 @@ def _add_backoffs(
     """Add to each n-gram what the longer ones say about it as their context."""
     order, n_shards = counts.n_keys, counts.n_shards
 
-    def own_part(shard: int, columns: np.ndarray) -> list[tuple]:
-        return [(shard, pack(np.pad(columns, ((0, 3), (0, 0)))))]
+    def own_parts(_: int, columns: np.ndarray) -> Iterator[tuple]:
+        return scatter(np.pad(columns, ((0, 3), (0, 0))), order, n_shards)
 
     def context_parts(_: int, columns: np.ndarray) -> Iterator[tuple]:
         contexts, (tail_count, tail_total, count) = columns[:order], columns[-3:]
@@ -287,8 +288,9 @@ def _add_backoffs(
     def finish(_: int, columns: np.ndarray) -> list[np.ndarray]:
         return [*columns[:-3], *_normalise(*columns[-3:])]
 
-    parts = map_shards(counts.shards, own_part).union(map_shards(longer.shards, context_parts))
-    return PackedTable(save_blobs(sum_by_key(parts, order, 4, finish), folder), n_shards, order, 3)
+    parts = map_shards(counts.shards, own_parts).union(map_shards(longer.shards, context_parts))
+    summed = sum_by_key(parts, order, n_shards, n_summed=4, finish=finish)
+    return PackedTable(save_blobs(summed, folder), n_shards, order, 3)
 
 
 def _normalise(

@@ -4,17 +4,23 @@ A shuffled Spark row costs some twenty bytes where these need three. So, as in b
 factorisation, a task packs everything it has for one shard into a single compressed row, and Spark
 shuffles and groups those. Shards are chosen by a hash of the whole key, and a block of input names
 each key only once, so no key can make a shard hot.
+
+With millions of shards a block would have only a key or two for each. So no block addresses more
+than `MAX_FAN_OUT` places: beyond that it addresses spans of shards, and the keys that many blocks
+have for one span are merged and passed on in a further shuffle.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from panelspark.llm.batches import arrow_schema, in_chunks, map_rows, rows_of, to_batch
@@ -22,10 +28,12 @@ from panelspark.operators.joins import every_salt, salt
 
 SHARDS = "shard int, data binary"
 VALUES_PER_MERGE = 1 << 22
+MAX_FAN_OUT = 8192
 
 _KEY_BASE = np.uint64(0x9E3779B97F)
 _MIXER = np.uint64(0xBF58476D1CE4E5B9)
 _MESSAGES = "table int, shard int, block long, data binary"
+_ADDRESS = ("table", "shard", "salt")
 
 
 @dataclass(frozen=True)
@@ -69,10 +77,10 @@ def unpack(data: bytes) -> np.ndarray:
     return columns
 
 
-def scatter(columns: np.ndarray, n_keys: int, n_shards: int) -> Iterator[tuple[int, bytes]]:
-    """Pack the entries of each shard that has any."""
-    for shard, entries in _deal(columns[:n_keys], n_shards):
-        yield shard, pack(columns.take(entries, axis=1))
+def scatter(columns: np.ndarray, n_keys: int, n_shards: int, hop: int = 0) -> Iterator[tuple]:
+    """Pack the entries for each shard, or span of shards, that has any."""
+    for address, entries in _deal(columns[:n_keys], n_shards, hop):
+        yield address, pack(columns.take(entries, axis=1))
 
 
 def map_shards(
@@ -89,20 +97,30 @@ def map_shards(
 def sum_by_key(
     scattered: DataFrame,
     n_keys: int,
-    n_summed: int,
-    finish: Callable[[int, np.ndarray], Sequence[np.ndarray]] | None = None,
+    n_shards: int,
+    n_summed: int = 1,
+    finish: Callable[[int, np.ndarray], Sequence[np.ndarray]] = lambda _, columns: columns,
 ) -> DataFrame:
     """One row per shard, with the last columns summed. The others must follow from the key."""
-    layout = arrow_schema(SHARDS)
+    layout, spans = arrow_schema(SHARDS), _spans(n_shards)
+
+    def merged(rows: DataFrame, hop: int) -> DataFrame:
+        def merge(
+            key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+        ) -> Iterator[pa.RecordBatch]:
+            address, sums = key[0].as_py(), []
+            parts = (unpack(data) for _, data, _ in rows_of(batches))
+            for chunk in in_chunks(parts, np.size, VALUES_PER_MERGE):
+                sums = [_sum_equal_keys(np.hstack(sums + chunk), n_keys, n_summed)]
+            if spans[hop] == 1:
+                yield to_batch([(address, pack(finish(address, sums[0])))], layout)
+            else:
+                yield to_batch(list(scatter(sums[0], n_keys, n_shards, hop + 1)), layout)
 
-    def merge(key: tuple[pa.Scalar], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard, merged = key[0].as_py(), []
-        parts = (unpack(data) for _, data in rows_of(batches))
-        for chunk in in_chunks(parts, np.size, VALUES_PER_MERGE):
-            merged = [_sum_equal_keys(np.hstack(merged + chunk), n_keys, n_summed)]
-        yield to_batch([(shard, pack(finish(shard, merged[0]) if finish else merged[0]))], layout)
+        shared = rows.withColumn("salt", salt(["data"], F.lit(spans[hop])))
+        return shared.groupBy("shard", "salt").applyInArrow(merge, SHARDS)
 
-    return scattered.groupBy("shard").applyInArrow(merge, SHARDS)
+    return reduce(merged, range(len(spans)), scattered)
 
 
 def look_up(
@@ -112,55 +130,90 @@ def look_up(
     use: Callable[[tuple, list[Found]], Iterable[tuple]],
     schema: str,
     ways: int = 1,
+    hop: int = 0,
 ) -> DataFrame:
     """The rows that `use` makes of each block and its values in the tables; zeros where absent.
 
     The first column of `blocks` is a unique `block`. `keys_of` gives a block's `keys` and `which`
-    for each table. Only the distinct keys travel to the shards, each of which serves its blocks in
-    `ways` tasks.
+    for each table. Only the distinct keys travel to the shards, of which all tables have the same
+    number, and each shard serves its blocks in `ways` tasks.
     """
-    shapes = [(table.n_shards, table.n_keys, table.n_values) for table in tables]
-    messages, results = arrow_schema(_MESSAGES), arrow_schema(schema)
+    n_shards, shapes = tables[0].n_shards, [(table.n_keys, table.n_values) for table in tables]
+    layout, span = arrow_schema(schema), _spans(n_shards)[hop]
 
     def ask(rows: Iterator[tuple]) -> Iterator[tuple]:
         for block in rows:
             for table, (keys, _) in enumerate(keys_of(block)):
-                for shard, data in scatter(keys, len(keys), shapes[table][0]):
-                    yield table, shard, block[0], data
+                for address, data in scatter(keys, len(keys), n_shards, hop):
+                    yield table, address, block[0], data
+
+    def gather(own: pa.Table, replies: pa.Table) -> pa.Table:
+        (block,) = rows_of([own])
+        answers = {(table, address): data for table, address, _, data in rows_of([replies])}
+        found = []
+        for table, (keys, which) in enumerate(keys_of(block)):
+            values = np.zeros((shapes[table][1], keys.shape[1]), np.int64)
+            for address, entries in _deal(keys, n_shards, hop):
+                if (table, address) in answers:
+                    values[:, entries] = unpack(answers[table, address])
+            found.append(Found(keys, which, values))
+        return pa.table(to_batch(list(use(block, found)), layout))
+
+    share = salt(["block"], F.lit(span * ways)).cast("int")
+    asked = map_rows(blocks, ask, _MESSAGES).withColumn("salt", share).groupBy(*_ADDRESS)
+    if span == 1:
+        replies = _answer(asked, tables, ways)
+    else:
+        merged = asked.agg(F.collect_list(F.struct("block", "data")).alias("requests"))
+        relays = merged.select(F.xxhash64(*_ADDRESS).alias("block"), "table", "shard", "requests")
+        passed_on = partial(_requested_keys, [n_keys for n_keys, _ in shapes])
+        replies = look_up(relays, tables, passed_on, _pass_back, _MESSAGES, ways, hop + 1)
+    return blocks.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(gather, schema)
 
-    def answer(asked: pa.Table, stored: pa.Table) -> pa.Table:
+
+def _answer(asked: GroupedData, tables: Sequence[PackedTable], ways: int) -> DataFrame:
+    layout, key_widths = arrow_schema(_MESSAGES), [table.n_keys for table in tables]
+
+    def per_shard(requests: pa.Table, stored: pa.Table) -> pa.Table:
         replies = []
-        if len(asked) and len(stored):
-            n_keys = shapes[stored["table"][0].as_py()][1]
+        if len(requests) and len(stored):
+            n_keys = key_widths[stored["table"][0].as_py()]
             keys, values = np.split(unpack(stored["data"][0].as_py()), [n_keys])
             codes = _codes(keys)
-            for *address, data in rows_of([asked.select(messages.names)]):
+            for *address, data in rows_of([requests.select(layout.names)]):
                 wanted = _codes(unpack(data))
                 at = np.searchsorted(codes, wanted).clip(max=len(codes) - 1)
                 replies.append((*address, pack(values.take(at, axis=1) * (codes[at] == wanted))))
-        return pa.table(to_batch(replies, messages))
-
-    def gather(own: pa.Table, replies: pa.Table) -> pa.Table:
-        (block,) = rows_of([own])
-        by_shard = {(table, shard): data for table, shard, _, data in rows_of([replies])}
-        found = []
-        for table, (keys, which) in enumerate(keys_of(block)):
-            n_shards, _, n_values = shapes[table]
-            values = np.zeros((n_values, keys.shape[1]), np.int64)
-            for shard, entries in _deal(keys, n_shards):
-                if (table, shard) in by_shard:
-                    values[:, entries] = unpack(by_shard[table, shard])
-            found.append(Found(keys, which, values))
-        return pa.table(to_batch(list(use(block, found)), results))
+        return pa.table(to_batch(replies, layout))
 
     numbered = [table.shards.withColumn("table", F.lit(n)) for n, table in enumerate(tables)]
     copied = reduce(DataFrame.union, numbered).withColumn("salt", every_salt(F.lit(ways)))
-    share = salt(["block"], F.lit(ways)).cast("int")
-    asked = map_rows(blocks, ask, _MESSAGES).withColumn("salt", share)
-    address = ["table", "shard", "salt"]
-    paired = asked.groupBy(address).cogroup(copied.groupBy(address))
-    replies = paired.applyInArrow(answer, _MESSAGES)
-    return blocks.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(gather, schema)
+    return asked.cogroup(copied.groupBy(*_ADDRESS)).applyInArrow(per_shard, _MESSAGES)
+
+
+def _requested_keys(key_widths: Sequence[int], relay: tuple) -> list[tuple]:
+    """`keys_of` for the merged requests of many blocks, which all concern one table."""
+    _, table, _, requests = relay
+    parts = [unpack(request["data"]) for request in requests]
+    keys = np.hstack(parts)
+    _, first, which = np.unique(_codes(keys), return_index=True, return_inverse=True)
+    per_request = np.split(which, np.cumsum([part.shape[1] for part in parts[:-1]], dtype=int))
+    wanted = [(np.empty((width, 0), np.int64), None) for width in key_widths]
+    wanted[table] = keys[:, first], per_request
+    return wanted
+
+
+def _pass_back(relay: tuple, found: list[Found]) -> Iterator[tuple]:
+    _, table, address, requests = relay
+    for request, which in zip(requests, found[table].which):
+        yield table, address, request["block"], pack(found[table].values.take(which, axis=1))
+
+
+def _spans(n_shards: int) -> list[int]:
+    """How many shards share an address on each hop. On the last hop, each has its own."""
+    n_hops = next(hops for hops in count(1) if MAX_FAN_OUT**hops >= n_shards)
+    fan_out = math.ceil(n_shards ** (1 / n_hops))
+    return [fan_out**remaining for remaining in reversed(range(n_hops))]
 
 
 def _codes(keys: np.ndarray) -> np.ndarray:
@@ -168,13 +221,14 @@ def _codes(keys: np.ndarray) -> np.ndarray:
     return reduce(lambda code, key: code * _KEY_BASE + key, keys.astype(np.uint64))
 
 
-def _deal(keys: np.ndarray, n_shards: int) -> Iterator[tuple[int, np.ndarray]]:
-    """The shards that the keys fall into, each with the positions of its keys in their order."""
-    shards = ((_codes(keys) * _MIXER >> 32) * n_shards >> 32).astype(np.min_scalar_type(n_shards))
-    order = np.argsort(shards, kind="stable")
-    for entries in np.split(order, np.flatnonzero(np.diff(shards[order])) + 1):
+def _deal(keys: np.ndarray, n_shards: int, hop: int) -> Iterator[tuple[int, np.ndarray]]:
+    """The addresses that the keys go to, each with the positions of its keys in their order."""
+    shards = (_codes(keys) * _MIXER >> 32) * n_shards >> 32
+    addresses = (shards // _spans(n_shards)[hop]).astype(np.min_scalar_type(n_shards))
+    order = np.argsort(addresses, kind="stable")
+    for entries in np.split(order, np.flatnonzero(np.diff(addresses[order])) + 1):
         if len(entries):
-            yield int(shards[entries[0]]), entries
+            yield int(addresses[entries[0]]), entries
 
 
 def _sum_equal_keys(columns: np.ndarray, n_keys: int, n_summed: int) -> np.ndarray:

@@ -6,7 +6,7 @@ from math import log10
 import numpy as np
 import pytest
 
-from panelspark.llm import katz
+from panelspark.llm import katz, packed
 from panelspark.llm.katz import KatzModel, score_documents, train_katz_model
 from panelspark.llm.packed import pack, unpack
 from panelspark.llm.queries import lm_scoring
@@ -72,8 +72,9 @@ def rows():
     return [*enumerate(texts), *[(200, "only ever this")] * 7, *ODD_ROWS]
 
 
-@pytest.mark.parametrize("order", [1, 3])
-def test_scores_match_the_formulas(spark, rows, tmp_path, monkeypatch, order):
+@pytest.mark.parametrize(("order", "fan_out"), [(1, 2), (3, 3), (3, 8)])
+def test_scores_match_the_formulas(spark, rows, tmp_path, monkeypatch, order, fan_out):
+    monkeypatch.setattr(packed, "MAX_FAN_OUT", fan_out)
     monkeypatch.setattr(katz, "TEXT_BYTES_PER_BLOCK", 2000)
     monkeypatch.setattr(katz, "TOKENS_PER_SHARD", 2000)
     train_katz_model(documents(spark, rows[30:]), str(tmp_path), order, tokens_per_shard=4000)
