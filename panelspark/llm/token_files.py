@@ -108,7 +108,7 @@ def write_token_files(
     written each time. A block ends with the document that takes it to `block_tokens`.
     """
     spark = docs.sparkSession
-    texts = docs.select(F.col("doc_id").cast("long"), utf8("text").alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long"), utf8(F.make_valid_utf8("text")).alias("text"))
     order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
     ordered = texts.repartitionByRange(task_count(spark), *order).sortWithinPartitions(*order)
     draft = partial(_draft_blocks, Path(tokenizer).read_text(encoding="utf-8"), end_id, block_tokens)

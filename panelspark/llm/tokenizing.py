@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Sequence
+from itertools import pairwise
 from string import ascii_letters, digits
 
 import numpy as np
@@ -10,7 +11,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 from panelspark.llm.batches import in_chunks
 
-CHARACTERS_PER_CALL = 2048
+BYTES_PER_CALL = 2048
 
 # Kinds of UTF-8 byte. A solid byte starts a character that is certainly not white space.
 _OTHER, _SPACE, _NEWLINE, _STOP, _SOLID, _LETTER = range(6)
@@ -39,37 +40,60 @@ class BulkTokenizer:
         self._tokenizer = tokenizer = Tokenizer.from_str(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        vocabulary, added = tokenizer.get_vocab(), tokenizer.get_added_tokens_decoder()
         self._may_cut = (
             tokenizer.normalizer is None
             and isinstance(tokenizer.pre_tokenizer, pre_tokenizers.ByteLevel)
             and tokenizer.pre_tokenizer.use_regex
             and not tokenizer.pre_tokenizer.add_prefix_space
+            and vocabulary.keys() >= set(pre_tokenizers.ByteLevel.alphabet())
             and not any(
-                added.lstrip or added.rstrip or added.single_word or re.search("[ \n.,]", str(added))
-                for added in tokenizer.get_added_tokens_decoder().values()
+                it.lstrip or it.rstrip or it.single_word or re.search("[^!-~]|[.,]", it.content)
+                for it in added.values()
             )
         )
+        self._token_bytes = np.bincount(list(vocabulary.values()), list(map(len, vocabulary)))
 
     def encode(self, texts: Sequence[bytes], end_id: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in a row, each text followed by `end_id`, and how many each has."""
+        """The ids of valid UTF-8 texts in a row, each followed by `end_id`, and their numbers."""
         data = b"".join(texts)
         text_bounds = np.cumsum([0, *map(len, texts)])
         is_bound = np.zeros(len(data) + 1, bool)
         is_bound[text_bounds] = True
-        if self._may_cut:
-            _mark_word_bounds(data, is_bound)
+        leads_word = _mark_bounds(data, is_bound) if self._may_cut else np.zeros_like(is_bound)
         bounds = np.flatnonzero(is_bound)
         buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
-        pieces = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
+        pieces = pa.Array.from_buffers(pa.large_string(), len(bounds) - 1, buffers)
+
         coded = pieces.dictionary_encode()
-        ids = self._encode_each(coded.dictionary.to_pylist()).take(coded.indices)
+        distinct, which = coded.dictionary, coded.indices.to_numpy()
+        is_word = np.zeros(len(distinct), bool)
+        is_word[which] = leads_word[bounds[:-1]]
+        words = self._encode_words(distinct.filter(is_word))
+        both = pa.concat_arrays([words, self._encode_each(distinct.filter(~is_word))])
+        place = np.where(is_word, is_word.cumsum(), len(words) + (~is_word).cumsum()) - 1
+
+        ids = both.take(place[which])
         ends = ids.offsets.to_numpy()[np.searchsorted(bounds, text_bounds)]
         return np.insert(ids.values.to_numpy(), ends[1:], end_id), np.diff(ends) + 1
 
-    def _encode_each(self, pieces: Sequence[bytes]) -> pa.ListArray:
+    def _encode_words(self, words: pa.LargeStringArray) -> pa.ListArray:
+        """Words with their leading space go through as running text, which costs half as much."""
+        _, offsets, data = words.buffers()
+        bounds = np.frombuffer(offsets, np.int64, len(words) + 1)
+        cuts = bounds[np.searchsorted(bounds, np.arange(0, bounds[-1], BYTES_PER_CALL))]
+        ids = [np.empty(0, np.uint32)]
+        for start, end in pairwise([*cuts, bounds[-1]]):
+            text = str(data[start:end], "utf-8")
+            (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+            ids.append(np.array(encoding.ids, np.uint32))
+        ids = np.concatenate(ids)
+        ends = np.searchsorted(self._token_bytes[ids].cumsum(), bounds, side="right")
+        return pa.ListArray.from_arrays(ends.astype(np.int32), ids)
+
+    def _encode_each(self, pieces: pa.LargeStringArray) -> pa.ListArray:
         ids, sizes = [np.empty(0, np.uint32)], [[0]]
-        texts = (piece.decode(errors="replace") for piece in pieces)
-        for some in in_chunks(texts, len, CHARACTERS_PER_CALL):
+        for some in in_chunks(pieces.to_pylist(), len, BYTES_PER_CALL):
             encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
             ids.append(np.array(encoding.ids, np.uint32))
             sizes.append(np.bincount(np.array(encoding.word_ids, np.intp), minlength=len(some)))
@@ -77,11 +101,15 @@ class BulkTokenizer:
         return pa.ListArray.from_arrays(offsets, np.concatenate(ids))
 
 
-def _mark_word_bounds(data: bytes, is_bound: np.ndarray) -> None:
-    """Add bounds before the space or around the newline that leads a word, and before its stop."""
+def _mark_bounds(data: bytes, is_bound: np.ndarray) -> np.ndarray:
+    """Add bounds before the space or around the newline that leads a word, and before its stop.
+
+    Returns where those spaces are.
+    """
     kinds = np.frombuffer(data.translate(_KINDS), np.uint8)
     this, following = kinds[:-1], kinds[1:]
-    leads_word = (following >= _SOLID) & ~is_bound[1:-1]
-    breaks_line = leads_word & (this == _NEWLINE)
-    is_bound[:-2] |= breaks_line | (leads_word & (this == _SPACE))
+    before_word = (following >= _SOLID) & ~is_bound[1:-1]
+    leads_word, breaks_line = before_word & (this == _SPACE), before_word & (this == _NEWLINE)
+    is_bound[:-2] |= leads_word | breaks_line
     is_bound[1:-1] |= breaks_line | ((this == _LETTER) & (following == _STOP))
+    return np.append(leads_word, False)
