@@ -1,8 +1,8 @@
 """Token ids in entropy-coded files whose blocks can be decoded in parallel.
 
-A folder holds `blocks/*.rans`, whose names sort in token order, a Parquet `index` of the blocks, and
-a `manifest` with the frequency table that all of them share, which is written last. A block holds
-whole documents. Its parts, all little-endian:
+A folder holds `blocks/*.rans`, whose names sort in token order, a Parquet `index` of the blocks,
+and a `manifest` with the frequency table that all of them share, which is written last. A block
+holds whole documents. Its parts, all little-endian:
 
     header      magic, tokens before it (u64), documents, lanes, words, CRC-32 of its ids (u32 each)
     documents   id (i64), whether it has one (u8) and number of tokens (u32), for each
@@ -108,10 +108,17 @@ def write_token_files(
     written each time. A block ends with the document that takes it to `block_tokens`.
     """
     spark = docs.sparkSession
-    texts = docs.select(F.col("doc_id").cast("long"), utf8(F.make_valid_utf8("text")).alias("text"))
-    order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
-    ordered = texts.repartitionByRange(task_count(spark), *order).sortWithinPartitions(*order)
-    draft = partial(_draft_blocks, Path(tokenizer).read_text(encoding="utf-8"), end_id, block_tokens)
+    texts = docs.select(
+        F.col("doc_id").cast("long"),
+        utf8(F.make_valid_utf8("text")).alias("text"),
+        F.spark_partition_id().alias("origin"),
+    )
+    # The origin only orders equal rows, so that any number of them can be cut into several ranges.
+    order = [F.asc_nulls_last("doc_id"), F.xxhash64("text"), "origin"]
+    ranges = texts.repartitionByRange(task_count(spark), *order)
+    ordered = ranges.sortWithinPartitions(*order).drop("origin")
+    definition = Path(tokenizer).read_text(encoding="utf-8")
+    draft = partial(_draft_blocks, definition, end_id, block_tokens)
 
     with scratch_folder(spark) as scratch:
         drafts = save_blobs(map_rows(ordered, draft, _DRAFT), f"{scratch}/drafts")
