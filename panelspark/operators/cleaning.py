@@ -5,8 +5,9 @@ the sheet's `width`. Where they take a column in place of a constant, one pass c
 different layouts.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,7 +20,20 @@ from panelspark.operators.columns import all_filled
 
 def drop_redeliveries(rows: DataFrame) -> DataFrame:
     """Keep one copy of the rows that share a source position."""
-    return rows.dropDuplicates([name for name in SOURCE_ORDER if name in rows.columns])
+    return drop_copies(rows, [name for name in SOURCE_ORDER if name in rows.columns])
+
+
+def drop_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`dropDuplicates` that reduces copies before the shuffle on streams too, as Spark does not."""
+
+    def thin_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = batch.select(keys).append_column("_at", pa.array(range(len(batch))))
+            firsts = pa.table(numbered).group_by(keys).aggregate([("_at", "min")])["_at_min"]
+            yield batch.take(firsts.combine_chunks())
+
+    thinned = rows.mapInArrow(thin_out, rows.schema) if rows.isStreaming else rows
+    return thinned.dropDuplicates(list(keys))
 
 
 def count_source_cells(cells: DataFrame, group: Sequence[str], into: str = "n_cells") -> DataFrame:

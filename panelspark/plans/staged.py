@@ -14,7 +14,7 @@ from panelspark.functions.periods import period_end
 from panelspark.functions.ranks import rank_ratio
 from panelspark.grains import FUND_HOLDINGS, SOURCE_ORDER, SOURCE_ROW, Grain, Period
 from panelspark.layouts import DEFAULT_RULES, ExportRules
-from panelspark.operators.cleaning import drop_null_observations
+from panelspark.operators.cleaning import drop_copies, drop_null_observations
 from panelspark.operators.columns import all_filled, compute_once
 from panelspark.operators.merge import first_by, merge_first_non_null
 from panelspark.operators.normalize import resolve_report_periods
@@ -78,7 +78,7 @@ def positions(
     dated = resolve_report_periods(holding_rows, into="quarter_end", rules=rules)
     rows = dated.where(all_filled(keys))
     if not figures:
-        return rows.select(*keys).distinct()
+        return drop_copies(rows.select(*keys), keys)
     firsts = [
         F.min_by(figure, F.when(is_finite(F.col(figure)), F.struct(*SOURCE_ROW))).alias(figure)
         for figure in figures

@@ -75,6 +75,17 @@ def test_a_batch_that_fails_after_saving_is_not_counted_twice(deliver, monkeypat
     )
 
 
+def test_copies_of_a_row_are_reduced_before_they_reach_the_state(spark, tmp_path):
+    write_table(tmp_path / "in", "fund_obs", [NAV | {"row_no": 1}] * 5000)
+    stream = stream_table(spark, str(tmp_path / "in"), "fund_obs")
+    job = observations.export_activity(stream, str(tmp_path / "job"))
+    query = job.writers[0].trigger(availableNow=True).start()
+    query.awaitTermination()
+    operators = {state.operatorName: state for state in query.recentProgress[0].stateOperators}
+    assert operators["dedupe"].customMetrics["numDroppedDuplicateRows"] == 0
+    assert tuples(job.result(), ["n_cells"]) == [(1,)]
+
+
 def test_an_alert_is_raised_and_withdrawn(deliver):
     def alerts(*reports):
         rows = [
