@@ -16,6 +16,7 @@ from panelspark.queries import ingest, stocks
 from panelspark.queries import quality as quality_queries
 from panelspark.queries.sql import FOLDER, load_sql
 from panelspark.sources.tables import read_table, read_tables
+from tests.support.by_hand import price, tagged
 from tests.support.compare import assert_same_rows, run_sql, tuples
 from tests.support.sheets import HOLDINGS, ONE_OF_EACH, SUMMARY
 from tests.support.tables import cell, frame, grid_rows, write_table
@@ -279,3 +280,22 @@ def test_aliases_are_found_by_their_values_despite_slips(spark):
             ("pe%", "市盈率", 0.01, "other_units"),
         ],
     )
+
+
+def test_aliases_are_found_among_undated_cells_and_within_one_month(spark):
+    staff = {"employees": 1000, "staff (k)": 1}
+    undated = [
+        tagged("stock", f"S{n}", name, n * staff[name]) for name in staff for n in range(1, 13)
+    ]
+    daily = [
+        price("S", date(2023, 1, n), n, name) for name in ("close", "last") for n in range(1, 21)
+    ]
+    found = indicators.match_indicator_aliases(
+        frame(spark, "stock_obs", daily),
+        frame(spark, "fund_obs", [{}]),
+        frame(spark, "tagged_cells", undated),
+    )
+    assert_same_rows(
+        found.select("indicator_a", "indicator_b", "n_shared", "scale"),
+        [("employees", "staff (k)", 12, 0.001), ("close", "last", 20, 1.0)],
+    )
