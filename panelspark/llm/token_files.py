@@ -24,7 +24,7 @@ from typing import Self
 
 import numpy as np
 import zstandard
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,7 +38,7 @@ from panelspark.sources.paths import arrow_uri
 from panelspark.workspace import scratch_folder
 
 BLOCK_TOKENS = 1 << 20
-TEXT_BYTES_AT_ONCE = 8 << 20
+TEXT_BYTES_AT_ONCE = 4 << 20
 
 _MAGIC = b"rAN1"
 _HEADER = "<4sQIIII"
@@ -117,8 +117,8 @@ def write_token_files(
     order = [F.asc_nulls_last("doc_id"), F.xxhash64("text"), "origin"]
     ranges = texts.repartitionByRange(task_count(spark), *order)
     ordered = ranges.sortWithinPartitions(*order).drop("origin")
-    definition = Path(tokenizer).read_text(encoding="utf-8")
-    draft = partial(_draft_blocks, definition, end_id, block_tokens)
+    shared = spark.sparkContext.broadcast({"definition": Path(tokenizer).read_text("utf-8")})
+    draft = partial(_draft_blocks, shared, end_id, block_tokens)
 
     with scratch_folder(spark) as scratch:
         drafts = save_blobs(map_rows(ordered, draft, _DRAFT), f"{scratch}/drafts")
@@ -138,15 +138,21 @@ def write_token_files(
     return TokenFiles.open(spark, folder)
 
 
+def _worker_tokenizer(shared: Broadcast) -> BulkTokenizer:
+    """A worker keeps a broadcast value between tasks, so its tokenizer goes on learning words."""
+    if "tokenizer" not in shared.value:
+        shared.value["tokenizer"] = BulkTokenizer(shared.value["definition"])
+    return shared.value["tokenizer"]
+
+
 def _draft_blocks(
-    definition: str, end_id: int, block_tokens: int, rows: Iterator[tuple]
+    shared: Broadcast, end_id: int, block_tokens: int, rows: Iterator[tuple]
 ) -> Iterator[tuple]:
     """Tokenise one range of documents into blocks, which wait for the shared frequency table."""
-    tokenizer, part, before = None, TaskContext.get().partitionId(), 0
+    part, before = TaskContext.get().partitionId(), 0
     for chunk in in_chunks(rows, lambda row: 64 + len(row[1]), TEXT_BYTES_AT_ONCE):
-        tokenizer = tokenizer or BulkTokenizer(definition)
         all_doc_ids, texts = zip(*chunk)
-        rest, all_sizes = tokenizer.encode(texts, end_id)
+        rest, all_sizes = _worker_tokenizer(shared).encode(texts, end_id)
         for members in in_chunks(zip(all_doc_ids, all_sizes.tolist()), itemgetter(1), block_tokens):
             doc_ids, sizes = zip(*members)
             ids, rest = np.split(rest, [sum(sizes)])

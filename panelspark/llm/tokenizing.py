@@ -7,11 +7,15 @@ from string import ascii_letters, digits
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
 from panelspark.llm.batches import in_chunks
 
 BYTES_PER_CALL = 2048
+REMEMBERED_BYTES = 24 << 20
+
+_ID_LISTS = pa.list_(pa.uint32())
 
 # Kinds of UTF-8 byte. A solid byte starts a character that is certainly not white space.
 _OTHER, _SPACE, _NEWLINE, _STOP, _SOLID, _LETTER = range(6)
@@ -33,7 +37,8 @@ class BulkTokenizer:
 
     A byte-level tokenizer merges nothing across the boundaries that its split pattern finds, and
     some boundaries can be told from two neighbouring bytes. Texts are cut there into pieces, most
-    of which repeat. For any other kind of tokenizer a piece is a whole text.
+    of which repeat, and a bounded number of words are remembered from one call to the next. For
+    any other kind of tokenizer a piece is a whole text.
     """
 
     def __init__(self, definition: str):
@@ -53,6 +58,7 @@ class BulkTokenizer:
             )
         )
         self._token_bytes = np.bincount(list(vocabulary.values()), list(map(len, vocabulary)))
+        self._words, self._word_ids = pa.array([], "large_string"), pa.array([], _ID_LISTS)
 
     def encode(self, texts: Sequence[bytes], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of valid UTF-8 texts in a row, each followed by `end_id`, and their numbers."""
@@ -69,7 +75,7 @@ class BulkTokenizer:
         distinct, which = coded.dictionary, coded.indices.to_numpy()
         is_word = np.zeros(len(distinct), bool)
         is_word[which] = leads_word[bounds[:-1]]
-        words = self._encode_words(distinct.filter(is_word))
+        words = self._recall_words(distinct.filter(is_word))
         both = pa.concat_arrays([words, self._encode_each(distinct.filter(~is_word))])
         place = np.where(is_word, is_word.cumsum(), len(words) + (~is_word).cumsum()) - 1
 
@@ -77,6 +83,20 @@ class BulkTokenizer:
         ends = ids.offsets.to_numpy()[np.searchsorted(bounds, text_bounds)]
         return np.insert(ids.values.to_numpy(), ends[1:], end_id), np.diff(ends) + 1
 
+    def _recall_words(self, words: pa.LargeStringArray) -> pa.ListArray:
+        """The ids of distinct words. A full memory starts again from just these."""
+        wanted = pc.index_in(self._words, value_set=words)
+        place = np.full(len(words), -1)
+        place[np.array(wanted.drop_null())] = np.flatnonzero(wanted.is_valid())
+        new = words.filter(place < 0)
+        place[place < 0] = len(self._words) + np.arange(len(new))
+        self._word_ids = pa.concat_arrays([self._word_ids, self._encode_words(new)])
+        self._words = pa.concat_arrays([self._words, new])
+        ids = self._word_ids.take(place)
+        if self._words.nbytes > REMEMBERED_BYTES:
+            self._words, self._word_ids = words, ids
+        return ids
+
     def _encode_words(self, words: pa.LargeStringArray) -> pa.ListArray:
         """Words with their leading space go through as running text, which costs half as much."""
         _, offsets, data = words.buffers()

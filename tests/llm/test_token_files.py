@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from panelspark.llm import tokenizing
 from panelspark.llm.queries import END_ID, TOKENIZER, read_corpus, token_output
 from panelspark.llm.rans import Coder, scale_counts
 from panelspark.llm.token_files import TokenFiles, tokenizer_path, write_token_files
@@ -44,6 +45,13 @@ def test_cutting_texts_into_pieces_changes_no_id(both_tokenizers, texts):
     assert found == [plain_ids(plain, text) for text in texts]
 
 
+def test_forgetting_words_changes_no_id(both_tokenizers, monkeypatch):
+    monkeypatch.setattr(tokenizing, "REMEMBERED_BYTES", 3000)
+    bulk, plain = both_tokenizers
+    for text in [prose(seed, 100) for seed in range(10)]:
+        assert bulk.encode([text.encode()], END_ID)[0].tolist() == plain_ids(plain, text)
+
+
 @pytest.mark.parametrize(("n_symbols", "vocabulary"), [(1, 5), (257, 1), (300_001, 70_000)])
 def test_the_coder_is_lossless_and_close_to_the_entropy(n_symbols, vocabulary):
     symbols = np.random.default_rng(1).zipf(1.3, n_symbols) % vocabulary
