@@ -89,7 +89,7 @@ def plan_columns(cells: DataFrame) -> dict[str, list[PanelColumn]]:
 def pivot_cells(cells: DataFrame, keys: Sequence[str], columns: Sequence[PanelColumn]) -> DataFrame:
     """The panel of one grain's cells, with plainly typed columns and the rows sorted by key.
 
-    Partitioning by key range first lets the pivot and the sort share a single shuffle. For values
+    Sorting by key first lets the pivot and the order share one shuffle and one sort. For values
     other than numbers, `DataFrame.pivot` runs an aggregate per column on every row, which is very
     slow for hundreds of indicators. Each key's cells are laid out in one array instead.
     """
@@ -106,6 +106,7 @@ def pivot_cells(cells: DataFrame, keys: Sequence[str], columns: Sequence[PanelCo
         cells.join(F.broadcast(slots), "indicator")
         .select(*keys, "slot", "cell")
         .repartitionByRange(*keys)
+        .sortWithinPartitions(*keys)
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_list(F.struct("slot", "cell"))).alias("entries"))
         .sortWithinPartitions(*keys)

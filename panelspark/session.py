@@ -13,6 +13,7 @@ RUNTIME_DEFAULTS = {
     # Exports compress to a few bytes per row, so even small files are worth splitting.
     "spark.sql.files.openCostInBytes": str(256 * 1024),
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.execution.replaceHashWithSortAgg": "true",
     # No row is too late for the streams, so their state must be able to outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -13,7 +13,7 @@ from panelspark import workspace
 from panelspark.grains import STOCK_SERIES
 from panelspark.operators.checks import key_faults
 from panelspark.plans.indicators import indicator_correlations
-from panelspark.queries import funds, merging, quality, steps
+from panelspark.queries import funds, merging, quality, snapshots, steps
 from panelspark.session import RUNTIME_DEFAULTS, apply_defaults, run_together
 from panelspark.sources.tables import read_table
 from tests.support.by_hand import JAN, price
@@ -62,6 +62,10 @@ def test_both_key_checks_share_a_scan_and_a_shuffle(plan):
     assert count_steps(text, "Scan parquet", "Exchange") == [1, 1]
 
 
+def test_pivoting_shuffles_and_sorts_once(plan):
+    assert count_steps(plan(snapshots.pivot_all_indicators), "Exchange", "Sort$") == [1, 1]
+
+
 def test_one_grain_of_the_merged_cells_is_read_without_the_others(plan):
     text = plan(lambda *where: merging.consolidate_dataset(*where).where("grain = 'fund_static'"))
     assert re.search(r"PartitionFilters: .*fund_static", text)
