@@ -22,7 +22,8 @@ AS_IF_LARGE = {
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session = get_session(
         {
-            "spark.master": "local[*]",
+            # As on a cluster, a failed task gets another attempt.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
             "spark.sql.shuffle.partitions": "4",
