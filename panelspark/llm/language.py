@@ -76,15 +76,19 @@ def train_language_model(
 ) -> LanguageModel:
     """Learn from the `text` and `lang` of the rows that have a label and a letter.
 
-    The sample is chosen by hashes of the texts, so it does not depend on the partitioning and
-    repeated rows enter it once. Without such rows the model knows no language.
+    The sample is chosen by hashes of the texts, so it does not depend on the partitioning. Copies
+    of a text enter it once and displace no other. Without such rows the model knows no language.
     """
     labelled = docs.where(F.isnotnull("lang") & _has_letter()).select("lang", "text")
-    sizes = dict(labelled.groupBy("lang").count().take(settings.max_languages + 1))
+    n_texts = F.approx_count_distinct("text").alias("n_texts")
+    counted = labelled.groupBy("lang").agg(F.count("*").alias("n_rows"), n_texts)
+    languages = counted.take(settings.max_languages + 1)
+    sizes = {row.lang: row.n_texts for row in languages}
     if len(sizes) > settings.max_languages:
         raise ValueError(f"there are more labels than max_languages ({settings.max_languages})")
     frequencies = _document_frequencies(labelled, settings)
-    idf = (np.log((1 + sum(sizes.values())) / (1 + frequencies)) + 1).astype(np.float32)
+    n_rows = sum(row.n_rows for row in languages)
+    idf = (np.log((1 + n_rows) / (1 + frequencies)) + 1).astype(np.float32)
     untrained = np.zeros((len(idf), len(sizes)), np.float32)
     model = LanguageModel(settings, tuple(sorted(sizes)), idf, untrained)
     if not sizes:
@@ -131,7 +135,10 @@ def _document_frequencies(labelled: DataFrame, settings: LanguageSettings) -> np
 
 
 def _sample(labelled: DataFrame, sizes: dict[str, int], settings: LanguageSettings) -> DataFrame:
-    """Each language's lowest-hashing texts, dealt in turn to the training shards and one more."""
+    """Each language's lowest-hashing texts, dealt in turn to the training shards and one more.
+
+    `sizes` has the rough numbers of distinct texts, by which only about twice the bound are sorted.
+    """
     bound = settings.texts_per_language
     n_texts = constant(sizes, "map<string, long>")[F.col("lang")]
     drawn = labelled.withColumn("draw", F.shiftrightunsigned(F.xxhash64("text"), 11) / 2.0**53)

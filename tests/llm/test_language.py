@@ -89,3 +89,14 @@ def test_held_out_accuracy_on_the_sample_documents(spark, data_dir):
     found = language_id(spark, data_dir).join(read_corpus(spark, data_dir), "doc_id")
     right = tuples(found.where("held_out").selectExpr("lang = lang_pred"))
     assert len(right) > 200 and np.mean(right) > 0.98
+
+
+def test_many_copies_of_one_text_do_not_crowd_a_language_out_of_the_sample(spark):
+    syllables = {"flooded": "ka ku mi so".split(), "plain": "ver ung sch ein".split()}
+    rows = [(n, prose(n, 30, parts), lang) for lang, parts in syllables.items() for n in range(20)]
+    copies = [(100 + n, *rows[0][1:]) for n in range(20_000)]
+    settings = LanguageSettings(texts_per_language=20)
+    model = train_language_model(documents(spark, rows + copies), settings)
+    unseen = [(n, prose(50 + n, 30, parts)) for n, parts in enumerate(syllables.values())]
+    found = sorted(tuples(identify_languages(documents(spark, unseen), model)))
+    assert [(lang, score > 0.9) for _, lang, score in found] == [("flooded", True), ("plain", True)]
