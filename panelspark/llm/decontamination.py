@@ -47,8 +47,12 @@ def find_contamination(
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, gram: int = GRAM
 ) -> DataFrame:
-    """The rows in which `find_contamination` hits no word, with all their columns."""
-    contaminated = _overlaps(docs, benchmark, window, gram).where("size(hit) > 0")
+    """The rows in which `find_contamination` hits no word, with all their columns.
+
+    Items need not be told apart for this, so a passage that many of them share is matched once.
+    """
+    unnamed = benchmark.select(F.lit(None).cast("long").alias("item_id"), "text")
+    contaminated = _overlaps(docs, unnamed, window, gram).where("size(hit) > 0")
     return join_documents(docs, contaminated.select("doc_key"), "left_anti").select("doc.*")
 
 
