@@ -10,8 +10,9 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 RUNTIME_DEFAULTS = {
-    # Exports compress to a few bytes per row, so even small files are worth splitting.
+    # Exports compress to a few bytes per row, so even small files and shuffles are worth splitting.
     "spark.sql.files.openCostInBytes": str(256 * 1024),
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": str(128 * 1024),
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.execution.replaceHashWithSortAgg": "true",
     # No row is too late for the streams, so their state must be able to outgrow the heap.

@@ -17,6 +17,7 @@ from panelspark.functions.cells import CELL_TYPE, cell_fields, is_present
 from panelspark.functions.constants import constant_table
 from panelspark.grains import SOURCE_ORDER, SOURCE_ROW
 from panelspark.operators.joins import Lookup, every_salt, join_lookup, spread
+from panelspark.session import task_count
 from panelspark.sources.paths import arrow_uri, locate
 from panelspark.sources.xlsx import UNREADABLE, Value, read_rows
 from panelspark.workspace import materialize, materialize_table, save_table
@@ -87,7 +88,8 @@ def scan_workbooks(spark: SparkSession, root: str) -> DataFrame:
     while not (folders := level.where("is_folder").select("path")).isEmpty():
         level = materialize(spread(folders, "path").mapInArrow(list_folders, _LISTING))
         entries = entries.union(level)
-    return entries.where("not is_folder").select("path", "n_bytes", F.lit(uri).alias("root"))
+    found = entries.where("not is_folder").coalesce(task_count(spark))
+    return found.select("path", "n_bytes", F.lit(uri).alias("root"))
 
 
 def read_sheets(files: DataFrame, bytes_per_task: int = BYTES_PER_TASK) -> DecodedWorkbooks:
