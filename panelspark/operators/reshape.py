@@ -71,6 +71,28 @@ def pivot_indicators(
     )
 
 
+def pivot_first(
+    long: DataFrame,
+    keys: Sequence[str],
+    indicators: Sequence[str],
+    priority: Sequence[str],
+    value: str = "num",
+) -> DataFrame:
+    """Like `pivot_indicators`, but of several values for one cell the first by `priority` wins.
+
+    Merging and pivoting share one shuffle, of a single row per key and task. Every row is tested
+    against every indicator, so this suits a few of them.
+    """
+    candidate = F.struct(*priority, F.col(value).alias("_value"))
+    firsts = [F.min(F.when(F.col("indicator") == name, candidate))["_value"] for name in indicators]
+    return (
+        long.where(F.col("indicator").isin(list(indicators)) & F.isnotnull(value))
+        .groupBy(*keys)
+        .agg(*firsts)
+        .toDF(*keys, *column_names(indicators, keys).values())
+    )
+
+
 def column_names(indicators: Sequence[str], keys: Sequence[str]) -> dict[str, str]:
     """A column name for each indicator, which is the indicator itself wherever possible.
 

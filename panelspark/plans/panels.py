@@ -10,7 +10,7 @@ from panelspark.grains import SOURCE_ORDER, STOCK_SERIES, STOCK_STATIC
 from panelspark.operators.merge import merge_first_non_null
 from panelspark.operators.ranking import number_rows
 from panelspark.operators.resample import resample_last
-from panelspark.operators.reshape import pivot_indicators
+from panelspark.operators.reshape import pivot_first, pivot_indicators
 from panelspark.plans.staged import MAIN_INDICATORS, only_indicators, period_end_values, usable_rows
 
 
@@ -28,8 +28,9 @@ def daily_stock_panel(
     stock_obs: DataFrame, indicators: Sequence[str] = MAIN_INDICATORS
 ) -> DataFrame:
     """The merged indicators side by side for every date, sorted by key and with a `row_index`."""
-    merged = merge_first_non_null(only_indicators(stock_obs, indicators), STOCK_SERIES.keys)
-    return number_rows(pivot_indicators(merged, STOCK_SERIES.keys, indicators), STOCK_SERIES.keys)
+    rows = usable_rows(only_indicators(stock_obs, indicators), STOCK_SERIES)
+    panel = pivot_first(rows, STOCK_SERIES.keys, indicators, SOURCE_ORDER)
+    return number_rows(panel, STOCK_SERIES.keys)
 
 
 def static_stock_profiles(tagged_cells: DataFrame) -> DataFrame:

@@ -66,3 +66,20 @@ def test_rows_sort_by_code_point(spark, as_if_large):
     ids = ["b", "𠀀", "B", "～", "", "a ", "a"]
     rows = frame(spark, "stock_obs", [{"stock_id": i} for i in ids])
     assert tuples(reshape.sort_by_key(rows, ["stock_id"]), ["stock_id"]) == sorted(zip(ids))
+
+
+def test_pivot_first_decides_each_indicator_on_its_own(spark):
+    given = [
+        ("S1", "a.b", "late", 2.0),
+        ("S1", "a.b", "early", 3.0),
+        ("S1", "pe", "early", None),
+        ("S1", "pe", "late", 4.0),
+        ("S2", "PE", "late", 5.0),
+        ("S3", "other", "early", 6.0),
+        ("S4", "pe", "early", None),
+    ]
+    rows = [dict(zip(("stock_id", "indicator", "path", "num"), row)) for row in given]
+    long = frame(spark, "stock_obs", rows)
+    wide = reshape.pivot_first(long, ["stock_id"], ["a.b", "pe", "PE"], ["path"])
+    assert wide.columns == ["stock_id", "a.b", "pe", "PE__2"]
+    assert_same_rows(wide, [("S1", 3.0, 4.0, None), ("S2", None, None, 5.0)])
