@@ -1,10 +1,11 @@
 """Moving texts and large binary values between Spark and the Python code in its tasks."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import AbstractContextManager
 from typing import TypeVar
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructType
@@ -57,6 +58,33 @@ def map_rows(
     return df.mapInArrow(per_task, schema)
 
 
+def returning_memory(
+    function: Callable[[Iterator[tuple]], Iterable[tuple]],
+) -> Callable[[Iterator[tuple]], Iterator[tuple]]:
+    """A function for `map_rows` that gives the memory it has freed back to the operating system.
+
+    Python workers outlive their tasks, and would otherwise stay as large as they ever were.
+    """
+
+    def per_task(rows: Iterator[tuple]) -> Iterator[tuple]:
+        usual, system = pa.default_memory_pool(), pa.system_memory_pool()
+        usual.release_unused()
+        pa.set_memory_pool(system)
+        try:
+            yield from function(rows)
+        finally:
+            pa.set_memory_pool(usual)
+            usual.release_unused()
+            system.release_unused()
+
+    return per_task
+
+
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Make the actions of a block send their rows to Python a few megabytes at a time."""
+    return setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+
 def rows_of(batches: Iterable[pa.RecordBatch | pa.Table]) -> Iterator[tuple]:
     """The rows as tuples, converted a few megabytes at a time."""
     for batch in batches:

@@ -28,7 +28,14 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelspark.llm.batches import in_chunks, map_rows, save_blobs, utf8
+from panelspark.llm.batches import (
+    in_chunks,
+    map_rows,
+    returning_memory,
+    save_blobs,
+    small_batches,
+    utf8,
+)
 from panelspark.llm.rans import Coder, scale_counts
 from panelspark.llm.record_files import LOCATION, append_records, fetch_records, in_read_order
 from panelspark.llm.tokenizing import BulkTokenizer
@@ -80,6 +87,7 @@ class TokenFiles:
         uri = arrow_uri(self.index.sparkSession, f"{self.folder}/blocks")
         frequencies = self.frequencies
 
+        @returning_memory
         def decode(rows: Iterator[tuple]) -> Iterator[tuple]:
             coder = Coder(frequencies)
             for (block,) in fetch_records(uri, rows):
@@ -118,15 +126,16 @@ def write_token_files(
     ranges = texts.repartitionByRange(task_count(spark), *order)
     ordered = ranges.sortWithinPartitions(*order).drop("origin")
     shared = spark.sparkContext.broadcast({"definition": Path(tokenizer).read_text("utf-8")})
-    draft = partial(_draft_blocks, shared, end_id, block_tokens)
+    draft = returning_memory(partial(_draft_blocks, shared, end_id, block_tokens))
 
-    with scratch_folder(spark) as scratch:
+    with scratch_folder(spark) as scratch, small_batches(spark):
         drafts = save_blobs(map_rows(ordered, draft, _DRAFT), f"{scratch}/drafts")
         frequencies = scale_counts(_symbol_counts(drafts))
         sizes = dict(sorted(drafts.groupBy("part").sum("n_tokens").collect()))
         starts = dict(zip(sizes, accumulate(sizes.values(), initial=0)))
         write = partial(_write_blocks, arrow_uri(spark, f"{folder}/blocks"), frequencies, starts)
-        map_rows(drafts.drop("symbols", "counts"), write, _INDEX).write.parquet(f"{folder}/index")
+        index = map_rows(drafts.drop("symbols", "counts"), returning_memory(write), _INDEX)
+        index.write.parquet(f"{folder}/index")
     Journal(spark, f"{folder}/manifest").append(
         {
             "tokenizer": Path(tokenizer).name,
