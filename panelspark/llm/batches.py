@@ -73,9 +73,10 @@ def returning_memory(
         try:
             yield from function(rows)
         finally:
+            # Arrow releases the current default pool, whichever pool is asked to.
+            system.release_unused()
             pa.set_memory_pool(usual)
             usual.release_unused()
-            system.release_unused()
 
     return per_task
 
