@@ -28,11 +28,24 @@ END_ID = 2
 SOURCE_WEIGHTS = (5, 2, 1)
 MIX_BUDGET = 1.5
 MAX_EPOCHS = 2
+VECTORED_READS = "parquet.hadoop.vectored.io.enabled"
+
+
+def prepare_session(spark: SparkSession) -> None:
+    """Fill in the settings that suit tables of texts, where the session leaves them unset.
+
+    Vectored Parquet reads are turned off. Each of their threads can keep a buffer outside the heap
+    as large as a column chunk, which for texts is nearly a whole row group.
+    """
+    apply_defaults(spark)
+    keys = (VECTORED_READS, f"spark.hadoop.{VECTORED_READS}")
+    if all(spark.conf.get(key, None) is None for key in keys):
+        spark.conf.set(VECTORED_READS, "false")
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """Read `<data_dir>/<name>.parquet`, a file or a folder."""
-    apply_defaults(spark)
+    prepare_session(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 

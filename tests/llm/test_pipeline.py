@@ -1,9 +1,12 @@
 from collections import Counter
+from contextlib import nullcontext
 from itertools import accumulate
 
 import pytest
 
 import corpus_pipeline
+from panelspark.llm.queries import VECTORED_READS, prepare_session
+from panelspark.session import setting
 from panelspark.workspace import materialize_table
 from tests.llm.corpus import ODD_ROWS, documents, prose, table
 from tests.support.compare import tuples
@@ -49,3 +52,14 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, corpus_dir):
 def test_every_stage_takes_an_empty_table(spark, corpus_dir):
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, documents(spark, []), corpus_dir).isEmpty()
+
+
+@pytest.mark.parametrize(
+    ("chosen", "expected"),
+    [(None, "false"), (VECTORED_READS, "true"), (f"spark.hadoop.{VECTORED_READS}", None)],
+)
+def test_vectored_reads_are_off_unless_the_session_asks_for_them(spark, chosen, expected):
+    spark.conf.unset(VECTORED_READS)
+    with setting(spark, chosen, "true") if chosen else nullcontext():
+        prepare_session(spark)
+        assert spark.conf.get(VECTORED_READS, None) == expected
