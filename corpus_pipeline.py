@@ -13,11 +13,13 @@ from panelspark.workspace import save_table, scratch_folder, temporary_stages
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality rules reject, which includes null and empty texts."""
+    queries.prepare_session(spark)
     return quality.drop_low_quality(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each SimHash group, also of repeated rows: that with the smallest id."""
+    queries.prepare_session(spark)
     return simhash.drop_near_duplicates(docs)
 
 
@@ -28,11 +30,13 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each row never, once or twice, so that its source, null included, meets its target."""
+    queries.prepare_session(spark)
     return mixing.apply_mix(docs, queries.plan_training_mix(mixing.measure_documents(docs)))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Write every row's token ids, repeats included, and return where each lies in the files."""
+    queries.prepare_session(spark)
     return queries.write_tokens(docs).documents(with_ids=False)
 
 
