@@ -49,6 +49,8 @@ MIN_ARTICLES_FOR_BOX = 2
 CONSTANT_SHARE = 0.9
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:(?=//))?(?://)?(?:[^/?#@]*@)?([^/?#:]*)"
+_SOURCE, _COHORT, _PAGE = ("host", "digest"), ("host", "cohort"), ("page_id", "url")
+_RESULT = (*_PAGE, "text", "n_template")
 
 
 class _Article(NamedTuple):
@@ -64,31 +66,67 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = COHORT_PAGES) -> Dat
     The text is the article's blocks in page order, one on each line, with character references
     decoded and white space collapsed. A line break ends a block. The text is empty if the html is
     null, empty or has no article. Pages without a host in their URL count as one host. Copies and
-    near copies of an article are no evidence that its text is constant.
+    near copies of an article are no evidence that its text is constant. Cohorts are sized and
+    dealt by distinct html, so exact copies of a page change no page's text.
     """
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), _HOST, 1)).alias("host")
     hosted = pages.select(host, F.col("page_id").cast("long"), "url", utf8("html").alias("html"))
-    load = F.greatest(F.count("*") / cohort_pages, F.sum(F.length("html")) / COHORT_BYTES)
-    hosts = materialize(hosted.groupBy("host").agg(load.alias("load")))
+    hosted = hosted.withColumn("digest", F.unhex(F.sha2("html", 256)))
+    sizes = F.count("*").alias("n_rows"), F.max(F.length("html")).alias("n_bytes")
+    distinct = materialize(hosted.groupBy(*_SOURCE).agg(*sizes))
+
+    load = F.greatest(F.count("*") / cohort_pages, F.sum("n_bytes") / COHORT_BYTES)
+    hosts = materialize(distinct.groupBy("host").agg(load.alias("load")))
     large_hosts = Lookup.of_stored(hosts.where("load > 1").selectExpr("host", "ceil(load) as ways"))
     (needed,) = hosts.agg(F.ceil(F.sum("load") / COHORTS_PER_TASK)).first()
     n_tasks = max(needed or 0, task_count(pages.sparkSession))
 
-    cohort = salt(["page_id", "url", "html"], F.coalesce("ways", F.lit(1))).alias("cohort")
-    dealt = join_lookup(hosted, large_hosts, ["host"], ["page_id", "url"], "left").select(
-        "host", cohort, "page_id", "url", "html"
+    def with_cohort(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+        sized = join_lookup(rows, large_hosts, ["host"], spread_by, "left")
+        return sized.withColumn("cohort", salt(["digest"], F.coalesce("ways", F.lit(1))))
+
+    dealt = with_cohort(hosted, _PAGE)
+    copied = distinct.where(f"n_rows > {cohort_pages} or (n_rows - 1) * n_bytes > {COHORT_BYTES}")
+    if copied.isEmpty():
+        return _extract_cohorts(dealt, n_tasks).select(*_RESULT)
+    return _extract_with_copies(dealt, Lookup.of(with_cohort(copied, ["digest"])), n_tasks)
+
+
+def _extract_with_copies(dealt: DataFrame, copied: Lookup, n_tasks: int) -> DataFrame:
+    """One row stands in for each much-copied page, and its text is joined back to the copies.
+
+    The cohorts of those pages are extracted twice, which saves storing the texts of all pages.
+    """
+    marked = join_lookup(dealt, copied.select(*_SOURCE, "n_rows"), _SOURCE, _PAGE, "left")
+    copies = marked.where("n_rows is not null")
+    stand_ins = copies.groupBy(*_SOURCE, "cohort").agg(F.first("html").alias("html"))
+    members = marked.where("n_rows is null").unionByName(
+        materialize(stand_ins.withColumn("stands_for", F.col("digest"))), allowMissingColumns=True
     )
-    ordered = dealt.repartition(n_tasks, "host", "cohort").sortWithinPartitions("host", "cohort")
-    return map_rows(ordered, _per_cohort, "page_id long, url string, text string, n_template long")
+    beside = join_lookup(members, copied.select(*_COHORT), _COHORT, _PAGE, "semi")
+    texts = _extract_cohorts(beside, n_tasks, "stands_for").where("stands_for is not null")
+    texts = texts.selectExpr("host", "stands_for as digest", "text", "n_template")
+    joined = join_lookup(copies.select(*_SOURCE, *_PAGE), texts, _SOURCE, _PAGE)
+    others = _extract_cohorts(members, n_tasks, "stands_for").where("stands_for is null")
+    return others.select(*_RESULT).union(joined.select(*_RESULT))
+
+
+def _extract_cohorts(dealt: DataFrame, n_tasks: int, *carried: str) -> DataFrame:
+    rows = dealt.select(*_COHORT, *_PAGE, *carried, "html")
+    ordered = rows.repartition(n_tasks, *_COHORT).sortWithinPartitions(*_COHORT)
+    kept = rows.drop("html").schema.toNullable().toDDL()
+    return map_rows(ordered, _per_cohort, f"{kept}, text string, n_template long")
 
 
 def _per_cohort(rows: Iterator[tuple]) -> Iterator[tuple]:
     for _, cohort in groupby(rows, itemgetter(0, 1)):
-        pages = Counter(row[2:] for row in cohort)
-        sources = sorted({html for _, _, html in pages})
-        results = dict(zip(sources, _extract(sources)))
-        for (page_id, url, html), times in pages.items():
-            yield from repeat((page_id, url, *results[html]), times)
+        pages = defaultdict(Counter)
+        for row in cohort:
+            pages[row[-1]][row[:-1]] += 1
+        sources = sorted(pages)
+        for html, result in zip(sources, _extract(sources)):
+            for page, times in pages[html].items():
+                yield from repeat((*page, *result), times)
 
 
 def _extract(sources: Sequence[bytes]) -> Iterator[tuple[str, int]]:

@@ -116,6 +116,28 @@ def test_copies_of_an_article_are_not_taken_for_template(spark, as_if_large):
     assert_same_rows(found, enumerate(map("\n".join, versions)))
 
 
+@pytest.mark.parametrize("layout", ["obfuscated", "misnamed"])
+def test_thousands_of_copies_change_no_text(spark, layout):
+    markup = [page(layout, n, article(n)) for n in range(60)]
+    shown = [*range(60), *[7] * 3000, *[8] * 5]
+    rows = [(i, f"http://a.example/{i}", markup[n]) for i, n in enumerate(shown)]
+    found = extract_main_text(pages(spark, rows), cohort_pages=40).select("page_id", "text")
+    texts = ["\n".join(article(n)) for n in range(60)]
+    assert sorted(tuples(found)) == [(i, texts[n]) for i, n in enumerate(shown)]
+
+
+def test_every_copy_gets_the_text_for_its_own_host(spark, as_if_large):
+    def row(page_id: int | None, host: str, n: int, *unproven: str) -> tuple:
+        text = "\n".join([*article(n), *unproven])
+        markup = "".join(f"<p>{block}" for block in [*article(n), "Do not reprint."])
+        return page_id, f"http://{host}.example/", markup, text
+
+    cases = [row(n, "a", n) for n in range(8)]
+    cases += [row(None, "a", 3), row(None, "b", 3, "Do not reprint.")] * 20
+    found = extract_main_text(pages(spark, [case[:3] for case in cases]), cohort_pages=10)
+    assert_same_rows(found.drop("n_template"), [(*case[:2], case[3]) for case in cases])
+
+
 def test_odd_pages(spark):
     lines = [f"line {n}" for n in range(20_000)]
     cases = [
