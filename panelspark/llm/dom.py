@@ -39,16 +39,18 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 # Python refuses to convert a number of thousands of digits, which names no character anyway.
 _ENDLESS_REFERENCE = re.compile("&#[0-9]{100,};?")
 _NAME = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+_NO_NAMES = frozenset()
 
 
 class Node:
     """An element, with the words of its class, id and role as `names`, or a block of `text`.
 
-    `n_chars` and `link_chars` count the text in and below it.
+    `n_chars` and `link_chars` count the text in and below it. `id_names` come from the id alone.
     """
 
     def __init__(self, tag: str, parent: Self | None, names: tuple[str, ...] = (), text: str = ""):
         self.tag, self.parent, self.names, self.text = tag, parent, names, text
+        self.id_names: frozenset[str] = _NO_NAMES
         self.children: list[Self] = []
         self.n_chars = self.link_chars = 0
         if parent is not None:
@@ -101,7 +103,7 @@ class _TreeBuilder(HTMLParser):
         elif is_block:
             self.end_block()
             too_deep = len(self._open) >= MAX_DEPTH
-            self._push(tag, node if too_deep else Node(tag, node, _names(values)))
+            self._push(tag, node if too_deep else _element(tag, node, values))
         elif tag == "a":
             self._in_link = "href" in values
 
@@ -153,6 +155,13 @@ def _is_hidden(tag: str, values: dict[str, str | None]) -> bool:
     return bool(hidden) and tag not in ("html", "body")
 
 
+def _element(tag: str, parent: Node, values: dict[str, str | None]) -> Node:
+    node = Node(tag, parent, _names(values))
+    if "id" in values:
+        node.id_names = frozenset(node.names).difference(_names(values | {"id": None}))
+    return node
+
+
 def _names(values: dict[str, str | None]) -> tuple[str, ...]:
     given = " ".join(values.get(name) or "" for name in ("class", "id", "role"))
     return tuple(name.lower() for name in _NAME.findall(given))

@@ -4,11 +4,12 @@ Spark brings each host's pages together in cohorts of bounded size, so a large h
 many tasks and the pages are shuffled once. A cohort's trees are aligned to one template. Nodes
 whose text is constant across different articles are template, and the slot whose text varies most
 holds the content. Adverts and comments vary too, and a lone page has nothing to be compared with,
-so what the markup itself calls navigation, a notice or the like is never content.
+so what the markup itself calls navigation, a notice or the like is never content. Many links or
+a word in an id only raise a doubt: inside the article, such a box stays unless it repeats.
 """
 
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from itertools import groupby, repeat
 from operator import itemgetter
 from typing import NamedTuple
@@ -37,6 +38,7 @@ FURNITURE_NAMES = frozenset(
     sponsored subscribe toolbar widget""".split()
 )
 HEADER_NAMES = frozenset(("header", "masthead"))
+MARKING_NAMES = FURNITURE_NAMES | HEADER_NAMES
 MAX_LINK_SHARE = 0.7
 # Where no element declares the article, a slot this much more varied is it, whatever its name.
 OVERRULING_VARIETY = 8
@@ -54,10 +56,18 @@ _RESULT = (*_PAGE, "text", "n_template")
 
 
 class _Article(NamedTuple):
-    """An article's blocks, and those among them that are set apart from its running text."""
+    """An article's blocks, and those among them that are set apart from its running text.
+
+    `doubtful` has the blocks of each element that its links or its id make look like furniture.
+    """
 
     blocks: list[Node]
     boxed: set[Node]
+    doubtful: list[list[Node]]
+
+    def undoubted(self) -> list[Node]:
+        doubted = {block for box in self.doubtful for block in box}
+        return [block for block in self.blocks if block not in doubted]
 
 
 def extract_main_text(pages: DataFrame, cohort_pages: int = COHORT_PAGES) -> DataFrame:
@@ -135,11 +145,24 @@ def _extract(sources: Sequence[bytes]) -> Iterator[tuple[str, int]]:
     slots = align_pages(trees)
     variety = _variety(trees, slots)
     may_overrule = len(trees) >= MIN_ARTICLES_FOR_TEXT
-    articles = [_article(_candidates(tree, variety, may_overrule), variety) for tree in trees]
-    constant = _constant_texts(_different(articles), slots)
-    for blocks, _ in articles:
-        kept = [block.text for block in blocks if (slots[block], block.text) not in constant]
-        yield "\n".join(kept), len(blocks) - len(kept)
+    layout_ids = _layout_ids(slots, len(trees))
+    candidates = (_candidates(tree, variety, may_overrule) for tree in trees)
+    articles = [_article(nodes, variety, layout_ids) for nodes in candidates]
+    different = list(_different(articles))
+    constant, repeated = _constant_texts(different, slots), _repeated_texts(different, slots)
+    for blocks, _, doubtful in articles:
+        template = {block for block in blocks if (slots[block], block.text) in constant}
+        for box in doubtful:
+            n_repeated = sum(it.n_chars for it in box if (slots[it], it.text) in repeated)
+            if 2 * n_repeated > sum(it.n_chars for it in box):
+                template.update(box)
+        yield "\n".join(block.text for block in blocks if block not in template), len(template)
+
+
+def _layout_ids(nodes: Iterable[Node], n_pages: int) -> set[frozenset[str]]:
+    """The ids, such as `comments`, that name only furniture and are not peculiar to one page."""
+    counts = Counter(it.id_names for it in nodes if it.id_names and it.id_names <= MARKING_NAMES)
+    return {names for names, n in counts.items() if n >= min(MIN_ARTICLES_FOR_BOX, n_pages)}
 
 
 def _candidates(tree: Node, variety: Mapping[Node, float], may_overrule: bool) -> list[Node]:
@@ -161,14 +184,24 @@ def _unfurnished(node: Node, wrappers: set[Node]) -> Iterator[Node]:
     for child in node.children:
         is_header = child.tag == "header" or not HEADER_NAMES.isdisjoint(child.names)
         is_marked = child.tag in FURNITURE_TAGS or not FURNITURE_NAMES.isdisjoint(child.names)
-        is_list = child.tag not in FLOW or child.tag in ("ul", "ol")
-        is_links = is_list and child.link_chars > MAX_LINK_SHARE * child.n_chars
-        if not (is_header or is_marked or is_links) or child in wrappers:
+        if not (is_header or is_marked or _is_links(child)) or child in wrappers:
             yield from _unfurnished(child, wrappers)
         elif is_header and any(above.tag in ("article", "main") for above in node.lineage()):
             yield from (leaf for leaf in child.walk() if leaf.text and leaf.parent.tag in HEADINGS)
 
 
+def _is_links(node: Node) -> bool:
+    is_list = node.tag not in FLOW or node.tag in ("ul", "ol")
+    return is_list and node.link_chars > MAX_LINK_SHARE * node.n_chars
+
+
+def _is_doubtful(node: Node) -> bool:
+    """Whether its links or its id speak against a node, but not its tag, class or role."""
+    marks = MARKING_NAMES.intersection(node.names)
+    is_declared = node.tag in FURNITURE_TAGS or node.tag == "header" or marks - node.id_names
+    return not is_declared and bool(marks or _is_links(node))
+
+
 def _wraps_article(node: Node) -> bool:
     *_, page = node.lineage()
     has_most = 2 * (node.n_chars - node.link_chars) > page.n_chars - page.link_chars
@@ -194,7 +227,9 @@ def _variety(trees: Sequence[Node], slots: Mapping[Node, Slot]) -> dict[Node, fl
     return {node: by_slot[slots[node]] for node in containers}
 
 
-def _article(nodes: Sequence[Node], variety: Mapping[Node, float]) -> _Article:
+def _article(
+    nodes: Sequence[Node], variety: Mapping[Node, float], layout_ids: set[frozenset[str]]
+) -> _Article:
     """The article around a page's container in the most varied slot, from its headline on."""
 
     def promise(node: Node) -> tuple[float, int]:
@@ -207,7 +242,7 @@ def _article(nodes: Sequence[Node], variety: Mapping[Node, float]) -> _Article:
     blocks = [node for node in nodes if node.tag == TEXT]
     body = [block for block in blocks if block in inside]
     if not body:
-        return _Article([], set())
+        return _Article([], set(), [])
 
     usual_names = ((), max(body, key=lambda block: block.n_chars).parent.names)
     boxed = {
@@ -216,10 +251,33 @@ def _article(nodes: Sequence[Node], variety: Mapping[Node, float]) -> _Article:
         if (holder.tag == "div" and holder not in parts)
         or (block.parent.tag == "p" and block.parent.names not in usual_names)
     }
+    before = blocks[: blocks.index(body[0])]
+    left_out = inside.difference(nodes)
+    doubtful = {it for it in left_out if _is_doubtful(it) and it.id_names not in layout_ids}
+    if doubtful:
+        body = _widen(body, nodes, inside, doubtful)
+    added = left_out.intersection(body)
     if not any(block.parent.tag == "h1" for block in body):
-        before = blocks[: blocks.index(body[0])]
         body[:0] = [block for block in before if block.parent.tag == "h1"][-1:]
-    return _Article(body, boxed)
+    return _Article(body, boxed, [[it for it in box.walk() if it in added] for box in doubtful])
+
+
+def _widen(
+    body: Sequence[Node], nodes: Sequence[Node], inside: set[Node], doubtful: set[Node]
+) -> list[Node]:
+    """The body with the blocks of the doubtful elements in the article.
+
+    Without an `article` element, the article starts with the body's first block. Without any
+    container of its own, it also ends with the last.
+    """
+    page = nodes[0]
+    blocks = [it for it in _unfurnished(page, doubtful.union(nodes)) if it.text and it in inside]
+    first, last = blocks.index(body[0]), blocks.index(body[-1]) if page in inside else len(blocks)
+    return [
+        block
+        for place, block in enumerate(blocks)
+        if first <= place <= last or any(above.tag == "article" for above in block.lineage())
+    ]
 
 
 def _article_parts(core: Node, variety: Mapping[Node, float]) -> set[Node]:
@@ -246,24 +304,45 @@ def _different(articles: Sequence[_Article]) -> Iterator[_Article]:
     """The articles whose running text mostly has word triples that no earlier article has."""
     seen = set()
     for article in articles:
-        words = " ".join(it.text for it in article.blocks if it not in article.boxed).split()
+        words = " ".join(it.text for it in article.undoubted() if it not in article.boxed).split()
         triples = set(zip(words, words[1:], words[2:]))
         if 2 * len(triples - seen) > len(triples):
             yield article
         seen |= triples
 
 
-def _constant_texts(articles: Iterator[_Article], slots: Mapping[Node, Slot]) -> set[tuple]:
+def _constant_texts(articles: Sequence[_Article], slots: Mapping[Node, Slot]) -> set[tuple]:
     """The texts that nearly all articles have in a slot, and all of a box that repeats."""
-    n_articles, texts, boxes = 0, defaultdict(Counter), set()
-    for n_articles, (blocks, boxed) in enumerate(articles, 1):
-        boxes.update(slots[block] for block in boxed)
-        for slot, text in {(slots[block], block.text) for block in blocks}:
+    texts, boxes = defaultdict(Counter), set()
+    for article in articles:
+        boxes.update(slots[block] for block in article.boxed)
+        for slot, text in {(slots[block], block.text) for block in article.undoubted()}:
             texts[slot][text] += 1
-    everywhere = max(MIN_ARTICLES_FOR_TEXT, CONSTANT_SHARE * n_articles)
+    everywhere = max(MIN_ARTICLES_FOR_TEXT, CONSTANT_SHARE * len(articles))
     constant = set()
     for slot, counts in texts.items():
         n_repeats = sum(n for n in counts.values() if n >= MIN_ARTICLES_FOR_BOX)
         rotates = slot in boxes and 2 * n_repeats > counts.total()
         constant.update((slot, text) for text, n in counts.items() if rotates or n >= everywhere)
     return constant
+
+
+def _repeated_texts(articles: Sequence[_Article], slots: Mapping[Node, Slot]) -> set[tuple]:
+    """The doubtful texts that nearly all articles have, or that repeat in a slot where most do.
+
+    Table cells often have equal values, so only the first counts for them.
+    """
+    texts, cells = defaultdict(Counter), set()
+    for article in articles:
+        blocks = {block for box in article.doubtful for block in box}
+        cells.update(slots[block] for block in blocks if block.parent.tag in ("td", "th"))
+        for slot, text in {(slots[block], block.text) for block in blocks}:
+            texts[slot][text] += 1
+    everywhere = max(MIN_ARTICLES_FOR_BOX, CONSTANT_SHARE * len(articles))
+    repeated = set()
+    for slot, counts in texts.items():
+        n_repeats = sum(n for n in counts.values() if n >= MIN_ARTICLES_FOR_BOX)
+        rotates = slot not in cells and 2 * n_repeats > counts.total()
+        least = MIN_ARTICLES_FOR_BOX if rotates else everywhere
+        repeated.update((slot, text) for text, n in counts.items() if n >= least)
+    return repeated

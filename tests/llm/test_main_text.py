@@ -138,6 +138,24 @@ def test_every_copy_gets_the_text_for_its_own_host(spark, as_if_large):
     assert_same_rows(found.drop("n_template"), [(*case[:2], case[3]) for case in cases])
 
 
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_links_and_ids_inside_the_article_are_dropped_only_as_template(spark, tag):
+    rows, expected = [], []
+    for n in range(12):
+        title, *paragraphs = article(9 * n + 8)
+        own = [f"Town {n % 3}", f"Source {n}", f"Earlier work {n}", f"Halving {n}"]
+        markup = f"""<div>{MENU} <a href=/{n}>Next story {n}</a></div>
+            <{tag}><h1>{title}</h1><p>{"<p>".join(paragraphs)}</p>
+            <table><tr><td><a href=/t>{own[0]}</a></table><ul><li><a href=/s>{own[1]}</a></ul>
+            <section id=related-work><p>{own[2]}</section>
+            <section id=binary-search><p>{own[3]}</section>
+            <ul><li><a href=/m>Mail this</a><li><a href=/p>Print this</a></ul>
+            <div id=promo-box>Offer {n % 3}</div><div id=comments><p>Remark {n}</div></{tag}>"""
+        rows.append((n, f"http://a.example/{n}", markup))
+        expected.append((n, "\n".join([title, *paragraphs, *own])))
+    assert_same_rows(extract_main_text(pages(spark, rows)).select("page_id", "text"), expected)
+
+
 def test_odd_pages(spark):
     lines = [f"line {n}" for n in range(20_000)]
     cases = [
