@@ -21,18 +21,22 @@ from panelspark.llm.batches import map_texts
 
 
 class Notice(NamedTuple):
-    """A phrase that signals a license, and how many character edits a match may have."""
+    """A phrase that signals a license, and how many character edits a match may have.
+
+    Its first `exact_words` words take no edit, as one would turn an acronym into another.
+    """
 
     label: str
     phrase: str
     max_edits: int
+    exact_words: int = 0
 
 
 # Names and standard wordings of common licenses.
 NOTICES = (
     Notice("agpl", "affero general public license", 2),
     Notice("apache", "apache license", 1),
-    Notice("bsd", "bsd license", 0),
+    Notice("bsd", "bsd license", 1, exact_words=1),
     Notice("bsd", "redistribution and use in source and binary forms", 4),
     Notice("cc-by", "cc by", 0),
     Notice("cc-by", "creative commons attribution", 3),
@@ -43,8 +47,8 @@ NOTICES = (
     Notice("gfdl", "free documentation license", 2),
     Notice("gpl", "general public license", 2),
     Notice("lgpl", "lesser general public license", 2),
-    Notice("mit", "mit licence", 0),
-    Notice("mit", "mit license", 0),
+    Notice("mit", "mit licence", 1, exact_words=1),
+    Notice("mit", "mit license", 1, exact_words=1),
     Notice("mit", "permission is hereby granted, free of charge", 4),
     Notice("mpl", "mozilla public license", 2),
     Notice("public-domain", "into the public domain", 2),
@@ -65,11 +69,12 @@ def scan_licenses(docs: DataFrame, notices: Sequence[Notice] = NOTICES) -> DataF
     Words consist of digits, letters and all that is not ASCII, and a match covers whole words. A
     span has the number of its first `word`, its `start` and `end` in code points of the original
     text, all from 0, what was `found` there, and its `edits`. Where matches of one phrase overlap,
-    that with fewer edits wins, then the earlier one. The score is the unedited share of the best
-    match's phrase. A null or empty text, like any without a notice, has no spans and scores 0.
+    that with fewer edits wins, then the earlier one. Words that match several phrases of one label
+    count for the closest. The score is the unedited share of the best match's phrase. A null or
+    empty text, like any without a notice, has no spans and scores 0.
     """
     folded = [notice._replace(phrase=_fold(notice.phrase.encode())) for notice in notices]
-    if not folded or any(not 0 <= edits < len(phrase) for _, phrase, edits in folded):
+    if not folded or any(not 0 <= it.max_edits < len(it.phrase) for it in folded):
         raise ValueError("give at least one notice, each with more characters than edits")
     findings = map_texts("text", partial(_scan, folded), _FINDINGS)
     return docs.select("doc_id", findings.alias("found")).selectExpr(
@@ -117,10 +122,12 @@ def _seed_automaton(notices: Sequence[Notice]) -> ahocorasick.Automaton:
 
 def _patterns(notice: Notice) -> list["regex.Pattern"]:
     """For each number of edits, a pattern for whole words within that distance of the phrase."""
-    phrase = regex.escape(notice.phrase)
+    *exact, rest = map(regex.escape, notice.phrase.split(" ", notice.exact_words))
+    head = "".join(f"{word} " for word in exact)
+    max_edits = notice.max_edits if len(exact) == notice.exact_words else 0
     return [
-        regex.compile(f"(?<= )(?=[^ ])(?:{phrase}){{e<={edits}}}(?<=[^ ])(?= )")
-        for edits in range(notice.max_edits + 1)
+        regex.compile(f"(?<= )(?=[^ ]){head}(?:{rest}){{e<={edits}}}(?<=[^ ])(?= )")
+        for edits in range(max_edits + 1)
     ]
 
 
@@ -153,9 +160,10 @@ def _spans(text: bytes, line: str, matches: Sequence[tuple]) -> list[tuple]:
     original = text.decode(errors="replace")
     places = [word.span() for word in _WORD.finditer(original)]
     folded_starts = [word.start() for word in _WORD.finditer(line)]
-    spans = []
+    spans = {}
     for folded_start, folded_end, edits, notice in sorted(matches):
         word = bisect_left(folded_starts, folded_start)
         start, end = places[word][0], places[bisect_left(folded_starts, folded_end) - 1][1]
-        spans.append((word, start, end, notice.label, notice.phrase, edits, original[start:end]))
-    return spans
+        span = (word, start, end, notice.label, notice.phrase, edits, original[start:end])
+        spans.setdefault((start, end, notice.label), span)
+    return list(spans.values())

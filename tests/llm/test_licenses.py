@@ -58,6 +58,23 @@ def test_seeds_miss_nothing_that_brute_force_finds(spark):
     assert_same_rows(found.select("doc_id", "score"), enumerate(map(best_score, texts)))
 
 
+def test_short_names_allow_an_edit_but_not_in_the_acronym(spark):
+    # The notices are made up and misspelt on purpose.
+    cases = {
+        "Released under the MIT Licnse.": [("mit", 1)],
+        "BSD Licence": [("bsd", 1)],
+        "MIT License": [("mit", 0)],
+        "MIT Licence": [("mit", 0)],
+        **dict.fromkeys(["MIX License", "BSL License", "submit license", "MIT Lcnse"], []),
+    }
+    for at in range(7):
+        for edited in ("", "x", "x" + "license"[at], "license"[at] + "x"):
+            cases[f"a BSD {'license'[:at]}{edited}{'license'[at + 1 :]} applies"] = [("bsd", 1)]
+    rows = scan_licenses(documents(spark, enumerate(cases))).sort("doc_id").collect()
+    found = [[(span.label, span.edits) for span in row.spans] for row in rows]
+    assert dict(zip(cases, found)) == cases
+
+
 def test_odd_rows_have_no_notices(spark):
     expected = [(doc_id, len(words_of(text)), [], [], 0.0) for doc_id, text in ODD_ROWS]
     assert_same_rows(scan_licenses(documents(spark, ODD_ROWS)), expected)
