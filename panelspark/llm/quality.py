@@ -3,6 +3,9 @@
 Prose compresses to a narrow range of ratios. Repetitive text falls below it, and noise such as
 encoded data lies above it. Short texts compress worse, so the limits depend on the length. Fixed
 chunks are judged as well, because a repetitive and a noisy part can average to a normal ratio.
+
+Noise in a small alphabet, such as hexadecimal, has nearly the ratio of prose. But it compresses no
+better than its own bytes in random order, so the upper limit is also held below their ratio.
 """
 
 import math
@@ -31,6 +34,10 @@ PROSE_BANDS = (
     (65536, 0.12, 0.58),
 )
 
+# A length in bytes, and the highest ratio allowed there as a share of the shuffled text's ratio.
+# They hold for mostly ASCII texts. Below the first length, prose gains too little from its order.
+SHUFFLED_LIMITS = ((1024, 1.02), (2048, 0.96), (4096, 0.94))
+
 _REPORT = """struct<
     n_words: long, word_chars: long, n_symbols: long, n_dup_lines: long, n_repeat_words: long,
     base_failed: boolean, kept: boolean, reason: string, ratio: double,
@@ -48,6 +55,7 @@ class QualityRules:
     level: int = 3
     chunk_bytes: int = 1024
     max_bad_chunk_share: float = 0.4
+    shuffled_limits: tuple[tuple[int, float], ...] = SHUFFLED_LIMITS
 
 
 def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -74,10 +82,19 @@ def _assess(rules: QualityRules, texts: Iterable[bytes]) -> Iterator[tuple]:
     compress = zstandard.ZstdCompressor(level=rules.level).compress
     lengths, *limits = np.array(rules.bands).T
     log_lengths = np.log(lengths)
+    shuffled_lengths, shares = np.array(rules.shuffled_limits or [(math.inf, 1)]).T
 
     def band(length: int) -> list[float]:
         return [float(np.interp(math.log(length), log_lengths, limit)) for limit in limits]
 
+    def shuffled_limit(text: bytes) -> float:
+        codes = np.frombuffer(text, np.uint8)
+        if len(text) < shuffled_lengths[0] or 2 * np.count_nonzero(codes < 0x80) < len(text):
+            return math.inf
+        share = np.interp(math.log(len(text)), np.log(shuffled_lengths), shares)
+        shuffled = np.random.default_rng(0).permutation(codes)
+        return share * len(compress(shuffled.tobytes())) / len(text)
+
     chunk_low, chunk_high = band(rules.chunk_bytes)
     for text in texts:
         words = text.split()
@@ -96,6 +113,8 @@ def _assess(rules: QualityRules, texts: Iterable[bytes]) -> Iterator[tuple]:
             reason = "repetitive" if ratio < low else "incompressible"
         elif n_low + n_high > rules.max_bad_chunk_share * len(chunks):
             reason = "repetitive_chunks" if n_low >= n_high else "incompressible_chunks"
+        elif ratio > shuffled_limit(text):
+            reason = "incompressible"
         else:
             reason = None
 

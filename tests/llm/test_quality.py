@@ -1,6 +1,7 @@
 import base64
 import re
 from random import Random
+from string import ascii_lowercase
 
 from panelspark.llm.quality import QualityRules, assess_quality, drop_low_quality
 from panelspark.llm.queries import quality_rules, read_corpus
@@ -63,6 +64,20 @@ def test_each_band_rejects_what_it_is_meant_for(spark):
     assert tuples(found, ["reason", "kept"]) == [(reason, reason is None) for reason in cases]
 
 
+def test_random_letters_and_hex_are_not_prose(spark):
+    # The noise is made up for the test.
+    random, cases = Random(1), []
+    for n_bytes in (2048, 4096, 16_384, 72_000):
+        cases.append((prose(n_bytes, n_bytes)[:n_bytes], None))
+        for letters in (ascii_lowercase, "0123456789abcdef"):
+            words = [random.choices(letters, k=random.randint(3, 9)) for _ in range(n_bytes)]
+            cases.append((" ".join(map("".join, words))[:n_bytes], "incompressible"))
+    docs = documents(spark, enumerate(text for text, _ in cases))
+    found = assess_quality(docs).sort("doc_id")
+    assert tuples(found, ["reason"]) == [(reason,) for _, reason in cases]
+    assert drop_low_quality(docs, QualityRules(shuffled_limits=())).count() > 4
+
+
 def test_limits_follow_the_length(spark):
     docs = documents(spark, [(n, prose(n, n)) for n in (50, 200, 3000, 30_000)])
     found = tuples(assess_quality(docs).sort("doc_id"), ["ratio", "kept"])
