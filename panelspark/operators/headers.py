@@ -57,19 +57,18 @@ def describe_sheets(rows: DataFrame, rules: ExportRules = DEFAULT_RULES) -> Data
     return _label_columns(_judge_layout(sheets), rules).drop("upper", "lower")
 
 
-def bind_header(rows: DataFrame, sheets: DataFrame) -> DataFrame:
+def bind_header(rows: DataFrame, sheets: Lookup) -> DataFrame:
     """The data rows of the sheets that fit their layout, each beside its sheet's description.
 
-    `sheets` is the materialized result of `describe_sheets`. Title, header and spacer rows go.
+    `sheets` holds the result of `describe_sheets`. Title, header and spacer rows go.
     """
-    fitting = sheets.where(F.isnull("problem"))
-    per_block = Lookup.of_stored(fitting.withColumn("block", F.explode("blocks")).drop("blocks"))
-    return (
-        rows.select(*SHEET, "row_no", "cells", F.expr(_BLOCK).alias("block"))
-        .join(per_block.hinted(), [*SHEET, "block"])
-        .where("row_no >= data_from")
-        .drop("block")
-    )
+    rows, fitting = rows.select(*SHEET, "row_no", "cells"), sheets.where(F.isnull("problem"))
+    if sheets.small:
+        bound = rows.join(fitting.hinted(), list(SHEET))
+    else:
+        per_block = fitting.table.withColumn("block", F.explode("blocks")).hint("merge")
+        bound = rows.withColumn("block", F.expr(_BLOCK)).join(per_block, [*SHEET, "block"])
+    return bound.where("row_no >= data_from").drop("block", "blocks")
 
 
 def header_catalog(sheets: DataFrame) -> DataFrame:

@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from panelspark.operators.columns import all_filled, exact_column
+from panelspark.operators.columns import all_filled, exact_column, other_columns
 from panelspark.session import task_count
-from panelspark.workspace import materialize
+from panelspark.workspace import materialize, materialize_with
 
 BROADCAST_BYTES_SETTING = "spark.panelspark.broadcastBytes"
 ROWS_PER_TASK_SETTING = "spark.panelspark.rowsPerTask"
@@ -28,17 +28,25 @@ class Lookup:
 
     table: DataFrame
     small: bool
+    empty: bool = False
 
     @classmethod
     def of(cls, df: DataFrame) -> Self:
-        """Compute `df` and check whether it may be broadcast."""
-        return cls.of_stored(materialize(df))
+        """Compute `df` and check, in the same job, whether it may be broadcast."""
+        table, (n_bytes,) = materialize_with(df, size_in_bytes(df))
+        return cls.sized(table, n_bytes)
 
     @classmethod
     def of_stored(cls, table: DataFrame) -> Self:
         """Check whether a table that is already materialized may be broadcast."""
+        (n_bytes,) = table.agg(size_in_bytes(table)).first()
+        return cls.sized(table, n_bytes or 0)
+
+    @classmethod
+    def sized(cls, table: DataFrame, n_bytes: int) -> Self:
+        """A materialized table whose `size_in_bytes` has been measured."""
         limit = table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
-        return cls(table, _uncompressed_bytes(table) < int(limit))
+        return cls(table, small=n_bytes < int(limit), empty=n_bytes == 0)
 
     def select(self, *kept: str, **renamed: str) -> Self:
         """Pick columns, some as `new_name="old_name"`, which cannot make the table larger."""
@@ -71,6 +79,8 @@ def join_lookup(
     if isinstance(lookup, DataFrame):
         lookup = Lookup.of(lookup)
     keys = list(on)
+    if lookup.empty and how.endswith("anti"):
+        return facts.select(*map(exact_column, [*keys, *other_columns(facts, keys)]))
     if lookup.small:
         return facts.join(lookup.hinted(), keys, how)
     return _join_salted(facts, lookup.table, keys, spread_by, how, rows_per_task)
@@ -110,6 +120,23 @@ def spread(df: DataFrame, *columns: str) -> DataFrame:
     return df.repartition(task_count(df.sparkSession), *columns)
 
 
+def gather(df: DataFrame, keys: Sequence[str], ways: Column, spread_by: Sequence[str]) -> DataFrame:
+    """Bring each key's rows together in `ways` tasks, so that what they expand to adds up there."""
+    return df.repartition(task_count(df.sparkSession), *keys, salt(spread_by, ways))
+
+
+def size_in_bytes(df: DataFrame, among: Column | bool = True) -> Column:
+    """An aggregate of the uncompressed size of the chosen rows of `df`."""
+    variable = (T.StringType, T.BinaryType, T.ArrayType, T.MapType, T.StructType)
+    lengths = [
+        F.zeroifnull(F.octet_length(exact_column(field.name).cast("string")))
+        for field in df.schema
+        if isinstance(field.dataType, variable)
+    ]
+    slots = F.lit(8 * (len(df.columns) + 1)).cast("long")
+    return F.sum(F.when(F.lit(among), sum(lengths, slots)))
+
+
 def _join_salted(
     facts: DataFrame,
     lookup: DataFrame,
@@ -138,14 +165,3 @@ def _join_salted(
     dealt = salted(facts, F.when(all_filled(keys), salt(marks, ways)).otherwise(F.xxhash64(*marks)))
     copied = salted(lookup, every_salt(ways))
     return dealt.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
-
-
-def _uncompressed_bytes(df: DataFrame) -> int:
-    variable = (T.StringType, T.BinaryType, T.ArrayType, T.MapType, T.StructType)
-    lengths = [
-        F.sum(F.octet_length(exact_column(field.name).cast("string")))
-        for field in df.schema
-        if isinstance(field.dataType, variable)
-    ]
-    slots = F.count("*") * 8 * (len(df.columns) + 1)
-    return sum(size or 0 for size in df.agg(slots, *lengths).first())

@@ -8,12 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelspark.functions.cells import CELL_FIELDS, CELL_TYPE, as_number, as_text
-from panelspark.functions.constants import constant_table
+from panelspark.functions.constants import constant, constant_table
 from panelspark.grains import GRAINS, ROW_KEY
 from panelspark.operators.columns import compute_once
 from panelspark.operators.reshape import collect_column_rows, column_names, duplicate_error
 
 MIXED = "mixed"
+# Up to this many names, searching a list for each row costs less than the job that a join adds.
+_SEARCHED_NAMES = 32
 _KEY_NAMES = (*ROW_KEY, "path")
 _KIND_OF_TYPE = {"double": "num", "string": "text", "timestamp_ntz": "ts", "boolean": "flag"}
 
@@ -93,8 +95,6 @@ def pivot_cells(cells: DataFrame, keys: Sequence[str], columns: Sequence[PanelCo
     other than numbers, `DataFrame.pivot` runs an aggregate per column on every row, which is very
     slow for hundreds of indicators. Each key's cells are laid out in one array instead.
     """
-    numbered = list(enumerate(column.indicator for column in columns))
-    slots = constant_table(cells.sparkSession, numbered, "slot int, indicator string")
     entries = F.col("entries")
 
     def after_gap(entry: Column, i: Column) -> Column:
@@ -103,7 +103,7 @@ def pivot_cells(cells: DataFrame, keys: Sequence[str], columns: Sequence[PanelCo
         return F.when(gap >= 0, padded).otherwise(duplicate_error())
 
     gathered = (
-        cells.join(F.broadcast(slots), "indicator")
+        _with_slots(cells, [column.indicator for column in columns])
         .select(*keys, "slot", "cell")
         .repartitionByRange(*keys)
         .sortWithinPartitions(*keys)
@@ -128,3 +128,13 @@ def recast_cells(cells: DataFrame, columns: Sequence[PanelColumn]) -> DataFrame:
         return F.col("indicator").isin(indicators) & F.isnull(f"cell.{kind}")
 
     return cells.where(recast_as("num") | recast_as("text"))
+
+
+def _with_slots(cells: DataFrame, indicators: Sequence[str]) -> DataFrame:
+    """The cells of the given indicators, each with its indicator's position as `slot`."""
+    if len(indicators) > _SEARCHED_NAMES:
+        numbered = list(enumerate(indicators))
+        slots = constant_table(cells.sparkSession, numbered, "slot int, indicator string")
+        return cells.join(F.broadcast(slots), "indicator")
+    slot = F.array_position(constant(indicators, "array<string>"), F.col("indicator")) - 1
+    return cells.withColumn("slot", slot.cast("int")).where("slot >= 0")

@@ -25,7 +25,7 @@ from panelspark.operators.normalize import assign_grain, transform_indicator
 from panelspark.operators.reshape import unpivot_cells
 from panelspark.operators.routing import keep_routed
 from panelspark.sources.workbooks import read_sheets
-from panelspark.workspace import materialize, materialize_table
+from panelspark.workspace import materialize_table
 
 SHEET_FAULTS = (
     "layout",
@@ -59,17 +59,22 @@ class Load:
     files: DataFrame
     sheets: DataFrame
     values: DataFrame
-    faults: DataFrame
+    faulty: Lookup
+
+    @property
+    def faults(self) -> DataFrame:
+        """One row per `path` and `fault`, with the place of its first case."""
+        return self.faulty.table
 
     def require_sound(self) -> None:
         """Raise `FaultyExportsError` unless every file is free of faults."""
-        if not self.faults.isEmpty():
+        if not self.faulty.empty:
             raise FaultyExportsError(self.faults)
 
     def observations(self) -> DataFrame:
         """The unmerged observations of the sound files: `path`, the cell's key, and `cell`."""
-        faulty = Lookup.of_stored(self.faults.select("path"))
-        sound = join_lookup(self.values, faulty, ["path"], SOURCE_ORDER, "left_anti")
+        refused = self.faulty.select("path")
+        sound = join_lookup(self.values, refused, ["path"], SOURCE_ORDER, "left_anti")
         return sound.select("path", *CELL_KEY, "cell")
 
     def verdicts(self) -> DataFrame:
@@ -95,24 +100,34 @@ def load_sheet_rows(
 ) -> Load:
     """Load decoded sheets, which may hold redelivered rows, with the named loaders or with all."""
     rows, sheets = routed_sheets(sheet_rows, loaders, rules)
-    values = materialize_table(extract_values(data_rows(rows, sheets, rules), rules))
-    faults = materialize(summarize_faults(_fault_cases(sheets, values)))
-    return Load(sheets.select("path", "loader"), sheets, values, faults)
+    return load_described(rows, sheets, rules)
 
 
 def load_workbooks(files: DataFrame, rules: ExportRules = DEFAULT_RULES) -> Load:
     """Decode and load the routed workbooks among `files`. The others are never opened."""
     decoded = read_sheets(keep_routed(files, rules))
-    sheets = materialize(describe_sheets(keep_routed(decoded.rows, rules), rules))
-    values = materialize_table(extract_values(data_rows(decoded.rows, sheets, rules), rules))
+    sheets = Lookup.of(describe_sheets(keep_routed(decoded.rows, rules), rules))
     unreadable = decoded.unreadable().selectExpr("path", "'unreadable' as fault", "error as detail")
-    faults = materialize(summarize_faults(union_sheets([_fault_cases(sheets, values), unreadable])))
-    return Load(keep_routed(decoded.files.select("path"), rules), sheets, values, faults)
+    load = load_described(decoded.rows, sheets, rules, [unreadable])
+    return replace(load, files=keep_routed(decoded.files.select("path"), rules))
+
+
+def load_described(
+    rows: DataFrame,
+    sheets: Lookup,
+    rules: ExportRules = DEFAULT_RULES,
+    known_faults: Sequence[DataFrame] = (),
+) -> Load:
+    """Load distinct sheet rows with the loaders that their described `sheets` name."""
+    values = materialize_table(extract_values(data_rows(rows, sheets, rules), rules))
+    cases = union_sheets([_fault_cases(sheets.table, values), *known_faults])
+    faulty = Lookup.of(summarize_faults(cases))
+    return Load(sheets.table.select("path", "loader"), sheets.table, values, faulty)
 
 
 def routed_sheets(
     sheet_rows: DataFrame, loaders: Sequence[str] = (), rules: ExportRules = DEFAULT_RULES
-) -> tuple[DataFrame, DataFrame]:
+) -> tuple[DataFrame, Lookup]:
     """The distinct rows of the files that go to the named loaders, or any, and their sheets."""
     if unknown := set(loaders) - {loader.name for loader in rules.loaders}:
         raise ValueError(f"unknown loaders: {sorted(unknown)}")
@@ -120,10 +135,10 @@ def routed_sheets(
     if loaders:
         rows = rows.where(F.col("loader").isin(*loaders))
         rules = replace(rules, loaders=tuple(it for it in rules.loaders if it.name in loaders))
-    return cleaning.drop_redeliveries(rows), materialize(describe_sheets(rows, rules))
+    return cleaning.drop_redeliveries(rows), Lookup.of(describe_sheets(rows, rules))
 
 
-def data_rows(rows: DataFrame, sheets: DataFrame, rules: ExportRules = DEFAULT_RULES) -> DataFrame:
+def data_rows(rows: DataFrame, sheets: Lookup, rules: ExportRules = DEFAULT_RULES) -> DataFrame:
     """Header-bound rows without filler columns, with missing cells null and key cells named."""
     bound = cleaning.drop_trailing_columns(bind_header(rows, sheets), F.col("filler_columns"))
     blanked = compute_once(bound, cells=blank_missing(F.col("cells"), rules.missing_texts))
@@ -191,7 +206,7 @@ def validate_exports(sheet_rows: DataFrame, rules: ExportRules = DEFAULT_RULES)
         f"if({converted}, n_values, 0) as n",
         f"array(date_fault, rank_fault, if({converted}, fault, null)) as faults",
     )
-    of_sheets = sheets.selectExpr(
+    of_sheets = sheets.table.selectExpr(
         *SHEET,
         "loader",
         "0L as n",
@@ -227,7 +242,7 @@ def account_for_rows(sheet_rows: DataFrame, rules: ExportRules = DEFAULT_RULES)
         .otherwise("incomplete")
     )
     fates = data_rows(rows, sheets, rules).select(*SHEET, "loader", fate.alias("fate"))
-    even_without_rows = sheets.where(F.isnull("problem")).select(*SHEET, "loader")
+    even_without_rows = sheets.table.where(F.isnull("problem")).select(*SHEET, "loader")
     counts = [
         F.count_if(F.col("fate") == name).alias(f"n_{name}")
         for name in ("kept", "blank", "footer", "bad_key", "incomplete")

@@ -2,11 +2,11 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from panelspark.sources.paths import locate
 
@@ -84,6 +84,16 @@ def materialize_table(df: DataFrame, *partition_by: str) -> DataFrame:
     return save_table(df, stage_path(df.sparkSession), *partition_by)
 
 
+def materialize_with(
+    df: DataFrame, *totals: Column, store: Callable[[DataFrame], DataFrame] = materialize
+) -> tuple[DataFrame, list]:
+    """Materialize `df`, and take counts or sums over its rows from the same job."""
+    observation = Observation()
+    named = {f"total_{i}": total for i, total in enumerate(totals)}
+    stored = store(df.observe(observation, *[total.alias(name) for name, total in named.items()]))
+    return stored, [observation.get[name] or 0 for name in named]
+
+
 def save_table(df: DataFrame, folder: str, *partition_by: str) -> DataFrame:
     """Write `df` as Parquet to a folder that does not exist yet, and read it from there."""
     df.write.parquet(folder, partitionBy=list(partition_by) or None)
