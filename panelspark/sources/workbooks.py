@@ -1,35 +1,47 @@
 """List a folder tree and decode its workbooks into sheet rows, both on the executors."""
 
+import io
 import posixpath
 from collections.abc import Iterable, Iterator, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import cache, partial
 from itertools import accumulate
-from typing import NamedTuple, Self
+from typing import BinaryIO, NamedTuple, Self
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from panelspark.functions.cells import CELL_TYPE, cell_fields, is_present
 from panelspark.functions.constants import constant_table
 from panelspark.grains import SOURCE_ORDER, SOURCE_ROW
-from panelspark.operators.joins import Lookup, every_salt, join_lookup, spread
-from panelspark.session import task_count
+from panelspark.operators.joins import Lookup, join_lookup, size_in_bytes, spread
+from panelspark.sources.listing import list_tree
 from panelspark.sources.paths import arrow_uri, locate
-from panelspark.sources.xlsx import UNREADABLE, Value, read_rows
-from panelspark.workspace import materialize, materialize_table, save_table
+from panelspark.sources.ranges import open_excerpt, open_ranged
+from panelspark.sources.xlsx import UNREADABLE, Directory, Value, read_directory, read_rows
+from panelspark.workspace import materialize_table, materialize_with, save_table
 
 FILE_LISTING = "path string, n_bytes long, root string"
-ENTRIES_PER_BATCH = 10_000
 BYTES_PER_TASK = 4 * 1024 * 1024
-MAX_TASKS_PER_FILE = 16
 CELLS_PER_BATCH = 100_000
 
-_LISTING = "path string, n_bytes long, is_folder boolean"
 _DECODED = f"path string, sheet_no int, row_no int, cells array<{CELL_TYPE}>, error string"
+_ARROW_SHARE = pa.struct(
+    {
+        "path": pa.string(),
+        "n_bytes": pa.int64(),
+        "root": pa.string(),
+        "content": pa.binary(),
+        "tabs": pa.list_(pa.int32()),
+        "pieces": pa.map_(pa.int64(), pa.binary()),
+        "error": pa.string(),
+    }
+)
 _ARROW_CELL = {
     "num": (float, pa.float64()),
     "text": (str, pa.string()),
@@ -38,6 +50,22 @@ _ARROW_CELL = {
 }
 
 
+class Share(NamedTuple):
+    """What one task decodes of a file: all of it, or only some `tabs`.
+
+    The bytes lie below `root`, or travel along: whole as `content`, or the `pieces` that the tabs
+    need, with their offsets. A file whose directory cannot be read has an `error` instead.
+    """
+
+    path: str
+    n_bytes: int
+    root: str | None = None
+    content: bytes | None = None
+    tabs: list[int] | None = None
+    pieces: list[tuple[int, bytes]] | None = None
+    error: str | None = None
+
+
 class _Row(NamedTuple):
     path: str
     sheet_no: int | None = None
@@ -71,7 +99,9 @@ class DecodedWorkbooks:
 def scan_workbooks(spark: SparkSession, root: str) -> DataFrame:
     """Every file below `root`, unopened: its relative `path`, `n_bytes`, and the `root` as a URI.
 
-    The folders of each level are listed side by side. If `root` is a file, it is the only one.
+    Folders are listed side by side, and their files are dealt over all tasks. If `root` is a file,
+    it is the only one.
+
     Spark's `binaryFile` source is no use here. It holds the whole listing in one process, and it
     silently passes over empty files and names that start with `_` or `.`, all of which have to be
     loaded, reported or quarantined.
@@ -82,31 +112,35 @@ def scan_workbooks(spark: SparkSession, root: str) -> DataFrame:
         entry = (path.getName(), size, arrow_uri(spark, parent.toString()))
         return constant_table(spark, [entry], FILE_LISTING)
     uri = arrow_uri(spark, root)
-    list_folders = partial(_list_folders, uri)
-    folders = spark.range(1, numPartitions=1).select(F.lit("").alias("path"))
-    entries = level = materialize(folders.mapInArrow(list_folders, _LISTING))
-    while not (folders := level.where("is_folder").select("path")).isEmpty():
-        level = materialize(spread(folders, "path").mapInArrow(list_folders, _LISTING))
-        entries = entries.union(level)
-    found = entries.where("not is_folder").coalesce(task_count(spark))
-    return found.select("path", "n_bytes", F.lit(uri).alias("root"))
+    return list_tree(spark, uri).withColumn("root", F.lit(uri))
+
+
+def plan_shares(files: DataFrame, bytes_per_task: int = BYTES_PER_TASK) -> DataFrame:
+    """Cut files into the `Share`s that tasks decode, with about `bytes_per_task` of sheets each.
+
+    Only larger files are opened for this, and only their directory is read. A file never gets more
+    shares than it has sheets, and the shares together take at most about twice its bytes.
+    """
+    if "content" in files.columns:
+        files = files.selectExpr("path", "length(content) as n_bytes", "content")
+    else:
+        files = files.select("path", "n_bytes", "root")
+    return files.mapInArrow(partial(_plan, bytes_per_task), from_arrow_type(_ARROW_SHARE))
 
 
 def read_sheets(files: DataFrame, bytes_per_task: int = BYTES_PER_TASK) -> DecodedWorkbooks:
     """Decode every sheet of every file, once. An unreadable file yields no rows at all.
 
     `files` has a `path` and either the bytes in `content`, or `n_bytes` and the `root` to open it
-    from. The sheets of a large file are shared among several tasks, which stream their rows out.
+    from. The sheets of a large file are shared among several tasks. Each gets only the archive
+    members that its sheets need, and streams their rows out.
     """
-    inline = "content" in files.columns
-    size = F.length("content") if inline else F.col("n_bytes")
-    ways = F.least(F.floor(size / bytes_per_task) + 1, F.lit(MAX_TASKS_PER_FILE))
-    shares = files.select(
-        "path", "content" if inline else "root", ways.alias("ways"), every_salt(ways).alias("share")
-    )
-    decoded = materialize_table(spread(shares, "path", "share").mapInArrow(_decode, _DECODED))
-    is_row = F.isnotnull("row_no")
-    broken = Lookup.of_stored(decoded.where(F.isnotnull("error")).select("path"))
+    shares = spread(plan_shares(files, bytes_per_task), "path", "tabs")
+    decoded = shares.mapInArrow(_decode, _DECODED)
+    is_row, has_failed = F.isnotnull("row_no"), F.isnotnull("error")
+    failed_bytes = size_in_bytes(decoded.select("path"), among=has_failed)
+    decoded, (n_bytes,) = materialize_with(decoded, failed_bytes, store=materialize_table)
+    broken = Lookup.sized(decoded.where(has_failed).select("path"), n_bytes)
     rows = decoded.where(is_row).drop("error")
     return DecodedWorkbooks(
         rows=join_lookup(rows, broken, ["path"], SOURCE_ROW, "left_anti"),
@@ -114,21 +148,62 @@ def read_sheets(files: DataFrame, bytes_per_task: int = BYTES_PER_TASK) -> Decod
     )
 
 
-def _list_folders(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """What lies directly inside the given folders. A folder's path ends in a slash."""
-    store, base = fs.FileSystem.from_uri(root)
-    schema = pa.schema({"path": pa.string(), "n_bytes": pa.int64(), "is_folder": pa.bool_()})
-    for folder in (folder for batch in batches for folder in batch["path"].to_pylist()):
-        found = store.get_file_info(fs.FileSelector(posixpath.join(base, folder)))
-        for start in range(0, len(found), ENTRIES_PER_BATCH):
-            entries = [
-                {"path": folder + info.base_name, "n_bytes": info.size, "is_folder": False}
-                if info.is_file
-                else {"path": f"{folder}{info.base_name}/", "is_folder": True}
-                for info in found[start : start + ENTRIES_PER_BATCH]
-                if info.is_file or info.type == fs.FileType.Directory
-            ]
-            yield pa.RecordBatch.from_pylist(entries, schema)
+def deal_tabs(directory: Directory, bytes_per_task: int) -> list[list[int]]:
+    """Group consecutive tabs, so that a group outweighs the members that every group reads."""
+    enough = max(bytes_per_task, sum(map(len, directory.common)))
+    groups, n_bytes = [[]], 0
+    for tab, place in enumerate(directory.tabs):
+        if n_bytes >= enough:
+            groups.append([])
+            n_bytes = 0
+        groups[-1].append(tab)
+        n_bytes += len(place)
+    return groups
+
+
+class _Opener:
+    """Opens the shares of a task, with one connection to each store."""
+
+    def __init__(self):
+        self._connect = cache(fs.FileSystem.from_uri)
+
+    def open(self, share: Share, whole: bool) -> AbstractContextManager[BinaryIO]:
+        if share.pieces is not None:
+            return open_excerpt(dict(share.pieces), share.n_bytes)
+        if share.root is None:
+            return io.BytesIO(share.content)
+        store, base = self._connect(share.root)
+        location = posixpath.join(base, share.path)
+        if not whole:
+            return open_ranged(store, location)
+        with store.open_input_file(location) as file:
+            return io.BytesIO(file.read())
+
+
+def _plan(bytes_per_task: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    opener = _Opener()
+
+    def split(file: Share) -> list[Share]:
+        if (file.n_bytes or 0) <= bytes_per_task:
+            return [file]
+        with opener.open(file, whole=False) as opened:
+            try:
+                directory = read_directory(opened)
+            except UNREADABLE as failure:
+                return [Share(file.path, file.n_bytes, error=_describe(failure))]
+        return [_share_of(file, directory, tabs) for tabs in deal_tabs(directory, bytes_per_task)]
+
+    for batch in batches:
+        shares = [share for file in batch.to_pylist() for share in split(Share(**file))]
+        yield from pa.Table.from_struct_array(pa.array(shares, _ARROW_SHARE)).to_batches()
+
+
+def _share_of(file: Share, directory: Directory, tabs: list[int]) -> Share:
+    if file.content is None:
+        return file._replace(tabs=tabs)
+    places = {*directory.common, *[directory.tabs[tab] for tab in tabs]}
+    pieces = [(place.start, file.content[place.start : place.stop]) for place in places]
+    return Share(file.path, file.n_bytes, tabs=tabs, pieces=pieces)
 
 
 def _decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,23 +220,22 @@ def _decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _decoded_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[_Row]:
     """The rows of each share of a file, then one without a position that tells how it went."""
-    connect = cache(fs.FileSystem.from_uri)
-    for file in (file for batch in batches for file in batch.to_pylist()):
-        path = file["path"]
-        # A storage error fails the task, to be retried. It is no reason to quarantine the file.
-        content = file["content"] if "content" in file else _fetch(*connect(file["root"]), path)
-        try:
-            for row in read_rows(content, slice(file["share"], None, file["ways"])):
-                yield _Row(path, *row)
-        except UNREADABLE as failure:
-            yield _Row(path, error=f"{type(failure).__name__}: {failure}")
-        else:
-            yield _Row(path)
-
-
-def _fetch(store: fs.FileSystem, base: str, path: str) -> bytes:
-    with store.open_input_file(posixpath.join(base, path)) as file:
-        return file.read()
+    opener = _Opener()
+    for share in (Share(**row) for batch in batches for row in batch.to_pylist()):
+        error = share.error
+        if error is None:
+            # A storage error fails the task, to be retried. It is no reason to quarantine the file.
+            with opener.open(share, whole=share.tabs is None) as file:
+                try:
+                    for row in read_rows(file, share.tabs):
+                        yield _Row(share.path, *row)
+                except UNREADABLE as failure:
+                    error = _describe(failure)
+        yield _Row(share.path, error=error)
+
+
+def _describe(failure: Exception) -> str:
+    return f"{type(failure).__name__}: {failure}"
 
 
 def _to_arrow(rows: Sequence[_Row]) -> pa.RecordBatch:

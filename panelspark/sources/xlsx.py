@@ -6,8 +6,12 @@ import posixpath
 import re
 import zipfile
 import zlib
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterable, Iterator
 from datetime import datetime, timedelta
+from functools import cached_property
+from itertools import pairwise
+from typing import BinaryIO, NamedTuple
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
@@ -34,28 +38,67 @@ _MAX_ROWS, _MAX_COLUMNS = 2**31, 16_384
 _SECONDS_PER_DAY = 86_400
 
 
-def read_rows(content: bytes, tabs: slice = slice(None)) -> Iterator[tuple[int, int, list[Value]]]:
+class Directory(NamedTuple):
+    """The byte ranges of a workbook that each of its `tabs` needs, and that they all need."""
+
+    tabs: list[range]
+    common: list[range]
+
+
+def read_rows(
+    file: bytes | BinaryIO, tabs: Iterable[int] | None = None
+) -> Iterator[tuple[int, int, list[Value]]]:
     """Yield `(sheet_no, row_no, values)` for each row of the chosen tabs that holds anything.
 
     A row reaches to its last value or error. Errors and empty cells are `None`.
     """
-    with zipfile.ZipFile(io.BytesIO(content)) as archive:
+    with zipfile.ZipFile(io.BytesIO(file) if isinstance(file, bytes) else file) as archive:
         book = _Workbook(archive)
-        for sheet_no, member in list(enumerate(book.tabs))[tabs]:
-            for row_no, values in book.rows(member):
+        for sheet_no in range(len(book.tabs)) if tabs is None else tabs:
+            for row_no, values in book.rows(book.tabs[sheet_no]):
                 yield sheet_no, row_no, values
 
 
+def read_directory(file: BinaryIO) -> Directory:
+    """Find where the tabs lie, without reading any of them or their shared strings."""
+    n_bytes = file.seek(0, io.SEEK_END)
+    with zipfile.ZipFile(file) as archive:
+        book = _Workbook(archive)
+        members = sorted(archive.infolist(), key=lambda member: member.header_offset)
+    borders = pairwise([*[member.header_offset for member in members], n_bytes])
+    places = {member.filename: range(*ends) for member, ends in zip(members, borders)}
+    member_list = range(members[-1].header_offset + members[-1].compress_size, n_bytes)
+    common = [places[name] for name in book.common_members if name in places]
+    return Directory([places[name] for name in book.tabs], [*common, member_list])
+
+
+class _Strings:
+    """A table of strings in one buffer, which takes a fraction of the memory of a list."""
+
+    def __init__(self, texts: Iterable[str]):
+        self._buffer, self._borders = bytearray(), array("q", [0])
+        for text in texts:
+            self._buffer += text.encode()
+            self._borders.append(len(self._buffer))
+
+    def __getitem__(self, number: int) -> str:
+        if not 0 <= number < len(self._borders) - 1:
+            raise IndexError(f"no shared string {number}")
+        return self._buffer[self._borders[number] : self._borders[number + 1]].decode()
+
+
 class _Workbook:
     def __init__(self, archive: zipfile.ZipFile):
-        self.archive = archive
+        self.archive, self.members = archive, set(archive.namelist())
         main = dict(self._links("").values()).get("officeDocument", "xl/workbook.xml")
         book = self._parse(main)
         self.ns = book.tag.removesuffix("workbook")
         if self.ns == book.tag:
             raise ValueError("the archive holds no workbook")
         links = self._links(main)
-        parts = _USUAL_PARTS | dict(links.values())
+        linked = dict(links.values())
+        self.parts = {kind: linked.get(kind, usual) for kind, usual in _USUAL_PARTS.items()}
+        self.common_members = [_links_member(""), main, _links_member(main), *self.parts.values()]
         self.tabs = [
             links[value][1]
             for tab in book.iterfind("{*}sheets/{*}sheet")
@@ -64,28 +107,40 @@ class _Workbook:
         ]
         options = book.iterfind("{*}workbookPr")
         self.from_1904 = any(option.get("date1904") in ("1", "true") for option in options)
-        self.strings = [self._text(item) for item in self._parse(parts["sharedStrings"])]
-        self.date_styles = _date_styles(self._parse(parts["styles"]))
+
+    @cached_property
+    def strings(self) -> _Strings:
+        member = self.parts["sharedStrings"]
+        items = self._stream(member, "si") if member in self.members else ()
+        return _Strings(map(self._text, items))
+
+    @cached_property
+    def date_styles(self) -> set[str]:
+        return _date_styles(self._parse(self.parts["styles"]))
 
     def rows(self, member: str) -> Iterator[tuple[int, list[Value]]]:
-        row_tag, cell_tag = self.ns + "row", self.ns + "c"
-        row_no = -1
+        cell_tag, row_no = self.ns + "c", -1
+        for row in self._stream(member, "row"):
+            row_no = int(row.get("r", row_no + 2)) - 1
+            if not 0 <= row_no < _MAX_ROWS:
+                raise ValueError(f"impossible row number {row_no + 1}")
+            found, col_no = {}, -1
+            for cell in row.findall(cell_tag):
+                address = cell.get("r")
+                col_no = _column_number(address) if address else col_no + 1
+                if (value := self._value(cell)) != "":
+                    found[col_no] = value
+            if found:
+                yield row_no, [found.get(i) for i in range(max(found) + 1)]
+
+    def _stream(self, member: str, name: str) -> Iterator[Element]:
+        """A member's elements of one name, each emptied as soon as the next one is wanted."""
+        tag = self.ns + name
         with self.archive.open(member) as stream:
-            for _, row in ElementTree.iterparse(stream):
-                if row.tag != row_tag:
-                    continue
-                row_no = int(row.get("r", row_no + 2)) - 1
-                if not 0 <= row_no < _MAX_ROWS:
-                    raise ValueError(f"impossible row number {row_no + 1}")
-                found, col_no = {}, -1
-                for cell in row.findall(cell_tag):
-                    address = cell.get("r")
-                    col_no = _column_number(address) if address else col_no + 1
-                    if (value := self._value(cell)) != "":
-                        found[col_no] = value
-                row.clear()
-                if found:
-                    yield row_no, [found.get(i) for i in range(max(found) + 1)]
+            for _, element in ElementTree.iterparse(stream):
+                if element.tag == tag:
+                    yield element
+                    element.clear()
 
     def _value(self, cell: Element) -> Value:
         """The cell's value or stored formula result: `None` for an error, `""` if it is empty."""
@@ -122,21 +177,26 @@ class _Workbook:
 
     def _links(self, member: str) -> dict[str, tuple[str, str]]:
         """The kind and name of each archive member that `member` points to, by link id."""
-        folder, name = posixpath.split(member)
+        folder = posixpath.dirname(member)
         return {
             link.attrib["Id"]: (
                 posixpath.basename(link.attrib["Type"]),
                 posixpath.normpath(posixpath.join(folder, link.attrib["Target"])).lstrip("/"),
             )
-            for link in self._parse(posixpath.join(folder, "_rels", name + ".rels"))
+            for link in self._parse(_links_member(member))
         }
 
     def _parse(self, member: str) -> Element:
-        if member not in self.archive.namelist():
+        if member not in self.members:
             return Element("absent")
         return ElementTree.fromstring(self.archive.read(member))
 
 
+def _links_member(member: str) -> str:
+    folder, name = posixpath.split(member)
+    return posixpath.join(folder, "_rels", name + ".rels")
+
+
 def _date_styles(styles: Element) -> set[str]:
     """The numbers, as cells write them, of the styles that show a date or time."""
     shows_date = dict.fromkeys(_DATE_FORMAT_IDS, True)

@@ -1,15 +1,22 @@
+import tracemalloc
 from collections import Counter
+from random import Random
 
+import pyarrow as pa
 import pytest
+from pyarrow import fs
 
 from panelspark.operators.routing import route_files
 from panelspark.queries import ingest, steps
 from panelspark.queries.sql import FOLDER, load_sql
+from panelspark.sources.listing import FOLDERS_PER_TURN, walk
+from panelspark.sources.ranges import StorageError, open_ranged
 from panelspark.sources.tables import read_table
-from panelspark.sources.workbooks import read_sheets, scan_workbooks
+from panelspark.sources.workbooks import plan_shares, read_sheets, scan_workbooks
+from panelspark.sources.xlsx import read_directory, read_rows
 from tests.support.compare import assert_matches_sql, assert_same_rows, run_sql, tuples
 from tests.support.tables import frame
-from tests.support.workbooks import decode_sample_workbooks, workbook_from_xml, write_tree
+from tests.support.workbooks import decode_sample_workbooks, workbook, workbook_from_xml, write_tree
 
 CELLS = f"SELECT * EXCLUDE cell, cell.* FROM ({load_sql('sheet_cells', FOLDER / 'shared')})"
 LOADER = load_sql("loader", FOLDER / "shared")
@@ -34,6 +41,105 @@ def test_the_folders_of_a_level_are_listed_by_several_tasks(spark, tmp_path):
     assert len(tasks) == 100 and max(Counter(tasks).values()) <= 50
 
 
+def test_a_flat_folder_is_streamed_and_dealt_over_all_tasks(spark, tmp_path):
+    for number in range(5000):
+        (tmp_path / f"stock.{number}.xlsx").write_bytes(b"x" * (number % 3))
+
+    tracemalloc.start()
+    n_files = sum(1 for _ in walk(fs.LocalFileSystem(), str(tmp_path), ""))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert n_files == 5000 and peak < 20_000
+
+    listed = scan_workbooks(spark, str(tmp_path))
+    tasks, sizes = zip(*tuples(listed.selectExpr("spark_partition_id()", "n_bytes")))
+    assert max(Counter(tasks).values()) < 1500 and Counter(sizes) == {0: 1667, 1: 1667, 2: 1666}
+
+
+def test_a_walk_of_any_store_hands_on_the_folders_it_has_no_room_for(tmp_path):
+    write_tree(tmp_path / "in", {f"{number}/a.xlsx": b"xy" for number in range(40)})
+    store = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem())
+    kinds = Counter((entry.is_folder, entry.n_bytes) for entry in walk(store, "in", ""))
+    assert kinds == {(False, 2): FOLDERS_PER_TURN, (True, None): 40 - FOLDERS_PER_TURN}
+
+
+def noisy_sheet(seed: int) -> list[list]:
+    """About 50 KB even when compressed."""
+    random = Random(seed)
+    return [[random.randbytes(200).hex(), random.random()] for _ in range(200)]
+
+
+class CountingStore:
+    """Serves one file, and counts the bytes that are asked for."""
+
+    def __init__(self, content: bytes, fails_after: float = float("inf")):
+        self.content, self.fails_after, self.n_fetched = content, fails_after, 0
+
+    def open_input_file(self, path: str) -> pa.BufferReader:
+        store = self
+
+        class File(pa.BufferReader):
+            def read_at(self, length: int, offset: int) -> bytes:
+                store.n_fetched += length
+                if store.n_fetched > store.fails_after:
+                    raise OSError("connection lost")
+                return super().read_at(length, offset)
+
+        return File(self.content)
+
+
+def test_only_the_members_of_the_wanted_tabs_are_fetched():
+    store = CountingStore(workbook([noisy_sheet(seed) for seed in range(10)]))
+    with open_ranged(store, "a.xlsx") as file:
+        directory = read_directory(file)
+    n_planning, store.n_fetched = store.n_fetched, 0
+    with open_ranged(store, "a.xlsx") as file:
+        rows = list(read_rows(file, [3]))
+
+    assert rows == [(3, *row) for row in enumerate(noisy_sheet(3))]
+    assert n_planning < len(store.content) / 30
+    assert len(directory.tabs[3]) < store.n_fetched < 1.7 * len(directory.tabs[3])
+
+
+def test_a_failing_store_does_not_make_a_file_unreadable():
+    store = CountingStore(workbook([noisy_sheet(0)]), fails_after=30_000)
+    with open_ranged(store, "a.xlsx") as file, pytest.raises(StorageError):
+        list(read_rows(file))
+
+
+@pytest.mark.parametrize("inline", [False, True], ids=["listed", "inline"])
+def test_large_files_are_shared_by_their_sheets(spark, tmp_path, inline):
+    padding = f"<!--{Random(0).randbytes(9000).hex()}-->"
+    shared = workbook_from_xml(
+        [f'<row><c t="s"><v>{number}</v></c></row>{padding}' for number in (0, 1)],
+        strings="<si><t>一</t></si><si><t>two</t></si>",
+    )
+    files = {
+        "one.xlsx": workbook([noisy_sheet(0)]),
+        "many.xlsx": workbook([noisy_sheet(1), [[1]], [["a"]], noisy_sheet(2), noisy_sheet(3)]),
+        "strings.xlsx": shared,
+    }
+    expected = [(path, *row[:2], len(row[2])) for path in files for row in read_rows(files[path])]
+    # This one is cut off on purpose.
+    files["cut.xlsx"] = files["one.xlsx"][:-100]
+    table = frame(spark, "workbooks", [{"path": p, "content": c} for p, c in files.items()])
+    source = table if inline else scan_workbooks(spark, write_tree(tmp_path, files))
+
+    shares = plan_shares(source, bytes_per_task=5000).collect()
+    assert sorted((share.path, share.tabs) for share in shares if not share.error) == [
+        *[("many.xlsx", tabs) for tabs in ([0], [1, 2, 3], [4])],
+        ("one.xlsx", [0]),
+        *[("strings.xlsx", tabs) for tabs in ([0], [1])],
+    ]
+    n_sent = sum(len(piece) for share in shares for piece in (share.pieces or {}).values())
+    assert n_sent < sum(map(len, files.values()))
+
+    decoded = read_sheets(source, bytes_per_task=5000)
+    assert tuples(decoded.unreadable(), ["path"]) == [("cut.xlsx",)]
+    assert_same_rows(decoded.rows.selectExpr("* except (cells)", "size(cells)"), expected)
+    assert_same_rows(decoded.cells(), tuples(read_sheets(table).cells()))
+
+
 def test_routing_goes_by_the_first_matching_prefix_of_the_base_name(spark):
     expected = [
         ("stock.avg_value.2021.xlsx", "routed", "stock_tagged"),
