@@ -1,68 +1,103 @@
-"""Approximate nearest neighbours by cosine, improved in steps until they are measured to be good.
+"""Nearest neighbours by cosine, with a measured recall or exactly.
 
-A vector looks for peers only within small blocks, of two kinds. Some are cut from an order by
-random hyperplane signs, which tells vectors apart the more finely the more there are. Others unite
-the neighbourhoods found so far, so that a peer's peers become peers (Dong, Charikar and Li, 2011).
-The true peers of a few probe vectors, found by a scan of all rows, show when to stop.
+The exact search compares every block of vectors with every other. The approximate one lets a vector
+look for peers only within a few small blocks, of two kinds. Some are cut from an order by random
+hyperplane signs, which tells vectors apart the more finely the more there are. Others unite the
+neighbourhoods found so far, so that a peer's peers become peers (Dong, Charikar and Li, 2011). The
+true peers of some probe vectors, found by a scan of all rows, show when to stop.
 """
 
 import logging
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import partial
-from math import ceil, isqrt
+from math import ceil, isqrt, sqrt
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelspark.operators.joins import Lookup, join_lookup, spread
+from panelspark.operators.joins import Lookup, every_salt, join_lookup, salt, spread
 from panelspark.operators.ranking import number_rows, top_rows
+from panelspark.session import task_count
 from panelspark.workspace import materialize, materialize_table
 
 log = logging.getLogger(__name__)
 
 ORDERS_PER_STEP = 4
 SIGNS_PER_ORDER = 62
-PROBES = 256
-MAX_STEPS = 200
+PROBES = 1024
+# The probes' recall must exceed the wanted one by this many standard errors.
+SAFETY_MARGIN = 3
+VECTORS_PER_TILE = 16_384
+PAIRS_AT_ONCE = 1 << 22
 
 _PEERS = "id string, peer_id string, similarity double"
+_DIGITS = 12
 
 
 def nearest_by_cosine(
-    entries: DataFrame, k: int, block_size: int = 512, tolerance: float = 0.005
+    entries: DataFrame, k: int, block_size: int = 512, recall: float = 0.9
 ) -> DataFrame:
     """For every `id`, about its `k` most similar others: `place`, `peer_id`, exact `similarity`.
 
     `entries` holds the non-zero entries of sparse vectors: a string `id`, an integer `dimension`
-    out of a bounded range, and a `value`. The search ends when the probes' peers are on average
-    at most `tolerance` less similar than their true ones.
+    out of a bounded range, and a `value`. Ids break ties. The search goes on until at least the
+    share `recall` of the true peers is measured to be found. Vectors without much structure can
+    make that dearer than the exact search, which then takes over; a `recall` of 1 asks for it.
     """
     if block_size < 2 * (k + 1):
         raise ValueError("a block must have room for twice the wanted peers")
+    if not 0 < recall <= 1:
+        raise ValueError("recall must be above 0 and at most 1")
     gathered = F.sort_array(F.collect_list(F.struct("dimension", "value"))).alias("entries")
     vectors = Lookup.of(
         entries.groupBy("id").agg(gathered).select("id", "entries.dimension", "entries.value")
     )
     n_vectors = vectors.table.count()
-    n_blocks = ceil(n_vectors / max(min(block_size, 4 * isqrt(n_vectors)), 2 * (k + 1)))
-    probes = vectors.table.orderBy(F.xxhash64("id"), "id").limit(PROBES).toArrow()
+    peers = _search_in_steps(vectors, n_vectors, k, block_size, recall) if recall < 1 else None
+    if peers is None:
+        log.info("comparing all %d vectors exactly", n_vectors)
+        peers = _search_all_tiles(vectors.table, n_vectors, k)
+    return peers.select("id", "place", "peer_id", "similarity")
+
+
+class _Probes:
+    """A fixed sample of the vectors, with how similar the last true peer of each is."""
+
+    def __init__(self, vectors: DataFrame, k: int):
+        sample = vectors.orderBy(F.xxhash64("id"), "id").limit(PROBES).toArrow()
+
+        def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield from _best_peers(sample, pa.table(batch), k).to_batches()
+
+        true_peers = _keep_best(vectors.mapInArrow(scan, _PEERS), k)
+        self._k, self._bars = k, dict(true_peers.groupBy("id").min("similarity").collect())
 
-    def probed_mean(peers: DataFrame) -> float:
-        of_probes = peers.where(F.col("id").isin(probes["id"].to_pylist()))
-        return of_probes.agg(F.avg("similarity")).first()[0] or 0.0
+    def assured_recall(self, peers: DataFrame) -> float:
+        """A lower confidence bound on the recall. A peer that ties with a true one is as good."""
+        found = peers.where(F.col("id").isin(*self._bars)).select("id", "similarity").collect()
+        slack = 10 ** (1 - _DIGITS)
+        hits = Counter(own for own, similarity in found if similarity >= self._bars[own] - slack)
+        recalls = np.array([hits[own] for own in self._bars]) / self._k
+        return recalls.mean() - SAFETY_MARGIN * recalls.std() / sqrt(len(recalls))
 
-    def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from _best_peers(probes, pa.table(batch), k).to_batches()
+
+def _search_in_steps(
+    vectors: Lookup, n_vectors: int, k: int, block_size: int, recall: float
+) -> DataFrame | None:
+    """Peers of the wanted recall, or None if that takes as many comparisons as there are pairs."""
+    block_size = max(min(block_size, 4 * isqrt(n_vectors)), 2 * (k + 1))
+    n_blocks, met_per_step = ceil(n_vectors / block_size), (ORDERS_PER_STEP + 1) * block_size
 
     def search(block: pa.Table) -> pa.Table:
         return _best_peers(block, block, k)
 
-    goal = probed_mean(_keep_best(vectors.table.mapInArrow(scan, _PEERS), k))
-    peers = None
-    for step in range(MAX_STEPS):
+    peers = probes = None
+    for step in range(n_vectors // met_per_step):
         members = _ordered_blocks(vectors.table, n_vectors, n_blocks, step)
         if peers is not None:
             members = members.union(_neighbourhood_blocks(peers, k, n_blocks, step))
@@ -70,11 +105,28 @@ def nearest_by_cosine(
         found = blocks.groupBy("block").applyInArrow(search, _PEERS)
         offered = found if peers is None else found.union(peers.drop("place"))
         peers = materialize_table(_keep_best(offered, k))
-        if (loss := goal - probed_mean(peers)) <= tolerance:
-            break
-    else:
-        log.warning("after %d steps, the peers still miss the best by %.3f", MAX_STEPS, loss)
-    return peers.select("id", "place", "peer_id", "similarity")
+        probes = probes or _Probes(vectors.table, k)
+        assured = probes.assured_recall(peers)
+        log.info("recall after step %d: at least %.3f", step + 1, assured)
+        if assured >= recall:
+            return peers
+    return None
+
+
+def _search_all_tiles(vectors: DataFrame, n_vectors: int, k: int) -> DataFrame:
+    """The true peers. A tile holds one block of vectors that ask, and one that is searched."""
+    n_tasks = task_count(vectors.sparkSession)
+    n_blocks = F.lit(max(ceil(n_vectors / VECTORS_PER_TILE), isqrt(n_tasks))).cast("long")
+    dealt = vectors.withColumn("own", salt(["id"], n_blocks))
+    copies = dealt.withColumn("other", every_salt(n_blocks)).selectExpr(
+        *vectors.columns, "stack(2, own, other, true, other, own, false) as (row, column, asks)"
+    )
+
+    def search(tile: pa.Table) -> pa.Table:
+        return _best_peers(tile.filter(tile["asks"]), tile.filter(pc.invert(tile["asks"])), k)
+
+    found = spread(copies, "row", "column").groupBy("row", "column").applyInArrow(search, _PEERS)
+    return top_rows(found, ["id"], [F.desc("similarity"), "peer_id"], k)
 
 
 def _keep_best(offered: DataFrame, k: int) -> DataFrame:
@@ -114,13 +166,24 @@ def _best_peers(own: pa.Table, others: pa.Table, k: int) -> pa.Table:
     others = others.sort_by("id")
     (own_dimensions, own_rows), (dimensions, rows) = _unit_rows(own), _unit_rows(others)
     _, ours, theirs = np.intersect1d(own_dimensions, dimensions, return_indices=True)
-    # Rounding makes equal vectors tie exactly, so that their ids decide.
-    similarity = np.round(own_rows[:, ours] @ rows[:, theirs].T, 12)
-    best = np.argsort(-similarity, axis=1, kind="stable")[:, : k + 1]
-    row, peer = np.repeat(np.arange(len(own)), best.shape[1]), best.ravel()
-    pairs = [own["id"].take(row), others["id"].take(peer), similarity[row, peer]]
-    is_other = np.array(pairs[0]) != np.array(pairs[1])
-    return pa.table(pairs, ["id", "peer_id", "similarity"]).filter(is_other)
+    own_rows, columns = own_rows[:, ours], rows[:, theirs].T
+    found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
+    at_once = max(1, PAIRS_AT_ONCE // max(len(others), 1))
+    for start in range(0, len(own) if len(others) else 0, at_once):
+        # Rounding makes equal vectors tie exactly, so that their ids decide.
+        similarity = np.round(own_rows[start : start + at_once] @ columns, _DIGITS)
+        row, peer = np.nonzero(_greatest(similarity, min(k + 1, len(others))))
+        found.append((start + row, peer, similarity[row, peer]))
+    row, peer, similarity = map(np.concatenate, zip(*found))
+    pairs = {"id": own["id"].take(row), "peer_id": others["id"].take(peer)}
+    return pa.table(pairs | {"similarity": similarity}).filter(pc.not_equal(*pairs.values()))
+
+
+def _greatest(values: np.ndarray, n: int) -> np.ndarray:
+    """A mask of the `n` greatest values in each row, the first ones of those that tie."""
+    bar = np.partition(values, -n, axis=1)[:, [-n]]
+    above, level = values > bar, values == bar
+    return above | (level & (level.cumsum(axis=1) <= n - above.sum(axis=1, keepdims=True)))
 
 
 def _unit_rows(vectors: pa.Table) -> tuple[list[int], np.ndarray]:

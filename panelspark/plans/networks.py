@@ -87,8 +87,11 @@ def holdings_network_rank(
     )
 
 
-def approx_correlated_stocks(stock_obs: DataFrame, k: int = 5) -> DataFrame:
-    """For every stock, about the `k` others whose daily returns are most like its own."""
+def approx_correlated_stocks(stock_obs: DataFrame, k: int = 5, recall: float = 0.9) -> DataFrame:
+    """For every stock, about the `k` others whose daily returns are most like its own.
+
+    At least the share `recall` of the true peers is found; 1 gives exactly those.
+    """
     prices = staged.positive_readings(stock_obs, "stock_id", ["close"])
     returns = prices.select(
         F.col("stock_id").alias("id"),
@@ -96,7 +99,7 @@ def approx_correlated_stocks(stock_obs: DataFrame, k: int = 5) -> DataFrame:
         log_return().alias("value"),
     )
     moves = returns.where((F.col("value") != 0) & (F.abs("value") <= MAX_DAILY_LOG_RETURN))
-    return nearest_by_cosine(moves, k).withColumnRenamed("id", "stock_id")
+    return nearest_by_cosine(moves, k, recall=recall).withColumnRenamed("id", "stock_id")
 
 
 def _fund_lists(holding_rows: DataFrame, rules: ExportRules) -> DataFrame:

@@ -111,7 +111,35 @@ def sparse(spark, vectors):
     return spark.createDataFrame(pa.table(entries))
 
 
-def test_small_peer_groups_are_found_among_many_vectors(spark):
+def true_peers(vectors: np.ndarray, k: int) -> set[tuple[int, int]]:
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    parts = np.array_split(units, 1 + len(units) // 500)
+    best = np.vstack([np.argpartition(-(some @ units.T), k)[:, : k + 1] for some in parts])
+    return {(own, peer) for own, peers in enumerate(best.tolist()) for peer in peers if peer != own}
+
+
+def found_peers(peers) -> set[tuple[int, int]]:
+    return {(int(own[1:]), int(peer[1:])) for own, peer in tuples(peers, ["id", "peer_id"])}
+
+
+def test_recall_holds_where_peers_hardly_stand_out(spark):
+    random = np.random.default_rng(6)
+    market, sectors = random.normal(size=120), random.normal(size=(10, 120))
+    vectors = market + sectors[random.integers(10, size=12_000)] + random.normal(size=(12_000, 120))
+    found = found_peers(nearest_by_cosine(sparse(spark, vectors), k=5))
+    assert len(found) == 60_000 and len(found & true_peers(vectors, 5)) >= 0.9 * 60_000
+
+
+def test_the_exact_search_finds_every_true_peer(spark, monkeypatch):
+    monkeypatch.setattr("panelspark.operators.neighbours.VECTORS_PER_TILE", 100)
+    random = np.random.default_rng(7)
+    vectors = random.normal(size=(700, 40)) * (random.random((700, 40)) > 0.5)
+    found = nearest_by_cosine(sparse(spark, vectors), k=5, recall=1)
+    assert found_peers(found) == true_peers(vectors, 5)
+
+
+def test_small_peer_groups_are_found_among_many_vectors(spark, caplog):
+    caplog.set_level("INFO", "panelspark")
     random = np.random.default_rng(4)
     vectors = np.repeat(random.normal(size=(3000, 120)), 6, axis=0)
     vectors += random.normal(size=vectors.shape) * 0.7
@@ -123,6 +151,7 @@ def test_small_peer_groups_are_found_among_many_vectors(spark):
 
     assert len(found) == 5 * len(units)
     assert np.mean(found["similarity"]) > true_mean - 0.02
+    assert "recall after step" in caplog.text and "exactly" not in caplog.text
 
 
 def test_blocked_neighbours_are_nearly_the_true_ones(spark):
