@@ -2,8 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelspark.plans import funds, holdings, models, networks
+from panelspark.plans import (
+    aggregates,
+    funds,
+    holdings,
+    models,
+    networks,
+    next_holdings,
+    portfolios,
+)
 from panelspark.sources.tables import read_table, read_tables
+from panelspark.workspace import new_folder
 
 
 def reconcile_fund_returns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,3 +81,38 @@ def fund_clone_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def holdings_network_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """How central each fund and stock is in every quarter's network of holdings."""
     return networks.holdings_network_rank(read_table(spark, data_dir, "holding_rows"))
+
+
+def holdings_value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each portfolio's value at risk over a year of daily moves, tested on the next quarter."""
+    tables = read_tables(spark, data_dir, "holding_rows", "stock_obs")
+    return portfolios.holdings_value_at_risk(**tables)
+
+
+def backtest_copied_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily value of 100 that copy a fund's stocks whenever a new report has arrived."""
+    tables = read_tables(spark, data_dir, "holding_rows", "stock_obs")
+    return portfolios.backtest_copied_portfolios(**tables)
+
+
+def attribute_fund_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each fund's quarterly return as market, choice of sectors and of stocks, and the rest."""
+    names = ("holding_rows", "stock_obs", "fund_obs", "tagged_cells")
+    return portfolios.attribute_fund_returns(**read_tables(spark, data_dir, *names))
+
+
+def fund_look_through_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stock indicator as a weighted mean over each fund's holdings, quarter by quarter."""
+    tables = read_tables(spark, data_dir, "holding_rows", "stock_obs")
+    return portfolios.fund_look_through_panel(**tables)
+
+
+def fund_asset_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each quarter's change in fund assets as market gain and net flows, with subtotals."""
+    return aggregates.fund_asset_flows(**read_tables(spark, data_dir, "fund_obs", "tagged_cells"))
+
+
+def predict_next_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten stocks that each fund is likeliest to add next. Reports the hits per quarter."""
+    holding_rows = read_table(spark, data_dir, "holding_rows")
+    return next_holdings.predict_next_holdings(holding_rows, new_folder(spark, "hits")).predictions

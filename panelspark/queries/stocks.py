@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelspark.plans import indicators, models, networks, stocks
+from panelspark.plans import aggregates, indicators, models, networks, stocks
 from panelspark.sources.tables import read_table, read_tables
 from panelspark.workspace import new_folder
 
@@ -31,6 +31,12 @@ def valuation_quintile_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return stocks.valuation_quintile_returns(read_table(spark, data_dir, "stock_obs"))
 
 
+def build_sector_indices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily price indices of every sector and of the market, weighted by market value."""
+    tables = read_tables(spark, data_dir, "stock_obs", "tagged_cells")
+    return aggregates.build_sector_indices(**tables)
+
+
 def indicator_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson and Spearman correlations of every two stock indicators."""
     return indicators.indicator_correlations(read_table(spark, data_dir, "stock_obs"))
