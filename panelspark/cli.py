@@ -11,6 +11,7 @@ from panelspark.operators.resample import align_dataset
 from panelspark.plans.build import DEFAULT_INPUT_FOLDER, build_dataset, load_as
 from panelspark.plans.incremental import FILES_PER_STEP, ResumableBuild
 from panelspark.plans.loading import FaultyExportsError, load_workbooks
+from panelspark.plans.recovery import recover_misnamed_exports
 from panelspark.session import get_session
 from panelspark.sources import snapshots
 from panelspark.sources.workbooks import scan_workbooks
@@ -47,6 +48,11 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     _summarize(loaded.snapshot)
 
 
+def _recover(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Load the files that a build skips for their names, each with the loader that fits it."""
+    _summarize(recover_misnamed_exports(scan_workbooks(spark, options.input)).save(options.output))
+
+
 def _resume(spark: SparkSession, options: argparse.Namespace) -> None:
     """Build in recorded steps, or carry on where such a build stopped."""
     build = ResumableBuild(scan_workbooks(spark, options.input), options.output)
@@ -103,6 +109,8 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--output", required=True)
     load.add_argument("--strict", action="store_true", help="save nothing if a file is faulty")
 
+    command("recover", _recover).add_argument("--output", required=True)
+
     resume = command("resume", _resume)
     resume.add_argument("--output", required=True)
     resume.add_argument("--files-per-step", type=int, default=FILES_PER_STEP)

@@ -11,9 +11,14 @@ from panelspark.layouts import DEFAULT_RULES, ExportRules
 WORKBOOK_SUFFIX = ".xlsx"
 
 
+def is_hidden(path: Column) -> Column:
+    """True if the file's name, or that of a folder above it, starts with a dot."""
+    return path.startswith(".") | path.contains("/.")
+
+
 def is_export(path: Column) -> Column:
     """True for a workbook that is not hidden and lies in no hidden folder."""
-    return path.endswith(WORKBOOK_SUFFIX) & ~path.startswith(".") & ~path.contains("/.")
+    return path.endswith(WORKBOOK_SUFFIX) & ~is_hidden(path)
 
 
 def route_files(files: DataFrame, rules: ExportRules = DEFAULT_RULES) -> DataFrame:

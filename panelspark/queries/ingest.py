@@ -11,7 +11,7 @@ from panelspark.operators.checks import check_layout
 from panelspark.operators.headers import describe_sheets, header_catalog
 from panelspark.operators.resample import align_dataset
 from panelspark.operators.routing import is_export, keep_routed
-from panelspark.plans import build, loading, models
+from panelspark.plans import build, loading, models, recovery
 from panelspark.plans.incremental import ResumableBuild
 from panelspark.sources.tables import read_table
 from panelspark.sources.workbooks import read_sheets
@@ -104,6 +104,13 @@ def predict_export_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.predict_export_layout(sheet_rows, new_folder(spark, "accuracy"))
 
 
+def recover_misnamed_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the skipped files hold under the loaders that fit. Saves it, and the unfit files."""
+    recovered = recovery.recover_misnamed_exports(read_table(spark, data_dir, "workbooks"))
+    recovered.save(new_folder(spark, "recovered"))
+    return recovered.cells.select("path", "loader", *CELL_KEY, *cell_fields(), "is_new")
+
+
 def _run_loader(spark: SparkSession, data_dir: str, loader: str, *keys: str) -> DataFrame:
     sheet_rows = read_table(spark, data_dir, "sheet_rows")
     cells = build.run_loader(sheet_rows, loader, new_folder(spark, loader)).cells

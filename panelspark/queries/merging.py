@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelspark.functions.cells import cell_fields
 from panelspark.grains import CELL_KEY, FUND_SERIES, STOCK_SERIES
-from panelspark.plans import consolidation, panels, provenance
+from panelspark.plans import consolidation, identities, panels, provenance, vendors
 from panelspark.sources.tables import STAGED_TABLES, read_table, read_tables
 from panelspark.workspace import new_folder, save_table
 
@@ -95,3 +95,16 @@ def value_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def security_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The securities that appear under several names, and the current name of each."""
     return provenance.security_name_history(**read_tables(spark, data_dir, "stock_obs", "fund_obs"))
+
+
+def merge_second_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All numbers with a second vendor's folded in. Saves them, and how its names translate."""
+    tables = read_tables(spark, data_dir, "stock_obs", "fund_obs", "tagged_cells", "vendor_cells")
+    return vendors.merge_second_vendor(tables, new_folder(spark, "two_vendors")).cells
+
+
+def stitch_security_histories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stock and fund series under one id per security. Saves them, and the mapping of ids."""
+    tables = read_tables(spark, data_dir, "stock_obs", "fund_obs")
+    folder = new_folder(spark, "stitched")
+    return identities.stitch_security_histories(**tables, output_folder=folder)

@@ -9,16 +9,18 @@ _ROW = "path string, sheet_no int, row_no int"
 _CELL = f"{_ROW}, col_no int, exported_at timestamp_ntz"
 _STOCK = "stock_id string, stock_name string"
 _FUND = "fund_id string, fund_name string"
+_TAGGED = (
+    f"{_CELL}, entity_type string, entity_id string, entity_name string, heading string, "
+    f"cell {CELL_TYPE}"
+)
 
 SCHEMAS = {
     "workbooks": "path string, modified_at timestamp_ntz, content binary",
     "sheet_rows": f"{_ROW}, cells array<{CELL_TYPE}>",
     "stock_obs": f"{_CELL}, {_STOCK}, obs_date date, indicator string, num double",
     "fund_obs": f"{_CELL}, {_FUND}, obs_date date, indicator string, num double",
-    "tagged_cells": (
-        f"{_CELL}, entity_type string, entity_id string, entity_name string, heading string, "
-        f"cell {CELL_TYPE}"
-    ),
+    "tagged_cells": _TAGGED,
+    "vendor_cells": _TAGGED,
     "summary_cells": f"{_CELL}, {_FUND}, period_label string, indicator string, cell {CELL_TYPE}",
     "holding_rows": (
         f"{_ROW}, exported_at timestamp_ntz, {_FUND}, period_label string, {_STOCK}, "

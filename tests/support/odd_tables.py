@@ -5,7 +5,7 @@ from datetime import date, datetime, timedelta
 from pathlib import Path
 from random import Random
 
-from panelspark.grains import GRAINS
+from panelspark.grains import GRAINS, SOURCE_ORDER
 from tests.support.tables import Grid, cell, grid_rows, write_table
 from tests.support.workbooks import workbook
 
@@ -35,7 +35,7 @@ FILE_NAMES = {
 
 
 def write_odd_tables(folder: Path, seed: int = 0) -> str:
-    """Write all nine tables into a folder, and return the folder."""
+    """Write all ten tables into a folder, and return the folder."""
     for name, rows in _OddRows(seed).tables().items():
         write_table(folder, name, rows)
     return str(folder)
@@ -44,7 +44,7 @@ def write_odd_tables(folder: Path, seed: int = 0) -> str:
 class _OddRows(Random):
     def tables(self) -> dict[str, list[dict]]:
         files = dict(self.file(number) for number in range(160))
-        return {
+        tables = {
             "stock_obs": self.staged(5000, lambda: self.series_row("stock", STOCK_INDICATORS)),
             "fund_obs": self.staged(2500, lambda: self.series_row("fund", ["nav", "net_assets"])),
             "tagged_cells": self.staged(700, self.tagged_row),
@@ -61,6 +61,10 @@ class _OddRows(Random):
             ],
             "snapshot_cells": self.snapshot_cells(),
         }
+        by_priority = sorted(tables["stock_obs"], key=lambda row: [row[it] for it in SOURCE_ORDER])
+        winners = {(r["stock_id"], r["obs_date"], r["indicator"]): r for r in reversed(by_priority)}
+        known = list(winners.values())
+        return tables | {"vendor_cells": self.staged(1500, lambda: self.vendor_row(known))}
 
     def mostly(self, usual: list, odd: list, odds: float = 0.1) -> object:
         return self.choice(odd if self.random() < odds else usual)
@@ -110,6 +114,19 @@ class _OddRows(Random):
             "cell": cell(self.mostly(VALUES, NO_VALUES)),
         }
 
+    def vendor_row(self, known: list[dict]) -> dict:
+        """Mostly a known stock value, under one of two other names and in another unit."""
+        row, (prefix, unit) = self.choice(known), self.choice([("A", 1000), ("B", -0.5)])
+        if self.random() < 0.2 or row["num"] is None:
+            return self.tagged_row()
+        when = self.mostly([row["obs_date"]], [date(2025, 1, 1)])
+        return {
+            "entity_type": "stock",
+            "entity_id": row["stock_id"],
+            "heading": f"{prefix}_{row['indicator']} [d]{when}",
+            "cell": cell(self.mostly([row["num"] * unit], [0.0, 7.0], 0.12)),
+        }
+
     def summary_row(self) -> dict:
         indicator = self.mostly(["return", "同类排名"], [None, "nav"])
         usual = RANKS if indicator == "同类排名" else [self.number()]
