@@ -1,19 +1,29 @@
-"""A page as a tree of block elements, whose leaves are its blocks of visible text."""
+"""A page as a tree of block elements, whose leaves hold its blocks of visible text.
+
+Equal flow elements under one parent, such as an article's paragraphs, are folded into one part of
+the tree, so that articles of any length have the same few layouts.
+"""
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Sequence
 from html.parser import HTMLParser
-from typing import Self
+from typing import NamedTuple
+
+from panelspark.llm.furniture import COMMENTS, DECLARED, NAMED, UNMARKED, judge_markup
 
-TEXT = "#text"
+# The tags of leaves: plain text, and text that mostly lies in links.
+TEXT, LINK = "#text", "#link"
+LINK_SHARE = 0.7
 
 # HTML elements by their part in a page. Flow elements carry running text; containers lay it out.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 FLOW = HEADINGS | {
     TEXT,
+    LINK,
     *"address blockquote caption dd dl dt figcaption figure hgroup li ol p pre summary ul".split(),
 }
+LANDMARKS = ("article", "main")
 CONTAINERS = frozenset(
     """article aside center details dialog div fieldset footer form header main menu nav section
     table tbody td tfoot th thead tr""".split()
@@ -33,79 +43,95 @@ _IMPLIED_ENDS = {
     "th": ("td", "th"),
     "tr": ("td", "th", "tr"),
 }
-MAX_DEPTH = 64
 
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to convert a number of thousands of digits, which names no character anyway.
 _ENDLESS_REFERENCE = re.compile("&#[0-9]{100,};?")
-_NAME = re.compile("[A-Z]?[a-z]+|[A-Z]+")
-_NO_NAMES = frozenset()
-
-
-class Node:
-    """An element, with the words of its class, id and role as `names`, or a block of `text`.
-
-    `n_chars` and `link_chars` count the text in and below it. `id_names` come from the id alone.
-    """
-
-    def __init__(self, tag: str, parent: Self | None, names: tuple[str, ...] = (), text: str = ""):
-        self.tag, self.parent, self.names, self.text = tag, parent, names, text
-        self.id_names: frozenset[str] = _NO_NAMES
-        self.children: list[Self] = []
-        self.n_chars = self.link_chars = 0
-        if parent is not None:
-            parent.children.append(self)
-
-    def walk(self) -> Iterator[Self]:
-        """The node and all below it, in page order."""
-        pending = [self]
-        while pending:
-            node = pending.pop()
-            yield node
-            pending.extend(reversed(node.children))
-
-    def lineage(self) -> Iterator[Self]:
-        """The node and its ancestors, innermost first."""
-        node = self
-        while node is not None:
-            yield node
-            node = node.parent
-
-
-def parse_html(html: str) -> Node:
-    """The tree of any markup, however broken. Elements below `MAX_DEPTH` keep only their text."""
+
+
+class Part(NamedTuple):
+    """A node of the tree. Parts are numbered as they first appear, from the root at 0."""
+
+    parent: int
+    tag: str
+    mark: str = UNMARKED
+    names: str = ""
+
+    @property
+    def label(self) -> tuple[str, str, str]:
+        """All that the part's own markup says."""
+        return self[1:]
+
+
+class Page(NamedTuple):
+    """A page's tree, and its blocks in page order: the leaf that each lies in, and its text."""
+
+    title: str
+    parts: list[Part]
+    leaves: list[int]
+    texts: list[str]
+
+
+def parse_html(html: str) -> Page:
+    """Parse any markup, however broken or deep. Inline text that is named as furniture is cut."""
     builder = _TreeBuilder()
     builder.feed(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
     builder.close()
     builder.end_block()
-    return builder.root
+    return Page(builder.title, builder.parts, builder.leaves, builder.texts)
+
+
+def write_layout(parts: Sequence[Part]) -> str:
+    """A tree as text, with a line for each part."""
+    return "\n".join([f"{parent} {tag} {mark} {names}" for parent, tag, mark, names in parts])
+
+
+def read_layout(layout: str) -> list[Part]:
+    """The tree that `write_layout` was given."""
+    lines = (line.split(" ", 3) for line in layout.split("\n"))
+    return [Part(int(parent), *label) for parent, *label in lines]
+
+
+class _Open(NamedTuple):
+    """An open tag, the part that takes its text if that is shown, and its containers so far."""
+
+    tag: str
+    part: int | None
+    n_containers: dict[Part, int]
+
+
+class _Muted(NamedTuple):
+    """An open inline element that is named as furniture, inside `level` open blocks."""
+
+    tag: str
+    mark: str
+    level: int
+    n_open: int = 1
 
 
 class _TreeBuilder(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.root = Node("body", None)
-        # Open tags, each with the node that takes its text, or None if that text is not shown.
-        self._open: list[tuple[str, Node | None]] = [("", self.root)]
-        self._n_open = Counter()
-        self._pieces, self._link_chars, self._in_link = [], 0, False
+        self.title, self.parts, self.leaves, self.texts = "", [Part(0, "body")], [], []
+        self._numbers: dict[tuple[Part, int], int] = {}
+        self._open, self._n_open, self._muted = [_Open("", 0, {})], Counter(), None
+        self._pieces, self._link_chars, self._in_link, self._text_parent = [], 0, False, 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         is_block = tag in FLOW or tag in CONTAINERS
         while is_block and self._is_ended_by(tag):
-            self.handle_endtag(self._open[-1][0])
-        node, values = self._open[-1][1], dict(attrs)
+            self.handle_endtag(self._open[-1].tag)
+        is_shown, values = self._open[-1].part is not None, dict(attrs)
         if tag in VOID:
-            if node and tag in ("br", "hr"):
+            if is_shown and tag in ("br", "hr"):
                 self.end_block()
-        elif node is None or tag in UNSEEN or (values and _is_hidden(tag, values)):
+        elif not is_shown or tag in UNSEEN or (values and _is_hidden(tag, values)):
             self._push(tag, None)
         elif is_block:
             self.end_block()
-            too_deep = len(self._open) >= MAX_DEPTH
-            self._push(tag, node if too_deep else _element(tag, node, values))
-        elif tag == "a":
-            self._in_link = "href" in values
+            self._push(tag, self._element(tag, values))
+        else:
+            self._start_inline(tag, values)
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a" or tag in FLOW:
@@ -113,40 +139,78 @@ class _TreeBuilder(HTMLParser):
         if self._n_open[tag]:
             while self._pop() != tag:
                 pass
-        elif tag == "p" and self._open[-1][1]:
+        elif tag == "p" and self._open[-1].part is not None:
             self.end_block()
+        elif (muted := self._muted) and muted.tag == tag:
+            self._muted = muted._replace(n_open=muted.n_open - 1) if muted.n_open > 1 else None
 
     def handle_data(self, data: str) -> None:
-        if self._open[-1][1]:
+        tag, part, _ = self._open[-1]
+        if part is not None and not self._is_muted():
             self._pieces.append(data)
             self._link_chars += len(data.strip()) if self._in_link else 0
+            self._text_parent = part
+        elif tag == "title":
+            self.title = self.title or data
 
     def parse_marked_section(self, i: int, report: bool = True) -> int:
         """As in browsers, `<![...` opens a comment, whatever keyword follows."""
         return self.parse_bogus_comment(i, report)
 
     def end_block(self) -> None:
-        """Turn the text gathered so far into a leaf of the innermost visible element."""
+        """Turn the text gathered so far into a block of the element that it lies in."""
+        if not self._pieces:
+            return
         if text := " ".join("".join(self._pieces).split()):
-            parent = next(node for _, node in reversed(self._open) if node)
-            for node in Node(TEXT, parent, text=text).lineage():
-                node.n_chars += len(text)
-                node.link_chars += min(self._link_chars, len(text))
+            tag = LINK if self._link_chars > LINK_SHARE * len(text) else TEXT
+            self.leaves.append(self._number(Part(self._text_parent, tag)))
+            self.texts.append(text)
         self._pieces, self._link_chars = [], 0
 
+    def _element(self, tag: str, values: dict[str, str | None]) -> int:
+        # A heading's id is an anchor that repeats its words, whatever they are.
+        mark, names = _judge(tag, values, with_id=tag not in HEADINGS)
+        _, parent, n_containers = self._open[-1]
+        part = Part(parent, tag, self._muted.mark if self._is_muted() else mark, names)
+        if tag in FLOW:
+            return self._number(part)
+        n_containers[part] = n_containers.get(part, 0) + 1
+        return self._number(part, n_containers[part])
+
+    def _start_inline(self, tag: str, values: dict[str, str | None]) -> None:
+        if tag == "a":
+            self._in_link = "href" in values
+        if muted := self._muted:
+            self._muted = muted._replace(n_open=muted.n_open + (muted.tag == tag))
+        elif tag not in ("html", "body") and not self._n_open["pre"]:
+            mark, _ = _judge(tag, values, with_id=False)
+            if mark in (NAMED, COMMENTS, DECLARED):
+                self._muted = _Muted(tag, mark, len(self._open))
+
+    def _number(self, part: Part, ordinal: int = 0) -> int:
+        number = self._numbers.setdefault((part, ordinal), len(self.parts))
+        if number == len(self.parts):
+            self.parts.append(part)
+        return number
+
+    def _is_muted(self) -> bool:
+        return self._muted is not None and self._muted.level == len(self._open)
+
     def _is_ended_by(self, tag: str) -> bool:
-        innermost = self._open[-1][0]
+        innermost = self._open[-1].tag
         return innermost == "p" or innermost in HEADINGS or innermost in _IMPLIED_ENDS.get(tag, ())
 
-    def _push(self, tag: str, node: Node | None) -> None:
-        self._open.append((tag, node))
+    def _push(self, tag: str, part: int | None) -> None:
+        self._open.append(_Open(tag, part, {}))
         self._n_open[tag] += 1
 
     def _pop(self) -> str:
-        if self._open[-1][1]:
-            self.end_block()
-        tag, _ = self._open.pop()
+        if self._is_muted():
+            self._muted = None
+        tag, part, _ = self._open.pop()
         self._n_open[tag] -= 1
+        if part is not None:
+            self.end_block()
         return tag
 
 
@@ -155,13 +219,6 @@ def _is_hidden(tag: str, values: dict[str, str | None]) -> bool:
     return bool(hidden) and tag not in ("html", "body")
 
 
-def _element(tag: str, parent: Node, values: dict[str, str | None]) -> Node:
-    node = Node(tag, parent, _names(values))
-    if "id" in values:
-        node.id_names = frozenset(node.names).difference(_names(values | {"id": None}))
-    return node
-
-
-def _names(values: dict[str, str | None]) -> tuple[str, ...]:
-    given = " ".join(values.get(name) or "" for name in ("class", "id", "role"))
-    return tuple(name.lower() for name in _NAME.findall(given))
+def _judge(tag: str, values: dict[str, str | None], with_id: bool) -> tuple[str, str]:
+    identifier = values.get("id") if with_id else None
+    return judge_markup(tag, values.get("class") or "", identifier or "", values.get("role") or "")

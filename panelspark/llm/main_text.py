@@ -1,348 +1,217 @@
 """Extracting the main text of web pages by wrapper induction.
 
-Spark brings each host's pages together in cohorts of bounded size, so a large host is shared by
-many tasks and the pages are shuffled once. A cohort's trees are aligned to one template. Nodes
-whose text is constant across different articles are template, and the slot whose text varies most
-holds the content. Adverts and comments vary too, and a lone page has nothing to be compared with,
-so what the markup itself calls navigation, a notice or the like is never content. Many links or
-a word in an id only raise a doubt: inside the article, such a box stays unless it repeats.
+Every page is parsed once, where it lies. Each distinct tree of a host is aligned with the host's
+most usual one, which gives every node a slot. Spark then counts over the whole host how many
+different articles have each text, and how much text of their own they put into each slot. Those
+counts are the wrapper: constant nodes are template, and the slot that varies most is the content.
+
+Only hashes and numbers are shuffled for this, by keys far finer than a host, so a host may be of
+any size. The texts stay in a stored table until the chosen blocks are cut out of them.
 """
 
-from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from itertools import groupby, repeat
-from operator import itemgetter
-from typing import NamedTuple
+from collections.abc import Iterator, Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from panelspark.llm.batches import map_rows, utf8
-from panelspark.llm.dom import FLOW, HEADINGS, TEXT, Node, parse_html
-from panelspark.llm.tree_matching import Slot, align_pages
-from panelspark.operators.joins import Lookup, join_lookup, salt
-from panelspark.session import task_count
-from panelspark.workspace import materialize
-
-COHORT_PAGES = 128
-COHORT_BYTES = 8 << 20
-COHORTS_PER_TASK = 8
-
-# Elements, and words in classes, ids and roles, that mark the furniture around an article.
-FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
-FURNITURE_NAMES = frozenset(
-    """ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb
-    breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright disqus
-    footer gdpr login menu modal nav navbar navigation newsletter notice pager pagination popup
-    promo recommended related replies reply search share sharing sidebar signup social sponsor
-    sponsored subscribe toolbar widget""".split()
-)
-HEADER_NAMES = frozenset(("header", "masthead"))
-MARKING_NAMES = FURNITURE_NAMES | HEADER_NAMES
-MAX_LINK_SHARE = 0.7
-# Where no element declares the article, a slot this much more varied is it, whatever its name.
-OVERRULING_VARIETY = 8
-# A nameless box of paragraphs beside the content continues it if it has this share of its variety.
-CONTINUING_VARIETY = 0.3
-
-# Running text may repeat by chance, so it takes more articles to show it constant than a box does.
-MIN_ARTICLES_FOR_TEXT = 4
-MIN_ARTICLES_FOR_BOX = 2
-CONSTANT_SHARE = 0.9
-
-_HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:(?=//))?(?://)?(?:[^/?#@]*@)?([^/?#:]*)"
-_SOURCE, _COHORT, _PAGE = ("host", "digest"), ("host", "cohort"), ("page_id", "url")
-_RESULT = (*_PAGE, "text", "n_template")
-
-
-class _Article(NamedTuple):
-    """An article's blocks, and those among them that are set apart from its running text.
+from panelspark.llm.content import FILLING, PROSE_CHARS, Block, Slot, choose_blocks
+from panelspark.llm.dom import LANDMARKS, Page, parse_html, read_layout, write_layout
+from panelspark.llm.furniture import DECLARED, HEADER
+from panelspark.llm.tree_matching import align
+from panelspark.operators.joins import Lookup, join_lookup, spread
+from panelspark.operators.merge import first_by, union_sheets
+from panelspark.workspace import materialize, materialize_table, stage_path
 
-    `doubtful` has the blocks of each element that its links or its id make look like furniture.
-    """
-
-    blocks: list[Node]
-    boxed: set[Node]
-    doubtful: list[list[Node]]
+OPENING_WORDS = 5
 
-    def undoubted(self) -> list[Node]:
-        doubted = {block for box in self.doubtful for block in box}
-        return [block for block in self.blocks if block not in doubted]
+_HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:(?=//))?(?://)?(?:[^/?#@]*@)?([^/?#:]*)"
+_PARSED = """page_id long, url string, host long, layout_id binary, layout string, story long,
+    n_chars long, digest long, parts array<int>, sizes array<int>, keys array<long>,
+    texts array<string>, part_sizes array<long>"""
+_SHORTEST_FIRST = ("n_chars", "digest", "row")
+_STORAGE = {"compression": "zstd", "parquet.block.size": str(16 << 20)}
 
 
-def extract_main_text(pages: DataFrame, cohort_pages: int = COHORT_PAGES) -> DataFrame:
+def extract_main_text(pages: DataFrame) -> DataFrame:
     """Every page's `page_id`, `url` and main `text`, and how many of its blocks are `n_template`.
 
     The text is the article's blocks in page order, one on each line, with character references
     decoded and white space collapsed. A line break ends a block. The text is empty if the html is
-    null, empty or has no article. Pages without a host in their URL count as one host. Copies and
-    near copies of an article are no evidence that its text is constant. Cohorts are sized and
-    dealt by distinct html, so exact copies of a page change no page's text.
+    null, empty or has no article. Pages without a host in their URL count as one host.
+
+    Pages with the same headings and opening words tell one story, and only the shortest is counted.
+    Copies and near copies are thus no evidence that a text is constant, though every row gets its
+    own result. Nothing depends on ids or on partitioning, and an empty table gives no rows. A task
+    needs about ten times its longest page in memory, however deeply that is nested.
     """
-    host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), _HOST, 1)).alias("host")
-    hosted = pages.select(host, F.col("page_id").cast("long"), "url", utf8("html").alias("html"))
-    hosted = hosted.withColumn("digest", F.unhex(F.sha2("html", 256)))
-    sizes = F.count("*").alias("n_rows"), F.max(F.length("html")).alias("n_bytes")
-    distinct = materialize(hosted.groupBy(*_SOURCE).agg(*sizes))
+    parsed = _parse_pages(pages)
+    stories = first_by(parsed, ["host", "story"], _SHORTEST_FIRST, ["row", "layout_id"])
+    articles = Lookup.of(stories.select("row", "layout_id", F.lit(True).alias("is_counted")))
+    layouts = Lookup.of(_align_layouts(parsed, articles.table))
+
+    outlines = parsed.select("row", "host", "layout_id", "parts", "sizes", "keys", "part_sizes")
+    outlines = outlines.join(articles.select("row", "is_counted").hinted(), "row", "left")
+    blocks = _place_blocks(outlines, layouts)
+    repeated = materialize_table(join_lookup(blocks, _repeated_texts(outlines), ["key"], ["row"]))
+    wrappers = _wrappers(layouts.table, _slot_totals(layouts.table, blocks, repeated))
+
+    choices = Lookup.of(_apply_wrappers(parsed, wrappers, repeated))
+    text = r"array_join(transform(places, place -> texts[place]), '\n') as text"
+    return parsed.join(choices.hinted(), "row").selectExpr("page_id", "url", text, "n_template")
+
+
+def _parse_pages(pages: DataFrame) -> DataFrame:
+    """Store every page's tree and blocks under a `row` number of its own."""
+    host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), _HOST, 1))
+    sources = pages.select(
+        F.col("page_id").cast("long"),
+        "url",
+        F.shiftrightunsigned(F.xxhash64(host), 1).alias("host"),
+        utf8("html").alias("html"),
+    )
+    parsed = map_rows(sources, _parse, _PARSED).withColumn("row", F.monotonically_increasing_id())
+    folder = stage_path(pages.sparkSession)
+    parsed.write.options(**_STORAGE).parquet(folder)
+    return pages.sparkSession.read.schema(parsed.schema).parquet(folder)
+
+
+def _align_layouts(parsed: DataFrame, articles: DataFrame) -> DataFrame:
+    """Every distinct `layout` of a host with the `slots` of its parts, and its `n_articles`."""
+    layouts = materialize(
+        union_sheets([parsed.select("layout_id", "host", "layout"), articles])
+        .groupBy("layout_id")
+        .agg(*map(F.expr, ["max(host) host", "max(layout) layout", "count(row) n_articles"]))
+    )
+    most_usual = first_by(layouts, ["host"], [-F.col("n_articles"), "layout_id"], ["layout"])
+    paired = join_lookup(layouts, most_usual.toDF("host", "model"), ["host"], ["layout_id"])
+    return map_rows(
+        spread(paired, "layout_id").select("layout_id", "n_articles", "layout", "model", "host"),
+        _align,
+        "layout_id binary, n_articles long, layout string, slots array<long>",
+    )
 
-    load = F.greatest(F.count("*") / cohort_pages, F.sum("n_bytes") / COHORT_BYTES)
-    hosts = materialize(distinct.groupBy("host").agg(load.alias("load")))
-    large_hosts = Lookup.of_stored(hosts.where("load > 1").selectExpr("host", "ceil(load) as ways"))
-    (needed,) = hosts.agg(F.ceil(F.sum("load") / COHORTS_PER_TASK)).first()
-    n_tasks = max(needed or 0, task_count(pages.sparkSession))
 
-    def with_cohort(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
-        sized = join_lookup(rows, large_hosts, ["host"], spread_by, "left")
-        return sized.withColumn("cohort", salt(["digest"], F.coalesce("ways", F.lit(1))))
+def _place_blocks(outlines: DataFrame, layouts: Lookup) -> DataFrame:
+    """A row for each block, with its `slot` and its `share` of what its page puts there."""
+    aligned = join_lookup(outlines, layouts.select("layout_id", "slots"), ["layout_id"], ["row"])
+    return aligned.select("*", F.posexplode("keys").alias("place", "key")).selectExpr(
+        "row",
+        "is_counted",
+        "host",
+        "place",
+        "key",
+        "slots[parts[place]] as slot",
+        "sizes[place] as size",
+        f"{FILLING}L * sizes[place] div part_sizes[parts[place]] as share",
+    )
 
-    dealt = with_cohort(hosted, _PAGE)
-    copied = distinct.where(f"n_rows > {cohort_pages} or (n_rows - 1) * n_bytes > {COHORT_BYTES}")
-    if copied.isEmpty():
-        return _extract_cohorts(dealt, n_tasks).select(*_RESULT)
-    return _extract_with_copies(dealt, Lookup.of(with_cohort(copied, ["digest"])), n_tasks)
 
+def _repeated_texts(outlines: DataFrame) -> DataFrame:
+    """The `key` of every text that several of a host's articles have, with that `n_articles`."""
+    keys = outlines.where("is_counted").select(F.explode(F.array_distinct("keys")).alias("key"))
+    return keys.groupBy("key").agg(F.count("*").alias("n_articles")).where("n_articles > 1")
 
-def _extract_with_copies(dealt: DataFrame, copied: Lookup, n_tasks: int) -> DataFrame:
-    """One row stands in for each much-copied page, and its text is joined back to the copies.
 
-    The cohorts of those pages are extracted twice, which saves storing the texts of all pages.
-    """
-    marked = join_lookup(dealt, copied.select(*_SOURCE, "n_rows"), _SOURCE, _PAGE, "left")
-    copies = marked.where("n_rows is not null")
-    stand_ins = copies.groupBy(*_SOURCE, "cohort").agg(F.first("html").alias("html"))
-    members = marked.where("n_rows is null").unionByName(
-        materialize(stand_ins.withColumn("stands_for", F.col("digest"))), allowMissingColumns=True
-    )
-    beside = join_lookup(members, copied.select(*_COHORT), _COHORT, _PAGE, "semi")
-    texts = _extract_cohorts(beside, n_tasks, "stands_for").where("stands_for is not null")
-    texts = texts.selectExpr("host", "stands_for as digest", "text", "n_template")
-    joined = join_lookup(copies.select(*_SOURCE, *_PAGE), texts, _SOURCE, _PAGE)
-    others = _extract_cohorts(members, n_tasks, "stands_for").where("stands_for is null")
-    return others.select(*_RESULT).union(joined.select(*_RESULT))
-
-
-def _extract_cohorts(dealt: DataFrame, n_tasks: int, *carried: str) -> DataFrame:
-    rows = dealt.select(*_COHORT, *_PAGE, *carried, "html")
-    ordered = rows.repartition(n_tasks, *_COHORT).sortWithinPartitions(*_COHORT)
-    kept = rows.drop("html").schema.toNullable().toDDL()
-    return map_rows(ordered, _per_cohort, f"{kept}, text string, n_template long")
-
-
-def _per_cohort(rows: Iterator[tuple]) -> Iterator[tuple]:
-    for _, cohort in groupby(rows, itemgetter(0, 1)):
-        pages = defaultdict(Counter)
-        for row in cohort:
-            pages[row[-1]][row[:-1]] += 1
-        sources = sorted(pages)
-        for html, result in zip(sources, _extract(sources)):
-            for page, times in pages[html].items():
-                yield from repeat((*page, *result), times)
-
-
-def _extract(sources: Sequence[bytes]) -> Iterator[tuple[str, int]]:
-    """Induce the wrapper of a cohort's distinct pages, and apply it to each."""
-    trees = [parse_html(source.decode("utf-8-sig", "replace")) for source in sources]
-    slots = align_pages(trees)
-    variety = _variety(trees, slots)
-    may_overrule = len(trees) >= MIN_ARTICLES_FOR_TEXT
-    layout_ids = _layout_ids(slots, len(trees))
-    candidates = (_candidates(tree, variety, may_overrule) for tree in trees)
-    articles = [_article(nodes, variety, layout_ids) for nodes in candidates]
-    different = list(_different(articles))
-    constant, repeated = _constant_texts(different, slots), _repeated_texts(different, slots)
-    for blocks, _, doubtful in articles:
-        template = {block for block in blocks if (slots[block], block.text) in constant}
-        for box in doubtful:
-            n_repeated = sum(it.n_chars for it in box if (slots[it], it.text) in repeated)
-            if 2 * n_repeated > sum(it.n_chars for it in box):
-                template.update(box)
-        yield "\n".join(block.text for block in blocks if block not in template), len(template)
-
-
-def _layout_ids(nodes: Iterable[Node], n_pages: int) -> set[frozenset[str]]:
-    """The ids, such as `comments`, that name only furniture and are not peculiar to one page."""
-    counts = Counter(it.id_names for it in nodes if it.id_names and it.id_names <= MARKING_NAMES)
-    return {names for names, n in counts.items() if n >= min(MIN_ARTICLES_FOR_BOX, n_pages)}
-
-
-def _candidates(tree: Node, variety: Mapping[Node, float], may_overrule: bool) -> list[Node]:
-    """The nodes of a page that may be content, in page order."""
-    everything = list(tree.walk())
-    first = {node.tag: node for node in reversed(everything)}
-    landmark = first.get("main") or first.get("h1") or first.get("article") or tree
-    nodes = list(_unfurnished(tree, set(filter(_wraps_article, landmark.lineage()))))
-    if may_overrule and not first.keys() & {"main", "article"}:
-        richest = max(everything, key=lambda node: variety.get(node, 0))
-        if variety[richest] > OVERRULING_VARIETY * max(variety.get(node, 0) for node in nodes):
-            return list(_unfurnished(tree, set(richest.lineage())))
-    return nodes
-
-
-def _unfurnished(node: Node, wrappers: set[Node]) -> Iterator[Node]:
-    """The nodes outside all furniture. The article's wrappers are none, whatever their names."""
-    yield node
-    for child in node.children:
-        is_header = child.tag == "header" or not HEADER_NAMES.isdisjoint(child.names)
-        is_marked = child.tag in FURNITURE_TAGS or not FURNITURE_NAMES.isdisjoint(child.names)
-        if not (is_header or is_marked or _is_links(child)) or child in wrappers:
-            yield from _unfurnished(child, wrappers)
-        elif is_header and any(above.tag in ("article", "main") for above in node.lineage()):
-            yield from (leaf for leaf in child.walk() if leaf.text and leaf.parent.tag in HEADINGS)
-
-
-def _is_links(node: Node) -> bool:
-    is_list = node.tag not in FLOW or node.tag in ("ul", "ol")
-    return is_list and node.link_chars > MAX_LINK_SHARE * node.n_chars
-
-
-def _is_doubtful(node: Node) -> bool:
-    """Whether its links or its id speak against a node, but not its tag, class or role."""
-    marks = MARKING_NAMES.intersection(node.names)
-    is_declared = node.tag in FURNITURE_TAGS or node.tag == "header" or marks - node.id_names
-    return not is_declared and bool(marks or _is_links(node))
-
-
-def _wraps_article(node: Node) -> bool:
-    *_, page = node.lineage()
-    has_most = 2 * (node.n_chars - node.link_chars) > page.n_chars - page.link_chars
-    has_article = any(below.tag in ("article", "main") for below in node.walk())
-    return has_article or (has_most and node.tag != "header")
-
-
-def _holder(block: Node) -> Node:
-    """The container whose running text a block is part of."""
-    return next(node for node in block.lineage() if node.tag not in FLOW)
-
-
-def _variety(trees: Sequence[Node], slots: Mapping[Node, Slot]) -> dict[Node, float]:
-    """For each container, the characters of new, unlinked text that its slot has per filling."""
-    containers, texts = [], defaultdict(dict)
-    for node in (node for tree in trees for node in tree.walk()):
-        if node.tag == TEXT:
-            texts[slots[_holder(node)]][node.text] = node.n_chars - node.link_chars
-        elif node.tag not in FLOW:
-            containers.append(node)
-    fillings = Counter(slots[node] for node in containers)
-    by_slot = {slot: sum(texts[slot].values()) / n for slot, n in fillings.items()}
-    return {node: by_slot[slots[node]] for node in containers}
-
-
-def _article(
-    nodes: Sequence[Node], variety: Mapping[Node, float], layout_ids: set[frozenset[str]]
-) -> _Article:
-    """The article around a page's container in the most varied slot, from its headline on."""
-
-    def promise(node: Node) -> tuple[float, int]:
-        is_marked = any(above.tag in ("article", "main") for above in node.lineage())
-        has_headline = any(child.tag == "h1" for child in node.children)
-        return variety[node] * 4 ** (is_marked + has_headline), node.n_chars
-
-    parts = _article_parts(max((node for node in nodes if node in variety), key=promise), variety)
-    inside = {node for part in parts for node in part.walk()}
-    blocks = [node for node in nodes if node.tag == TEXT]
-    body = [block for block in blocks if block in inside]
-    if not body:
-        return _Article([], set(), [])
-
-    usual_names = ((), max(body, key=lambda block: block.n_chars).parent.names)
-    boxed = {
-        block
-        for block, holder in zip(body, map(_holder, body))
-        if (holder.tag == "div" and holder not in parts)
-        or (block.parent.tag == "p" and block.parent.names not in usual_names)
-    }
-    before = blocks[: blocks.index(body[0])]
-    left_out = inside.difference(nodes)
-    doubtful = {it for it in left_out if _is_doubtful(it) and it.id_names not in layout_ids}
-    if doubtful:
-        body = _widen(body, nodes, inside, doubtful)
-    added = left_out.intersection(body)
-    if not any(block.parent.tag == "h1" for block in body):
-        body[:0] = [block for block in before if block.parent.tag == "h1"][-1:]
-    return _Article(body, boxed, [[it for it in box.walk() if it in added] for box in doubtful])
-
-
-def _widen(
-    body: Sequence[Node], nodes: Sequence[Node], inside: set[Node], doubtful: set[Node]
-) -> list[Node]:
-    """The body with the blocks of the doubtful elements in the article.
-
-    Without an `article` element, the article starts with the body's first block. Without any
-    container of its own, it also ends with the last.
-    """
-    page = nodes[0]
-    blocks = [it for it in _unfurnished(page, doubtful.union(nodes)) if it.text and it in inside]
-    first, last = blocks.index(body[0]), blocks.index(body[-1]) if page in inside else len(blocks)
-    return [
-        block
-        for place, block in enumerate(blocks)
-        if first <= place <= last or any(above.tag == "article" for above in block.lineage())
+def _slot_totals(layouts: DataFrame, blocks: DataFrame, repeated: DataFrame) -> DataFrame:
+    """The fields of `Slot` for every slot. That of a host's root is numbered like the host."""
+    slots = "explode(array(slot, host)) as slot"
+    facts = [
+        layouts.selectExpr("explode(slots) as slot", "n_articles"),
+        blocks.where("is_counted").selectExpr(
+            slots, "1 as n_blocks", "size as n_chars", "size as n_own", "share as own"
+        ),
+        repeated.where("is_counted").selectExpr(
+            slots, "-size as n_own", "-share as own", "2 * share div n_articles as repeated"
+        ),
     ]
+    totals = F.array(*[F.zeroifnull(F.try_sum(name)) for name in Slot._fields])
+    return union_sheets(facts).groupBy("slot").agg(totals.alias("totals"))
+
+
+def _wrappers(layouts: DataFrame, slot_totals: DataFrame) -> DataFrame:
+    """Every `layout` with the `totals` of each of its parts' slots."""
+    parts = layouts.select("layout_id", F.posexplode("slots").alias("part", "slot"))
+    in_order = F.sort_array(F.collect_list(F.struct("part", "totals")))["totals"].alias("totals")
+    totals = join_lookup(parts, slot_totals, ["slot"], ["layout_id"]).groupBy("layout_id")
+    trees = layouts.select("layout_id", "layout")
+    return totals.agg(in_order).join(trees.hint("merge"), "layout_id")
+
+
+def _apply_wrappers(parsed: DataFrame, wrappers: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Per `row`, the `places` of its article's blocks."""
+    repeats = repeated.groupBy("row").agg(F.expr("collect_list(array(place, n_articles)) repeats"))
+    outlines = parsed.select("row", "layout_id", "parts", "sizes")
+    wrapped = spread(join_lookup(outlines, wrappers, ["layout_id"], ["row"]), "row")
+    known = wrapped.join(repeats.hint("merge"), "row", "left")
+    return map_rows(
+        known.select("row", "layout", "totals", "parts", "sizes", "repeats"),
+        _choose,
+        "row long, places array<int>, n_template long",
+    )
 
 
-def _article_parts(core: Node, variety: Mapping[Node, float]) -> set[Node]:
-    """The core, the siblings that continue its text, and the `article` element around it."""
-    parts = {core, *[node for node in core.lineage() if node.tag == "article"][:1]}
-    node = next(it for it in core.lineage() if not it.parent or len(it.parent.children) > 1)
-    if node.parent is None or any(it.tag == "article" and node in it.lineage() for it in parts):
-        return parts
-    siblings, in_wrapper = node.parent.children, node.parent.parent is not None
-    is_telling = node.names or node.tag == "section" or all(it.text for it in node.children)
-    after_headline = False
-    for other in siblings:
-        is_prose = other.children and other.children[0].tag == "p"
-        is_rich = is_prose and variety.get(other, 0) >= CONTINUING_VARIETY * variety[core]
-        is_equal = (other.tag, other.names) == (node.tag, node.names) and other.tag != "td"
-        is_lead = in_wrapper and after_headline and is_prose
-        if (is_equal and (is_telling or is_rich)) or is_lead or (in_wrapper and other.tag in FLOW):
-            parts.add(other)
-        after_headline = (after_headline or other.tag == "h1") and other is not node
-    return parts
-
-
-def _different(articles: Sequence[_Article]) -> Iterator[_Article]:
-    """The articles whose running text mostly has word triples that no earlier article has."""
-    seen = set()
-    for article in articles:
-        words = " ".join(it.text for it in article.undoubted() if it not in article.boxed).split()
-        triples = set(zip(words, words[1:], words[2:]))
-        if 2 * len(triples - seen) > len(triples):
-            yield article
-        seen |= triples
-
-
-def _constant_texts(articles: Sequence[_Article], slots: Mapping[Node, Slot]) -> set[tuple]:
-    """The texts that nearly all articles have in a slot, and all of a box that repeats."""
-    texts, boxes = defaultdict(Counter), set()
-    for article in articles:
-        boxes.update(slots[block] for block in article.boxed)
-        for slot, text in {(slots[block], block.text) for block in article.undoubted()}:
-            texts[slot][text] += 1
-    everywhere = max(MIN_ARTICLES_FOR_TEXT, CONSTANT_SHARE * len(articles))
-    constant = set()
-    for slot, counts in texts.items():
-        n_repeats = sum(n for n in counts.values() if n >= MIN_ARTICLES_FOR_BOX)
-        rotates = slot in boxes and 2 * n_repeats > counts.total()
-        constant.update((slot, text) for text, n in counts.items() if rotates or n >= everywhere)
-    return constant
-
-
-def _repeated_texts(articles: Sequence[_Article], slots: Mapping[Node, Slot]) -> set[tuple]:
-    """The doubtful texts that nearly all articles have, or that repeat in a slot where most do.
-
-    Table cells often have equal values, so only the first counts for them.
+def _parse(rows: Iterator[tuple]) -> Iterator[tuple]:
+    """A block's key stands for its host, the tags above it and its text, but not for its position.
+
+    A constant box is then still recognised at the end of a list whose length varies.
+    """
+    for page_id, url, host, html in rows:
+        page = parse_html(html.decode("utf-8-sig", "replace"))
+        paths = [host]
+        for part in page.parts[1:]:
+            paths.append(_hash([part.tag, part.mark], paths[part.parent]))
+        keys = [_hash([text], paths[part]) for part, text in zip(page.leaves, page.texts)]
+        layout, sizes = write_layout(page.parts), list(map(len, page.texts))
+        tree = xxh3_128_digest(layout.encode(), host), layout
+        version = _hash(_story(page)), sum(sizes), _hash([layout, repr(page.leaves), *page.texts])
+        part_sizes = [0] * len(page.parts)
+        for leaf, size in zip(page.leaves, sizes):
+            part_sizes[leaf] += size
+        yield page_id, url, host, *tree, *version, page.leaves, sizes, keys, page.texts, part_sizes
+
+
+def _story(page: Page) -> list[str]:
+    """What the versions of one article have in common, and different articles do not.
+
+    That is the title, the main headings and the words after the last headline. A page without such
+    headings is known by all its blocks but the short ones with digits, such as dates and counters.
     """
-    texts, cells = defaultdict(Counter), set()
-    for article in articles:
-        blocks = {block for box in article.doubtful for block in box}
-        cells.update(slots[block] for block in blocks if block.parent.tag in ("td", "th"))
-        for slot, text in {(slots[block], block.text) for block in blocks}:
-            texts[slot][text] += 1
-    everywhere = max(MIN_ARTICLES_FOR_BOX, CONSTANT_SHARE * len(articles))
-    repeated = set()
-    for slot, counts in texts.items():
-        n_repeats = sum(n for n in counts.values() if n >= MIN_ARTICLES_FOR_BOX)
-        rotates = slot not in cells and 2 * n_repeats > counts.total()
-        least = MIN_ARTICLES_FOR_BOX if rotates else everywhere
-        repeated.update((slot, text) for text, n in counts.items() if n >= least)
-    return repeated
+    is_aside = [False]
+    for part in page.parts[1:]:
+        is_marked = part.mark in (HEADER, DECLARED) and page.parts[part.parent].tag not in LANDMARKS
+        is_aside.append(part.tag not in LANDMARKS and (is_marked or is_aside[part.parent]))
+    headings, opening, others = [], [], []
+    for leaf, text in zip(page.leaves, page.texts):
+        tag = page.parts[page.parts[leaf].parent].tag
+        if is_aside[leaf]:
+            continue
+        if tag in ("h1", "h2"):
+            opening = opening if headings and tag == "h2" else []
+            headings.append(text)
+        elif len(text) >= PROSE_CHARS:
+            opening = opening or text.split(" ", OPENING_WORDS)[:OPENING_WORDS]
+            others.append(text)
+        elif not any(map(str.isdigit, text)):
+            others.append(text)
+    return [page.title, *(headings + opening if headings else others)]
+
+
+def _hash(texts: Sequence[str], seed: int = 0) -> int:
+    return xxh3_64_intdigest("\n".join(texts).encode(), seed) >> 1
+
+
+def _align(rows: Iterator[tuple]) -> Iterator[tuple]:
+    for *row, layout, model, host in rows:
+        yield *row, layout, align(read_layout(layout), read_layout(model), host)
+
+
+def _choose(rows: Iterator[tuple]) -> Iterator[tuple]:
+    for row, layout, totals, parts, sizes, repeats in rows:
+        n_articles = [1] * len(parts)
+        for place, n in repeats or ():
+            n_articles[place] = n
+        blocks = list(map(Block, count(), parts, sizes, n_articles))
+        yield row, *choose_blocks(read_layout(layout), list(map(Slot._make, totals)), blocks)

@@ -2,13 +2,16 @@
 
 import html
 import re
+from functools import cache
+from itertools import product
+from random import Random
 
 import pytest
 
 from panelspark.llm.dom import parse_html
 from panelspark.llm.main_text import extract_main_text
 from panelspark.llm.queries import html_extraction, read_corpus
-from panelspark.llm.tree_matching import Shape, align_pages, match_trees
+from panelspark.llm.tree_matching import TreeMatcher, align
 from tests.llm.corpus import pages, prose
 from tests.support.compare import assert_same_rows, tuples
 
@@ -40,6 +43,29 @@ LAYOUTS = {
         <section id=comments><article>{comments}</article></section>
         </main><aside>{legal}</aside></form><div role=alert>Cookies</div>""",
 }
+# Layouts whose markup misleads.
+LAYOUTS |= {
+    "has-comments": """<main><article class="post has-comments"><h1>{title}</h1>{body}
+        </article></main>""",
+    "tag-social": '<main><article class="post tag-social"><h2>{title}</h2>{body}</article></main>',
+    "has-sidebar": """<main><div class=has-sidebar><div><h1>{title}</h1>{body}</div>
+        <div class=sidebar>{comments}</div></div></main>""",
+    "share-enabled": """<article><h1>{title}</h1>
+        <div class="entry-content share-enabled">{body}</div>
+        <div class=share-buttons>Shared {n} times</div></article>""",
+    "social-history": """<article><h1>{title}</h1>{first_half}
+        <section class=social-history>{second_half}</section></article>""",
+    "widget": """<h1>{title}</h1><div class=widget>{body}</div><div class=widget>{advert}</div>""",
+    "named-wrapper": '<div class="post comments"><h1>{title}</h1>{body}</div><div>{legal}</div>',
+    "header-lead": """<article><header><h1>{title}</h1>{lead}<p class=by>By {n}</header>
+        {rest}</article>""",
+    "inline-advert": """<article><h1>{title}</h1>{lead}<span class=advert>Buy <span>{n}</span> now
+        </span>{rest}<a class=ad href=/><div>{advert}</div></a></article>""",
+    "site-name": """<div><h1>The site</h1><p>{legal}</div><div><h2>{title}</h2>{body}</div>""",
+    "deep": "<div>" * 1500
+    + """<form>Sign in {n}</form><article><h1>{title}</h1>{body}</article><aside>{advert}</aside>
+        <div class=comments>{comments}</div><footer>Page {n}</footer>""",
+}
 
 
 def article(seed: int) -> list[str]:
@@ -70,7 +96,15 @@ def page(layout: str, n: int, blocks: list[str]) -> str:
 
 
 def blocks_of(markup: str) -> list[str]:
-    return [node.text for node in parse_html(markup).walk() if node.text]
+    return parse_html(markup).texts
+
+
+def extracted(spark, cases: list[tuple[str, str, list[str]]]) -> list[tuple[str, list, list]]:
+    """For cases of a host, its markup and the right blocks: the host, the found and right ones."""
+    rows = [(n, f"https://{host}.example/{n}", markup) for n, (host, markup, _) in enumerate(cases)]
+    found = sorted(tuples(extract_main_text(pages(spark, rows)), ["page_id", "text"]))
+    assert [n for n, _ in found] == list(range(len(cases)))
+    return [(cases[n][0], text.splitlines(), cases[n][2]) for n, text in found]
 
 
 def test_the_parser_keeps_visible_text_in_blocks():
@@ -83,47 +117,116 @@ def test_the_parser_keeps_visible_text_in_blocks():
 
 
 def test_tree_matching_keeps_order_and_ancestors():
-    def tree(tag: str, *children: Shape) -> Shape:
-        return Shape(tag, (), children)
+    a = "<div><table></table><main><p></p><ul></ul></main><center></center><details></details>"
+    b = "<div><center></center><main><ul></ul></main><section><table></section><details></details>"
+    matcher = TreeMatcher()
+    (_, ours), (_, theirs) = (matcher.add(parse_html(markup).parts) for markup in (a, b))
+    assert matcher.weight(ours[1], theirs[1]) == len(["div", "main", "ul", "details"])
+
+
+def test_tree_matching_equals_its_recursive_definition():
+    random = Random(1)
+
+    def tree(depth: int) -> tuple:
+        children = [tree(depth - 1) for _ in range(random.randint(0, 4) if depth else 0)]
+        return random.choice(["div", "div", "section"]), *children
+
+    def markup(tag: str, *children: tuple) -> str:
+        return f"<{tag}>{''.join(markup(*child) for child in children)}</{tag}>"
+
+    @cache
+    def plainly(ours: tuple, theirs: tuple) -> int:
+        if not ours or not theirs:
+            return 0
+        a, b = ours[0], theirs[0]
+        paired = (a[0] == b[0]) * (1 + plainly(a[1:], b[1:])) + plainly(ours[1:], theirs[1:])
+        return max(paired, plainly(ours[1:], theirs), plainly(ours, theirs[1:]))
 
-    a = tree("div", tree("nav"), tree("main", tree("p"), tree("ul")), tree("aside"), tree("form"))
-    wrapped = tree("section", tree("nav"))
-    b = tree("div", tree("aside"), tree("main", tree("ul")), wrapped, tree("form"))
-    assert match_trees(a, b) == (8, ((1, 1, ((1, 0, ()),)), (3, 3, ())))
+    matcher, trees = TreeMatcher(), [tree(3) for _ in range(25)]
+    shapes = {it: matcher.add(parse_html(markup(*it)).parts)[1][1] for it in trees}
+    for a, b in product(trees, trees):
+        assert matcher.weight(shapes[a], shapes[b]) == plainly((a,), (b,))
 
 
 def test_an_optional_box_does_not_shift_the_slots():
     short = parse_html("<div><p>menu</div><div><h1>a</h1><p>b</div>")
     long = parse_html("<div><p>menu</div><div>banner</div><div><h1>c</h1><p>d<p>e</div>")
-    slot = {node.text: slot for node, slot in align_pages([short, long]).items()}
-    assert slot["a"] is slot["c"] and slot["b"] is slot["d"] is slot["e"]
-    assert len({slot[text] for text in ("menu", "banner", "a", "b")}) == 4
+    for model in (short, long):
+        slot = {
+            text: align(own.parts, model.parts, 0)[leaf]
+            for own in (short, long)
+            for leaf, text in zip(own.leaves, own.texts)
+        }
+        assert slot["a"] == slot["c"] and slot["b"] == slot["d"] == slot["e"]
+        assert len({slot[text] for text in ("menu", "banner", "a", "b")}) == 4
+
+
+def test_every_container_of_a_very_wide_page_has_a_slot_of_its_own():
+    pieces = ["<div>a</div>", "<div><p>b</div>", "<section>c</section>"]
+    own, model = (parse_html("".join(Random(n).choices(pieces, k=5000))).parts for n in (1, 2))
+    assert len(set(align(own, model, 0))) == len(own)
+
+
+@pytest.fixture(scope="module")
+def all_hosts(spark) -> list[tuple[str, list, list]]:
+    sizes = [host for host in product(LAYOUTS, (3, 8, 90)) if host != ("deep", 90)]
+    return extracted(
+        spark,
+        [
+            (f"{layout}.{size}", page(layout, n, article(n)), article(n))
+            for layout, size in sizes
+            for n in range(size)
+        ],
+    )
 
 
 @pytest.mark.parametrize("layout", LAYOUTS)
-def test_the_varying_slot_is_extracted_in_every_cohort(spark, layout):
-    rows = [(n, f"https://{layout}.example/{n}", page(layout, n, article(n))) for n in range(90)]
-    found = extract_main_text(pages(spark, rows), cohort_pages=40).select("page_id", "text")
-    assert_same_rows(found, [(n, "\n".join(article(n))) for n in range(90)])
+def test_the_varying_slot_is_extracted_on_hosts_of_any_size(all_hosts, layout):
+    own = [case for case in all_hosts if case[0].startswith(f"{layout}.")]
+    assert own and not [(host, found) for host, found, right in own if found != right]
+
+
+def test_a_host_may_have_several_layouts_and_pages_without_an_article(spark):
+    layouts = ["plain", "table", "sections", "semantic"]
+    cases = [("a", page(layouts[n % 4], n, article(n)), article(n)) for n in range(60)]
+    cases.append(("a", f"<div>{MENU}</div><div><p>{LEGAL}</p></div>", []))
+    assert all(found == right for _, found, right in extracted(spark, cases))
 
 
 def test_copies_of_an_article_are_not_taken_for_template(spark, as_if_large):
     versions = [[*article(8), f"Updated {n % 10} times."] for n in range(30)] + [article(1)]
-    rows = [
-        (n, f"http://a.example/{n}", page("semantic", n, own)) for n, own in enumerate(versions)
-    ]
-    found = extract_main_text(pages(spark, rows)).select("page_id", "text")
-    assert_same_rows(found, enumerate(map("\n".join, versions)))
+    cases = [("a", page("semantic", n, own), own) for n, own in enumerate(versions)]
+    retitled = [[f"Headline {n}", *article(8)[1:]] for n in range(30)]
+    cases += [("b", page("semantic", n, own), own) for n, own in enumerate(retitled)]
+    assert all(found == right for _, found, right in extracted(spark, cases))
+
+
+def test_thousands_of_copies_and_near_copies_change_no_text(spark):
+    cases = []
+    for layout in ("obfuscated", "misnamed"):
+        originals = [(layout, page(layout, n, article(n)), article(n)) for n in range(60)]
+        _, markup, blocks = originals[7]
+        endings = ["", "<!-- {} -->", "<div>Seen {} times</div>"]
+        cases += [(layout, markup + end.format(n), blocks) for n in range(3000) for end in endings]
+        cases += [*originals, *[originals[8]] * 5]
+    assert all(found == right for _, found, right in extracted(spark, cases))
+
+
+def test_an_article_under_hundreds_of_headlines_outweighs_no_other(spark):
+    articles = [article(n) for n in range(30)]
+    articles += [[f"Title {n}", *articles[7][1:]] for n in range(700)]
+    cases = [("a", page("obfuscated", n if n < 30 else 7, it), it) for n, it in enumerate(articles)]
+    assert all(found == right for _, found, right in extracted(spark, cases))
 
 
-@pytest.mark.parametrize("layout", ["obfuscated", "misnamed"])
-def test_thousands_of_copies_change_no_text(spark, layout):
-    markup = [page(layout, n, article(n)) for n in range(60)]
-    shown = [*range(60), *[7] * 3000, *[8] * 5]
-    rows = [(i, f"http://a.example/{i}", markup[n]) for i, n in enumerate(shown)]
-    found = extract_main_text(pages(spark, rows), cohort_pages=40).select("page_id", "text")
-    texts = ["\n".join(article(n)) for n in range(60)]
-    assert sorted(tuples(found)) == [(i, texts[n]) for i, n in enumerate(shown)]
+def test_constant_subheadings_and_table_heads_stay_with_their_text(spark):
+    cases = []
+    for n in range(6):
+        title, first, second = article(9 * n + 1)
+        markup = f"""<article><h1>{title}</h1><p>{first}<h2>Method</h2><p>{second}
+            <table><tr><th>Serves<td>{n % 2}</table><h2>Follow us</h2><p>All rights reserved."""
+        cases.append(("a", markup, [title, first, "Method", second, "Serves", str(n % 2)]))
+    assert all(found == right for _, found, right in extracted(spark, cases))
 
 
 def test_every_copy_gets_the_text_for_its_own_host(spark, as_if_large):
@@ -134,7 +237,7 @@ def test_every_copy_gets_the_text_for_its_own_host(spark, as_if_large):
 
     cases = [row(n, "a", n) for n in range(8)]
     cases += [row(None, "a", 3), row(None, "b", 3, "Do not reprint.")] * 20
-    found = extract_main_text(pages(spark, [case[:3] for case in cases]), cohort_pages=10)
+    found = extract_main_text(pages(spark, [case[:3] for case in cases]))
     assert_same_rows(found.drop("n_template"), [(*case[:2], case[3]) for case in cases])
 
 
