@@ -2,128 +2,213 @@
 
 Both sides hash every run of `gram` words and keep the smallest hash of every `window` words. Two
 texts that share a window therefore share a fingerprint inside it (Schleimer, Wilkerson and Aiken,
-2003). The fingerprints are joined, and each hit is extended word by word in both directions, which
-makes the result exact: no shared window is missed, and no hash collision is reported.
+2003). The fingerprints are joined, and each hit is extended to the windows around it, which are
+compared word for word. That makes the result exact: no shared window is missed, and no hash
+collision is reported.
+
+A window is indexed once, with the class of all the items that have it. What a document is joined to
+thus does not depend on how many items share a passage.
 """
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 from string import ascii_lowercase, ascii_uppercase
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelspark.llm.documents import doc_key, join_documents, repeated
 from panelspark.operators.columns import compute_once
-from panelspark.operators.joins import Lookup, join_lookup
-from panelspark.workspace import materialize_table
+from panelspark.operators.joins import Lookup, join_lookup, join_many
+from panelspark.workspace import materialize, materialize_table
 
 WINDOW = 10
 GRAM = 5
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
+_EXTENSION = ("doc_key", "part", "n_words", "start", "width")
+_WINDOW = "array_join(slice(words, start + 1, width), ' ') as window"
 _SPANS = """zip_with(
     filter(hit, (word, i) -> not get(hit, i - 1) <=> word - 1),
     filter(hit, (word, i) -> not get(hit, i + 1) <=> word + 1),
     (first, last) -> named_struct('start', first, 'end', last + 1))"""
 
 
+@dataclass(frozen=True)
+class BenchmarkIndex:
+    """A benchmark's distinct windows, ready to be searched for.
+
+    `fingerprints` has the `shapes` of the windows that each one stands for: how many words lie
+    `before` its gram, and their `width`. `windows` has the `item_class` of each `window`'s words.
+    `occurrences` tells which items have it. `shortest` is the least width for each size of gram.
+    """
+
+    window: int
+    gram: int
+    fingerprints: Lookup
+    windows: Lookup
+    occurrences: DataFrame
+    shortest: Mapping[int, int]
+
+    @classmethod
+    def of(cls, benchmark: DataFrame, window: int = WINDOW, gram: int = GRAM) -> Self:
+        """Index a table of `item_id` and `text`. An item shorter than `window` is one window."""
+        if not 0 < gram <= window:
+            raise ValueError("gram must lie between 1 and window")
+        occurrences = materialize(_item_windows(benchmark, window, gram))
+        # Two sums of hashes name a set of items without bringing it together.
+        hashes = [F.xxhash64(F.lit(seed), "item_id").cast("decimal(20)") for seed in (1, 2)]
+        item_class = F.md5(F.concat_ws(" ", *map(F.sum, hashes))).alias("item_class")
+        windows = Lookup.of(occurrences.groupBy("window", "fingerprint", "shape").agg(item_class))
+        shapes = windows.table.groupBy("fingerprint").agg(F.collect_set("shape").alias("shapes"))
+        widths = [width for (width,) in windows.table.select("shape.width").distinct().collect()]
+        shortest = {min(width, gram): width for width in sorted([window, *widths], reverse=True)}
+        searched = windows.select("window", "item_class")
+        return cls(window, gram, Lookup.of(shapes), searched, occurrences, shortest)
+
+    def members(self) -> DataFrame:
+        """The `item_id`s of every `item_class`, read from one of its windows."""
+        examples = self.windows.table.groupBy("item_class").agg(F.min("window").alias("window"))
+        found = join_lookup(self.occurrences, examples, ["window"], ["item_id"])
+        return found.select("item_class", "item_id")
+
+    def search(self, docs: DataFrame) -> DataFrame:
+        """A row for each window around a hit, with the `item_class` if an item has that window.
+
+        Every input row also gives one with no `start`, so that it need not be read again.
+        """
+        texts = docs.select(doc_key(), F.spark_partition_id().alias("part"), "text")
+        is_first = (F.col("gram") == self.gram) & (F.coalesce("at", F.lit(0)) == 0)
+        probes = (
+            _grams(_hashed_words(texts), self.shortest)
+            .where(is_first | _is_minimum(self.window - self.gram))
+            .withColumns({"is_first": is_first, "n_words": F.size("words").cast("long")})
+            .select("doc_key", "part", "n_words", "is_first", "at", "fingerprint", "words")
+        )
+        if self.fingerprints.small:
+            extended = self._extend(probes).selectExpr(*_EXTENSION, _WINDOW)
+        else:
+            extended = _fetch_windows(self._extend(materialize_table(probes.drop("words"))), texts)
+        if not self.windows.small:
+            extended = materialize_table(extended)
+        return join_lookup(extended, self.windows, ["window"], ["doc_key", "start"], "left")
+
+    def _extend(self, probes: DataFrame) -> DataFrame:
+        """The `start` and `width` of the windows that the probes' fingerprints may stand for."""
+        shapes = "explode_outer(if(is_first, array_append(shapes, null), shapes)) as shape"
+        return (
+            join_lookup(probes, self.fingerprints, ["fingerprint"], ["doc_key", "at"], "left")
+            .where("is_first or shapes is not null")
+            .selectExpr("* except (shapes)", shapes)
+            .selectExpr("*", "at - shape.before as start", "shape.width")
+            .where("start is null or (start >= 0 and start + width <= n_words)")
+        )
+
+
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, gram: int = GRAM
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window: int = WINDOW,
+    gram: int = GRAM,
+    about_items: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Every document's `n_words`, and what it shares with the benchmark's `item_id` and `text`.
 
     A word is hit if it lies in `window` consecutive words of an item, or in a whole shorter item.
     `n_hit` counts those words, `spans` has their runs as word numbers from 0 with the end excluded,
-    and `item_ids` names the items, each once. A to Z are compared in lower case, and ASCII
-    punctuation only separates words. Null and empty texts have no words and match nothing, on
-    either side. An item without an id hits words but is not named.
+    and `item_ids` names the items, each once. Columns `about_items` take its place: they are
+    computed from it once for each distinct list, which spares copying long lists to many documents.
+
+    A to Z are compared in lower case, and ASCII punctuation only separates words. Null and empty
+    texts have no words and match nothing, on either side. An item without an id hits words but is
+    not named. Every repeat of a row gets its own result, a repeated item changes nothing, and
+    either table may be empty. A task needs about 100 bytes for each word of its longest text.
     """
-    found = repeated(_overlaps(docs, benchmark, window, gram), "n_rows")
+    index = BenchmarkIndex.of(benchmark, window, gram)
+    overlaps = materialize_table(_overlaps(index.search(docs)))
+    class_sets = overlaps.groupBy("class_set").agg(F.any_value("classes").alias("classes"))
+    listed = class_sets.select("class_set", F.explode("classes").alias("item_class"))
+    members = join_many(listed, index.members(), ["item_class"], ["class_set", "item_class"])
+    about_items = about_items or {"item_ids": F.col("item_ids")}
+    items = (
+        members.unionByName(class_sets.select("class_set"), allowMissingColumns=True)
+        .groupBy("class_set")
+        .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+        .select("class_set", *[column.alias(name) for name, column in about_items.items()])
+    )
+    found = repeated(join_lookup(overlaps, items, ["class_set"], ["doc_key", "part"]), "n_rows")
     return found.selectExpr(
-        "doc_key.doc_id", "n_words", "bigint(size(hit)) as n_hit", "item_ids", f"{_SPANS} as spans"
+        "doc_key.doc_id", "n_words", "bigint(size(hit)) as n_hit", *about_items, f"{_SPANS} spans"
     )
 
 
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, gram: int = GRAM
 ) -> DataFrame:
-    """The rows in which `find_contamination` hits no word, with all their columns.
+    """The rows in which `find_contamination` hits no word, with all their columns."""
+    hits = BenchmarkIndex.of(benchmark, window, gram).search(docs).where("item_class is not null")
+    return join_documents(docs, hits.select("doc_key").distinct(), "left_anti").select("doc.*")
 
-    Items need not be told apart for this, so a passage that many of them share is matched once.
-    """
-    unnamed = benchmark.select(F.lit(None).cast("long").alias("item_id"), "text")
-    contaminated = _overlaps(docs, unnamed, window, gram).where("size(hit) > 0")
-    return join_documents(docs, contaminated.select("doc_key"), "left_anti").select("doc.*")
+
+def _item_windows(benchmark: DataFrame, window: int, gram: int) -> DataFrame:
+    """Each item's distinct windows, with the last smallest gram in each and where that lies."""
+    items = _hashed_words(benchmark.select("item_id", "text"))
+    starts = (
+        _grams(items, dict.fromkeys(range(1, gram + 1), window))
+        .withColumn("width", F.least("needed", F.size("words")))
+        .where(f"gram = least(width, {gram}) and at + width <= size(words)")
+    )
+    inside = F.expr("reverse(slice(grams, at + 1, width - gram + 1))")
+    backwards = compute_once(starts, inside=inside)
+    before = "int(size(inside) - array_position(inside, array_min(inside)))"
+    return backwards.selectExpr(
+        "item_id",
+        "array_join(slice(words, at + 1, width), ' ') as window",
+        "array_min(inside) as fingerprint",
+        f"struct({before} as before, width) as shape",
+    ).distinct()
+
+
+def _fetch_windows(extended: DataFrame, texts: DataFrame) -> DataFrame:
+    """Add the `window` to hits that were found without words. Only their texts are split again."""
+    extended = materialize_table(extended.select(*_EXTENSION))
+    place, hits = ["doc_key", "start", "width"], extended.where("start is not null")
+    wanted = hits.groupBy("doc_key").agg(F.collect_set(F.struct("start", "width")).alias("wanted"))
+    windows = (
+        _split(join_lookup(texts, wanted, ["doc_key"], ["doc_key"]))
+        .select("*", F.inline("wanted"))
+        .selectExpr(*place, _WINDOW)
+        .distinct()
+    )
+    return join_lookup(extended, windows, place, ["doc_key", "part"], "left")
 
 
-def _overlaps(docs: DataFrame, benchmark: DataFrame, window: int, gram: int) -> DataFrame:
-    """Per `doc_key`: `n_rows`, `n_words`, `item_ids` and the sorted numbers of the words `hit`.
+def _overlaps(searched: DataFrame) -> DataFrame:
+    """Per `doc_key`: `n_rows`, `n_words`, the sorted numbers of the words `hit`, and the `classes`.
 
     A row's repeats are counted per input partition, so that no task has to restore them all.
     """
-    if not 0 < gram <= window:
-        raise ValueError("gram must lie between 1 and window")
-    index = Lookup.of(_index(benchmark, window, gram))
-    known = Lookup.of(index.table.select("fingerprint", F.lit(True).alias("known")).distinct())
-    lengths = [length for (length,) in index.table.select("needed").distinct().collect()]
-    shortest = {min(length, gram): length for length in sorted([window, *lengths], reverse=True)}
-
-    # A document's first gram also gives a marker that matches nothing, so texts are read only once.
-    texts = docs.select(doc_key(), F.spark_partition_id().alias("part"), "text")
-    grams = _grams(_hashed_words(texts), shortest)
-    is_first = (F.col("gram") == gram) & (F.coalesce("at", F.lit(0)) == 0)
-    probes = grams.where(is_first | _is_minimum(window - gram)).select(
-        "doc_key",
-        "part",
-        is_first.alias("is_first"),
-        F.size("words").cast("long").alias("n_words"),
-        "at",
-        "fingerprint",
-        *_surroundings("doc", window, gram),
-    )
-    roles = "explode(array_compact(array(if(is_first, true, null), if(known, false, null))))"
-    hits = (
-        join_lookup(probes, known, ["fingerprint"], ["doc_key"], "left")
-        .where("is_first or known")
-        .withColumn("is_marker", F.expr(roles))
-        .withColumn("fingerprint", F.expr("if(is_marker, null, fingerprint)"))
-    )
-    if not index.small:
-        hits = materialize_table(hits)
-    hits = join_lookup(hits, index, ["fingerprint"], ["doc_key"], "left")
-
-    extended = compute_once(
-        hits,
-        start=F.col("at") - _common_length("doc_before", "item_before"),
-        end=F.col("at") + _common_length("doc_after", "item_after"),
-    )
-    is_shared = F.col("end") - F.col("start") >= F.col("needed")
-    runs = F.collect_set(F.when(is_shared, F.struct("start", "end")))
-    words = F.flatten(F.transform(runs, lambda run: F.sequence(run["start"], run["end"] - 1)))
-    return extended.groupBy("doc_key", "part", "n_words").agg(
-        F.count_if("is_marker").alias("n_rows"),
-        F.sort_array(F.collect_set(F.when(is_shared, F.col("item_id")))).alias("item_ids"),
-        F.sort_array(F.array_distinct(words)).alias("hit"),
+    shared = F.collect_set(F.when(F.isnotnull("item_class"), F.struct("start", "width")))
+    words = F.transform(shared, lambda it: F.sequence(it["start"], it["start"] + it["width"] - 1))
+    return (
+        searched.groupBy("doc_key", "part", "n_words")
+        .agg(
+            F.count_if(F.isnull("start")).alias("n_rows"),
+            F.sort_array(F.collect_set("item_class")).alias("classes"),
+            F.sort_array(F.array_distinct(F.flatten(words))).alias("hit"),
+        )
+        .withColumn("class_set", F.md5(F.array_join("classes", "")))
     )
 
 
-def _index(benchmark: DataFrame, window: int, gram: int) -> DataFrame:
-    """The items' fingerprints, each with its surroundings and the length `needed` for a match."""
-    items = _hashed_words(benchmark.select("item_id", "text"))
-    grams = _grams(items, dict.fromkeys(range(1, gram + 1), window))
-    return (
-        grams.withColumn("needed", F.least("needed", F.size("words")))
-        .where(F.col("gram") == F.least("needed", F.lit(gram)))
-        .where(_is_minimum(window - gram))
-        .select("fingerprint", "item_id", "needed", *_surroundings("item", window, gram))
-        .distinct()
-    )
+def _split(texts: DataFrame) -> DataFrame:
+    lowered = F.translate(F.coalesce("text", F.lit("")), ascii_uppercase, ascii_lowercase)
+    return compute_once(texts, words=F.regexp_extract_all(lowered, F.lit(WORD), 0)).drop("text")
 
 
 def _hashed_words(texts: DataFrame) -> DataFrame:
-    lowered = F.translate(F.coalesce("text", F.lit("")), ascii_uppercase, ascii_lowercase)
-    split = compute_once(texts, words=F.regexp_extract_all(lowered, F.lit(WORD), 0)).drop("text")
-    return compute_once(split, hashes=F.expr("transform(words, word -> xxhash64(word))"))
+    return compute_once(_split(texts), hashes=F.expr("transform(words, word -> xxhash64(word))"))
 
 
 def _grams(texts: DataFrame, needed: Mapping[int, int]) -> DataFrame:

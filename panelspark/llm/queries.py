@@ -15,6 +15,7 @@ from panelspark.llm import (
     main_text,
     mixing,
     quality,
+    secrets,
     simhash,
     token_files,
     warc,
@@ -75,14 +76,12 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document lie in a benchmark passage, and a digest of those items."""
     docs, benchmark = read_corpus(spark, data_dir), read_corpus(spark, data_dir, "benchmark")
-    return decontamination.find_contamination(docs, benchmark).selectExpr(
-        "doc_id",
-        "n_words",
-        "n_hit",
-        "bigint(size(item_ids)) as n_items",
-        "sha2(array_join(array_sort(cast(item_ids as array<string>)), ','), 256) as items_sha256",
-        "n_hit > 0 as contaminated",
-    )
+    about_items = {
+        "n_items": F.expr("bigint(size(item_ids))"),
+        "items_sha256": F.expr("sha2(array_join(array_sort(item_ids::array<string>), ','), 256)"),
+    }
+    found = decontamination.find_contamination(docs, benchmark, about_items=about_items)
+    return found.selectExpr("doc_id", "n_words", "n_hit", *about_items, "n_hit > 0 as contaminated")
 
 
 def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,6 +132,23 @@ def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document has secrets, with counts and a digest of those known by their form."""
+
+    def listed(spans: str) -> str:
+        described = f"transform({spans}, it -> concat_ws(':', it.kind, it.start, it.end))"
+        return f"array_join({described}, ',')"
+
+    counts = [
+        f"bigint(size(filter(spans, it -> it.kind = '{kind}'))) as n_{kind}"
+        for kind in secrets.PATTERN_KINDS
+    ]
+    by_form = listed(f"filter(spans, it -> it.kind != '{secrets.NOVEL}')")
+    return secrets.find_secrets(read_corpus(spark, data_dir)).selectExpr(
+        "doc_id", *counts, f"sha2({by_form}, 256) as base_sha256", f"{listed('spans')} as spans"
+    )
+
+
 def plan_training_mix(measured: DataFrame) -> DataFrame:
     """The plan of the mix with the production weights and budget."""
     weights = mixing.cyclic_weights(measured, SOURCE_WEIGHTS)

@@ -1,10 +1,13 @@
 import re
 from random import Random
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
-from panelspark.llm.decontamination import drop_contaminated, find_contamination
+from panelspark.llm.decontamination import BenchmarkIndex, drop_contaminated, find_contamination
 from panelspark.llm.queries import benchmark_decontamination
+from panelspark.operators.joins import join_lookup
 from tests.llm.corpus import ODD_ROWS, documents, prose, sql_result, table
 from tests.support.compare import assert_same_rows, tuples
 
@@ -67,6 +70,29 @@ def test_a_benchmark_too_large_to_broadcast_drops_the_same_rows(spark, overlappi
     assert_same_rows(kept, tuples(documents(spark, clean)))
 
 
+def test_a_large_benchmark_is_joined_to_fingerprints_without_words(spark, overlapping, as_if_large):
+    rows, benchmark = overlapping
+    with patch("panelspark.llm.decontamination.join_lookup", wraps=join_lookup) as join:
+        found = find_contamination(documents(spark, rows), items(spark, benchmark))
+    assert_same_rows(found.drop("spans"), brute_force(rows, benchmark, 10))
+    (probes,) = [call.args[0] for call in join.call_args_list if call.args[2] == ["fingerprint"]]
+    assert "string" not in probes.schema.simpleString()
+
+
+def test_joined_rows_do_not_grow_with_the_items_that_share_a_passage(spark):
+    prompt = " ".join(f"w{number}" for number in range(30))
+    docs = documents(spark, [(n, f"{prompt} {prose(n, 20)}") for n in range(50)])
+    benchmark = items(spark, [(n, f"{prompt} q{n} {prose(-n, 5)}") for n in range(100, 1100)])
+    few, many = (
+        BenchmarkIndex.of(benchmark.where(f"item_id < {end}")).search(docs) for end in (110, 1100)
+    )
+    shared = "item_class is not null"
+    assert few.where(shared).count() == many.where(shared).count() == 50 * 21
+    assert many.count() <= 50 * (1 + 30 - 4)
+    counted = find_contamination(docs, benchmark, about_items={"n": F.size("item_ids")})
+    assert set(tuples(counted, ["n_hit", "n"])) == {(30, 1000)}
+
+
 def test_spans_cover_whole_passages_and_need_no_python(spark, capsys):
     item = [f"w{number}" for number in range(40)]
     text = " ".join(["x", *item[3:30], "y", *item[:9], "z", *item[30:]])
