@@ -204,7 +204,11 @@ def _core(scope: _Node, headline: _Node | None, nodes: Sequence[_Node]) -> _Node
     richest = max(filled, key=lambda node: node.richness, default=None)
     if richest and richest.fences and _overrules(richest, best, nodes):
         return richest
-    return best or (title and headline.holder)
+    if best or not title:
+        return best
+    # Nothing varies but the headline. A declared article may have appeared under several.
+    texts = [it for it in scope.walk() if it.article and it.tag == TEXT and not it.fences]
+    return max(texts, key=lambda it: it.n_chars, default=headline).holder
 
 
 def _overrules(richest: _Node, best: _Node | None, nodes: Sequence[_Node]) -> bool:
