@@ -12,13 +12,17 @@ import pytest
 from panelspark import workspace
 from panelspark.grains import STOCK_SERIES
 from panelspark.operators.checks import key_faults
+from panelspark.operators.joins import BROADCAST_BYTES_SETTING, Lookup
+from panelspark.plans.build import build_dataset
 from panelspark.plans.indicators import indicator_correlations
 from panelspark.queries import funds, merging, quality, snapshots, steps
-from panelspark.session import RUNTIME_DEFAULTS, apply_defaults, run_together
+from panelspark.session import RUNTIME_DEFAULTS, apply_defaults, run_together, setting
 from panelspark.sources.tables import read_table
 from tests.support.by_hand import JAN, price
 from tests.support.compare import assert_same_rows
+from tests.support.sheets import ONE_OF_EACH
 from tests.support.tables import frame
+from tests.support.workbooks import write_tree
 
 
 @pytest.fixture
@@ -88,6 +92,26 @@ def test_correlations_match_pandas_with_a_plan_that_does_not_widen(spark, plan):
     assert sizes[0] == sizes[1]
 
 
+def test_a_build_takes_few_jobs(spark, tmp_path):
+    tree = write_tree(tmp_path / "in", {f"a/b/c/{it}": grids for it, grids in ONE_OF_EACH.items()})
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "build")
+    try:
+        build_dataset(spark, tree, str(tmp_path / "out"))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(context.statusTracker().getJobIdsForGroup("build")) <= 40
+
+
+def test_a_lookup_is_measured_by_the_job_that_stores_it(spark):
+    rows = spark.range(100).selectExpr("id", "if(id < 50, repeat('x', 76), null) as text")
+    for limit, is_small in ((6200, False), (6201, True)):
+        with setting(spark, BROADCAST_BYTES_SETTING, str(limit)):
+            assert Lookup.of(rows).small == Lookup.of_stored(rows).small == is_small
+    nothing = [rows.limit(0), rows.where("id < 0").groupBy("text").count(), rows.where("false")]
+    assert all(Lookup.of(table).empty for table in nothing) and not Lookup.of(rows).empty
+
+
 def test_temporary_stages_go_when_their_block_ends(spark):
     with workspace.temporary_stages(spark):
         outer = workspace.materialize_table(spark.range(3))
