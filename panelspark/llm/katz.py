@@ -133,6 +133,10 @@ def score_documents(docs: DataFrame, model: KatzModel) -> DataFrame:
 
     `n_known` tokens occur in the training texts. `base_score` is the log10 probability under their
     word counts alone, with one added to each, for comparison.
+
+    A null or empty text is scored for its end mark. Every repeat of a row gets its own result, and
+    an empty table gives none. A long text is never split, so one task holds a number for each of
+    its tokens.
     """
     spark, summary = docs.sparkSession, model.summary
     with scratch_folder(spark) as scratch:

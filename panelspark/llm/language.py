@@ -105,6 +105,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     Only the text is used, all of it. One that is null or has no letter is `und` with a score of 0,
     as is every text if the model knows no language. Ties go to the label that sorts first.
+
+    Every repeat of a row gets its own result, and an empty table gives none. A long text is held
+    whole, with a number for each of its n-grams.
     """
     undetermined = F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
     best = map_texts("text", partial(_predict, model), "struct<lang_pred: string, score: double>")

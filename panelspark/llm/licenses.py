@@ -72,6 +72,9 @@ def scan_licenses(docs: DataFrame, notices: Sequence[Notice] = NOTICES) -> DataF
     that with fewer edits wins, then the earlier one. Words that match several phrases of one label
     count for the closest. The score is the unedited share of the best match's phrase. A null or
     empty text, like any without a notice, has no spans and scores 0.
+
+    Every repeat of a row gets its own result, and an empty table gives none. A long text is held
+    whole, as it stands and as words.
     """
     folded = [notice._replace(phrase=_fold(notice.phrase.encode())) for notice in notices]
     if not folded or any(not 0 <= it.max_edits < len(it.phrase) for it in folded):

@@ -26,6 +26,9 @@ def measure_documents(docs: DataFrame, seed: int = 0) -> DataFrame:
     """Store every document's `source`, `size` in words and `draw`: all that planning a mix reads.
 
     Rows with the same id and text have the same draw, so a mix takes them equally often.
+
+    A null or empty text has the size 0, and a null id is an id like any other. An empty table gives
+    no rows. A long text is held whole while its words are counted.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
     return materialize_table(docs.select("doc_id", "source", size.alias("size"), _draw(seed)))
@@ -74,7 +77,10 @@ def count_copies(measured: DataFrame, plan: DataFrame) -> DataFrame:
 
 
 def apply_mix(docs: DataFrame, plan: DataFrame, seed: int = 0) -> DataFrame:
-    """The rows of `docs`, with their columns, as often as the plan for one budget takes them."""
+    """The rows of `docs`, with their columns, as often as the plan for one budget takes them.
+
+    Every repeat of a row is taken equally often. A corpus without words gives an empty mix.
+    """
     drawn = docs.select(F.struct("*").alias("doc"), "source", _draw(seed))
     return repeated(count_copies(drawn, plan), "copies").select("doc.*")
 

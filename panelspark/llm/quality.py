@@ -65,6 +65,9 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
     the text has more than once, and `n_dup_lines` the lines with a word that repeat an earlier one.
     `base_failed` means too few or too many repeated words; only other documents can fail the bands.
     A null or empty text has counts of zero and no ratio, and is rejected as `short`.
+
+    Every repeat of a row gets its own result, and an empty table gives none. A long text is held
+    whole, with an object for each word and triple of words.
     """
     return docs.select("doc_id", _report(rules).alias("report")).select("doc_id", "report.*")
 

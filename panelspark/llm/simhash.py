@@ -48,6 +48,8 @@ def find_near_duplicates(docs: DataFrame, method: SimHash = SimHash()) -> DataFr
     shingle is one, and a null or empty text has the fingerprint 0, which links like any other.
     A group is everything reachable in steps of at most `radius` differing bits. Its id is its
     smallest `doc_id`, or null if no member has one. Repeated rows count towards its size.
+
+    An empty table gives no rows. A long text is held whole, with a hash for each shingle.
     """
     return _groups(docs, method).selectExpr(
         "doc_key.doc_id", "fingerprint", "leader.doc_id as component_id", "group_size"

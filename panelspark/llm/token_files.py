@@ -114,6 +114,9 @@ def write_token_files(
     special tokens are added but `end_id` after each document, so that is all a null or empty text
     has. Null ids come last, equal ids are ordered by a hash of the text, and a repeated row is
     written each time. A block ends with the document that takes it to `block_tokens`.
+
+    An empty table gives files without blocks. A long text is never split, so one task holds it and
+    all its ids.
     """
     spark = docs.sparkSession
     texts = docs.select(

@@ -100,6 +100,9 @@ def write_archive(
     `url` is a response, and the others are revisits that store no payload. Null ids come last, and
     rows equal in all three columns give equal records. Null html is an empty payload. The index has
     each URL as given; the record has it percent-encoded where needed, or `about:blank` for none.
+
+    An empty table gives an archive without records. A long page is held whole, plain and
+    compressed.
     """
     uri = arrow_uri(pages.sparkSession, f"{folder}/records")
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")

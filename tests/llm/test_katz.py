@@ -72,7 +72,7 @@ def rows():
     return [*enumerate(texts), *[(200, "only ever this")] * 7, *ODD_ROWS]
 
 
-@pytest.mark.parametrize(("order", "fan_out"), [(1, 2), (3, 3), (3, 8)])
+@pytest.mark.parametrize(("order", "fan_out"), [(1, 2), (2, 8), (3, 3), (3, 8)])
 def test_scores_match_the_formulas(spark, rows, tmp_path, monkeypatch, order, fan_out):
     monkeypatch.setattr(packed, "MAX_FAN_OUT", fan_out)
     monkeypatch.setattr(katz, "TEXT_BYTES_PER_BLOCK", 2000)

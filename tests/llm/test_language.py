@@ -1,8 +1,13 @@
+import math
+import re
+from collections import Counter, defaultdict
 from dataclasses import replace
+from functools import reduce
 
 import numpy as np
 import pytest
 
+from panelspark.llm import language
 from panelspark.llm.language import LanguageSettings, identify_languages, train_language_model
 from panelspark.llm.queries import language_id, read_corpus
 from tests.llm.corpus import ODD_ROWS, SYLLABLES, documents, prose
@@ -61,6 +66,67 @@ def test_the_l1_penalty_makes_the_model_sparse(spark, training, model):
     assert outcomes(spark, sparse, labelled(range(1000, 1150), 60))[0].mean() > 0.95
 
 
+def plain_counts(text: str) -> Counter:
+    """How often each hashed n-gram occurs in the text's words."""
+    line = " " + " ".join(re.findall("[A-Za-z\x80-\U0010ffff]+", text)).lower() + " "
+    grams = [line[i : i + n] for n in (1, 2, 3) for i in range(len(line) - n + 1)]
+    hashes = [reduce(lambda h, c: (h ^ ord(c)) * 0x9E3779B1 % 2**32, gram, 0) for gram in grams]
+    return Counter(hashed >> (32 - SETTINGS.feature_bits) for hashed in hashes)
+
+
+def plain_vector(text: str, idf: np.ndarray) -> dict[int, float]:
+    weighted = {it: (1 + math.log(n)) * float(idf[it]) for it, n in plain_counts(text).items()}
+    length = math.hypot(*weighted.values())
+    return {feature: value / length for feature, value in weighted.items()}
+
+
+def softmax(logits: list[float]) -> list[float]:
+    odds = [math.exp(logit - max(logits)) for logit in logits]
+    return [odd / sum(odds) for odd in odds]
+
+
+def test_frequencies_and_scores_match_plain_tf_idf(spark, training, model):
+    texts = [text for text, lang in tuples(training, ["text", "lang"]) if lang in LANGUAGES]
+    n_with = Counter(feature for text in texts for feature in plain_counts(text))
+    idf = [math.log((1 + len(texts)) / (1 + n_with[it])) + 1 for it in range(len(model.idf))]
+    assert np.allclose(model.idf, idf)
+
+    rows = labelled(range(2000, 2030), 2)
+    found = sorted(tuples(identify_languages(documents(spark, rows), model)))
+    for (_, text, _), (_, lang, score) in zip(rows, found, strict=True):
+        logits = sum(value * model.weights[it] for it, value in plain_vector(text, idf).items())
+        best = max(zip(softmax(list(logits / model.temperature)), model.languages))
+        assert (score, lang) == (pytest.approx(best[0], abs=1e-4), best[1])
+
+
+def test_the_optimiser_follows_the_published_update(model):
+    rows, own = labelled(range(12), 6), model.settings
+    labels = [model.languages.index(lang) for *_, lang in rows]
+    z, n = defaultdict(float), defaultdict(float)
+
+    def weight(key: tuple) -> float:
+        shrunk = math.copysign(max(abs(z[key]) - own.l1, 0), z[key])
+        return -shrunk / ((own.beta + math.sqrt(n[key])) / own.alpha + own.l2)
+
+    for (_, text, _), truth in list(zip(rows, labels)) * own.epochs:
+        x = plain_vector(text, model.idf)
+        chances = softmax([sum(weight((it, k)) * x[it] for it in x) for k in range(3)])
+        for key in [(feature, k) for feature in x for k in range(3)]:
+            gradient = (chances[key[1]] - (key[1] == truth)) * x[key[0]]
+            sigma = (math.sqrt(n[key] + gradient**2) - math.sqrt(n[key])) / own.alpha
+            z[key], n[key] = z[key] + gradient - sigma * weight(key), n[key] + gradient**2
+
+    states = language._follow_the_leader(labels, [row[1].encode() for row in rows], model)
+    found = {(feature, k): value for feature, k, value, _ in states}
+    assert found == pytest.approx({it: z[it] for it in z if abs(z[it]) > own.l1}, abs=1e-4)
+
+
+def test_ties_go_to_the_first_label(spark, model):
+    undecided = replace(model, weights=np.zeros_like(model.weights))
+    found = identify_languages(documents(spark, [(1, "по")]), undecided)
+    assert_same_rows(found, [(1, "aa", 1 / 3)])
+
+
 def test_training_does_not_depend_on_the_partitioning(training, model):
     again = train_language_model(training.repartition(5), SETTINGS)
     assert again.weights == pytest.approx(model.weights) and again.temperature == model.temperature

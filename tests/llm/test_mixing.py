@@ -69,12 +69,13 @@ def test_thresholds_cut_where_a_sort_would_and_mixes_nest(spark, rows, as_if_lar
 
 
 def test_the_mix_repeats_whole_rows_whatever_the_partitioning(spark, rows):
-    docs = documents(spark, [row for row in rows[::20] if row[3] != "odd"])
+    docs = documents(spark, [row for n, row in enumerate(rows) if n % 20 == 0 or row[3] == "odd"])
     measured = mixing.measure_documents(docs)
     counted = mixing.count_copies(measured, plan_training_mix(measured))
-    copies = dict(tuples(counted, ["doc_id", "copies"]))
+    copies = {row[:2]: row[2] for row in tuples(counted, ["doc_id", "size", "copies"])}
     plan = plan_training_mix(mixing.measure_documents(docs.repartition(7)))
-    expected = [row for row in tuples(docs) for _ in range(copies[row[0]])]
+    sized = [(row, len((row[1] or "").encode().split())) for row in tuples(docs)]
+    expected = [row for row, size in sized for _ in range(copies[row[0], size])]
     assert_same_rows(mixing.apply_mix(docs, plan), expected)
 
 

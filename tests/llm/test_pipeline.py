@@ -19,7 +19,7 @@ PLANTED = [
     (102, CLEAN[2][1].upper().replace(" ", "  ")),
     (103, f"{prose(103, 200)} {PASSAGE} {prose(104, 200)}"),
 ]
-ROWS = [*CLEAN, *PLANTED, *[row for row in ODD_ROWS if row[0] != 903]]
+ROWS = [*CLEAN, *PLANTED, *ODD_ROWS]
 
 
 @pytest.fixture(scope="module")
@@ -38,7 +38,7 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, corpus_dir):
         assert docs.dtypes == before.dtypes
         ids.append(Counter(doc_id for (doc_id,) in tuples(docs, ["doc_id"])))
     good, distinct, uncontaminated, mixed = ids
-    assert good == Counter([*range(30), 101, 102, 103, 904, 904, 904, None])
+    assert good == Counter([*range(30), 101, 102, 103, 903, 904, 904, 904, None])
     assert distinct == good - Counter([101, 102, 904])
     assert uncontaminated == distinct - Counter([103])
     assert mixed < uncontaminated + uncontaminated and mixed.total() > 1.4 * uncontaminated.total()

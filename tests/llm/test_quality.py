@@ -1,8 +1,12 @@
 import base64
+import math
 import re
+from itertools import pairwise
 from random import Random
 from string import ascii_lowercase
 
+import zstandard
+
 from panelspark.llm.quality import QualityRules, assess_quality, drop_low_quality
 from panelspark.llm.queries import quality_rules, read_corpus
 from tests.llm.corpus import ODD_ROWS, documents, prose
@@ -39,6 +43,31 @@ def padded_counting(n_words: int) -> str:
     return " ".join(f"{'item-' * 6}{number}" for number in range(n_words))
 
 
+def within_band(data: bytes) -> bool:
+    bands = QualityRules().bands
+    length = min(max(len(data), bands[0][0]), bands[-1][0])
+    below, above = next(pair for pair in pairwise(bands) if length <= pair[1][0])
+    way = math.log(length / below[0]) / math.log(above[0] / below[0])
+    low, high = (below[i] + way * (above[i] - below[i]) for i in (1, 2))
+    return low <= len(zstandard.compress(data, 3)) / len(data) <= high
+
+
+def test_verdicts_match_the_bands_computed_plainly(spark):
+    random, rows, expected = Random(1), [], []
+    for number in range(200):
+        sizes = [random.choice([0, 0, 30, 100, 600]) for _ in range(3)]
+        text = f"{prose(number, sizes[0])} {noise(number, sizes[1])} {padded_counting(sizes[2])}"
+        data = text.encode()
+        starts = [min(start, len(data) - 1024) for start in range(0, len(data), 1024)]
+        chunks = [within_band(data[start:][:1024]) for start in starts if len(data) > 1024]
+        is_good = within_band(data) and chunks.count(False) <= 0.4 * len(chunks)
+        rows.append((number, text))
+        expected.append((number, is_good and not plain_counts(text)[-1]))
+    found = assess_quality(documents(spark, rows), QualityRules(shuffled_limits=()))
+    assert_same_rows(found.select("doc_id", "kept"), expected)
+    assert 20 < sum(kept for _, kept in expected) < 150
+
+
 def test_counts_match_brute_force(spark):
     half_repeated = "a b c d e " * 5 + " ".join(map(str, range(25)))
     texts = [

@@ -3,6 +3,7 @@ import hashlib
 import re
 from datetime import UTC, datetime
 from pathlib import Path
+from random import Random
 
 import pytest
 
@@ -12,6 +13,7 @@ from panelspark.llm.warc import Archive, write_archive
 from tests.llm.corpus import pages, prose, sql_result
 from tests.support.compare import assert_same_rows
 
+RESPONSE = ("response", None)
 COPIED, SMALL = "é" * 50, "x" * 99
 # Made-up pages, each with its expected record type and the page that it refers to.
 PAGES = [
@@ -46,6 +48,18 @@ def test_copies_become_revisits_of_the_smallest_id(archive):
     assert_same_rows(archive.records().drop("url"), map(described, PAGES))
 
 
+def test_random_pages_follow_the_revisit_rule(spark, tmp_path):
+    random, first_with, expected = Random(1), {}, []
+    bodies = [None, *[letter * size for letter in "aé" for size in (49, 50, 99, 100, 101)]]
+    rows = [(n, f"u{n % 3}", random.choice(bodies)) for n in random.sample(range(-500, 500), 200)]
+    for page_id, url, html in sorted(rows):
+        first = first_with.setdefault(html, page_id)
+        is_revisit = first != page_id and len((html or "").encode()) >= 100
+        expected.append((page_id, url, html, *(("revisit", first) if is_revisit else RESPONSE)))
+    written = write_archive(pages(spark, rows), str(tmp_path))
+    assert_same_rows(written.records().drop("url"), map(described, expected))
+
+
 def test_many_copies_are_planned_without_a_broadcast(spark, tmp_path, as_if_large):
     written = write_archive(pages(spark, [page[:3] for page in PAGES]), str(tmp_path))
     assert_same_rows(written.records().drop("url"), map(described, PAGES))
