@@ -57,6 +57,14 @@ class Lookup:
         """Pick rows, which cannot make the table larger."""
         return replace(self, table=self.table.where(condition))
 
+    def summarized(self, key: str, *aggregates: Column) -> Self:
+        """Reduce each key's rows to one that is no larger than they are together.
+
+        The summary of a small table is small as well, and is neither stored nor measured.
+        """
+        summary = self.table.groupBy(key).agg(*aggregates)
+        return replace(self, table=summary) if self.small else self.of(summary)
+
     def hinted(self) -> DataFrame:
         """The table, marked for a broadcast if it is small and for a sort-merge join otherwise."""
         return self.table.hint("broadcast" if self.small else "merge")
