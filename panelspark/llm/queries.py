@@ -58,7 +58,7 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's license labels, and where it has one of the base phrases without an edit."""
+    """Every document's license labels and spans, and where it has a base phrase without an edit."""
     scanned = licenses.scan_licenses(read_corpus(spark, data_dir))
     base = F.filter("spans", lambda span: (span["edits"] == 0) & span["phrase"].isin(*BASE_PHRASES))
     return scanned.withColumn("base", base).selectExpr(
@@ -70,6 +70,7 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         "array_join(array_sort(array_distinct(base.label)), ',') as base_labels",
         "array_join(labels, ',') as labels",
         "score",
+        "to_json(spans) as spans",
     )
 
 

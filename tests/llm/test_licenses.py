@@ -1,3 +1,4 @@
+import json
 import re
 from random import Random
 
@@ -100,5 +101,7 @@ def test_base_phrases_count_wherever_their_words_follow_each_other(spark, data_d
         extremes = [extreme(places, default=None) for extreme in (min, max)]
         return len(words), len(places), *extremes, ",".join(sorted(set(places.values())))
 
-    found = license_scan(spark, str(tmp_path)).drop("labels", "score")
-    assert_same_rows(found, [(doc_id, *plain(text)) for doc_id, text in rows])
+    found = tuples(license_scan(spark, str(tmp_path)))
+    assert_same_rows([row[:6] for row in found], [(doc_id, *plain(text)) for doc_id, text in rows])
+    for *_, labels, _, spans in found:
+        assert labels == ",".join(sorted({span["label"] for span in json.loads(spans)}))
