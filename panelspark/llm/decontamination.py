@@ -60,18 +60,19 @@ class BenchmarkIndex:
         # Two sums of hashes name a set of items without bringing it together.
         hashes = [F.xxhash64(F.lit(seed), "item_id").cast("decimal(20)") for seed in (1, 2)]
         item_class = F.md5(F.concat_ws(" ", *map(F.sum, hashes))).alias("item_class")
-        windows = Lookup.of(occurrences.groupBy("window", "fingerprint", "shape").agg(item_class))
-        shapes = windows.table.groupBy("fingerprint").agg(F.collect_set("shape").alias("shapes"))
-        widths = [width for (width,) in windows.table.select("shape.width").distinct().collect()]
+        by_window = occurrences.distinct().groupBy("window", "fingerprint", "shape")
+        windows = Lookup.of(by_window.agg(item_class))
+        shapes = windows.summarized("fingerprint", F.collect_set("shape").alias("shapes"))
+        widths = [width for (width,) in occurrences.select("shape.width").distinct().collect()]
         shortest = {min(width, gram): width for width in sorted([window, *widths], reverse=True)}
         searched = windows.select("window", "item_class")
-        return cls(window, gram, Lookup.of(shapes), searched, occurrences, shortest)
+        return cls(window, gram, shapes, searched, occurrences, shortest)
 
-    def members(self) -> DataFrame:
+    def members(self) -> Lookup:
         """The `item_id`s of every `item_class`, read from one of its windows."""
-        examples = self.windows.table.groupBy("item_class").agg(F.min("window").alias("window"))
+        examples = self.windows.summarized("item_class", F.min("window").alias("window"))
         found = join_lookup(self.occurrences, examples, ["window"], ["item_id"])
-        return found.select("item_class", "item_id")
+        return Lookup.of_stored(found.select("item_class", "item_id").distinct())
 
     def search(self, docs: DataFrame) -> DataFrame:
         """A row for each window around a hit, with the `item_class` if an item has that window.
@@ -152,7 +153,7 @@ def drop_contaminated(
 
 
 def _item_windows(benchmark: DataFrame, window: int, gram: int) -> DataFrame:
-    """Each item's distinct windows, with the last smallest gram in each and where that lies."""
+    """Each item's windows, with the last smallest gram in each and where that lies."""
     items = _hashed_words(benchmark.select("item_id", "text"))
     starts = (
         _grams(items, dict.fromkeys(range(1, gram + 1), window))
@@ -167,7 +168,7 @@ def _item_windows(benchmark: DataFrame, window: int, gram: int) -> DataFrame:
         "array_join(slice(words, at + 1, width), ' ') as window",
         "array_min(inside) as fingerprint",
         f"struct({before} as before, width) as shape",
-    ).distinct()
+    )
 
 
 def _fetch_windows(extended: DataFrame, texts: DataFrame) -> DataFrame:
