@@ -196,7 +196,9 @@ def _core(scope: _Node, headline: _Node | None, nodes: Sequence[_Node]) -> _Node
     def promise(node: _Node) -> float:
         follows = node is section or node in following
         adjoins = follows and section in (node, node.parent)
-        by_place = HEADLINE_BONUS**follows * ADJOINING_BONUS**adjoins
+        # The fewer articles can expose a long notice, the more a headline above prose must count.
+        trust = 1 + (node.richness > 2 * PROSE_CHARS) / nodes[0].slot.n_articles
+        by_place = HEADLINE_BONUS ** (follows * trust) * ADJOINING_BONUS**adjoins
         return node.richness * DECLARED_BONUS**node.is_declared * by_place
 
     filled = [node for node in scope.walk() if node.richness]
@@ -243,7 +245,8 @@ def _extent(core: _Node, scope: _Node, headline: _Node | None) -> list[_Node]:
         is_rich = other.is_prose and other.richness >= CONTINUING_RICHNESS * core.richness
         is_under_title = start is not None and start < other.number
         if other.tag in FLOW or other.tag == "table":
-            return in_wrapper or (is_under_title and other.number < node.number)
+            leads_in = is_under_title or (start is None and other.tag in HEADINGS)
+            return in_wrapper or (leads_in and other.number < node.number)
         if (other.tag, other.names) == (node.tag, node.names) and other.tag != "td":
             return bool(node.names) or node.tag == "section" or is_bare or is_rich
         if is_under_title and other.number < node.number:

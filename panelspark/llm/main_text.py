@@ -9,6 +9,8 @@ Only hashes and numbers are shuffled for this, by keys far finer than a host, so
 any size. The texts stay in a stored table until the chosen blocks are cut out of them.
 """
 
+import re
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from itertools import count
 
@@ -27,6 +29,7 @@ from panelspark.workspace import materialize, materialize_table, stage_path
 
 OPENING_WORDS = 5
 
+_DIGIT = re.compile("[0-9]")
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:(?=//))?(?://)?(?:[^/?#@]*@)?([^/?#:]*)"
 _PARSED = """page_id long, url string, host long, layout_id binary, layout string, story long,
     n_chars long, digest long, parts array<int>, sizes array<int>, keys array<long>,
@@ -176,27 +179,26 @@ def _parse(rows: Iterator[tuple]) -> Iterator[tuple]:
 def _story(page: Page) -> list[str]:
     """What the versions of one article have in common, and different articles do not.
 
-    That is the title, the main headings and the words after the last headline. A page without such
-    headings is known by all its blocks but the short ones with digits, such as dates and counters.
+    That is the title, the main headings and the first words of the longest series of paragraphs. A
+    page without such headings is known by all its blocks but the short ones with digits, such as
+    dates and counters.
     """
     is_aside = [False]
     for part in page.parts[1:]:
         is_marked = part.mark in (HEADER, DECLARED) and page.parts[part.parent].tag not in LANDMARKS
         is_aside.append(part.tag not in LANDMARKS and (is_marked or is_aside[part.parent]))
-    headings, opening, others = [], [], []
-    for leaf, text in zip(page.leaves, page.texts):
-        tag = page.parts[page.parts[leaf].parent].tag
-        if is_aside[leaf]:
-            continue
-        if tag in ("h1", "h2"):
-            opening = opening if headings and tag == "h2" else []
-            headings.append(text)
-        elif len(text) >= PROSE_CHARS:
-            opening = opening or text.split(" ", OPENING_WORDS)[:OPENING_WORDS]
-            others.append(text)
-        elif not any(map(str.isdigit, text)):
-            others.append(text)
-    return [page.title, *(headings + opening if headings else others)]
+    blocks = [(leaf, text) for leaf, text in zip(page.leaves, page.texts) if not is_aside[leaf]]
+    tags = [page.parts[part.parent].tag for part in page.parts]
+    headings = [text for leaf, text in blocks if tags[leaf] in ("h1", "h2")]
+    if not headings:
+        lasting = [it for _, it in blocks if len(it) >= PROSE_CHARS or not _DIGIT.search(it)]
+        return [page.title, *lasting]
+    series = defaultdict(list)
+    for leaf, text in blocks:
+        if len(text) >= PROSE_CHARS:
+            series[leaf].append(text)
+    first, *_ = max(series.values(), key=len, default=[""])
+    return [page.title, *headings, *first.split(" ", OPENING_WORDS)[:OPENING_WORDS]]
 
 
 def _hash(texts: Sequence[str], seed: int = 0) -> int:

@@ -62,6 +62,11 @@ LAYOUTS |= {
     "inline-advert": """<article><h1>{title}</h1>{lead}<span class=advert>Buy <span>{n}</span> now
         </span>{rest}<a class=ad href=/><div>{advert}</div></a></article>""",
     "site-name": """<div><h1>The site</h1><p>{legal}</div><div><h2>{title}</h2>{body}</div>""",
+    "small-title": """<h1>The site</h1><div>{legal}</div><h3>{title}</h3><div>{body}</div>""",
+    "named-body": '<article><h1>{title}</h1><div class="content social">{body}</div></article>',
+    "form": "<form><div>{menu}</div><div><h2>{title}</h2>{body}</div></form>",
+    "inner-notice": "<article><h1>{title}</h1><p>{legal}</p>{body}</article>",
+    "teaser": "<aside><article><h1>Next {n}</h1><p>{advert}</aside><div><h1>{title}</h1>{body}",
     "deep": "<div>" * 1500
     + """<form>Sign in {n}</form><article><h1>{title}</h1>{body}</article><aside>{advert}</aside>
         <div class=comments>{comments}</div><footer>Page {n}</footer>""",
@@ -267,6 +272,7 @@ def test_odd_pages(spark):
         (3, "http://b.example/", f"<nav>{MENU}</nav>", ""),
         (4, "http://c.example/", "<p>" + "<p>".join(lines), "\n".join(lines)),
         (5, "http://d.example/", page("semantic", 5, article(5)), "\n".join(article(5))),
+        (6, "http://e.example/", page("sections", 0, article(0)), "\n".join(article(0))),
         *[(None, None, "bare &lt;text&gt;", "bare <text>")] * 3,
     ]
     found = extract_main_text(pages(spark, [case[:3] for case in cases])).drop("n_template")
