@@ -17,7 +17,7 @@ from panelspark.session import run_together
 from panelspark.workspace import materialize, materialize_table, save_table
 
 _MOMENT = ["obs_date", "indicator"]
-_NEWEST_FIRST = "-timestampdiff(microsecond, timestamp_ntz'1970-01-01', exported_at)"
+_NEWEST_FIRST = "timestamp_ntz'1970-01-01' - exported_at"
 
 
 def stitch_security_histories(

@@ -164,7 +164,10 @@ def test_ids_are_stitched_along_chains_of_agreeing_namesakes(spark, tmp_path):
         *series("half", "Alpha", 2025, {1: 8.0, 2: 2.0, 6: 8.0}),
         *series("apart", "Beta", 2025, {9: 1.0}),
     ]
-    fund_obs = [nav("old", Q1, 1.0, fund_name=None, exported_at=datetime(2030, 1, 1))]
+    # The first time does not exist in the session's zone, where it would count as the later one.
+    renames = {"Early": datetime(2024, 3, 10, 2, 30), "Late": datetime(2024, 3, 10, 3, 10)}
+    fund_obs = [nav("F", Q1, 2.0, fund_name=name, exported_at=at) for name, at in renames.items()]
+    fund_obs.append(nav("old", Q1, 1.0, fund_name=None, exported_at=datetime(2030, 1, 1)))
     stitched = identities.stitch_security_histories(
         frame(spark, "stock_obs", stock_obs), frame(spark, "fund_obs", fund_obs), str(tmp_path)
     )
@@ -182,7 +185,10 @@ def test_ids_are_stitched_along_chains_of_agreeing_namesakes(spark, tmp_path):
         *[(num, "new") for num in (6.0, 7.0)],
     ]
     funds = stitched.where("entity_type = 'fund'")
-    assert tuples(funds) == [("fund", "old", None, Q1, "nav", 1.0, "old")]
+    assert sorted(tuples(funds)) == [
+        ("fund", "F", "Late", Q1, "nav", 2.0, "F"),
+        ("fund", "old", None, Q1, "nav", 1.0, "old"),
+    ]
 
 
 def test_links_are_found_past_a_leader_that_has_none_and_within_a_crowd(spark, as_if_large):

@@ -3,9 +3,12 @@ from collections import Counter
 from random import Random
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyarrow import fs
 
+from panelspark.grains import CELL_KEY
+from panelspark.layouts import LOADERS
 from panelspark.operators.routing import route_files
 from panelspark.queries import ingest, steps
 from panelspark.queries.sql import FOLDER, load_sql
@@ -213,3 +216,30 @@ def test_strict_build_and_its_rerun_match_a_plain_reading(spark, data_dir, decod
         (1, len(ledger), n_skipped, len(faulty), min(faulty), False, 0, 0),
         (2, len(ledger) - len(faulty), n_skipped, 0, None, True, 5, n_cells),
     ]
+
+
+def test_recovered_files_match_a_plain_reading(spark, data_dir, decoded_dir, tmp_path):
+    names = ", ".join(f"'{loader.prefixes[0]}.xlsx'" for loader in LOADERS)
+    copies = f"""
+        FROM sheet_rows WHERE ({LOADER}) IS NOT NULL
+        UNION ALL
+        SELECT * REPLACE ('trial/' || path || '/' || unnest([{names}]) AS path)
+        FROM sheet_rows WHERE ({LOADER}) IS NULL AND NOT contains('/' || path, '/.')"""
+    pq.write_table(run_sql(copies, decoded_dir), tmp_path / "sheet_rows.parquet")
+    expected = f"""
+        WITH cells AS MATERIALIZED (
+            SELECT *, prefix(path, 'trial/') AS is_trial, ({", ".join(CELL_KEY)})::VARCHAR AS key
+            FROM ({load_sql("sound_observations", FOLDER / "shared")})
+        ),
+        best AS (
+            SELECT path AS trial, regexp_extract(path, '^trial/(.*)/', 1) AS file
+            FROM cells SEMI JOIN (FROM cells WHERE NOT is_trial) USING (grain, indicator)
+            WHERE is_trial
+            GROUP BY path, loader
+            QUALIFY row_number() OVER (PARTITION BY file ORDER BY count(*) DESC, loader) = 1
+        )
+        SELECT file AS path, loader, {", ".join(CELL_KEY)}, num, text, ts, flag,
+               key NOT IN (SELECT key FROM cells WHERE NOT is_trial) AS is_new
+        FROM cells JOIN best ON path = trial"""
+    recovered = ingest.recover_misnamed_exports(spark, data_dir)
+    assert assert_matches_sql(recovered, expected, str(tmp_path))
