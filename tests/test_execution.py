@@ -8,6 +8,7 @@ from urllib.parse import urlparse
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from panelspark import workspace
 from panelspark.grains import STOCK_SERIES
@@ -112,6 +113,15 @@ def test_a_lookup_is_measured_by_the_job_that_stores_it(spark):
     assert all(Lookup.of(table).empty for table in nothing) and not Lookup.of(rows).empty
 
 
+@pytest.mark.parametrize("limit", ["1000", "100000"])
+def test_the_summary_of_a_lookup_may_be_small_even_if_the_lookup_is_not(spark, limit):
+    with setting(spark, BROADCAST_BYTES_SETTING, limit):
+        rows = Lookup.of(spark.range(100).selectExpr("id % 2 as key", "id"))
+        summary = rows.summarized("key", F.max("id").alias("last"))
+    assert summary.small and rows.small == (limit == "100000")
+    assert_same_rows(summary.table, [(0, 98), (1, 99)])
+
+
 def test_temporary_stages_go_when_their_block_ends(spark):
     with workspace.temporary_stages(spark):
         outer = workspace.materialize_table(spark.range(3))
