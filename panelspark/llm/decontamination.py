@@ -243,17 +243,3 @@ def _is_minimum(reach: int) -> Column:
         return f"case {' '.join(stops)} else {reach} end" if stops else "0"
 
     return F.expr(f"{beaten('-', '>=')} + {beaten('+', '>')} >= needed - gram")
-
-
-def _surroundings(side: str, window: int, gram: int) -> list[Column]:
-    """The words that can share a window with a gram: backwards from it, and from its start on."""
-    n_before = f"least(at, {window - gram})"
-    return [
-        F.expr(f"reverse(slice(words, at + 1 - {n_before}, {n_before})) as {side}_before"),
-        F.expr(f"slice(words, at + 1, {window}) as {side}_after"),
-    ]
-
-
-def _common_length(left: str, right: str) -> Column:
-    equal = F.zip_with(left, right, lambda a, b: a.eqNullSafe(b))
-    return (F.array_position(F.array_append(equal, False), False) - 1).cast("int")

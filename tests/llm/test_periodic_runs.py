@@ -3,7 +3,6 @@ from itertools import groupby
 from random import Random
 
 import numpy as np
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
