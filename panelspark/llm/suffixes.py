@@ -43,15 +43,18 @@ def new_neighbours(edges: list[tuple[int, int, int]]) -> Iterator[tuple[int, int
             larger, smaller, i, j = smaller, larger, j, i
         if larger is None:
             larger = classes[i] = _Positions(i)
-        previous = None
+        # A position's right neighbour is settled only when the next one has not come between them.
+        previous = following = None
         for position in smaller or (j,):
             before, after = larger.add(position)
             classes[position] = larger
-            if before not in (None, previous):
+            if before != previous:
+                if previous is not None:
+                    yield lcp, previous, following
                 yield lcp, before, position
-            if after is not None:
-                yield lcp, position, after
-            previous = position
+            previous, following = position, after
+        if following is not None:
+            yield lcp, previous, following
 
 
 class _Positions:

@@ -51,6 +51,21 @@ def test_nested_and_overlapping_runs_match_brute_force(symbols, limits):
     assert found_runs(symbols, *limits) == brute_force(symbols, *limits)
 
 
+def test_a_run_whose_ending_recurs_elsewhere_has_only_its_smallest_period():
+    symbols = list(b"aaaaaaaab x aaaaaab y aaaaaab z aaaaaab")
+    assert found_runs(symbols, 6, 4) == [(0, 1, 8), (12, 1, 6), (22, 1, 6), (32, 1, 6)]
+
+
+def test_many_runs_of_one_phrase_match_brute_force():
+    for random in map(Random, range(300)):
+        phrase, symbols = random.choices(range(3), k=random.randint(1, 3)), []
+        for _ in range(random.randint(2, 25)):
+            symbols += (phrase * random.randint(1, 14))[random.randrange(len(phrase)) :]
+            symbols += [3, random.randrange(9)]
+        for limits in [(6, 4), (1, 2)]:
+            assert found_runs(symbols, *limits) == brute_force(symbols, *limits)
+
+
 def test_classes_that_span_many_blocks_give_the_same_runs(monkeypatch):
     monkeypatch.setattr(suffixes, "POSITIONS_PER_BLOCK", 2)
     shorter, fibonacci = [0], [0, 1]
