@@ -10,6 +10,7 @@ from collections import deque
 from collections.abc import Iterable, Iterator
 from functools import partial, reduce
 from itertools import islice
+from pathlib import Path
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -64,7 +65,8 @@ def _entries(store: fs.FileSystem, base: str, folder: str) -> Iterator[Entry]:
     """What lies directly inside a folder.
 
     A mounted file system streams the names, and the sizes, which cost a request each, are left to
-    many tasks. Any other store gives `pyarrow.fs` a folder's names and sizes in one piece.
+    many tasks. Any other store gives `pyarrow.fs` a folder's names and sizes in one piece. Links
+    are followed, except back to a folder on the way here, whose files are listed already.
     """
     location = posixpath.join(base, folder)
     if isinstance(store, fs.LocalFileSystem):
@@ -72,7 +74,7 @@ def _entries(store: fs.FileSystem, base: str, folder: str) -> Iterator[Entry]:
             for item in found:
                 if item.is_file():
                     yield Entry(folder + item.name)
-                elif item.is_dir():
+                elif item.is_dir() and not _leads_back(item):
                     yield Entry(f"{folder}{item.name}/", is_folder=True)
         return
     for info in store.get_file_info(fs.FileSelector(location)):
@@ -82,6 +84,11 @@ def _entries(store: fs.FileSystem, base: str, folder: str) -> Iterator[Entry]:
             yield Entry(f"{folder}{info.base_name}/", is_folder=True)
 
 
+def _leads_back(item: os.DirEntry) -> bool:
+    path = Path(item.path)
+    return item.is_symlink() and any(map(path.samefile, path.parents))
+
+
 def _walk_folders(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     store, base = fs.FileSystem.from_uri(root)
     folders = (folder for batch in batches for folder in batch["path"].to_pylist())

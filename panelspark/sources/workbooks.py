@@ -23,11 +23,13 @@ from panelspark.operators.joins import Lookup, join_lookup, size_in_bytes, sprea
 from panelspark.sources.listing import list_tree
 from panelspark.sources.paths import arrow_uri, locate
 from panelspark.sources.ranges import open_excerpt, open_ranged
-from panelspark.sources.xlsx import UNREADABLE, Directory, Value, read_directory, read_rows
+from panelspark.sources.slices import SheetSlice
+from panelspark.sources.xlsx import UNREADABLE, Directory, Value, cut_tab, read_directory, read_rows
 from panelspark.workspace import materialize_table, materialize_with, save_table
 
 FILE_LISTING = "path string, n_bytes long, root string"
 BYTES_PER_TASK = 4 * 1024 * 1024
+MAX_TAB_BYTES = 2 * BYTES_PER_TASK
 CELLS_PER_BATCH = 100_000
 
 _DECODED = f"path string, sheet_no int, row_no int, cells array<{CELL_TYPE}>, error string"
@@ -39,6 +41,8 @@ _ARROW_SHARE = pa.struct(
         "content": pa.binary(),
         "tabs": pa.list_(pa.int32()),
         "pieces": pa.map_(pa.int64(), pa.binary()),
+        "rows_before": pa.int64(),
+        "xml": pa.binary(),
         "error": pa.string(),
     }
 )
@@ -51,10 +55,11 @@ _ARROW_CELL = {
 
 
 class Share(NamedTuple):
-    """What one task decodes of a file: all of it, or only some `tabs`.
+    """What one task decodes of a file: all of it, only some `tabs`, or a slice of one.
 
     The bytes lie below `root`, or travel along: whole as `content`, or the `pieces` that the tabs
-    need, with their offsets. A file whose directory cannot be read has an `error` instead.
+    need, with their offsets. A slice brings its own `xml`, which continues after `rows_before`. A
+    file that turns out to be unreadable while it is shared out has a share with the `error`.
     """
 
     path: str
@@ -63,8 +68,16 @@ class Share(NamedTuple):
     content: bytes | None = None
     tabs: list[int] | None = None
     pieces: list[tuple[int, bytes]] | None = None
+    rows_before: int = 0
+    xml: bytes | None = None
     error: str | None = None
 
+    @property
+    def n_carried(self) -> int:
+        """How many bytes of the file travel along."""
+        carried = [self.content, self.xml, *dict(self.pieces or ()).values()]
+        return sum(map(len, filter(None, carried)))
+
 
 class _Row(NamedTuple):
     path: str
@@ -115,27 +128,34 @@ def scan_workbooks(spark: SparkSession, root: str) -> DataFrame:
     return list_tree(spark, uri).withColumn("root", F.lit(uri))
 
 
-def plan_shares(files: DataFrame, bytes_per_task: int = BYTES_PER_TASK) -> DataFrame:
+def plan_shares(
+    files: DataFrame, bytes_per_task: int = BYTES_PER_TASK, max_tab_bytes: int = MAX_TAB_BYTES
+) -> DataFrame:
     """Cut files into the `Share`s that tasks decode, with about `bytes_per_task` of sheets each.
 
-    Only larger files are opened for this, and only their directory is read. A file never gets more
-    shares than it has sheets, and the shares together take at most about twice its bytes.
+    Only larger files are opened for this, to read their directory. A sheet of over `max_tab_bytes`
+    is fetched here, once, and cut into slices of rows. Shares outweigh the strings and styles that
+    each of them needs, so together they take at most about twice the file's bytes.
     """
     if "content" in files.columns:
         files = files.selectExpr("path", "length(content) as n_bytes", "content")
     else:
         files = files.select("path", "n_bytes", "root")
-    return files.mapInArrow(partial(_plan, bytes_per_task), from_arrow_type(_ARROW_SHARE))
+    plan = partial(_plan, bytes_per_task, max_tab_bytes)
+    return files.mapInArrow(plan, from_arrow_type(_ARROW_SHARE))
 
 
-def read_sheets(files: DataFrame, bytes_per_task: int = BYTES_PER_TASK) -> DecodedWorkbooks:
+def read_sheets(
+    files: DataFrame, bytes_per_task: int = BYTES_PER_TASK, max_tab_bytes: int = MAX_TAB_BYTES
+) -> DecodedWorkbooks:
     """Decode every sheet of every file, once. An unreadable file yields no rows at all.
 
     `files` has a `path` and either the bytes in `content`, or `n_bytes` and the `root` to open it
-    from. The sheets of a large file are shared among several tasks. Each gets only the archive
-    members that its sheets need, and streams their rows out.
+    from. The sheets of a large file are shared among several tasks, and so are the rows of a large
+    sheet. Each task gets only the archive members that it needs, and streams its rows out.
     """
-    shares = spread(plan_shares(files, bytes_per_task), "path", "tabs")
+    planned = plan_shares(files, bytes_per_task, max_tab_bytes)
+    shares = spread(planned, "path", "tabs", "rows_before")
     decoded = shares.mapInArrow(_decode, _DECODED)
     is_row, has_failed = F.isnotnull("row_no"), F.isnotnull("error")
     failed_bytes = size_in_bytes(decoded.select("path"), among=has_failed)
@@ -150,7 +170,7 @@ def read_sheets(files: DataFrame, bytes_per_task: int = BYTES_PER_TASK) -> Decod
 
 def deal_tabs(directory: Directory, bytes_per_task: int) -> list[list[int]]:
     """Group consecutive tabs, so that a group outweighs the members that every group reads."""
-    enough = max(bytes_per_task, sum(map(len, directory.common)))
+    enough = _share_bytes(directory, bytes_per_task)
     groups, n_bytes = [[]], 0
     for tab, place in enumerate(directory.tabs):
         if n_bytes >= enough:
@@ -161,6 +181,10 @@ def deal_tabs(directory: Directory, bytes_per_task: int) -> list[list[int]]:
     return groups
 
 
+def _share_bytes(directory: Directory, bytes_per_task: int) -> int:
+    return max(bytes_per_task, sum(map(len, directory.common)))
+
+
 class _Opener:
     """Opens the shares of a task, with one connection to each store."""
 
@@ -180,28 +204,52 @@ class _Opener:
             return io.BytesIO(file.read())
 
 
-def _plan(bytes_per_task: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _plan(
+    bytes_per_task: int, max_tab_bytes: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     opener = _Opener()
 
-    def split(file: Share) -> list[Share]:
+    def split(file: Share) -> Iterator[Share]:
         if (file.n_bytes or 0) <= bytes_per_task:
-            return [file]
+            yield file
+            return
         with opener.open(file, whole=False) as opened:
             try:
-                directory = read_directory(opened)
+                yield from _share_out(file, opened, bytes_per_task, max_tab_bytes)
             except UNREADABLE as failure:
-                return [Share(file.path, file.n_bytes, error=_describe(failure))]
-        return [_share_of(file, directory, tabs) for tabs in deal_tabs(directory, bytes_per_task)]
+                yield Share(file.path, file.n_bytes, error=_describe(failure))
 
     for batch in batches:
-        shares = [share for file in batch.to_pylist() for share in split(Share(**file))]
-        yield from pa.Table.from_struct_array(pa.array(shares, _ARROW_SHARE)).to_batches()
-
-
-def _share_of(file: Share, directory: Directory, tabs: list[int]) -> Share:
+        shares, n_bytes = [], 0
+        for share in (share for file in batch.to_pylist() for share in split(Share(**file))):
+            if n_bytes >= BYTES_PER_TASK:
+                yield pa.RecordBatch.from_struct_array(pa.array(shares, _ARROW_SHARE))
+                shares, n_bytes = [], 0
+            shares.append(share)
+            n_bytes += share.n_carried
+        yield pa.RecordBatch.from_struct_array(pa.array(shares, _ARROW_SHARE))
+
+
+def _share_out(
+    file: Share, opened: BinaryIO, bytes_per_task: int, max_tab_bytes: int
+) -> Iterator[Share]:
+    directory = read_directory(opened)
+    enough = _share_bytes(directory, bytes_per_task)
+    for group in deal_tabs(directory, bytes_per_task):
+        sliced = set()
+        for tab in group:
+            if len(directory.tabs[tab]) > max(max_tab_bytes, 2 * enough):
+                for rows in cut_tab(opened, tab, enough):
+                    sliced.add(tab)
+                    yield _share_of(file, [tab], set(directory.common))._replace(**rows._asdict())
+        whole = [tab for tab in group if tab not in sliced]
+        if whole or not sliced:
+            yield _share_of(file, whole, {*directory.common, *[directory.tabs[i] for i in whole]})
+
+
+def _share_of(file: Share, tabs: list[int], places: set[range]) -> Share:
     if file.content is None:
         return file._replace(tabs=tabs)
-    places = {*directory.common, *[directory.tabs[tab] for tab in tabs]}
     pieces = [(place.start, file.content[place.start : place.stop]) for place in places]
     return Share(file.path, file.n_bytes, tabs=tabs, pieces=pieces)
 
@@ -222,12 +270,12 @@ def _decoded_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[_Row]:
     """The rows of each share of a file, then one without a position that tells how it went."""
     opener = _Opener()
     for share in (Share(**row) for batch in batches for row in batch.to_pylist()):
-        error = share.error
+        error, only = share.error, share.xml and SheetSlice(share.rows_before, share.xml)
         if error is None:
             # A storage error fails the task, to be retried. It is no reason to quarantine the file.
             with opener.open(share, whole=share.tabs is None) as file:
                 try:
-                    for row in read_rows(file, share.tabs):
+                    for row in read_rows(file, share.tabs, only):
                         yield _Row(share.path, *row)
                 except UNREADABLE as failure:
                     error = _describe(failure)

@@ -15,6 +15,8 @@ from typing import BinaryIO, NamedTuple
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
+from panelspark.sources.slices import SheetSlice, cut_sheet
+
 Value = float | str | datetime | bool | None
 
 # What a damaged, encrypted or foreign file raises.
@@ -46,17 +48,25 @@ class Directory(NamedTuple):
 
 
 def read_rows(
-    file: bytes | BinaryIO, tabs: Iterable[int] | None = None
+    file: bytes | BinaryIO, tabs: Iterable[int] | None = None, only: SheetSlice | None = None
 ) -> Iterator[tuple[int, int, list[Value]]]:
     """Yield `(sheet_no, row_no, values)` for each row of the chosen tabs that holds anything.
 
-    A row reaches to its last value or error. Errors and empty cells are `None`.
+    A row reaches to its last value or error. Errors and empty cells are `None`. If `only` a slice
+    of one tab is wanted, the file is read for nothing but its strings and styles.
     """
     with zipfile.ZipFile(io.BytesIO(file) if isinstance(file, bytes) else file) as archive:
         book = _Workbook(archive)
         for sheet_no in range(len(book.tabs)) if tabs is None else tabs:
-            for row_no, values in book.rows(book.tabs[sheet_no]):
-                yield sheet_no, row_no, values
+            with only.open() if only else archive.open(book.tabs[sheet_no]) as sheet:
+                for row_no, values in book.rows(sheet, only.rows_before if only else 0):
+                    yield sheet_no, row_no, values
+
+
+def cut_tab(file: BinaryIO, tab: int, slice_bytes: int) -> Iterator[SheetSlice]:
+    """Read one tab once, and cut it into slices without decoding a cell. See `cut_sheet`."""
+    with zipfile.ZipFile(file) as archive, archive.open(_Workbook(archive).tabs[tab]) as sheet:
+        yield from cut_sheet(sheet, slice_bytes)
 
 
 def read_directory(file: BinaryIO) -> Directory:
@@ -110,17 +120,18 @@ class _Workbook:
 
     @cached_property
     def strings(self) -> _Strings:
-        member = self.parts["sharedStrings"]
-        items = self._stream(member, "si") if member in self.members else ()
-        return _Strings(map(self._text, items))
+        if (member := self.parts["sharedStrings"]) not in self.members:
+            return _Strings(())
+        with self.archive.open(member) as table:
+            return _Strings(map(self._text, self._stream(table, "si")))
 
     @cached_property
     def date_styles(self) -> set[str]:
         return _date_styles(self._parse(self.parts["styles"]))
 
-    def rows(self, member: str) -> Iterator[tuple[int, list[Value]]]:
-        cell_tag, row_no = self.ns + "c", -1
-        for row in self._stream(member, "row"):
+    def rows(self, sheet: BinaryIO, rows_before: int) -> Iterator[tuple[int, list[Value]]]:
+        cell_tag, row_no = self.ns + "c", rows_before - 1
+        for row in self._stream(sheet, "row"):
             row_no = int(row.get("r", row_no + 2)) - 1
             if not 0 <= row_no < _MAX_ROWS:
                 raise ValueError(f"impossible row number {row_no + 1}")
@@ -133,14 +144,13 @@ class _Workbook:
             if found:
                 yield row_no, [found.get(i) for i in range(max(found) + 1)]
 
-    def _stream(self, member: str, name: str) -> Iterator[Element]:
-        """A member's elements of one name, each emptied as soon as the next one is wanted."""
+    def _stream(self, xml: BinaryIO, name: str) -> Iterator[Element]:
+        """The elements of one name, each emptied as soon as the next one is wanted."""
         tag = self.ns + name
-        with self.archive.open(member) as stream:
-            for _, element in ElementTree.iterparse(stream):
-                if element.tag == tag:
-                    yield element
-                    element.clear()
+        for _, element in ElementTree.iterparse(xml):
+            if element.tag == tag:
+                yield element
+                element.clear()
 
     def _value(self, cell: Element) -> Value:
         """The cell's value or stored formula result: `None` for an error, `""` if it is empty."""

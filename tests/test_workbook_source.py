@@ -12,11 +12,12 @@ from panelspark.layouts import LOADERS
 from panelspark.operators.routing import route_files
 from panelspark.queries import ingest, steps
 from panelspark.queries.sql import FOLDER, load_sql
+from panelspark.sources import slices
 from panelspark.sources.listing import FOLDERS_PER_TURN, walk
 from panelspark.sources.ranges import StorageError, open_ranged
 from panelspark.sources.tables import read_table
 from panelspark.sources.workbooks import plan_shares, read_sheets, scan_workbooks
-from panelspark.sources.xlsx import read_directory, read_rows
+from panelspark.sources.xlsx import cut_tab, read_directory, read_rows
 from tests.support.compare import assert_matches_sql, assert_same_rows, run_sql, tuples
 from tests.support.tables import frame
 from tests.support.workbooks import decode_sample_workbooks, workbook, workbook_from_xml, write_tree
@@ -66,6 +67,14 @@ def test_a_walk_of_any_store_hands_on_the_folders_it_has_no_room_for(tmp_path):
     assert kinds == {(False, 2): FOLDERS_PER_TURN, (True, None): 40 - FOLDERS_PER_TURN}
 
 
+def test_linked_folders_are_followed_but_not_in_circles(tmp_path):
+    write_tree(tmp_path, {"in/a/x.xlsx": b"", "elsewhere/y.xlsx": b""})
+    for link, target in {"in/a/up": "in", "in/b": "elsewhere", "elsewhere/back": "in"}.items():
+        (tmp_path / link).symlink_to(tmp_path / target)
+    listed = walk(fs.LocalFileSystem(), str(tmp_path / "in"), "")
+    assert sorted(entry.path for entry in listed) == ["a/x.xlsx", "b/y.xlsx"]
+
+
 def noisy_sheet(seed: int) -> list[list]:
     """About 50 KB even when compressed."""
     random = Random(seed)
@@ -143,6 +152,47 @@ def test_large_files_are_shared_by_their_sheets(spark, tmp_path, inline):
     assert_same_rows(decoded.cells(), tuples(read_sheets(table).cells()))
 
 
+@pytest.mark.parametrize("inline", [False, True], ids=["listed", "inline"])
+def test_a_very_large_sheet_is_shared_by_its_rows(spark, tmp_path, inline):
+    random = Random(0)
+    cells = '<c t="s"><v>{}</v></c><c s="1"><v>{}</v></c><c t="str"><v>{}</v></c>'
+    rows = [cells.format(n % 2, 40_000 + n, random.randbytes(500).hex()) for n in range(8000)]
+    long, short = "".join(f"<row>{row}</row>" for row in rows), "<row><c><v>1</v></c></row>"
+    strings = "<si><t>一</t></si><si><t>two</t></si>"
+    files = {
+        "long.xlsx": workbook_from_xml([short, long, short], strings=strings),
+        # This one's last row is left open on purpose.
+        "broken.xlsx": workbook_from_xml([long + "<row>"], strings=strings),
+    }
+    table = frame(spark, "workbooks", [{"path": p, "content": c} for p, c in files.items()])
+    source = table if inline else scan_workbooks(spark, write_tree(tmp_path, files))
+    sizes = {"bytes_per_task": 100_000, "max_tab_bytes": 200_000}
+
+    shares = plan_shares(source, **sizes).where("path = 'long.xlsx'").collect()
+    assert sorted(share.tabs for share in shares if not share.xml) == [[0], [2]]
+    sent = [len(it.xml or b"") + sum(map(len, (it.pieces or {}).values())) for it in shares]
+    assert max(sent) < sum(sent) / 3 and sum(sent) < 1.2 * len(files["long.xlsx"])
+
+    decoded, whole = read_sheets(source, **sizes), read_sheets(table, bytes_per_task=1 << 30)
+    assert tuples(decoded.unreadable(), ["path"]) == [("broken.xlsx",)]
+    assert decoded.rows.count() == 8002
+    assert_same_rows(decoded.cells(), tuples(whole.cells()))
+
+
+def test_a_sheet_that_is_cut_into_slices_is_fetched_once(monkeypatch):
+    monkeypatch.setattr(slices, "XML_BYTES_AT_ONCE", 50_000)
+    grid = [row for seed in range(40) for row in noisy_sheet(seed)]
+    store, rows = CountingStore(workbook([grid])), []
+    with open_ranged(store, "a.xlsx") as file:
+        parts = list(cut_tab(file, 0, 200_000))
+    for part in parts:
+        with open_ranged(store, "a.xlsx") as file:
+            rows += read_rows(file, [0], part)
+
+    assert rows == [(0, *row) for row in enumerate(grid)]
+    assert len(parts) > 5 and store.n_fetched < 1.1 * len(store.content)
+
+
 def test_routing_goes_by_the_first_matching_prefix_of_the_base_name(spark):
     expected = [
         ("stock.avg_value.2021.xlsx", "routed", "stock_tagged"),
