@@ -145,7 +145,9 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         for kind in secrets.PATTERN_KINDS
     ]
     by_form = listed(f"filter(spans, it -> it.kind != '{secrets.NOVEL}')")
-    return secrets.find_secrets(read_corpus(spark, data_dir)).selectExpr(
+    docs = read_corpus(spark, data_dir)
+    rules = secrets.SecretRules(identifiers=secrets.learn_identifiers(docs))
+    return secrets.find_secrets(docs, rules).selectExpr(
         "doc_id", *counts, f"sha2({by_form}, 256) as base_sha256", f"{listed('spans')} as spans"
     )
 
