@@ -6,7 +6,8 @@ different articles have each text, and how much text of their own they put into
 counts are the wrapper: constant nodes are template, and the slot that varies most is the content.
 
 Only hashes and numbers are shuffled for this, by keys far finer than a host, so a host may be of
-any size. The texts stay in a stored table until the chosen blocks are cut out of them.
+any size. The texts are stored once and never move: each page's choice of blocks is sent to the file
+that holds them, and they are cut out there.
 """
 
 import re
@@ -14,6 +15,11 @@ from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
@@ -25,17 +31,22 @@ from panelspark.llm.furniture import DECLARED, HEADER
 from panelspark.llm.tree_matching import align
 from panelspark.operators.joins import Lookup, join_lookup, spread
 from panelspark.operators.merge import first_by, union_sheets
+from panelspark.session import task_count
+from panelspark.sources.paths import arrow_uri
 from panelspark.workspace import materialize, materialize_table, stage_path
 
 OPENING_WORDS = 5
+PAGES_AT_ONCE = 256
 
 _DIGIT = re.compile("[0-9]")
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:(?=//))?(?://)?(?:[^/?#@]*@)?([^/?#:]*)"
 _PARSED = """page_id long, url string, host long, layout_id binary, layout string, story long,
     n_chars long, digest long, parts array<int>, sizes array<int>, keys array<long>,
     texts array<string>, part_sizes array<long>"""
+_ARTICLES = "page_id long, url string, text string, n_template long"
 _SHORTEST_FIRST = ("n_chars", "digest", "row")
-_STORAGE = {"compression": "zstd", "parquet.block.size": str(16 << 20)}
+# One task gathers the choices for a file, so the number of its pages is bounded.
+_STORAGE = {"compression": "zstd", "parquet.block.size": 16 << 20, "maxRecordsPerFile": 100_000}
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -50,7 +61,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     own result. Nothing depends on ids or on partitioning, and an empty table gives no rows. A task
     needs about ten times its longest page in memory, however deeply that is nested.
     """
-    parsed = _parse_pages(pages)
+    folder = stage_path(pages.sparkSession)
+    parsed = _parse_pages(pages, folder)
     stories = first_by(parsed, ["host", "story"], _SHORTEST_FIRST, ["row", "layout_id"])
     articles = Lookup.of(stories.select("row", "layout_id", F.lit(True).alias("is_counted")))
     layouts = Lookup.of(_align_layouts(parsed, articles.table))
@@ -60,14 +72,12 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     blocks = _place_blocks(outlines, layouts)
     repeated = materialize_table(join_lookup(blocks, _repeated_texts(outlines), ["key"], ["row"]))
     wrappers = _wrappers(layouts.table, _slot_totals(layouts.table, blocks, repeated))
-
-    choices = Lookup.of(_apply_wrappers(parsed, wrappers, repeated))
-    text = r"array_join(transform(places, place -> texts[place]), '\n') as text"
-    return parsed.join(choices.hinted(), "row").selectExpr("page_id", "url", text, "n_template")
+    choices = _apply_wrappers(parsed, wrappers, repeated)
+    return _cut_articles(choices, folder, len(parsed.inputFiles()))
 
 
-def _parse_pages(pages: DataFrame) -> DataFrame:
-    """Store every page's tree and blocks under a `row` number of its own."""
+def _parse_pages(pages: DataFrame, folder: str) -> DataFrame:
+    """Store every page's tree and blocks under a `row` number of its own, in some `file`."""
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), _HOST, 1))
     sources = pages.select(
         F.col("page_id").cast("long"),
@@ -76,9 +86,9 @@ def _parse_pages(pages: DataFrame) -> DataFrame:
         utf8("html").alias("html"),
     )
     parsed = map_rows(sources, _parse, _PARSED).withColumn("row", F.monotonically_increasing_id())
-    folder = stage_path(pages.sparkSession)
     parsed.write.options(**_STORAGE).parquet(folder)
-    return pages.sparkSession.read.schema(parsed.schema).parquet(folder)
+    stored = pages.sparkSession.read.schema(parsed.schema).parquet(folder)
+    return stored.withColumn("file", F.col("_metadata.file_name"))
 
 
 def _align_layouts(parsed: DataFrame, articles: DataFrame) -> DataFrame:
@@ -144,18 +154,33 @@ def _wrappers(layouts: DataFrame, slot_totals: DataFrame) -> DataFrame:
 
 
 def _apply_wrappers(parsed: DataFrame, wrappers: DataFrame, repeated: DataFrame) -> DataFrame:
-    """Per `row`, the `places` of its article's blocks."""
+    """Per `file` and `row`, the `places` of its article's blocks."""
     repeats = repeated.groupBy("row").agg(F.expr("collect_list(array(place, n_articles)) repeats"))
-    outlines = parsed.select("row", "layout_id", "parts", "sizes")
+    outlines = parsed.select("file", "row", "layout_id", "parts", "sizes")
     wrapped = spread(join_lookup(outlines, wrappers, ["layout_id"], ["row"]), "row")
     known = wrapped.join(repeats.hint("merge"), "row", "left")
     return map_rows(
-        known.select("row", "layout", "totals", "parts", "sizes", "repeats"),
+        known.select("file", "row", "layout", "totals", "parts", "sizes", "repeats"),
         _choose,
-        "row long, places array<int>, n_template long",
+        "file string, row long, places array<int>, n_template long",
     )
 
 
+def _cut_articles(choices: DataFrame, folder: str, n_files: int) -> DataFrame:
+    """Bring each stored file's choices to one task, which reads the texts from that file itself."""
+    uri = arrow_uri(choices.sparkSession, folder)
+
+    def per_file(
+        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        store, base = fs.FileSystem.from_uri(uri)
+        with pq.ParquetFile(f"{base}/{key[0].as_py()}", filesystem=store) as file:
+            yield from _join_blocks(file, pa.concat_batches(batches).sort_by("row"))
+
+    n_tasks = max(task_count(choices.sparkSession), n_files)
+    return choices.repartition(n_tasks, "file").groupBy("file").applyInArrow(per_file, _ARTICLES)
+
+
 def _parse(rows: Iterator[tuple]) -> Iterator[tuple]:
     """A block's key stands for its host, the tags above it and its text, but not for its position.
 
@@ -211,9 +236,23 @@ def _align(rows: Iterator[tuple]) -> Iterator[tuple]:
 
 
 def _choose(rows: Iterator[tuple]) -> Iterator[tuple]:
-    for row, layout, totals, parts, sizes, repeats in rows:
+    for *row, layout, totals, parts, sizes, repeats in rows:
         n_articles = [1] * len(parts)
         for place, n in repeats or ():
             n_articles[place] = n
         blocks = list(map(Block, count(), parts, sizes, n_articles))
-        yield row, *choose_blocks(read_layout(layout), list(map(Slot._make, totals)), blocks)
+        yield *row, *choose_blocks(read_layout(layout), list(map(Slot._make, totals)), blocks)
+
+
+def _join_blocks(file: pq.ParquetFile, choices: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    columns = ["row", "page_id", "url", "texts"]
+    for pages in file.iter_batches(PAGES_AT_ONCE, columns=columns, use_threads=False):
+        chosen = choices.take(np.searchsorted(choices["row"], pages["row"]))
+        texts, places = pages["texts"], chosen["places"]
+        at = pc.add(texts.offsets.take(places.value_parent_indices()), places.flatten())
+        blocks = pa.ListArray.from_arrays(places.offsets, texts.values.take(at))
+        yield (
+            pages.select(["page_id", "url"])
+            .append_column("text", pc.binary_join(blocks, "\n"))
+            .append_column("n_template", chosen["n_template"])
+        )

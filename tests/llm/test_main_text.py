@@ -280,6 +280,13 @@ def test_odd_pages(spark):
     assert extract_main_text(pages(spark, [])).isEmpty()
 
 
+def test_the_texts_of_a_large_table_pass_through_no_shuffle(spark, as_if_large):
+    rows = [(n, "http://a.example/", page("plain", n, article(n))) for n in range(600)]
+    found = extract_main_text(pages(spark, rows).coalesce(2)).select("page_id", "text")
+    assert "texts#" not in found._jdf.queryExecution().executedPlan().toString()
+    assert_same_rows(found, [(n, "\n".join(article(n))) for n in range(600)])
+
+
 def test_the_sample_pages_give_their_articles(spark, data_dir):
     def plain(markup: str) -> str:
         blocks = re.split("</?(?:h1|p|b|br)>", re.search("(?s)<article>(.*)</article>", markup)[1])
