@@ -38,7 +38,8 @@ def rewritten(content: bytes, change) -> bytes:
     source, target = zipfile.ZipFile(io.BytesIO(content)), io.BytesIO()
     with zipfile.ZipFile(target, "w") as archive:
         for name in source.namelist():
-            archive.writestr(name, change(source.read(name)) if name == SHEET else source.read(name))
+            xml = source.read(name)
+            archive.writestr(name, change(xml) if name == SHEET else xml)
     return target.getvalue()
 
 
