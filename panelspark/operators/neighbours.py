@@ -32,7 +32,8 @@ PROBES = 1024
 # The probes' recall must exceed the wanted one by this many standard errors.
 SAFETY_MARGIN = 3
 VECTORS_PER_TILE = 16_384
-PAIRS_AT_ONCE = 1 << 22
+# So many similarities fit the processor's cache while they are scanned.
+PAIRS_AT_ONCE = 1 << 19
 
 _PEERS = "id string, peer_id string, similarity double"
 _DIGITS = 12
@@ -170,20 +171,26 @@ def _best_peers(own: pa.Table, others: pa.Table, k: int) -> pa.Table:
     found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
     at_once = max(1, PAIRS_AT_ONCE // max(len(others), 1))
     for start in range(0, len(own) if len(others) else 0, at_once):
-        # Rounding makes equal vectors tie exactly, so that their ids decide.
-        similarity = np.round(own_rows[start : start + at_once] @ columns, _DIGITS)
-        row, peer = np.nonzero(_greatest(similarity, min(k + 1, len(others))))
-        found.append((start + row, peer, similarity[row, peer]))
+        row, peer, similarity = _greatest(own_rows[start : start + at_once] @ columns, k + 1)
+        found.append((start + row, peer, similarity))
     row, peer, similarity = map(np.concatenate, zip(*found))
     pairs = {"id": own["id"].take(row), "peer_id": others["id"].take(peer)}
     return pa.table(pairs | {"similarity": similarity}).filter(pc.not_equal(*pairs.values()))
 
 
-def _greatest(values: np.ndarray, n: int) -> np.ndarray:
-    """A mask of the `n` greatest values in each row, the first ones of those that tie."""
-    bar = np.partition(values, -n, axis=1)[:, [-n]]
-    above, level = values > bar, values == bar
-    return above | (level & (level.cumsum(axis=1) <= n - above.sum(axis=1, keepdims=True)))
+def _greatest(values: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, column and value of the `n` greatest in each row, the first ones of those that tie.
+
+    Rounding makes equal vectors tie exactly. For a few peers, a scan for each is far cheaper than
+    a selection, and costs the same however many tie.
+    """
+    left, rows = np.round(values, _DIGITS), np.arange(len(values))
+    columns, greatest = [], []
+    for _ in range(min(n, values.shape[1])):
+        columns.append(left.argmax(axis=1))
+        greatest.append(left[rows, columns[-1]])
+        left[rows, columns[-1]] = -np.inf
+    return rows.repeat(len(columns)), np.ravel(columns, "F"), np.ravel(greatest, "F")
 
 
 def _unit_rows(vectors: pa.Table) -> tuple[list[int], np.ndarray]:

@@ -8,7 +8,7 @@ import pytest
 
 from panelspark.operators.clustering import k_means
 from panelspark.operators.graph import connected_components, page_rank
-from panelspark.operators.neighbours import nearest_by_cosine
+from panelspark.operators.neighbours import _greatest, nearest_by_cosine
 from panelspark.operators.similarity import _SetIndex, similar_families, similar_pairs
 from tests.support.compare import assert_same_rows, tuples
 
@@ -138,6 +138,16 @@ def test_the_exact_search_finds_every_true_peer(spark, monkeypatch):
     assert found_peers(found) == true_peers(vectors, 5)
 
 
+@pytest.mark.parametrize("width", [1, 5, 6, 97, 400])
+@pytest.mark.parametrize("n_levels", [1, 4, 1000])
+def test_a_block_keeps_what_a_stable_sort_would(width, n_levels):
+    random = np.random.default_rng(width)
+    levels = random.integers(n_levels, size=(50, width)) / n_levels
+    row, column, _ = _greatest(levels + random.normal(size=levels.shape) * 1e-16, 6)
+    expected = np.argsort(-levels, axis=1, kind="stable")[:, :6]
+    assert list(zip(row, column)) == [(i, j) for i, own in enumerate(expected) for j in own]
+
+
 def test_small_peer_groups_are_found_among_many_vectors(spark, caplog):
     caplog.set_level("INFO", "panelspark")
     random = np.random.default_rng(4)
