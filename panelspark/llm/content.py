@@ -10,7 +10,15 @@ from collections.abc import Iterator, Sequence
 from typing import NamedTuple, Self
 
 from panelspark.llm.dom import FLOW, HEADINGS, LANDMARKS, LINK, LINK_SHARE, TEXT, Part
-from panelspark.llm.furniture import COMMENTS, HEADER, HINTED, NAMED, NAMED_BY_ID, UNMARKED
+from panelspark.llm.furniture import (
+    ANNOUNCING,
+    COMMENTS,
+    HEADER,
+    HINTED,
+    NAMED,
+    NAMED_BY_ID,
+    UNMARKED,
+)
 
 FILLING = 10**8
 CONSTANT_SHARE = 0.9
@@ -23,6 +31,8 @@ OVERRULING_RICHNESS = 4
 CONTINUING_RICHNESS = 0.3
 # A field after the running text is at most this share of its longest block.
 FIELD_LENGTH = 0.75
+# A heading such as `Comments` belongs to the layout if this share of the host's articles has it.
+ANNOUNCED_SHARE = 0.25
 
 
 class Slot(NamedTuple):
@@ -127,6 +137,7 @@ def _measure(parts: Sequence[Part], slots: Sequence[Slot], blocks: Sequence[Bloc
             node.mark = HINTED if slot.n_articles < min(2, slots[0].n_articles) else COMMENTS
     for block in blocks:
         nodes[block.part].blocks.append(block)
+    _mark_threads(nodes)
     for node in reversed(nodes[1:]):
         if node.blocks:
             _measure_leaf(node)
@@ -138,6 +149,27 @@ def _measure(parts: Sequence[Part], slots: Sequence[Slot], blocks: Sequence[Bloc
     return nodes
 
 
+def _mark_threads(nodes: Sequence[_Node]) -> None:
+    """Mark as comments a heading that announces them, and the boxes that close its container.
+
+    It heads a section of the article instead if few articles have it, or running text follows it.
+    """
+    n_articles, headings = nodes[0].slot.n_articles, {}
+    usual = max(min(2, n_articles), ANNOUNCED_SHARE * n_articles)
+    for node in nodes:
+        if node.mark == ANNOUNCING:
+            node.mark = UNMARKED
+            if node.slot.n_articles >= usual and node.parent.tag != "h1":
+                headings[node.holder] = node
+    for holder, heading in headings.items():
+        paragraphs = (it for it in holder.children if it.tag in ("p", TEXT))
+        texts = (leaf for it in paragraphs for leaf in (it, *it.children) if leaf.blocks)
+        if all(text.blocks[-1].place < heading.blocks[0].place for text in texts):
+            for node in (heading, *holder.children):
+                if node.number >= heading.number:
+                    node.mark = COMMENTS
+
+
 def _measure_leaf(leaf: _Node) -> None:
     leaf.n_chars = sum(block.size for block in leaf.blocks)
     leaf.n_repeated = sum(block.size for block in leaf.blocks if block.n_articles > 1)
@@ -281,8 +313,9 @@ class _Article:
             is_boxed = not is_data and self._is_boxed(leaf)
             is_fixture = is_boxed and (self._rotates(leaf) or self._is_closing_field(leaf))
             is_safe = is_data or bool(leaf.article and leaf.parent.tag == "h1")
+            is_apart = is_boxed or (self._is_beside_core(leaf) and self._rotates(leaf))
             for block in leaf.blocks:
-                repeats = self._is_everywhere(block) or (is_boxed and self._is_shared(block))
+                repeats = self._is_everywhere(block) or (is_apart and self._is_shared(block))
                 is_template = is_fixture or (repeats and not is_safe)
                 (self.template if is_template else kept).add(block.place)
                 if is_template and leaf.is_heading and leaf.parent.tag != "h1":
@@ -329,13 +362,17 @@ class _Article:
 
     def _is_boxed(self, leaf: _Node) -> bool:
         """Whether a text is set apart from the running text, in a box or a class of its own."""
-        holder, core = leaf.holder, self.core
-        is_like_core = (holder.parent, holder.names) == (core.parent, core.names)
-        if holder.tag == "div" and holder not in self.body and not is_like_core:
+        holder = leaf.holder
+        if holder.tag == "div" and holder not in self.body and not self._is_beside_core(leaf):
             return True
         usual = self.running.parent.names if self.running.blocks else ""
         return leaf.parent.tag == "p" and leaf.parent.names not in ("", usual)
 
+    def _is_beside_core(self, leaf: _Node) -> bool:
+        """Whether a text lies in a sibling of the core that is named like it."""
+        holder, core = leaf.holder, self.core
+        return holder is not core and (holder.parent, holder.names) == (core.parent, core.names)
+
     def _is_shared(self, block: Block) -> bool:
         return block.n_articles > self.n_copies
 

@@ -10,7 +10,15 @@ from collections.abc import Sequence
 from html.parser import HTMLParser
 from typing import NamedTuple
 
-from panelspark.llm.furniture import COMMENTS, DECLARED, NAMED, UNMARKED, judge_markup
+from panelspark.llm.furniture import (
+    ANNOUNCING,
+    COMMENTS,
+    DECLARED,
+    NAMED,
+    UNMARKED,
+    announces_comments,
+    judge_markup,
+)
 
 # The tags of leaves: plain text, and text that mostly lies in links.
 TEXT, LINK = "#text", "#link"
@@ -163,7 +171,9 @@ class _TreeBuilder(HTMLParser):
             return
         if text := " ".join("".join(self._pieces).split()):
             tag = LINK if self._link_chars > LINK_SHARE * len(text) else TEXT
-            self.leaves.append(self._number(Part(self._text_parent, tag)))
+            is_heading = self.parts[self._text_parent].tag in HEADINGS
+            mark = ANNOUNCING if is_heading and announces_comments(text) else UNMARKED
+            self.leaves.append(self._number(Part(self._text_parent, tag, mark)))
             self.texts.append(text)
         self._pieces, self._link_chars = [], 0
 
@@ -220,5 +230,8 @@ def _is_hidden(tag: str, values: dict[str, str | None]) -> bool:
 
 
 def _judge(tag: str, values: dict[str, str | None], with_id: bool) -> tuple[str, str]:
-    identifier = values.get("id") if with_id else None
-    return judge_markup(tag, values.get("class") or "", identifier or "", values.get("role") or "")
+    classes, role = values.get("class") or "", values.get("role") or ""
+    if not with_id:
+        return judge_markup(tag, classes, "", role)
+    label = values.get("aria-label") or values.get("itemprop") or ""
+    return judge_markup(tag, classes, values.get("id") or "", role, label)

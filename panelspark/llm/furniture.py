@@ -5,11 +5,13 @@ import re
 UNMARKED = "-"
 # A furniture word inside a longer name, as in `has-comments` or `social-history`.
 HINTED = "hinted"
-# A class, or else only an id, that names nothing but furniture, as in `share-buttons`.
+# A class, or else only an id or a label, that names nothing but furniture, as in `share-buttons`.
 NAMED, NAMED_BY_ID = "named", "id"
 COMMENTS, HEADER = "comments", "header"
 # A tag or role that means furniture.
 DECLARED = "declared"
+# The text of a heading such as `12 Comments`.
+ANNOUNCING = "announcing"
 
 # HTML tags and ARIA roles of furniture, and the words that sites use for it in classes and ids.
 TAG_MARKS = {
@@ -36,17 +38,30 @@ LAYOUT_WORDS = frozenset(
     icons inline item left link links list main page panel post posts reader right section site slot
     stories text thread tools top unit user wrap wrapper""".split()
 )
+# Words that stand beside a word for comments in their heading.
+INVITING_WORDS = frozenset("a add all leave no one post reader readers user write your".split())
 
 _WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# What stylesheet conventions put around a name: `story__comments--open`, `js-comments`.
+_PREFIX = re.compile("^.*__|^(?:[bclmou]|js|ui|wp)-")
+_MODIFIER = "--"
+# The width of a grid column, as in `col-md-8`. No other number tells boxes apart.
+_COLUMN_WIDTH = re.compile(r"\b(?:col(?:-[a-z]{2,3})?|span|small|medium|large)-?([0-9]{1,2})\b")
+_LONGEST_ANNOUNCEMENT = 40
 
 
-def judge_markup(tag: str, classes: str, identifier: str, role: str) -> tuple[str, str]:
-    """An element's mark, and the words of its classes, id and role in lower case."""
-    if not (classes or identifier or role):
+def judge_markup(
+    tag: str, classes: str, identifier: str, role: str, label: str = ""
+) -> tuple[str, str]:
+    """An element's mark, and the words of its classes, id and role in lower case.
+
+    The `label` is what the element is called for screen readers or in microdata.
+    """
+    if not (classes or identifier or role or label):
         return TAG_MARKS.get(tag, UNMARKED), ""
     names, id_words = [_words(name) for name in classes.split()], _words(identifier)
     words = [word for name in (*names, id_words, _words(role)) for word in name]
-    named = [name for name in names if _names_only(name, FURNITURE_WORDS)]
+    named = [] if FURNITURE_WORDS.isdisjoint(words) else _furniture_names(classes)
     is_box = tag in ("div", "section")
     if role.lower() in ROLES:
         mark = DECLARED
@@ -60,11 +75,26 @@ def judge_markup(tag: str, classes: str, identifier: str, role: str) -> tuple[st
         mark = HEADER
     elif any(name and name[0] in ADVERT_WORDS for name in names):
         mark = NAMED
-    elif _names_only(id_words, FURNITURE_WORDS):
+    elif any(_names_only(name, FURNITURE_WORDS) for name in (id_words, _words(label))):
         mark = NAMED_BY_ID
     else:
         mark = UNMARKED if FURNITURE_WORDS.isdisjoint(words) else HINTED
-    return mark, " ".join(words)
+    return mark, " ".join([*words, *_COLUMN_WIDTH.findall(classes)])
+
+
+def announces_comments(heading: str) -> bool:
+    """Whether a heading says no more than that comments follow, and perhaps how many."""
+    if len(heading) > _LONGEST_ANNOUNCEMENT or not heading.isascii():
+        return False
+    telling = set(_words(heading)) - INVITING_WORDS
+    return bool(telling) and telling <= COMMENT_WORDS
+
+
+def _furniture_names(classes: str) -> list[list[str]]:
+    """The classes that name only furniture, with or without their prefix. No modifier counts."""
+    stems = [name.partition(_MODIFIER)[0] for name in classes.split()]
+    names = [_words(name) for stem in stems for name in (stem, _PREFIX.sub("", stem))]
+    return [name for name in names if _names_only(name, FURNITURE_WORDS)]
 
 
 def _words(name: str) -> list[str]:

@@ -71,6 +71,22 @@ LAYOUTS |= {
     + """<form>Sign in {n}</form><article><h1>{title}</h1>{body}</article><aside>{advert}</aside>
         <div class=comments>{comments}</div><footer>Page {n}</footer>""",
 }
+# Layouts with reader comments inside the article, and with columns that are named alike.
+LAYOUTS |= {
+    "element-names": """<article class=story><h1>{title}</h1><div class=story__body>{body}</div>
+        <div class=story__comments>{comments}</div><div class=story__share>Shared {n} times</div>
+        </article>""",
+    "modifier-names": """<article><h1>{title}</h1>{first_half}
+        <div class="text--social js-share-target">{second_half}</div></article>""",
+    "prefixed": "<article><h1>{title}</h1>{body}<div class=js-comments>{comments}</div></article>",
+    "labelled": "<article><h1>{title}</h1>{body}<section aria-label=Comments>{comments}</article>",
+    "microdata": """<article><h1>{title}</h1><div itemprop=articleBody>{body}</div>
+        <div itemprop=comment>{comments}</div></article>""",
+    "announced": "<article><h1>{title}</h1>{body}<div><h3>{n} Comments</h3>{comments}</article>",
+    "announced-bare": "<article><h1>{title}</h1>{body}<h2>Reader comments</h2>{comments}</article>",
+    "grid": """<div><h1>{title}</h1></div><div class=row><div class=col-md-8>{body}</div>
+        <div class=col-md-4><p>{advert}</p><p>{legal}</p></div></div>""",
+}
 
 
 def article(seed: int) -> list[str]:
@@ -234,6 +250,22 @@ def test_constant_subheadings_and_table_heads_stay_with_their_text(spark):
     assert all(found == right for _, found, right in extracted(spark, cases))
 
 
+def test_sections_about_comments_stay_and_a_twin_column_of_adverts_goes(spark):
+    cases = []
+    for n in range(12):
+        title, first, second = article(9 * n + 1)
+        start = f"<article><h1>{title}</h1><p>{first}</p>"
+        markup = f"{start}<section><h2>Comments</h2><p>{second}</p></section>"
+        cases.append(("running", markup, [title, first, "Comments", second]))
+        heading = "Comments" if n < 2 else f"Part {n}"
+        markup = f"{start}<section><h2>{heading}</h2><div><p>{second}</p></div></section>"
+        cases.append(("rare", markup, [title, first, heading, second]))
+        markup = f"""<div><div class=col><h1>{title}</h1><p>{first}<p>{second}</div>
+            <div class=col><p>{prose(-2 - n % 3, 12)}</div></div>"""
+        cases.append(("twins", markup, [title, first, second]))
+    assert not [(host, found) for host, found, right in extracted(spark, cases) if found != right]
+
+
 def test_every_copy_gets_the_text_for_its_own_host(spark, as_if_large):
     def row(page_id: int | None, host: str, n: int, *unproven: str) -> tuple:
         text = "\n".join([*article(n), *unproven])
