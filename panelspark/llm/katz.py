@@ -13,6 +13,7 @@ which words are told apart by a 64-bit hash, and a table for each order, all par
 
 import math
 from collections.abc import Iterator, Sequence
+from contextlib import AbstractContextManager, ExitStack
 from dataclasses import asdict, dataclass, replace
 from functools import partial
 from typing import Self
@@ -36,12 +37,14 @@ from panelspark.llm.packed import (
     sum_by_key,
     unpack,
 )
+from panelspark.session import setting
 from panelspark.sources.journal import Journal
 from panelspark.workspace import materialize_table, scratch_folder
 
 ORDER = 2
 MAX_DISCOUNTED = 5
 TOKENS_PER_SHARD = 1 << 20
+TOKENS_PER_PARTITION = 1 << 22
 TEXT_BYTES_PER_BLOCK = 8 << 20
 
 # Fixed-point units. Sums of integers do not depend on their order, so every run gives one model.
@@ -49,6 +52,7 @@ _DISCOUNT_ONE, _MASS_ONE, _LOG_ONE = 1 << 16, 1 << 60, 1 << 32
 # White space stands for the start and the end of a text, because no word can equal it.
 _START, _END = b" ", b"\n"
 _BLOCK = "doc_ids array<long>, n_tokens long, tokens binary, words binary"
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 @dataclass(frozen=True)
@@ -108,10 +112,11 @@ def train_katz_model(
     if order < 1:
         raise ValueError("order must be at least 1")
     spark = docs.sparkSession
-    with scratch_folder(spark) as scratch:
+    with scratch_folder(spark) as scratch, ExitStack() as settings:
         with scratch_folder(spark) as early:
             hashed, n_tokens = _tokenise(docs, f"{early}/hashed")
             n_shards = max(math.ceil(n_tokens / tokens_per_shard), 8)
+            settings.enter_context(_partitions_for(spark, n_tokens))
             vocabulary = _count_words(hashed, n_shards, f"{folder}/vocabulary")
             blocks = _number_words(hashed, vocabulary, f"{early}/ids", f"{scratch}/blocks")
 
@@ -139,9 +144,10 @@ def score_documents(docs: DataFrame, model: KatzModel) -> DataFrame:
     its tokens.
     """
     spark, summary = docs.sparkSession, model.summary
-    with scratch_folder(spark) as scratch:
+    with scratch_folder(spark) as scratch, ExitStack() as settings:
         with scratch_folder(spark) as early:
             hashed, n_tokens = _tokenise(docs, f"{early}/hashed")
+            settings.enter_context(_partitions_for(spark, max(n_tokens, summary.n_tokens)))
             ways = max(round(n_tokens / summary.n_shards / TOKENS_PER_SHARD), 1)
             folders = f"{early}/ids", f"{scratch}/blocks"
             blocks = _number_words(hashed, model.vocabulary(), *folders, ways)
@@ -152,6 +158,12 @@ def score_documents(docs: DataFrame, model: KatzModel) -> DataFrame:
     return scores.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
 
 
+def _partitions_for(spark: SparkSession, n_tokens: int) -> AbstractContextManager[None]:
+    """Give shuffles enough partitions that what one task receives does not grow with the corpus."""
+    needed = math.ceil(n_tokens / TOKENS_PER_PARTITION)
+    return setting(spark, _PARTITIONS, str(max(needed, int(spark.conf.get(_PARTITIONS)))))
+
+
 def _tokenise(docs: DataFrame, folder: str) -> tuple[DataFrame, int]:
     """Blocks of whole documents, whose `tokens` point into the hashes of their distinct `words`."""
     texts = docs.select(F.col("doc_id").cast("long"), utf8("text").alias("text"))
@@ -202,7 +214,7 @@ def _number_words(
         "block long, words binary",
         ways,
     )
-    ids = save_blobs(ids, ids_folder).hint("shuffle_hash")
+    ids = save_blobs(ids, ids_folder).hint("merge")
     return save_blobs(hashed.drop("words").join(ids, "block"), folder)
 
 

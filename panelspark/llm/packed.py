@@ -5,16 +5,17 @@ factorisation, a task packs everything it has for one shard into a single compre
 shuffles and groups those. Shards are chosen by a hash of the whole key, and a block of input names
 each key only once, so no key can make a shard hot.
 
-With millions of shards a block would have only a key or two for each. So no block addresses more
-than `MAX_FAN_OUT` places: beyond that it addresses spans of shards, and the keys that many blocks
-have for one span are merged and passed on in a further shuffle.
+The more shards there are, the fewer keys a block has for each. All rows of a block or a shard are
+therefore packed and unpacked together, which leaves little work for the single row. And no block
+addresses more than `MAX_FAN_OUT` places: beyond that it addresses spans of shards, and the keys
+that many blocks have for one span are merged and passed on in a further shuffle.
 """
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import count
+from itertools import count, groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -27,8 +28,8 @@ from panelspark.llm.batches import arrow_schema, in_chunks, map_rows, rows_of, t
 from panelspark.operators.joins import every_salt, salt
 
 SHARDS = "shard int, data binary"
-VALUES_PER_MERGE = 1 << 22
-MAX_FAN_OUT = 8192
+PLANE_BYTES_AT_ONCE = 12 << 20
+MAX_FAN_OUT = 1024
 
 _KEY_BASE = np.uint64(0x9E3779B97F)
 _MIXER = np.uint64(0xBF58476D1CE4E5B9)
@@ -56,31 +57,45 @@ class Found(NamedTuple):
 
 def pack(columns: Sequence[np.ndarray]) -> bytes:
     """Compress equally long integer columns, each as the planes of its significant bytes."""
-    columns = [np.ascontiguousarray(column, "<i8").view("<u8") for column in columns]
-    widths = [(int(column.max(initial=1)).bit_length() + 7) // 8 for column in columns]
-    planes = [
-        column.view(np.uint8)[byte::8].copy()
-        for column, width in zip(columns, widths)
-        for byte in range(width)
-    ]
-    return bytes([len(widths), *widths]) + zstandard.compress(b"".join(planes), 1)
+    (data,) = pack_parts(columns, [len(columns[0])])
+    return data
 
 
 def unpack(data: bytes) -> np.ndarray:
     """The columns that were packed, as the rows of one array."""
-    widths, body = data[1 : 1 + data[0]], zstandard.decompress(data[1 + data[0] :])
-    planes = np.frombuffer(body, np.uint8).reshape(sum(widths), -1)
-    columns = np.zeros((len(widths), planes.shape[1]), "<i8")
-    places = ((column, byte) for column, width in zip(columns, widths) for byte in range(width))
-    for (column, byte), plane in zip(places, planes):
-        column.view(np.uint8)[byte::8] = plane
-    return columns
+    return unpack_parts([data])[0]
+
+
+def pack_parts(columns: Sequence[np.ndarray], sizes: Sequence[int]) -> list[bytes]:
+    """Cut the columns into consecutive parts of these sizes, and `pack` each."""
+    columns = [np.ascontiguousarray(column, "<i8").view("<u8") for column in columns]
+    widths = [(int(column.max(initial=1)).bit_length() + 7) // 8 for column in columns]
+    planes = np.vstack(list(_planes(columns, widths)))
+    head, compress = bytes([len(widths), *widths]), zstandard.ZstdCompressor(1).compress
+    borders = pairwise([0, *np.cumsum(sizes).tolist()])
+    return [head + compress(planes[:, start:end].tobytes()) for start, end in borders]
+
+
+def unpack_parts(parts: Iterable[bytes]) -> tuple[np.ndarray, list[int]]:
+    """The entries of one or more packed parts, one after the other, and how many each part has."""
+    decompress, stretches, sizes = zstandard.ZstdDecompressor().decompress, [], []
+    for widths, alike in groupby(parts, lambda data: data[1 : 1 + data[0]]):
+        shape, skipped = (sum(widths), -1), 1 + len(widths)
+        bodies = [np.frombuffer(decompress(it[skipped:]), np.uint8).reshape(shape) for it in alike]
+        sizes += [body.shape[1] for body in bodies]
+        stretches.append((widths, np.concatenate(bodies, axis=1)))
+    columns, end = np.zeros((len(stretches[0][0]), sum(sizes)), "<i8"), 0
+    for widths, planes in stretches:
+        start, end = end, end + planes.shape[1]
+        for place, plane in zip(_planes(columns[:, start:end], widths), planes):
+            place[:] = plane
+    return columns, sizes
 
 
 def scatter(columns: np.ndarray, n_keys: int, n_shards: int, hop: int = 0) -> Iterator[tuple]:
     """Pack the entries for each shard, or span of shards, that has any."""
-    for address, entries in _deal(columns[:n_keys], n_shards, hop):
-        yield address, pack(columns.take(entries, axis=1))
+    order, addresses, sizes = _deal(columns[:n_keys], n_shards, hop)
+    return zip(addresses, pack_parts(columns.take(order, axis=1), sizes))
 
 
 def map_shards(
@@ -109,9 +124,10 @@ def sum_by_key(
             key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
         ) -> Iterator[pa.RecordBatch]:
             address, sums = key[0].as_py(), []
-            parts = (unpack(data) for _, data, _ in rows_of(batches))
-            for chunk in in_chunks(parts, np.size, VALUES_PER_MERGE):
-                sums = [_sum_equal_keys(np.hstack(sums + chunk), n_keys, n_summed)]
+            parts = (data for _, data, _ in rows_of(batches))
+            for some in in_chunks(parts, _unpacked_bytes, PLANE_BYTES_AT_ONCE):
+                entries = np.hstack([*sums, unpack_parts(some)[0]])
+                sums = [_sum_equal_keys(entries, n_keys, n_summed)]
             if spans[hop] == 1:
                 yield to_batch([(address, pack(finish(address, sums[0])))], layout)
             else:
@@ -153,9 +169,11 @@ def look_up(
         found = []
         for table, (keys, which) in enumerate(keys_of(block)):
             values = np.zeros((shapes[table][1], keys.shape[1]), np.int64)
-            for address, entries in _deal(keys, n_shards, hop):
-                if (table, address) in answers:
-                    values[:, entries] = unpack(answers[table, address])
+            order, addresses, sizes = _deal(keys, n_shards, hop)
+            parts = [answers.get((table, address)) for address in addresses]
+            if any(parts):
+                is_answered = np.repeat([part is not None for part in parts], sizes)
+                values[:, order[is_answered]], _ = unpack_parts(filter(None, parts))
             found.append(Found(keys, which, values))
         return pa.table(to_batch(list(use(block, found)), layout))
 
@@ -175,16 +193,17 @@ def _answer(asked: GroupedData, tables: Sequence[PackedTable], ways: int) -> Dat
     layout, key_widths = arrow_schema(_MESSAGES), [table.n_keys for table in tables]
 
     def per_shard(requests: pa.Table, stored: pa.Table) -> pa.Table:
-        replies = []
-        if len(requests) and len(stored):
-            n_keys = key_widths[stored["table"][0].as_py()]
-            keys, values = np.split(unpack(stored["data"][0].as_py()), [n_keys])
-            codes = _codes(keys)
-            for *address, data in rows_of([requests.select(layout.names)]):
-                wanted = _codes(unpack(data))
-                at = np.searchsorted(codes, wanted).clip(max=len(codes) - 1)
-                replies.append((*address, pack(values.take(at, axis=1) * (codes[at] == wanted))))
-        return pa.table(to_batch(replies, layout))
+        if not (len(requests) and len(stored)):
+            return layout.empty_table()
+        n_keys = key_widths[stored["table"][0].as_py()]
+        keys, values = np.split(unpack(stored["data"][0].as_py()), [n_keys])
+        codes, replies = _codes(keys), []
+        for some in in_chunks(requests["data"].to_pylist(), _unpacked_bytes, PLANE_BYTES_AT_ONCE):
+            wanted, sizes = unpack_parts(some)
+            wanted = _codes(wanted)
+            at = np.searchsorted(codes, wanted).clip(max=len(codes) - 1)
+            replies += pack_parts(values.take(at, axis=1) * (codes[at] == wanted), sizes)
+        return pa.table([*requests.select(layout.names[:-1]).columns, replies], schema=layout)
 
     numbered = [table.shards.withColumn("table", F.lit(n)) for n, table in enumerate(tables)]
     copied = reduce(DataFrame.union, numbered).withColumn("salt", every_salt(F.lit(ways)))
@@ -194,19 +213,28 @@ def _answer(asked: GroupedData, tables: Sequence[PackedTable], ways: int) -> Dat
 def _requested_keys(key_widths: Sequence[int], relay: tuple) -> list[tuple]:
     """`keys_of` for the merged requests of many blocks, which all concern one table."""
     _, table, _, requests = relay
-    parts = [unpack(request["data"]) for request in requests]
-    keys = np.hstack(parts)
+    keys, sizes = unpack_parts(request["data"] for request in requests)
     _, first, which = np.unique(_codes(keys), return_index=True, return_inverse=True)
-    per_request = np.split(which, np.cumsum([part.shape[1] for part in parts[:-1]], dtype=int))
     wanted = [(np.empty((width, 0), np.int64), None) for width in key_widths]
-    wanted[table] = keys[:, first], per_request
+    wanted[table] = keys[:, first], (which, sizes)
     return wanted
 
 
 def _pass_back(relay: tuple, found: list[Found]) -> Iterator[tuple]:
     _, table, address, requests = relay
-    for request, which in zip(requests, found[table].which):
-        yield table, address, request["block"], pack(found[table].values.take(which, axis=1))
+    _, (which, sizes), values = found[table]
+    for request, data in zip(requests, pack_parts(values.take(which, axis=1), sizes)):
+        yield table, address, request["block"], data
+
+
+def _planes(columns: Iterable[np.ndarray], widths: Iterable[int]) -> Iterator[np.ndarray]:
+    """A view of each significant byte of each column, from the lowest."""
+    for column, width in zip(columns, widths):
+        yield from (column.view(np.uint8)[byte::8] for byte in range(width))
+
+
+def _unpacked_bytes(data: bytes) -> int:
+    return zstandard.frame_content_size(memoryview(data)[1 + data[0] :])
 
 
 def _spans(n_shards: int) -> list[int]:
@@ -221,14 +249,16 @@ def _codes(keys: np.ndarray) -> np.ndarray:
     return reduce(lambda code, key: code * _KEY_BASE + key, keys.astype(np.uint64))
 
 
-def _deal(keys: np.ndarray, n_shards: int, hop: int) -> Iterator[tuple[int, np.ndarray]]:
-    """The addresses that the keys go to, each with the positions of its keys in their order."""
+def _deal(keys: np.ndarray, n_shards: int, hop: int) -> tuple[np.ndarray, list[int], np.ndarray]:
+    """The keys' positions by address and then in their order, the addresses, and their sizes."""
     shards = (_codes(keys) * _MIXER >> 32) * n_shards >> 32
-    addresses = (shards // _spans(n_shards)[hop]).astype(np.min_scalar_type(n_shards))
-    order = np.argsort(addresses, kind="stable")
-    for entries in np.split(order, np.flatnonzero(np.diff(addresses[order])) + 1):
-        if len(entries):
-            yield int(addresses[entries[0]]), entries
+    addresses = shards // _spans(n_shards)[hop]
+    # The addresses of one span are consecutive, and as small offsets they sort in linear time.
+    first = int(addresses.min(initial=n_shards))
+    offsets = (addresses - first).astype(np.min_scalar_type(min(n_shards, MAX_FAN_OUT)))
+    sizes = np.bincount(offsets)
+    used = np.flatnonzero(sizes)
+    return np.argsort(offsets, kind="stable"), (first + used).tolist(), sizes[used]
 
 
 def _sum_equal_keys(columns: np.ndarray, n_keys: int, n_summed: int) -> np.ndarray:

@@ -1,14 +1,14 @@
 import zlib
 from collections import Counter, defaultdict
 from functools import cache
-from math import log10
+from math import ceil, log10
 
 import numpy as np
 import pytest
 
 from panelspark.llm import katz, packed
 from panelspark.llm.katz import KatzModel, score_documents, train_katz_model
-from panelspark.llm.packed import pack, unpack
+from panelspark.llm.packed import pack, pack_parts, scatter, unpack, unpack_parts
 from panelspark.llm.queries import lm_scoring
 from tests.llm.corpus import ODD_ROWS, documents
 from tests.support.compare import assert_same_rows, tuples
@@ -126,3 +126,38 @@ def test_either_corpus_may_be_empty(spark, tmp_path):
 def test_packing_is_lossless():
     columns = np.array([[0, 0, 0], [-1, 2**63 - 1, -(2**63)], [255, 256, 70_000]])
     assert (unpack(pack(columns)) == columns).all()
+
+
+def test_parts_of_any_size_and_width_unpack_together():
+    narrow, wide = np.arange(12).reshape(2, 6), np.array([[2**40, -5], [300, 0]])
+    parts = [*pack_parts(narrow, [2, 0, 4]), pack(wide), pack(narrow[:, ::2])]
+    columns, sizes = unpack_parts(parts)
+    assert sizes == [2, 0, 4, 2, 3]
+    assert (columns == np.hstack([narrow, wide, narrow[:, ::2]])).all()
+
+
+@pytest.mark.parametrize("n_shards", [8, 1000, 6500, 20_000_000])
+def test_messages_stay_large_and_reach_their_shard_however_many_there_are(n_shards):
+    keys, hops = np.arange(400_000)[None], packed._spans(n_shards)
+    for hop in range(len(hops)):
+        messages = dict(scatter(keys, 1, n_shards, hop))
+        assert len(messages) <= packed.MAX_FAN_OUT
+        assert sorted(unpack_parts(messages.values())[0][0]) == sorted(keys[0])
+        address = max(messages)
+        keys = unpack(messages[address])
+    alone = [scatter(key[None, None], 1, n_shards, len(hops) - 1) for key in keys[0, :99]]
+    assert {shard for ((shard, _),) in alone} == {address} and address < n_shards
+
+
+def test_shuffles_get_more_partitions_for_a_larger_corpus(spark, rows, tmp_path, monkeypatch):
+    used, save_blobs = [], katz.save_blobs
+
+    def noting_partitions(df, folder: str):
+        used.append(int(spark.conf.get("spark.sql.shuffle.partitions")))
+        return save_blobs(df, folder)
+
+    monkeypatch.setattr(katz, "save_blobs", noting_partitions)
+    monkeypatch.setattr(katz, "TOKENS_PER_PARTITION", 500)
+    model = train_katz_model(documents(spark, rows[:150]), str(tmp_path), order=1)
+    assert set(used[1:]) == {ceil(model.summary.n_tokens / 500)} and used[1] > used[0]
+    assert int(spark.conf.get("spark.sql.shuffle.partitions")) == used[0]
