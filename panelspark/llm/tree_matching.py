@@ -7,15 +7,16 @@ by its parent's slot and its own markup instead, which aligns it with its like o
 
 from collections import Counter
 from collections.abc import Callable, Sequence
-from itertools import product
+from functools import lru_cache, reduce
+from itertools import accumulate, product
 
+import numpy as np
 from xxhash import xxh3_64_intdigest
 
 from panelspark.llm.dom import FLOW, Part
 
-# Between equal ends, only so many of a model node's children are offered as partners. The work then
-# stays linear in a page's width, and the further children still get slots by their markup.
-PARTNERS_OFFERED = 64
+# A larger table of weights is gone through in halves, so its memory is not quadratic in the width.
+CELLS_AT_ONCE = 1 << 20
 
 # Equal classes and ids outweigh any likeness in structure.
 _SAME_NAMES = 1 << 32
@@ -103,22 +104,41 @@ class TreeMatcher:
 def match_children(ours: Sequence, theirs: Sequence, weigh: Callable) -> list[tuple[int, int]]:
     """The positions of the heaviest pairing that keeps the order of both sides."""
     pairs, open_ours, open_theirs = _trim(ours, theirs)
-    offered = theirs[open_theirs]
-    table = [[0] * (len(offered) + 1)]
-    for own in ours[open_ours] if offered else ():
-        above, row = table[-1], [0]
-        for j, other in enumerate(offered):
-            row.append(max(row[j], above[j + 1], above[j] + weigh(own, other)))
-        table.append(row)
-    i, j = len(table) - 1, len(offered)
-    while table[i][j]:
-        if table[i][j] == table[i - 1][j]:
-            i -= 1
-        elif table[i][j] == table[i][j - 1]:
-            j -= 1
-        else:
-            i, j = i - 1, j - 1
-            pairs.append((open_ours.start + i, open_theirs.start + j))
+    if not ours[open_ours] or not theirs[open_theirs]:
+        return pairs
+    distinct = {}
+    offered = np.array([distinct.setdefault(it, len(distinct)) for it in theirs[open_theirs]])
+    rows_at_once = max(1, CELLS_AT_ONCE // len(offered))
+
+    @lru_cache(rows_at_once)
+    def weights(own) -> np.ndarray:
+        return np.array([weigh(own, other) for other in distinct], np.int64)[offered]
+
+    def next_row(above: np.ndarray, own) -> np.ndarray:
+        row = above.copy()
+        np.maximum(above[1:], above[:-1] + weights(own)[: len(above) - 1], out=row[1:])
+        return np.maximum.accumulate(row)
+
+    def trace(top: np.ndarray, start: int, stop: int) -> int:
+        """Walk back from the last column through the rows below `top`, to the column returned."""
+        if stop - start > rows_at_once:
+            middle = (start + stop) // 2
+            j = trace(reduce(next_row, ours[start:middle], top), middle, stop)
+            return trace(top[: j + 1], start, middle)
+        table = list(accumulate(ours[start:stop], next_row, initial=top))
+        i, j = stop - start, len(top) - 1
+        while i and table[i][j]:
+            if table[i][j] == table[i - 1][j]:
+                i -= 1
+            elif table[i][j] == table[i][j - 1]:
+                j -= 1
+            else:
+                i, j = i - 1, j - 1
+                pairs.append((start + i, open_theirs.start + j))
+        return j
+
+    trace(np.zeros(len(offered) + 1, np.int64), open_ours.start, open_ours.stop)
+    weights.cache_clear()
     return pairs
 
 
@@ -131,4 +151,4 @@ def _trim(ours: Sequence, theirs: Sequence) -> tuple[list[tuple[int, int]], slic
     while start < n and start < m and ours[n - 1] == theirs[m - 1]:
         n, m = n - 1, m - 1
         pairs.append((n, m))
-    return pairs, slice(start, n), slice(start, min(m, start + PARTNERS_OFFERED))
+    return pairs, slice(start, n), slice(start, m)

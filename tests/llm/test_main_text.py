@@ -11,7 +11,7 @@ import pytest
 from panelspark.llm.dom import parse_html
 from panelspark.llm.main_text import extract_main_text
 from panelspark.llm.queries import html_extraction, read_corpus
-from panelspark.llm.tree_matching import TreeMatcher, align
+from panelspark.llm.tree_matching import TreeMatcher, align, match_children
 from tests.llm.corpus import pages, prose
 from tests.support.compare import assert_same_rows, tuples
 
@@ -169,6 +169,34 @@ def test_tree_matching_equals_its_recursive_definition():
         assert matcher.weight(shapes[a], shapes[b]) == plainly((a,), (b,))
 
 
+def test_a_partner_is_found_behind_any_number_of_other_children():
+    own = parse_html("<main>story</main><center>end</center>")
+    model = parse_html("<div>box</div>" * 200 + "<main>story</main><section>end</section>")
+    own_slot, model_slot = (
+        align(it.parts, model.parts, 0)[it.leaves[it.texts.index("story")]] for it in (own, model)
+    )
+    assert own_slot == model_slot
+
+
+@pytest.mark.parametrize("cells_at_once", [1, 1000, 1 << 20])
+def test_wide_rows_of_children_get_their_heaviest_pairing(monkeypatch, cells_at_once):
+    monkeypatch.setattr("panelspark.llm.tree_matching.CELLS_AT_ONCE", cells_at_once)
+
+    def weigh(a: int, b: int) -> int:
+        return (a % 3 == b % 3) * (1 + min(a, b))
+
+    for seed in range(5):
+        ours, theirs = (Random(seed + n).choices(range(12), k=n) for n in (130, 170))
+        best = [0] * (len(theirs) + 1)
+        for own in ours:
+            above, best = best, [0]
+            for j, other in enumerate(theirs):
+                best.append(max(best[j], above[j + 1], above[j] + weigh(own, other)))
+        pairs = sorted(match_children(ours, theirs, weigh))
+        assert all(a < c and b < d for (a, b), (c, d) in zip(pairs, pairs[1:]))
+        assert sum(weigh(ours[i], theirs[j]) for i, j in pairs) == best[-1]
+
+
 def test_an_optional_box_does_not_shift_the_slots():
     short = parse_html("<div><p>menu</div><div><h1>a</h1><p>b</div>")
     long = parse_html("<div><p>menu</div><div>banner</div><div><h1>c</h1><p>d<p>e</div>")
