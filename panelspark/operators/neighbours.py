@@ -1,16 +1,14 @@
 """Nearest neighbours by cosine, with a measured recall or exactly.
 
-The exact search compares every block of vectors with every other. The approximate one lets a vector
-look for peers only within a few small blocks, of two kinds. Some are cut from an order by random
-hyperplane signs, which tells vectors apart the more finely the more there are. Others unite the
-neighbourhoods found so far, so that a peer's peers become peers (Dong, Charikar and Li, 2011). The
-true peers of some probe vectors, found by a scan of all rows, show when to stop.
+The exact search compares every block of vectors with every other. The approximate one files each
+vector under the nearest of some centres, and lets it look for peers in its few nearest cells. The
+centres come from a bounded sample. The true peers of some probe vectors, found by a scan of all
+rows, tell beforehand how many cells must be asked, so the vectors are shuffled for one search only.
 """
 
 import logging
-from collections import Counter
 from collections.abc import Iterable, Iterator
-from functools import partial
+from dataclasses import dataclass
 from math import ceil, isqrt, sqrt
 
 import numpy as np
@@ -19,15 +17,19 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelspark.operators.joins import Lookup, every_salt, join_lookup, salt, spread
-from panelspark.operators.ranking import number_rows, top_rows
+from panelspark.operators.joins import every_salt, join_lookup, salt, spread
+from panelspark.operators.ranking import top_rows
 from panelspark.session import task_count
-from panelspark.workspace import materialize, materialize_table
+from panelspark.workspace import materialize_with
 
 log = logging.getLogger(__name__)
 
-ORDERS_PER_STEP = 4
-SIGNS_PER_ORDER = 62
+# About so many vectors place the centres, of which there are `MAX_CELLS` at most.
+SAMPLE = 4096
+MAX_CELLS = 128
+# Cells are made coarser until a vector need not be sent to more than this many.
+MAX_CELLS_ASKED = 8
+FITTING_PASSES = 10
 PROBES = 1024
 # The probes' recall must exceed the wanted one by this many standard errors.
 SAFETY_MARGIN = 3
@@ -45,121 +47,157 @@ def nearest_by_cosine(
     """For every `id`, about its `k` most similar others: `place`, `peer_id`, exact `similarity`.
 
     `entries` holds the non-zero entries of sparse vectors: a string `id`, an integer `dimension`
-    out of a bounded range, and a `value`. Ids break ties. The search goes on until at least the
-    share `recall` of the true peers is measured to be found. Vectors without much structure can
-    make that dearer than the exact search, which then takes over; a `recall` of 1 asks for it.
+    out of a bounded range, and a `value`. Ids break ties. Cells hold `block_size` vectors or more
+    on average, and grow until at least the share `recall` of the true peers is measured to be
+    found. Where that needs all cells, the exact search takes over; a `recall` of 1 asks for it.
     """
     if block_size < 2 * (k + 1):
         raise ValueError("a block must have room for twice the wanted peers")
     if not 0 < recall <= 1:
         raise ValueError("recall must be above 0 and at most 1")
     gathered = F.sort_array(F.collect_list(F.struct("dimension", "value"))).alias("entries")
-    vectors = Lookup.of(
-        entries.groupBy("id").agg(gathered).select("id", "entries.dimension", "entries.value")
+    vectors, (n_vectors,) = materialize_with(
+        entries.groupBy("id").agg(gathered).select("id", "entries.dimension", "entries.value"),
+        F.count("*"),
     )
-    n_vectors = vectors.table.count()
-    peers = _search_in_steps(vectors, n_vectors, k, block_size, recall) if recall < 1 else None
-    if peers is None:
+    index = _fit_index(vectors, n_vectors, k, block_size, recall) if recall < 1 else None
+    if index is None:
         log.info("comparing all %d vectors exactly", n_vectors)
-        peers = _search_all_tiles(vectors.table, n_vectors, k)
-    return peers.select("id", "place", "peer_id", "similarity")
+    placed = _in_one_cell(vectors, n_vectors) if index is None else index.place(vectors)
+    return _search_tiles(placed, k).select("id", "place", "peer_id", "similarity")
+
+
+@dataclass(frozen=True)
+class _Index:
+    """Unit `centres` over some `dimensions`, and in how many cells a vector asks for peers."""
+
+    dimensions: list[int]
+    centres: np.ndarray
+    n_asked: int = 1
+
+    def nearest(self, vectors: pa.Table) -> np.ndarray:
+        """For each vector all cells, starting with its own."""
+        dimensions, rows = _unit_rows(vectors)
+        _, ours, theirs = np.intersect1d(dimensions, self.dimensions, return_indices=True)
+        return _by_closeness(rows[:, ours], self.centres[:, theirs])
+
+    def place(self, vectors: DataFrame) -> DataFrame:
+        """Each vector once as a member of its `cell`, and once for each cell in which it `asks`."""
+
+        def with_cells(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                cells = self.nearest(pa.table(batch))[:, : self.n_asked]
+                yield batch.append_column("cells", pa.array(cells.tolist(), pa.list_(pa.int32())))
+
+        schema = vectors.withColumn("cells", F.lit(None).cast("array<int>")).schema
+        roles = "transform(cells, cell -> named_struct('cell', cell, 'asks', true))"
+        placed = vectors.mapInArrow(with_cells, schema).selectExpr(
+            *vectors.columns,
+            f"inline(array_append({roles}, named_struct('cell', cells[0], 'asks', false)))",
+        )
+        sizes = placed.groupBy("cell").agg(
+            F.ceil(F.count_if("asks") / VECTORS_PER_TILE).alias("n_rows"),
+            F.ceil(F.count_if(~F.col("asks")) / VECTORS_PER_TILE).alias("n_columns"),
+        )
+        return join_lookup(placed, sizes.where("n_columns > 0"), ["cell"], ["id"])
 
 
 class _Probes:
-    """A fixed sample of the vectors, with how similar the last true peer of each is."""
+    """A fixed sample of the vectors, and the true peers of each."""
 
-    def __init__(self, vectors: DataFrame, k: int):
-        sample = vectors.orderBy(F.xxhash64("id"), "id").limit(PROBES).toArrow()
+    def __init__(self, vectors: DataFrame, n_vectors: int, k: int):
+        sample = _sample(vectors, n_vectors, PROBES, seed=0)
 
         def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 yield from _best_peers(sample, pa.table(batch), k).to_batches()
 
-        true_peers = _keep_best(vectors.mapInArrow(scan, _PEERS), k)
-        self._k, self._bars = k, dict(true_peers.groupBy("id").min("similarity").collect())
-
-    def assured_recall(self, peers: DataFrame) -> float:
-        """A lower confidence bound on the recall. A peer that ties with a true one is as good."""
-        found = peers.where(F.col("id").isin(*self._bars)).select("id", "similarity").collect()
-        slack = 10 ** (1 - _DIGITS)
-        hits = Counter(own for own, similarity in found if similarity >= self._bars[own] - slack)
-        recalls = np.array([hits[own] for own in self._bars]) / self._k
-        return recalls.mean() - SAFETY_MARGIN * recalls.std() / sqrt(len(recalls))
-
-
-def _search_in_steps(
-    vectors: Lookup, n_vectors: int, k: int, block_size: int, recall: float
-) -> DataFrame | None:
-    """Peers of the wanted recall, or None if that takes as many comparisons as there are pairs."""
-    block_size = max(min(block_size, 4 * isqrt(n_vectors)), 2 * (k + 1))
-    n_blocks, met_per_step = ceil(n_vectors / block_size), (ORDERS_PER_STEP + 1) * block_size
-
-    def search(block: pa.Table) -> pa.Table:
-        return _best_peers(block, block, k)
-
-    peers = probes = None
-    for step in range(n_vectors // met_per_step):
-        members = _ordered_blocks(vectors.table, n_vectors, n_blocks, step)
-        if peers is not None:
-            members = members.union(_neighbourhood_blocks(peers, k, n_blocks, step))
-        blocks = spread(join_lookup(members, vectors, ["id"], ["block"]), "block")
-        found = blocks.groupBy("block").applyInArrow(search, _PEERS)
-        offered = found if peers is None else found.union(peers.drop("place"))
-        peers = materialize_table(_keep_best(offered, k))
-        probes = probes or _Probes(vectors.table, k)
-        assured = probes.assured_recall(peers)
-        log.info("recall after step %d: at least %.3f", step + 1, assured)
-        if assured >= recall:
-            return peers
+        pairs = _keep_best(vectors.mapInArrow(scan, _PEERS), k).toArrow().sort_by("id")
+        wanted = vectors.sparkSession.createDataFrame(pa.table({"id": pairs["peer_id"]}))
+        peers = vectors.join(F.broadcast(wanted), "id", "left_semi").toArrow()
+        self._sample, self._peers = sample, peers.take(pc.index_in(pairs["peer_id"], peers["id"]))
+
+    def assured_recalls(self, index: _Index) -> np.ndarray:
+        """Lower confidence bounds on the recall of asking one cell, two cells, and so on."""
+        asked = index.nearest(self._sample)
+        homes = index.nearest(self._peers)[:, 0].reshape(len(asked), -1, 1)
+        recalls = (homes == asked[:, None]).mean(axis=1).cumsum(axis=1)
+        return recalls.mean(axis=0) - SAFETY_MARGIN * recalls.std(axis=0) / sqrt(len(recalls))
+
+
+def _fit_index(
+    vectors: DataFrame, n_vectors: int, k: int, block_size: int, recall: float
+) -> _Index | None:
+    """The finest cells of which a few give the wanted recall, or None if all must be asked."""
+    n_cells = min(n_vectors // block_size, MAX_CELLS)
+    if n_cells < MAX_CELLS_ASKED:
+        return None
+    probes = _Probes(vectors, n_vectors, k)
+    dimensions, rows = _unit_rows(_sample(vectors, n_vectors, SAMPLE, seed=1))
+    for step in range(n_cells.bit_length() - 1):
+        centres = _fit_centres(rows, n_cells >> step, 2 * (k + 1))
+        if len(centres) < 2:
+            continue
+        assured = probes.assured_recalls(_Index(dimensions, centres))[:-1][:MAX_CELLS_ASKED]
+        enough = assured >= recall
+        n_asked = int(enough.argmax()) + 1 if enough.any() else len(assured)
+        message = "recall after step %d: at least %.3f in %d of %d cells"
+        log.info(message, step + 1, assured[n_asked - 1], n_asked, len(centres))
+        if enough.any():
+            return _Index(dimensions, centres, n_asked)
     return None
 
 
-def _search_all_tiles(vectors: DataFrame, n_vectors: int, k: int) -> DataFrame:
-    """The true peers. A tile holds one block of vectors that ask, and one that is searched."""
+def _sample(vectors: DataFrame, n_vectors: int, size: int, seed: int) -> pa.Table:
+    """About `size` vectors in the order of their ids, the same ones under any partitioning."""
+    drawn = salt([F.lit(seed), "id"], F.lit(n_vectors)) < size
+    return vectors.where(drawn).toArrow().sort_by("id")
+
+
+def _fit_centres(rows: np.ndarray, n_cells: int, fewest: int) -> np.ndarray:
+    """Spherical k-means. A centre needs `fewest` rows, so that every cell has peers to offer."""
+    centres = rows[np.random.default_rng(0).permutation(len(rows))[:n_cells]]
+    for _ in range(FITTING_PASSES):
+        sums = np.eye(len(centres))[_by_closeness(rows, centres)[:, 0]].T @ rows
+        lengths = np.linalg.norm(sums, axis=1, keepdims=True)
+        np.divide(sums, lengths, out=centres, where=lengths > 0)
+    sizes = np.bincount(_by_closeness(rows, centres)[:, 0], minlength=len(centres))
+    return centres[sizes >= fewest]
+
+
+def _by_closeness(rows: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return np.argsort(-np.round(rows @ centres.T, _DIGITS), axis=1, kind="stable")
+
+
+def _in_one_cell(vectors: DataFrame, n_vectors: int) -> DataFrame:
+    """All vectors as members of one cell, in which they all ask."""
     n_tasks = task_count(vectors.sparkSession)
     n_blocks = F.lit(max(ceil(n_vectors / VECTORS_PER_TILE), isqrt(n_tasks))).cast("long")
-    dealt = vectors.withColumn("own", salt(["id"], n_blocks))
-    copies = dealt.withColumn("other", every_salt(n_blocks)).selectExpr(
-        *vectors.columns, "stack(2, own, other, true, other, own, false) as (row, column, asks)"
-    )
+    placed = vectors.selectExpr("*", "0 as cell", "explode(array(true, false)) as asks")
+    return placed.withColumns({"n_rows": n_blocks, "n_columns": n_blocks})
+
+
+def _search_tiles(placed: DataFrame, k: int) -> DataFrame:
+    """The best peers in the cells asked. A tile holds a block that asks, and one that is searched.
+
+    A cell has `n_rows` by `n_columns` tiles, so no crowd of look-alikes can make a tile large.
+    """
+    own = salt(["id"], F.expr("if(asks, n_rows, n_columns)"))
+    other = every_salt(F.expr("if(asks, n_columns, n_rows)"))
+    row, column = F.expr("if(asks, own, other)"), F.expr("if(asks, other, own)")
+    copies = placed.withColumn("own", own).withColumn("other", other)
+    copies = copies.withColumns({"row": row, "column": column})
 
     def search(tile: pa.Table) -> pa.Table:
         return _best_peers(tile.filter(tile["asks"]), tile.filter(pc.invert(tile["asks"])), k)
 
-    found = spread(copies, "row", "column").groupBy("row", "column").applyInArrow(search, _PEERS)
-    return top_rows(found, ["id"], [F.desc("similarity"), "peer_id"], k)
+    key = ["cell", "row", "column"]
+    tiles = spread(copies.select(*key, "asks", "id", "dimension", "value"), *key)
+    return _keep_best(tiles.groupBy(*key).applyInArrow(search, _PEERS), k)
 
 
 def _keep_best(offered: DataFrame, k: int) -> DataFrame:
-    distinct = offered.groupBy("id", "peer_id").agg(F.max("similarity").alias("similarity"))
-    return top_rows(distinct, ["id"], [F.desc("similarity"), "peer_id"], k)
-
-
-def _ordered_blocks(vectors: DataFrame, n_vectors: int, n_blocks: int, step: int) -> DataFrame:
-    """Blocks cut by position, so that no crowd of look-alikes can make one of them large."""
-    keys = vectors.mapInArrow(partial(_sort_keys, step), "id string, turn long, key long")
-    drawn = materialize(keys).withColumn("lot", F.xxhash64(F.lit(step), "turn", "id"))
-    numbered = number_rows(drawn, ["turn", "key", "lot", "id"])
-    # Every order holds each vector once, so no block reaches from one order into the next.
-    return numbered.selectExpr("id", f"(row_index - 1) * {n_blocks} div {n_vectors or 1} as block")
-
-
-def _neighbourhood_blocks(peers: DataFrame, k: int, n_blocks: int, step: int) -> DataFrame:
-    """Blocks in which a vector's peers meet the `k` closest of those whose peer it is."""
-    admirers = top_rows(peers, ["peer_id"], [F.desc("similarity"), "id"], k)
-    around = peers.selectExpr("peer_id as id", "id as hub").union(admirers.select("id", "peer_id"))
-    block = -1 - F.pmod(F.xxhash64(F.lit(step), "hub"), F.lit(2 * k * n_blocks))
-    return around.select("id", block.alias("block")).distinct()
-
-
-def _sort_keys(step: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    shape = (ORDERS_PER_STEP, SIGNS_PER_ORDER)
-    for batch in batches:
-        dimensions, rows = _unit_rows(pa.table(batch))
-        draws = [np.random.default_rng([step, d % 2**64]).normal(size=shape) for d in dimensions]
-        for turn, planes in enumerate(np.stack(draws, axis=1)):
-            key = (rows @ planes > 0) @ (1 << np.arange(SIGNS_PER_ORDER))
-            yield pa.record_batch({"id": batch["id"], "turn": np.full(len(key), turn), "key": key})
+    return top_rows(offered, ["id"], [F.desc("similarity"), "peer_id"], k)
 
 
 def _best_peers(own: pa.Table, others: pa.Table, k: int) -> pa.Table:

@@ -11,6 +11,7 @@ from panelspark.operators.graph import connected_components, page_rank
 from panelspark.operators.neighbours import _greatest, nearest_by_cosine
 from panelspark.operators.similarity import _SetIndex, similar_families, similar_pairs
 from tests.support.compare import assert_same_rows, tuples
+from tests.support.traffic import traffic
 
 OVERLAP = Fraction(3, 5)
 
@@ -164,6 +165,22 @@ def test_small_peer_groups_are_found_among_many_vectors(spark, caplog):
     assert "recall after step" in caplog.text and "exactly" not in caplog.text
 
 
+def test_the_peer_search_shuffles_each_vector_a_few_times_only(spark):
+    vectors = np.random.default_rng(8).normal(size=(2000, 300))
+    with traffic(spark) as shuffled:
+        found = found_peers(nearest_by_cosine(sparse(spark, vectors), k=5, block_size=64))
+    assert len(found & true_peers(vectors, 5)) >= 0.9 * 10_000
+    assert shuffled.n_bytes < 16 * vectors.nbytes
+
+
+def test_a_crowd_of_equal_vectors_is_searched_in_several_tiles(spark, monkeypatch):
+    monkeypatch.setattr("panelspark.operators.neighbours.VECTORS_PER_TILE", 100)
+    vectors = np.random.default_rng(9).normal(size=(10, 20)).repeat([320, *[20] * 9], axis=0)
+    found = tuples(nearest_by_cosine(sparse(spark, vectors), k=5, block_size=12))
+    assert len({(own, peer) for own, _, peer, _ in found}) == len(found) == 2500
+    assert [similarity for *_, similarity in found] == pytest.approx([1.0] * 2500)
+
+
 def test_blocked_neighbours_are_nearly_the_true_ones(spark):
     random = np.random.default_rng(3)
     vectors = random.normal(size=(12, 60))[random.integers(12, size=900)]
