@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelspark.grains import SOURCE_ORDER, Grain
+from panelspark.operators.blocks import Blocks
 from panelspark.operators.cleaning import count_source_cells, drop_null_observations, is_observation
 from panelspark.operators.columns import all_filled
 from panelspark.operators.joins import join_lookup
@@ -62,36 +63,24 @@ def export_contribution(obs: DataFrame, grain: Grain) -> DataFrame:
     The files that win nothing are `redundant`: dropping them all leaves the merge unchanged.
     """
     key = grain.cell_key
-    winners = materialize(
-        first_by(usable_rows(obs, grain), key, SOURCE_ORDER, ["num", "path"], [_is_disputed()])
+    blocks, offer = Blocks.of(usable_rows(obs, grain), key), F.struct(*SOURCE_ORDER, "num")
+    offers = blocks.with_totals(key, SOURCE_ORDER, won=F.min(offer))
+    fate = (
+        F.when(offer == F.col("won"), "won")
+        .when(F.col("num") == F.col("won.num"), "agreed")
+        .otherwise("overruled")
     )
-    disputed = winners.where("disputed").selectExpr(*key, "num as kept_num")
-    fate = F.when(~is_observation(obs, key, "num"), "unusable").when(
-        F.col("num") != F.col("kept_num"), "overruled"
-    )
-    rows = join_lookup(obs, disputed, key, SOURCE_ORDER, "left").withColumn("fate", fate)
-    offered = (
+    unusable = obs.where(~is_observation(obs, key, "num")).select(*SOURCE_ORDER, F.lit("unusable"))
+    rows = offers.select(*SOURCE_ORDER, fate.alias("fate")).union(unusable)
+    counts = [
+        F.expr(f"sum(if(fate = '{name}', n, 0)) as n_{name}")
+        for name in ("unusable", "won", "agreed", "overruled")
+    ]
+    return (
         count_source_cells(rows, ["path", "fate"], "n")
         .groupBy("path")
-        .agg(
-            F.sum("n").alias("n_cells"),
-            F.expr("sum(if(fate = 'unusable', n, 0))").alias("n_unusable"),
-            F.expr("sum(if(fate = 'overruled', n, 0))").alias("n_overruled"),
-        )
-    )
-    won = winners.groupBy("path").agg(F.count("*").alias("n_won"))
-    return (
-        offered.join(won, "path", "left")
-        .fillna({"n_won": 0})
-        .selectExpr(
-            "path",
-            "n_cells",
-            "n_unusable",
-            "n_won",
-            "n_cells - n_unusable - n_won - n_overruled as n_agreed",
-            "n_overruled",
-            "n_won = 0 as redundant",
-        )
+        .agg(F.sum("n").alias("n_cells"), *counts)
+        .withColumn("redundant", F.col("n_won") == 0)
     )
 
 
