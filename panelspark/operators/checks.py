@@ -50,17 +50,18 @@ def check_conversions(
     return df.where(F.isnotnull(raw) & failed)
 
 
-def judge_keys(long: DataFrame, keys: Sequence[str]) -> DataFrame:
+def judge_keys(long: DataFrame, keys: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
     """Both key checks in one scan and one shuffle: each cell of a sheet and each key of a file.
 
     A row has its `fault` or null, the place and `detail` to report, and for a cell its `n_values`.
+    Rows that are partitioned by the columns `within`, which file and key decide, are not shuffled.
     """
-    key, cell = ["path", *keys], ["path", *keys, "_sheet", "indicator"]
+    key, is_cell = ["path", *keys], F.col("is_cell")
+    sheet, indicator = (F.when(is_cell, F.col(name)) for name in ("sheet_no", "indicator"))
     groups = (
-        long.withColumn("_sheet", F.col("sheet_no"))
-        .groupingSets([key, cell], *cell)
+        long.withColumn("is_cell", F.expr("explode(array(false, true))"))
+        .groupBy(*within, *key, is_cell, sheet, indicator.alias("indicator"))
         .agg(
-            (F.grouping("indicator") == 0).alias("is_cell"),
             F.count("*").alias("n"),
             varies(_place_in_sheet()).alias("collides"),
             varies("sheet_no").alias("splits"),
@@ -78,9 +79,9 @@ def judge_keys(long: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def key_faults(long: DataFrame, keys: Sequence[str]) -> DataFrame:
+def key_faults(long: DataFrame, keys: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
     """Both key checks as cases for `summarize_faults`."""
-    faulty = judge_keys(long, keys).where(F.isnotnull("fault"))
+    faulty = judge_keys(long, keys, within).where(F.isnotnull("fault"))
     return faulty.select(*SHEET, "row_no", "fault", "detail")
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from panelspark.functions.cells import cell_fields, number_cell
 from panelspark.grains import FUND_SERIES, SOURCE_ORDER, STOCK_SERIES
+from panelspark.operators.blocks import BLOCK, Blocks, rows_with_keys
 from panelspark.operators.checks import key_faults, summarize_faults
 from panelspark.operators.joins import Lookup, join_lookup
 from panelspark.operators.merge import as_grain, merge_first_non_null
@@ -88,12 +89,14 @@ def retract_faulty_exports(
     """
     key = list(STOCK_SERIES.cell_key)
     rows = usable_rows(stock_obs, STOCK_SERIES)
-    faults = save_table(summarize_faults(key_faults(rows, STOCK_SERIES.keys)), record_folder)
+    by_file = Blocks.of(rows, ["path", *STOCK_SERIES.keys]).rows
+    cases = key_faults(by_file, STOCK_SERIES.keys, within=[BLOCK])
+    faults = save_table(summarize_faults(cases), record_folder)
     withdrawn = Lookup.of_stored(faults.select("path"))
 
     affected = Lookup.of(join_lookup(table.read(), withdrawn, ["path"], key, "left_semi"))
     remaining = join_lookup(rows, withdrawn, ["path"], SOURCE_ORDER, "left_anti")
-    offers = join_lookup(remaining, affected.select(*key), key, SOURCE_ORDER, "left_semi")
+    offers = materialize(rows_with_keys(remaining, affected.select(*key), key, SOURCE_ORDER))
     repairs = materialize(
         affected.table.withColumnsRenamed({"num": "old_num", "path": "old_path"}).join(
             merge_first_non_null(offers, STOCK_SERIES.keys, keep=["path"]), key, "left"

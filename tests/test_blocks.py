@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from panelspark.grains import SOURCE_ORDER, STOCK_SERIES
 from panelspark.operators.blocks import BLOCK, Blocks
 from panelspark.operators.joins import BROADCAST_BYTES_SETTING, ROWS_PER_TASK_SETTING
-from panelspark.plans import provenance
+from panelspark.plans import maintenance, provenance
 from panelspark.session import setting
 from panelspark.workspace import materialize_table
 from tests.support.compare import assert_same_rows, tuples
@@ -71,3 +71,17 @@ def test_contributions_shuffle_the_cells_once(spark, obs, few_broadcasts):
         counts = tuples(files, ["n_won", "n_agreed", "n_overruled"])
     assert list(map(sum, zip(*counts))) == [1400 * 28, 180 * 28, 20 * 28]
     assert shuffled.n_rows < 1.2 * N_ROWS
+
+
+def with_a_split_file(obs: DataFrame) -> DataFrame:
+    """The exports, with a second indicator for one file's 20 stocks in a sheet of its own."""
+    again = obs.where("exported_at = timestamp_ntz'2024-03-01'")
+    return obs.union(again.withColumns({"sheet_no": F.lit(1), "indicator": F.lit("volume")}))
+
+
+def test_a_retraction_shuffles_all_cells_only_to_check_them(spark, obs, few_broadcasts, tmp_path):
+    exports = with_a_split_file(obs)
+    table = maintenance.save_merged_series(exports, str(tmp_path / "table"))
+    with traffic(spark) as shuffled:
+        repairs = tuples(maintenance.retract_faulty_exports(table, exports, str(tmp_path / "why")))
+    assert len(repairs) == 2 * 20 * 28 and shuffled.n_rows < 1.3 * N_ROWS
