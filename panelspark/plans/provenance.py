@@ -1,18 +1,18 @@
 """Where merged values come from, where the sources disagree, and how values and names change."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelspark.grains import SOURCE_ORDER, Grain
-from panelspark.operators.blocks import Blocks
+from panelspark.operators.blocks import BLOCK, Blocks
 from panelspark.operators.cleaning import count_source_cells, drop_null_observations, is_observation
 from panelspark.operators.columns import all_filled
 from panelspark.operators.joins import join_lookup
 from panelspark.operators.merge import first_by, union_sheets
 from panelspark.operators.runs import collapse_runs
-from panelspark.operators.statistics import varies
 from panelspark.plans.staged import usable_rows
 from panelspark.workspace import materialize
 
@@ -28,22 +28,24 @@ def exported_before(moment: datetime) -> Column:
 def merge_with_sources(obs: DataFrame, grain: Grain) -> DataFrame:
     """Each cell's first value in source order, its `path`, and how many files have the cell."""
     n_files = F.count("*").alias("n_files")
-    return first_by(_file_values(obs, grain), grain.cell_key, ["path"], ["num", "path"], [n_files])
+    values = _file_values(usable_rows(obs, grain), grain.cell_key)
+    return first_by(values, grain.cell_key, ["path"], ["num", "path"], [n_files])
 
 
 def merge_conflicts(obs: DataFrame, grain: Grain) -> DataFrame:
     """The cells on which files disagree, the range of their values, and the value that is kept."""
     key = grain.cell_key
-    rows = usable_rows(obs, grain)
-    # Few cells are disputed. A cheap hash aggregate finds them, and only their rows are ordered.
-    disputed = rows.groupBy(*key).agg(_is_disputed()).where("disputed").select(*key)
+    # Few cells are disputed, and only their rows are ordered by file and by value.
+    disputed = Blocks.of(usable_rows(obs, grain), key).with_totals(
+        key, SOURCE_ORDER, "low != high", low=F.min("num"), high=F.max("num")
+    )
     per_value = (
-        _file_values(join_lookup(rows, disputed, key, SOURCE_ORDER, "left_semi"), grain)
-        .groupBy(*key, "num")
+        _file_values(disputed, [BLOCK, *key])
+        .groupBy(BLOCK, *key, "num")
         .agg(F.count("*").alias("n_files"), F.min("path").alias("path"))
     )
     return (
-        per_value.groupBy(*key)
+        per_value.groupBy(BLOCK, *key)
         .agg(
             F.sum("n_files").alias("n_files"),
             F.count("*").alias("n_values"),
@@ -54,6 +56,7 @@ def merge_conflicts(obs: DataFrame, grain: Grain) -> DataFrame:
             (F.sum("n_files") - F.min_by("n_files", "path")).alias("n_overruled"),
         )
         .where("n_values > 1")
+        .drop(BLOCK)
     )
 
 
@@ -159,10 +162,6 @@ def security_name_history(stock_obs: DataFrame, fund_obs: DataFrame) -> DataFram
     )
 
 
-def _file_values(obs: DataFrame, grain: Grain) -> DataFrame:
+def _file_values(rows: DataFrame, cell: Sequence[str]) -> DataFrame:
     """Each file's own first value for each cell."""
-    return first_by(usable_rows(obs, grain), [*grain.cell_key, "path"], SOURCE_ORDER[1:], ["num"])
-
-
-def _is_disputed() -> Column:
-    return varies("num").alias("disputed")
+    return first_by(rows, [*cell, "path"], SOURCE_ORDER[1:], ["num"])

@@ -85,3 +85,9 @@ def test_a_retraction_shuffles_all_cells_only_to_check_them(spark, obs, few_broa
     with traffic(spark) as shuffled:
         repairs = tuples(maintenance.retract_faulty_exports(table, exports, str(tmp_path / "why")))
     assert len(repairs) == 2 * 20 * 28 and shuffled.n_rows < 1.3 * N_ROWS
+
+
+def test_conflicts_shuffle_the_cells_once(spark, obs, few_broadcasts):
+    with traffic(spark) as shuffled:
+        conflicts = tuples(provenance.merge_conflicts(obs, STOCK_SERIES))
+    assert len(conflicts) == 20 * 28 and shuffled.n_rows < 1.2 * N_ROWS
