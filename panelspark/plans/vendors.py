@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from panelspark.functions.cells import is_finite
 from panelspark.grains import FUND_SERIES, FUND_STATIC, SOURCE_ORDER, STOCK_SERIES, STOCK_STATIC
+from panelspark.operators.blocks import BLOCK, Blocks
 from panelspark.operators.columns import all_filled
-from panelspark.operators.joins import Lookup, join_lookup, join_many
+from panelspark.operators.joins import Lookup, join_lookup
 from panelspark.operators.merge import first_by, union_sheets
 from panelspark.operators.normalize import split_tagged_labels
 from panelspark.operators.ranking import value_distribution
@@ -78,7 +79,7 @@ def merge_second_vendor(
     status = F.expr("nvl2(factor, 'matched', 'unmatched')")
     translations = save_table(report.withColumn("status", status), f"{output_folder}/translations")
 
-    merged = materialize_table(translate(measured, translations), "grain")
+    merged = translate(measured, translations)
     saves = [
         partial(save_table, merged.where(F.col("grain") == it.name), f"{output_folder}/{it.name}")
         for it in MEASURED_GRAINS
@@ -95,7 +96,8 @@ def measurements(tables: Mapping[str, DataFrame]) -> DataFrame:
         _numbers(table).withColumn("source_table", F.lit(name)) for name, table in tables.items()
     )
     usable = rows.where(all_filled(["entity_id", "indicator"]) & is_finite(F.col("num")))
-    return first_by(usable, _CELL, STAGED_PRIORITY, ["num", "path", "source_table"])
+    blocks, kept = Blocks.of(usable, ["grain", *_PLACE]), ["num", "path", "source_table"]
+    return first_by(blocks.rows, [BLOCK, *_CELL], STAGED_PRIORITY, kept).drop(BLOCK)
 
 
 def match_indicators(
@@ -108,8 +110,8 @@ def match_indicators(
     between matches go to the smallest name.
     """
     ratios = _ratios(foreign, known)
-    hopeful = join_lookup(ratios, _concentrated(ratios, rules), _PAIR, ["place"], "left_semi")
-    counted = materialize(value_distribution(materialize(hopeful.drop("place")), _PAIR, "ratio"))
+    hopeful = join_lookup(ratios, _concentrated(ratios, rules), _PAIR, ["ratio"], "left_semi")
+    counted = materialize(value_distribution(materialize(hopeful), _PAIR, "ratio"))
     medians = counted.where("(n_total + 1) div 2 between n_before + 1 and n_before + n")
     factors = medians.selectExpr(*_PAIR, "ratio as factor")
     agrees = F.abs(F.col("ratio") - F.col("factor")) <= rules.tolerance * F.abs("factor")
@@ -126,7 +128,8 @@ def match_indicators(
 def translate(measured: DataFrame, translations: DataFrame) -> DataFrame:
     """Rename and convert the matched indicators, and let them fill what their match lacks.
 
-    `translations` may be a saved report that someone has reviewed and corrected.
+    `translations` may be a saved report that someone has reviewed and corrected. `measured` has one
+    row per cell, so only the indicators and dates that get a converted value are merged again.
     """
     matched = translations.where("factor is not null").select(*_PAIR, "factor")
     renamed = join_lookup(measured, matched, _INDICATOR, _PLACE, "left").selectExpr(
@@ -137,9 +140,15 @@ def translate(measured: DataFrame, translations: DataFrame) -> DataFrame:
         "indicator as source_indicator",
         "path",
         "factor is not null as is_converted",
+        "struct(grain, coalesce(known_indicator, indicator), obs_date) as heading",
+    )
+    filled = Lookup.of(renamed.where("is_converted").select("heading").distinct())
+    contested, settled = (
+        join_lookup(renamed, filled, ["heading"], _PLACE, how) for how in ("left_semi", "left_anti")
     )
     kept = ["num", "source_indicator", "path"]
-    return first_by(renamed, _CELL, ["is_converted", "source_indicator"], kept)
+    chosen = first_by(contested, _CELL, ["is_converted", "source_indicator"], kept)
+    return chosen.union(settled.select(*chosen.columns))
 
 
 def _numbers(table: DataFrame) -> DataFrame:
@@ -163,12 +172,29 @@ def _numbers(table: DataFrame) -> DataFrame:
 
 
 def _ratios(foreign: DataFrame, known: DataFrame) -> DataFrame:
+    """Every known ÷ foreign of a place, expanded from one stored row for each place.
+
+    A place has one measurement per indicator, so its lists are no longer than a wide table's row.
+    """
     # As part of a struct, the null date of a static grain is a join key like any other.
-    place = "struct(entity_id, obs_date) as place"
-    theirs = foreign.where("num != 0").selectExpr(*_INDICATOR, place, "num as divisor")
-    ours = known.where("num != 0").selectExpr("grain", "indicator as known_indicator", place, "num")
-    paired = join_many(ours, theirs, ["grain", "place"], ["place", "known_indicator"])
-    return paired.selectExpr(*_PAIR, "place", "num / divisor as ratio")
+    columns = ["struct(grain, obs_date) as day", "entity_id"]
+    theirs = foreign.where("num != 0").selectExpr(*columns, "struct(indicator, num) as theirs")
+    ours = known.where("num != 0").selectExpr(*columns, "struct(indicator, num) as ours")
+    ours = join_lookup(ours, theirs.select("day").distinct(), ["day"], ["entity_id"], "left_semi")
+    places = materialize(
+        union_sheets([ours, theirs])
+        .groupBy("entity_id", "day")
+        .agg(*[F.collect_list(side).alias(side) for side in ("ours", "theirs")])
+        .where("size(ours) > 0 and size(theirs) > 0")
+        .select("day.grain", "ours", "theirs")
+    )
+    paired = places.withColumn("ours", F.explode("ours")).withColumn("theirs", F.explode("theirs"))
+    return paired.selectExpr(
+        "grain",
+        "theirs.indicator",
+        "ours.indicator as known_indicator",
+        "ours.num / theirs.num as ratio",
+    )
 
 
 def _concentrated(ratios: DataFrame, rules: MatchRules) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from panelspark.grains import SOURCE_ORDER, STOCK_SERIES
 from panelspark.operators.blocks import BLOCK, Blocks
 from panelspark.operators.joins import BROADCAST_BYTES_SETTING, ROWS_PER_TASK_SETTING
-from panelspark.plans import maintenance, provenance
+from panelspark.plans import maintenance, provenance, vendors
 from panelspark.session import setting
 from panelspark.workspace import materialize_table
 from tests.support.compare import assert_same_rows, tuples
@@ -91,3 +91,18 @@ def test_conflicts_shuffle_the_cells_once(spark, obs, few_broadcasts):
     with traffic(spark) as shuffled:
         conflicts = tuples(provenance.merge_conflicts(obs, STOCK_SERIES))
     assert len(conflicts) == 20 * 28 and shuffled.n_rows < 1.2 * N_ROWS
+
+
+def test_only_the_dates_of_a_second_vendor_are_shuffled_again(spark, obs, few_broadcasts, tmp_path):
+    vendor_cells = obs.where("col_no = 27 and exported_at < timestamp_ntz'2024-03-01'").selectExpr(
+        *SOURCE_ORDER,
+        "'stock' as entity_type",
+        "stock_id as entity_id",
+        "'cents [date]2024-01-28' as heading",
+        "named_struct('num', 100 * num) as cell",
+    )
+    tables = {"stock_obs": obs, "vendor_cells": vendor_cells}
+    with traffic(spark) as shuffled:
+        merged = vendors.merge_second_vendor(tables, str(tmp_path))
+    assert tuples(merged.translations, ["known_indicator", "factor"]) == [("close", 0.01)]
+    assert merged.cells.count() == 1400 * 28 and shuffled.n_rows < 1.3 * N_ROWS
