@@ -12,9 +12,11 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelspark.operators.blocks import MOST_ROWS_PER_TASK
 from panelspark.operators.joins import Lookup, gather, join_lookup, task_rows
 from panelspark.operators.ranking import number_rows
 from panelspark.plans import staged
+from panelspark.session import task_count
 from panelspark.workspace import materialize
 
 # A price that moves further than this from the previous one is a slip, not a market move.
@@ -47,24 +49,45 @@ class Series:
     def weighted_sums(self, holdings: DataFrame, portfolio: Sequence[str]) -> DataFrame:
         """Per portfolio and `day` from `first_day` to `last_day`: the `total` over its stocks.
 
-        `holdings` is materialized, and has a `stock_id` and a `weight` in each row. Positions are
-        expanded to days only once those of a portfolio lie together, and add up right there. A
-        popular stock is split in the join, and a very long list of stocks in the sum.
+        `holdings` is materialized, and has a `stock_id` and a `weight` in each row. The first
+        column of `portfolio` is its owner, who gets a page once for all its portfolios. Positions
+        are expanded to days only once those of an owner lie together, and add up right there. A
+        popular stock is split in the join, and an owner of very many positions in the sum.
         """
+        owner, *period = portfolio
+        first, last, page = F.col("first_day"), F.col("last_day"), F.col("page")
         per_task = max(1, task_rows(holdings) // DAYS_PER_PAGE)
-        sizes = holdings.groupBy(*portfolio).agg(F.ceil(F.count("*") / per_task).alias("ways"))
-        sized = join_lookup(holdings, sizes.where("ways > 1"), portfolio, ["stock_id"], "left")
-        first, last = F.col("first_day"), F.col("last_day")
-        paged = sized.withColumn("page", F.explode(F.sequence(_page(first), _page(last))))
+        sizes = holdings.groupBy(owner).agg(F.ceil(F.count("*") / per_task).alias("ways"))
+        large = Lookup.of(sizes.where("ways > 1"))
+        spans = holdings.groupBy(*portfolio).agg((F.max(last) - F.min(first) + 1).alias("n_days"))
+        n_totals = spans.agg(F.sum("n_days")).first()[0] or 0
+        n_tasks = max(task_count(holdings.sparkSession), n_totals // MOST_ROWS_PER_TASK)
+
+        def pages_of(use: Column) -> Column:
+            return F.sequence(_page(use["first_day"]), _page(use["last_day"]))
+
+        # An owner has a stock once in each period, so the calendar bounds these lists.
+        uses = F.collect_list(F.struct(*period, first, last, "weight")).alias("uses")
+        paged = (
+            holdings.groupBy(owner, "stock_id")
+            .agg(uses)
+            .withColumn("pages", F.array_distinct(F.flatten(F.transform("uses", pages_of))))
+            .select(owner, "stock_id", "uses", F.explode("pages").alias("page"))
+            .withColumn("uses", F.filter("uses", lambda it: F.array_contains(pages_of(it), page)))
+        )
 
         def with_pages(rows: DataFrame) -> DataFrame:
-            return join_lookup(rows, self.pages, ["stock_id", "page"], portfolio, "left")
+            return join_lookup(rows, self.pages, ["stock_id", "page"], [owner], "left")
 
         def together(rows: DataFrame) -> DataFrame:
-            return gather(rows, [*portfolio, "page"], F.coalesce("ways", F.lit(1)), ["stock_id"])
+            if large.empty:
+                return rows.repartition(n_tasks, owner)
+            sized = join_lookup(rows, large, [owner], ["stock_id"], "left")
+            return gather(sized, [owner, "page"], F.coalesce("ways", F.lit(1)), ["stock_id"])
 
         rows = with_pages(together(paged)) if self.pages.small else together(with_pages(paged))
-        start = F.col("page") * DAYS_PER_PAGE
+        rows = rows.select(owner, "page", "page_start", "daily", F.inline("uses"))
+        start = page * DAYS_PER_PAGE
         days = F.sequence(F.greatest(first, start), F.least(last, start + DAYS_PER_PAGE - 1))
         return (
             rows.withColumn("day", F.explode(days))

@@ -56,7 +56,7 @@ def holdings_value_at_risk(
 
     # A portfolio has one loss for each scenario and each day of a quarter, so the lists are short.
     loss, is_scenario = 0 - F.col("total"), F.col("day") <= F.col("report_day")
-    losses = daily.groupBy(*_PORTFOLIO).agg(
+    losses = daily.groupBy(*_PORTFOLIO, "report_day").agg(
         F.sort_array(F.collect_list(F.when(is_scenario, loss)), asc=False).alias("past"),
         F.collect_list(F.when(~is_scenario, loss)).alias("later"),
     )

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 
 from panelspark.grains import SOURCE_ORDER, STOCK_SERIES
 from panelspark.operators.blocks import BLOCK, Blocks
-from panelspark.operators.joins import BROADCAST_BYTES_SETTING, ROWS_PER_TASK_SETTING
+from panelspark.operators.joins import BROADCAST_BYTES_SETTING, ROWS_PER_TASK_SETTING, Lookup
 from panelspark.plans import maintenance, provenance, vendors
+from panelspark.plans.market import Series
 from panelspark.session import setting
 from panelspark.workspace import materialize_table
 from tests.support.compare import assert_same_rows, tuples
@@ -106,3 +107,24 @@ def test_only_the_dates_of_a_second_vendor_are_shuffled_again(spark, obs, few_br
         merged = vendors.merge_second_vendor(tables, str(tmp_path))
     assert tuples(merged.translations, ["known_indicator", "factor"]) == [("close", 0.01)]
     assert merged.cells.count() == 1400 * 28 and shuffled.n_rows < 1.3 * N_ROWS
+
+
+def test_portfolios_add_up_their_days_without_shuffling_them(spark, few_broadcasts):
+    pages = spark.range(80).selectExpr(
+        "string(id div 4) as stock_id",
+        "id % 4 as page",
+        "id % 4 * 64 as page_start",
+        "array_repeat(0.5D, 64) as daily",
+    )
+    holdings = spark.range(400).selectExpr(
+        "id div 40 as fund_id",
+        "id % 8 as period",
+        "string(id div 8 % 20) as stock_id",
+        "1 + id % 8 as first_day",
+        "200 + id % 8 as last_day",
+        "2D as weight",
+    )
+    series = Series(Lookup.of(pages), 0.0)
+    with traffic(spark) as shuffled:
+        totals = tuples(series.weighted_sums(holdings, ["fund_id", "period"]), ["total"])
+    assert totals == [(5.0,)] * (80 * 200) and shuffled.n_rows < 400 * 4
