@@ -12,6 +12,15 @@ from panelspark.workspace import materialize, materialize_table
 
 EDGES_PER_CHUNK = 500_000
 ITERATIONS_PER_CHECKPOINT = 5
+# A packed arc takes so much less memory than a row that a task can hold this many for each.
+ARCS_PER_ROW = 10
+
+# A node is known by its shard and by its slot there.
+_SLOTS = 1 << 16
+_ARC = np.dtype([("slot", "<u2"), ("to_slot", "<u2"), ("share", "<f8")])
+_GIFT = np.dtype([("slot", "<u2"), ("amount", "<f8")])
+_TILES = "shard long, salt long, to_shard long, arcs binary"
+_MESSAGES = "shard long, ways long, gifts binary"
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -42,50 +51,110 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     """Weighted PageRank of several undirected graphs: `graph`, `node`, `n_edges` and `score`.
 
     `edges` has `graph`, `src`, `dst` and a positive `weight`. A graph's scores sum to 1.
+
+    Nodes are cut into shards, and the arcs between two shards are packed into one row. An iteration
+    shuffles one message of sums for each such row. The arcs of a shard with hubs are split.
     """
     edges = materialize(edges)
     arcs = edges.unionByName(edges.selectExpr("graph", "dst as src", "src as dst", "weight"))
     nodes = Lookup.of(
         arcs.groupBy("graph", F.col("src").alias("node"))
         .agg(F.count("*").alias("n_edges"), F.sum("weight").alias("strength"))
-        .withColumn("ways", F.ceil(F.col("n_edges") / task_rows(edges)))
         .withColumn("id", F.monotonically_increasing_id())
     )
-    arcs = materialize(_number_arcs(arcs, nodes))
-    has_hubs = not nodes.table.where("ways > 1").isEmpty()
+    n_nodes, n_arcs = nodes.table.agg(F.count("*"), F.sum("n_edges")).first()
+    per_task = ARCS_PER_ROW * task_rows(edges)
+    # An average shard fills half a task, so only those with hubs overflow.
+    width = min(_SLOTS, 1 + per_task * n_nodes // (2 * (n_arcs or 1)))
+    tiles = _tiles(edges, nodes, width, per_task).groupBy("shard", "salt")
 
     # Scores are kept multiplied by their graph's size, so the loop need not know that size.
-    scores = nodes.table.select("id", "ways", F.lit(1.0).alias("score"))
-    score = (1 - damping + damping * F.sum(F.col("share") * F.col("score"))).alias("score")
-    for done in range(1, iterations + 1):
-        if has_hubs:
-            scores = scores.withColumn("salt", every_salt(F.col("ways")))
-        scores = (
-            arcs.join(scores.hint("shuffle_hash"), ["id", "salt"] if has_hubs else ["id"])
-            .groupBy(F.col("to_id").alias("id"))
-            .agg(F.max("to_ways").alias("ways"), score)
-        )
-        if done % ITERATIONS_PER_CHECKPOINT == 0:
-            scores = materialize(scores)
-
-    scored = nodes.table.join(scores.select("id", "score"), "id")
+    def start(own: pa.Table) -> pa.Table:
+        return _send(own, np.ones(width))
+
+    def pass_on(own: pa.Table, inbox: pa.Table) -> pa.Table:
+        return _send(own, _receive(inbox, width, damping)[1])
+
+    def finish(inbox: pa.Table) -> pa.Table:
+        slots, score = _receive(inbox, width, damping)
+        return pa.table({"id": inbox["shard"][0].as_py() * width + slots, "score": score[slots]})
+
+    scores = nodes.table.select("id", F.lit(1.0).alias("score"))
+    if iterations > 0:
+        messages = tiles.applyInArrow(start, _MESSAGES)
+        for done in range(1, iterations):
+            if done % ITERATIONS_PER_CHECKPOINT == 0:
+                messages = materialize(messages)
+            copies = messages.withColumn("salt", every_salt(F.col("ways")))
+            paired = tiles.cogroup(copies.groupBy("shard", "salt"))
+            messages = paired.applyInArrow(pass_on, _MESSAGES)
+        scores = messages.groupBy("shard").applyInArrow(finish, "id long, score double")
+
+    scored = nodes.table.join(scores, "id")
     return join_lookup(scored, nodes.table.groupBy("graph").count(), ["graph"], ["id"]).select(
         "graph", "node", "n_edges", (F.col("score") / F.col("count")).alias("score")
     )
 
 
-def _number_arcs(arcs: DataFrame, nodes: Lookup) -> DataFrame:
-    """Arcs between node numbers, each with its share of the sender's score and a salt for hubs."""
-    senders = nodes.select("graph", "id", "ways", "strength", src="node")
-    receivers = nodes.select("graph", dst="node", to_id="id", to_ways="ways")
-    arcs = join_lookup(arcs, senders, ["graph", "src"], ["dst"])
-    return join_lookup(arcs, receivers, ["graph", "dst"], ["src"]).select(
-        "id",
-        salt(["to_id"], F.col("ways")).alias("salt"),
-        "to_id",
-        "to_ways",
-        (F.col("weight") / F.col("strength")).alias("share"),
+def _number_arcs(edges: DataFrame, nodes: Lookup) -> DataFrame:
+    """Both arcs of each edge, from `id` to `to_id`, with their `share` of the sender's score."""
+    for end, other in (("src", "dst"), ("dst", "src")):
+        named = nodes.select("graph", **{end: "node", f"{end}_id": "id", f"{end}_sum": "strength"})
+        edges = materialize(join_lookup(edges, named, ["graph", end], [other]))
+    both = "src_id, dst_id, weight / src_sum, dst_id, src_id, weight / dst_sum"
+    return edges.selectExpr(f"stack(2, {both}) as (id, to_id, share)")
+
+
+def _tiles(edges: DataFrame, nodes: Lookup, width: int, per_task: int) -> DataFrame:
+    """The packed `arcs` from each part of a shard to each shard, which has `to_ways` parts."""
+    shard = F.expr(f"id div {width} as shard")
+    ways = F.ceil(F.sum("n_edges") / per_task).alias("ways")
+    shards = Lookup.of(nodes.table.groupBy(shard).agg(ways))
+    arcs = join_lookup(_number_arcs(edges, nodes).select("*", shard), shards, ["shard"], ["to_id"])
+    placed = arcs.select(
+        "shard",
+        salt(["id", "to_id"], F.col("ways")).alias("salt"),
+        F.expr(f"to_id div {width} as to_shard"),
+        F.expr(f"int(id % {width}) as slot"),
+        F.expr(f"int(to_id % {width}) as to_slot"),
+        F.expr("double(share) as share"),
     )
+    tiles = placed.groupBy("shard", "salt").applyInArrow(_pack, _TILES)
+    receivers = shards.select(to_shard="shard", to_ways="ways")
+    return materialize(join_lookup(tiles, receivers, ["to_shard"], ["shard", "salt"]))
+
+
+def _pack(arcs: pa.Table) -> pa.Table:
+    arcs = arcs.take(np.lexsort([arcs[name].to_numpy() for name in ("to_slot", "to_shard")]))
+    packed = np.rec.fromarrays([arcs[name].to_numpy() for name in _ARC.names], dtype=_ARC)
+    starts = _run_starts(arcs["to_shard"].to_numpy())
+    tiles = pa.array([tile.tobytes() for tile in np.split(packed, starts[1:])])
+    return arcs.select(["shard", "salt", "to_shard"]).take(starts).append_column("arcs", tiles)
+
+
+def _send(tiles: pa.Table, scores: np.ndarray) -> pa.Table:
+    """For each tile, what the nodes at its far end get of these scores."""
+    messages = []
+    for tile in tiles["arcs"].to_pylist():
+        arcs = np.frombuffer(tile, _ARC)
+        starts = _run_starts(arcs["to_slot"])
+        gifts = np.empty(len(starts), _GIFT)
+        gifts["slot"] = arcs["to_slot"][starts]
+        gifts["amount"] = np.add.reduceat(arcs["share"] * scores[arcs["slot"]], starts)
+        messages.append(gifts.tobytes())
+    packed = pa.array(messages, pa.binary())
+    return pa.table({"shard": tiles["to_shard"], "ways": tiles["to_ways"], "gifts": packed})
+
+
+def _receive(inbox: pa.Table, width: int, damping: float) -> tuple[np.ndarray, np.ndarray]:
+    """The slots that a shard's messages name, and the new scores of all its slots."""
+    gifts = np.frombuffer(b"".join(inbox["gifts"].to_pylist()), _GIFT)
+    received = np.bincount(gifts["slot"], gifts["amount"], width)
+    return np.flatnonzero(np.bincount(gifts["slot"])), 1 - damping + damping * received
+
+
+def _run_starts(values: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]]))
 
 
 def _choose_leaders(stars: DataFrame, seed: int) -> DataFrame:

@@ -105,6 +105,22 @@ def test_the_links_of_a_crowd_of_near_copies_grow_about_linearly(spark):
     assert n_links[1] < 6 * n_links[0]
 
 
+def test_page_rank_shuffles_no_row_for_each_arc_in_each_iteration(spark):
+    weights = np.random.default_rng(2).random((300, 300))
+    weights = np.triu(weights * (weights > 0.9), 1)
+    src, dst = np.nonzero(weights)
+    edges = pa.table({"graph": src * 0, "src": src, "dst": dst, "weight": weights[src, dst]})
+    shares, expected = (weights + weights.T) / (weights + weights.T).sum(axis=0), np.ones(300)
+    for _ in range(12):
+        expected = 0.15 + 0.85 * shares @ expected
+    with traffic(spark) as short:
+        tuples(page_rank(spark.createDataFrame(edges), iterations=2))
+    with traffic(spark) as long:
+        scores = tuples(page_rank(spark.createDataFrame(edges), iterations=12), ["node", "score"])
+    assert_same_rows(scores, enumerate((expected / 300).tolist()))
+    assert long.n_rows - short.n_rows < len(edges)
+
+
 def sparse(spark, vectors):
     numbers, dimensions = np.nonzero(vectors)
     ids = pa.array([f"v{i:03}" for i in range(len(vectors))]).take(numbers)
