@@ -20,6 +20,7 @@ from panelspark.grains import (
 )
 from panelspark.layouts import DEFAULT_RULES, ExportRules
 from panelspark.operators import normalize
+from panelspark.operators.blocks import BLOCK, Blocks
 from panelspark.operators.checks import check_conversions
 from panelspark.operators.cleaning import (
     count_source_cells,
@@ -61,7 +62,10 @@ def staged_observations(
 
 def merge_staged(tables: Mapping[str, DataFrame], rules: ExportRules = DEFAULT_RULES) -> DataFrame:
     """The staged tables merged cell by cell, with the `path` of each winner."""
-    return consolidate([staged_observations(tables, rules)], STAGED_PRIORITY)
+    # A fund's list of stocks stays together, as it is in the exports.
+    series = ["grain", F.coalesce("fund_id", "stock_id"), "obs_date"]
+    blocks = Blocks.of(staged_observations(tables, rules), series)
+    return consolidate([blocks.rows], STAGED_PRIORITY, within=[BLOCK])
 
 
 def consolidate_dataset(

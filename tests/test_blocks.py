@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from panelspark.grains import SOURCE_ORDER, STOCK_SERIES
 from panelspark.operators.blocks import BLOCK, Blocks
 from panelspark.operators.joins import BROADCAST_BYTES_SETTING, ROWS_PER_TASK_SETTING, Lookup
-from panelspark.plans import maintenance, provenance, vendors
+from panelspark.plans import consolidation, maintenance, provenance, vendors
 from panelspark.plans.market import Series
 from panelspark.session import setting
 from panelspark.workspace import materialize_table
@@ -128,3 +128,9 @@ def test_portfolios_add_up_their_days_without_shuffling_them(spark, few_broadcas
     with traffic(spark) as shuffled:
         totals = tuples(series.weighted_sums(holdings, ["fund_id", "period"]), ["total"])
     assert totals == [(5.0,)] * (80 * 200) and shuffled.n_rows < 400 * 4
+
+
+def test_merged_cells_compress_however_many_partitions_a_shuffle_has(spark, obs):
+    with setting(spark, "spark.sql.shuffle.partitions", "100"), traffic(spark) as shuffled:
+        cells = tuples(consolidation.merge_staged({"stock_obs": obs}))
+    assert len(cells) == 1400 * 28 and shuffled.n_bytes < 25 * N_ROWS
