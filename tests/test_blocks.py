@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from panelspark.grains import SOURCE_ORDER, STOCK_SERIES
 from panelspark.operators.blocks import BLOCK, Blocks
 from panelspark.operators.joins import BROADCAST_BYTES_SETTING, ROWS_PER_TASK_SETTING, Lookup
+from panelspark.operators.resample import align_dataset
 from panelspark.plans import consolidation, maintenance, provenance, vendors
 from panelspark.plans.market import Series
 from panelspark.session import setting
@@ -134,3 +135,10 @@ def test_merged_cells_compress_however_many_partitions_a_shuffle_has(spark, obs)
     with setting(spark, "spark.sql.shuffle.partitions", "100"), traffic(spark) as shuffled:
         cells = tuples(consolidation.merge_staged({"stock_obs": obs}))
     assert len(cells) == 1400 * 28 and shuffled.n_bytes < 25 * N_ROWS
+
+
+def test_aligning_merged_cells_shuffles_only_the_period_ends_again(spark, obs):
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        with setting(spark, "spark.sql.shuffle.partitions", "30"), traffic(spark) as shuffled:
+            ends = tuples(align_dataset(consolidation.merge_staged({"stock_obs": obs})))
+    assert len(ends) == 1400 and shuffled.n_rows < 1.2 * N_ROWS
