@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from panelspark.operators.blocks import BLOCK, Blocks
 from panelspark.operators.merge import first_by
 from panelspark.sources.journal import Journal
 from panelspark.sources.paths import list_folders
@@ -104,7 +105,8 @@ class UpsertTable:
             return rows
         terms = [*state["priority"], "-_version"]
         order = [term if term in schema.names else F.expr(term) for term in terms]
-        return first_by(rows, state["keys"], order)
+        blocks = Blocks.of(rows, state["keys"])
+        return first_by(blocks.rows, [BLOCK, *state["keys"]], order).drop(BLOCK)
 
 
 def _schema(state: dict) -> StructType:

@@ -11,6 +11,7 @@ from panelspark.operators.resample import align_dataset
 from panelspark.plans import consolidation, maintenance, provenance, vendors
 from panelspark.plans.market import Series
 from panelspark.session import setting
+from panelspark.sources.upserts import UpsertTable
 from panelspark.workspace import materialize_table
 from tests.support.compare import assert_same_rows, tuples
 from tests.support.traffic import traffic
@@ -142,3 +143,13 @@ def test_aligning_merged_cells_shuffles_only_the_period_ends_again(spark, obs):
         with setting(spark, "spark.sql.shuffle.partitions", "30"), traffic(spark) as shuffled:
             ends = tuples(align_dataset(consolidation.merge_staged({"stock_obs": obs})))
     assert len(ends) == 1400 and shuffled.n_rows < 1.2 * N_ROWS
+
+
+def test_the_segments_of_an_upsert_table_are_merged_in_blocks(spark, obs, tmp_path):
+    table = UpsertTable.create(spark, str(tmp_path / "table"), obs.schema, KEY, SOURCE_ORDER)
+    early = F.expr("exported_at < timestamp_ntz'2024-03-01'")
+    table.upsert(obs.where(early))
+    table.upsert(obs.where(~early))
+    with setting(spark, "spark.sql.shuffle.partitions", "100"), traffic(spark) as shuffled:
+        cells = tuples(table.read())
+    assert len(cells) == 1400 * 28 and shuffled.n_bytes < 25 * N_ROWS
