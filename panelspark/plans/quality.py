@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from panelspark.functions.cells import finite
 from panelspark.grains import FUND_HOLDINGS, SHEET, SOURCE_ORDER, STOCK_SERIES, Grain
 from panelspark.layouts import DEFAULT_RULES, ExportRules
+from panelspark.operators.blocks import BLOCK, Blocks, rows_with_keys
 from panelspark.operators.checks import check_unique_cells, check_unique_keys
 from panelspark.operators.cleaning import (
     count_source_cells,
@@ -33,9 +34,9 @@ def keys_across_sheets(obs: DataFrame, grain: Grain) -> DataFrame:
     """The keys that a file spreads over several sheets, with those `sheets` and the key's cells."""
     key = ["path", *grain.keys]
     rows = staged.usable_rows(obs, grain)
-    split = check_unique_keys(rows, grain.keys).select(*key)
+    split = check_unique_keys(Blocks.of(rows, key).rows, [BLOCK, *grain.keys]).select(*key)
     return (
-        drop_redeliveries(join_lookup(rows, split, key, SOURCE_ORDER, "left_semi"))
+        drop_redeliveries(rows_with_keys(rows, Lookup.of(split), key, SOURCE_ORDER))
         .groupBy(*key)
         .agg(F.sort_array(F.collect_set("sheet_no")).alias("sheets"), F.count("*").alias("n_cells"))
     )

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from panelspark.session import apply_defaults
+from panelspark.session import TABLE_DEFAULTS, apply_defaults
 from panelspark.sources.tables import SCHEMAS
 from panelspark.sources.upserts import UpsertTable
 
@@ -54,7 +54,7 @@ def stream_table(
     spark: SparkSession, landing_folder: str, name: str, files_per_batch: int = 1000
 ) -> DataFrame:
     """The Parquet files arriving anywhere below a folder, as a stream of the named staged table."""
-    apply_defaults(spark)
+    apply_defaults(spark, TABLE_DEFAULTS)
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(landing_folder, recursiveFileLookup=True)
 

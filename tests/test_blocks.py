@@ -8,9 +8,10 @@ from panelspark.grains import SOURCE_ORDER, STOCK_SERIES
 from panelspark.operators.blocks import BLOCK, Blocks
 from panelspark.operators.joins import BROADCAST_BYTES_SETTING, ROWS_PER_TASK_SETTING, Lookup
 from panelspark.operators.resample import align_dataset
-from panelspark.plans import consolidation, maintenance, provenance, vendors
+from panelspark.plans import consolidation, maintenance, provenance, quality, vendors
 from panelspark.plans.market import Series
 from panelspark.session import setting
+from panelspark.sources.tables import read_table
 from panelspark.sources.upserts import UpsertTable
 from panelspark.workspace import materialize_table
 from tests.support.compare import assert_same_rows, tuples
@@ -153,3 +154,19 @@ def test_the_segments_of_an_upsert_table_are_merged_in_blocks(spark, obs, tmp_pa
     with setting(spark, "spark.sql.shuffle.partitions", "100"), traffic(spark) as shuffled:
         cells = tuples(table.read())
     assert len(cells) == 1400 * 28 and shuffled.n_bytes < 25 * N_ROWS
+
+
+def test_only_the_blocks_of_split_keys_are_shuffled_again(spark, obs, few_broadcasts):
+    with traffic(spark) as shuffled:
+        split = tuples(quality.keys_across_sheets(with_a_split_file(obs), STOCK_SERIES))
+    assert len(split) == 20 * 28 and shuffled.n_rows < 1.3 * N_ROWS
+
+
+def test_staged_tables_are_read_in_small_splits_unless_the_session_says_otherwise(spark, odd_dir):
+    key = "spark.sql.files.maxPartitionBytes"
+    with setting(spark, key, "123456789"):
+        read_table(spark, odd_dir, "stock_obs")
+        assert spark.conf.get(key) == "123456789"
+        spark.conf.unset(key)
+        read_table(spark, odd_dir, "stock_obs")
+        assert spark.conf.get(key) == str(8 << 20)
