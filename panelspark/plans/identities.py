@@ -46,12 +46,7 @@ def stitch_histories(obs: DataFrame, entity_type: str, output_folder: str) -> Da
     )
     groups = link_ids(names.select("id", "name").dropna(), readings.where("num != 0"))
     identities = save_table(_identities(names, groups), f"{output_folder}/{entity_type}_identities")
-    stitched = first_by(
-        join_lookup(readings, Lookup.of_stored(identities), ["id"], _MOMENT),
-        ["security_id", "security_name", *_MOMENT],
-        [F.expr(_NEWEST_FIRST), "id"],
-        ["num", "id"],
-    )
+    stitched = _stitch(readings, identities, Lookup.of(groups.select("id")))
     series = stitched.select(F.lit(entity_type).alias("entity_type"), "*")
     folder = f"{output_folder}/{entity_type}_series"
     return save_table(series.withColumnRenamed("id", "source_id"), folder)
@@ -82,6 +77,17 @@ def link_ids(names: DataFrame, readings: DataFrame) -> DataFrame:
     return connected_components(links).withColumnRenamed("node", "id")
 
 
+def _stitch(readings: DataFrame, identities: DataFrame, linked: Lookup) -> DataFrame:
+    """One reading per security and moment. Only those of `linked` ids have others to yield to."""
+    key, known = ["security_id", "security_name", *_MOMENT], Lookup.of_stored(identities)
+    shared, alone = (
+        join_lookup(join_lookup(readings, linked, ["id"], _MOMENT, how), known, ["id"], _MOMENT)
+        for how in ("left_semi", "left_anti")
+    )
+    chosen = first_by(shared, key, [F.expr(_NEWEST_FIRST), "id"], ["num", "id"])
+    return chosen.union(alone.select(*chosen.columns))
+
+
 def _confirmed(candidates: DataFrame, readings: Lookup) -> DataFrame:
     """The pairs whose readings are equal in more than half of the places where both have one."""
     pairs = materialize(candidates.distinct())

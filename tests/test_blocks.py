@@ -9,6 +9,7 @@ from panelspark.operators.blocks import BLOCK, Blocks
 from panelspark.operators.joins import BROADCAST_BYTES_SETTING, ROWS_PER_TASK_SETTING, Lookup
 from panelspark.operators.resample import align_dataset
 from panelspark.plans import consolidation, maintenance, provenance, quality, vendors
+from panelspark.plans.identities import stitch_histories
 from panelspark.plans.market import Series
 from panelspark.session import setting
 from panelspark.sources.tables import read_table
@@ -170,3 +171,9 @@ def test_staged_tables_are_read_in_small_splits_unless_the_session_says_otherwis
         spark.conf.unset(key)
         read_table(spark, odd_dir, "stock_obs")
         assert spark.conf.get(key) == str(8 << 20)
+
+
+def test_the_readings_of_an_id_without_links_are_merged_once(spark, obs, tmp_path):
+    with traffic(spark) as shuffled:
+        series = tuples(stitch_histories(obs, "stock", str(tmp_path)))
+    assert len(series) == 1400 * 28 and shuffled.n_rows < 1.4 * N_ROWS
