@@ -12,14 +12,20 @@ from panelspark.workspace import materialize
 
 
 def collapse_runs(
-    df: DataFrame, series: Sequence[str], time: str, value: str, longest: int | None = None
+    df: DataFrame,
+    series: Sequence[str],
+    time: str,
+    value: str,
+    longest: int | None = None,
+    gathered: bool = False,
 ) -> DataFrame:
     """One row per run: `run_no` from 1, the value, `start`, `end` (the next start) and `length`.
 
     `time` is unique within a series. Most series go through a window, but those too long for one
     task are spread over many. A known bound on the `longest` can save the search for such series.
+    Nor is there a search if each series is `gathered` in one task already.
     """
-    if longest is not None and longest <= task_rows(df):
+    if gathered or (longest is not None and longest <= task_rows(df)):
         return _runs(df, series, time, value, _neighbours_in_window)
     df = materialize(df)
     hot = Lookup.of_stored(hot_keys(df, series).select(*series))

@@ -115,10 +115,11 @@ def merge_as_known_on(obs: DataFrame, grain: Grain, cutoff: datetime) -> DataFra
 def value_revision_history(obs: DataFrame, security: str) -> DataFrame:
     """Every version of every value, with the interval of export times in which it was current."""
     cell = [security, "obs_date", "indicator"]
-    rows = drop_null_observations(obs, cell, "num")
-    exports = first_by(rows, [*cell, "exported_at"], SOURCE_ORDER, ["num"])
-    n_export_times = obs.select("exported_at").distinct().count()
-    return collapse_runs(exports, cell, "exported_at", "num", longest=n_export_times).selectExpr(
+    blocks, series = Blocks.of(drop_null_observations(obs, cell, "num"), cell), [BLOCK, *cell]
+    exports = first_by(blocks.rows, [*series, "exported_at"], SOURCE_ORDER, ["num"])
+    longest = None if blocks.gathered else obs.select("exported_at").distinct().count()
+    runs = collapse_runs(exports, series, "exported_at", "num", longest, blocks.gathered)
+    return runs.selectExpr(
         *cell,
         "int(run_no) as version_no",
         "num",

@@ -177,3 +177,9 @@ def test_the_readings_of_an_id_without_links_are_merged_once(spark, obs, tmp_pat
     with traffic(spark) as shuffled:
         series = tuples(stitch_histories(obs, "stock", str(tmp_path)))
     assert len(series) == 1400 * 28 and shuffled.n_rows < 1.4 * N_ROWS
+
+
+def test_revisions_shuffle_the_cells_once_however_many_export_times_there_are(spark, obs):
+    with setting(spark, ROWS_PER_TASK_SETTING, "60"), traffic(spark) as shuffled:
+        versions = tuples(provenance.value_revision_history(obs, "stock_id"))
+    assert len(versions) == 1420 * 28 and shuffled.n_rows < 1.2 * N_ROWS
