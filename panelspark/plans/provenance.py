@@ -28,8 +28,9 @@ def exported_before(moment: datetime) -> Column:
 def merge_with_sources(obs: DataFrame, grain: Grain) -> DataFrame:
     """Each cell's first value in source order, its `path`, and how many files have the cell."""
     n_files = F.count("*").alias("n_files")
-    values = _file_values(usable_rows(obs, grain), grain.cell_key)
-    return first_by(values, grain.cell_key, ["path"], ["num", "path"], [n_files])
+    rows, cell = Blocks.of(usable_rows(obs, grain), grain.cell_key).rows, [BLOCK, *grain.cell_key]
+    values = _file_values(rows, cell)
+    return first_by(values, cell, ["path"], ["num", "path"], [n_files]).drop(BLOCK)
 
 
 def merge_conflicts(obs: DataFrame, grain: Grain) -> DataFrame:

@@ -183,3 +183,10 @@ def test_revisions_shuffle_the_cells_once_however_many_export_times_there_are(sp
     with setting(spark, ROWS_PER_TASK_SETTING, "60"), traffic(spark) as shuffled:
         versions = tuples(provenance.value_revision_history(obs, "stock_id"))
     assert len(versions) == 1420 * 28 and shuffled.n_rows < 1.2 * N_ROWS
+
+
+def test_a_merge_counts_its_sources_without_a_second_shuffle(spark, obs):
+    with traffic(spark) as shuffled:
+        counts = tuples(provenance.merge_with_sources(obs, STOCK_SERIES), ["n_files"])
+    assert sorted(counts) == [(1,)] * (1200 * 28) + [(2,)] * (200 * 28)
+    assert shuffled.n_rows < 1.2 * N_ROWS
