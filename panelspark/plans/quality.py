@@ -198,7 +198,8 @@ def sample_cells_for_audit(stock_obs: DataFrame, per_file: int = 5, seed: int =
     shown = [*SOURCE_ORDER[1:], "stock_id", "obs_date", "indicator", "num"]
     rows = staged.usable_rows(stock_obs, STOCK_SERIES).select("path", *shown)
     lot = F.xxhash64(F.lit(seed), *SOURCE_ORDER)
-    drawn = top_rows(rows.distinct(), ["path"], [lot, *SOURCE_ORDER[1:]], per_file, "draw_no")
+    cells = Blocks.of(rows, SHEET).rows.distinct().drop(BLOCK)
+    drawn = top_rows(cells, ["path"], [lot, *SOURCE_ORDER[1:]], per_file, "draw_no")
     sizes = count_source_cells(rows, ["path"])
     return drawn.join(sizes, "path").select("path", "draw_no", "n_cells", *shown)
 

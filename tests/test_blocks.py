@@ -190,3 +190,9 @@ def test_a_merge_counts_its_sources_without_a_second_shuffle(spark, obs):
         counts = tuples(provenance.merge_with_sources(obs, STOCK_SERIES), ["n_files"])
     assert sorted(counts) == [(1,)] * (1200 * 28) + [(2,)] * (200 * 28)
     assert shuffled.n_rows < 1.2 * N_ROWS
+
+
+def test_an_audit_sample_drops_redeliveries_sheet_by_sheet(spark, obs):
+    with setting(spark, "spark.sql.shuffle.partitions", "100"), traffic(spark) as shuffled:
+        drawn = tuples(quality.sample_cells_for_audit(obs))
+    assert len(drawn) == 80 * 5 and shuffled.n_bytes < 25 * N_ROWS
