@@ -11,6 +11,7 @@ from panelspark.operators.resample import align_dataset
 from panelspark.plans import consolidation, maintenance, provenance, quality, vendors
 from panelspark.plans.identities import stitch_histories
 from panelspark.plans.market import Series
+from panelspark.plans.stocks import rolling_volatility
 from panelspark.session import setting
 from panelspark.sources.tables import read_table
 from panelspark.sources.upserts import UpsertTable
@@ -196,3 +197,13 @@ def test_an_audit_sample_drops_redeliveries_sheet_by_sheet(spark, obs):
     with setting(spark, "spark.sql.shuffle.partitions", "100"), traffic(spark) as shuffled:
         drawn = tuples(quality.sample_cells_for_audit(obs))
     assert len(drawn) == 80 * 5 and shuffled.n_bytes < 25 * N_ROWS
+
+
+def sorts_while_scanning(df: DataFrame, capsys) -> bool:
+    """Whether the tasks that read a plan's only table sort it, however much of it each one gets."""
+    df.explain()
+    return "Sort" in capsys.readouterr().out.rpartition("Exchange")[2]
+
+
+def test_prices_are_sorted_only_in_tasks_of_a_bounded_size(obs, capsys):
+    assert not sorts_while_scanning(rolling_volatility(obs), capsys)
