@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from panelspark.functions.cells import is_finite
 from panelspark.grains import SOURCE_ORDER, STOCK_SERIES, Grain
+from panelspark.operators.blocks import BLOCK, Blocks
 from panelspark.operators.cleaning import drop_null_observations, drop_redeliveries
 from panelspark.operators.merge import merge_first_non_null
 from panelspark.operators.normalize import truncate_to_date
@@ -44,9 +45,10 @@ def month_end_values(stock_obs: DataFrame, folder: str) -> StreamJob:
     key = ["stock_id", "stock_name", "indicator", "month_end"]
 
     def latest(obs: DataFrame) -> DataFrame:
-        rows, kept = usable_rows(obs, STOCK_SERIES), ["num", *SOURCE_ORDER]
-        reduced = resample_last(rows, STOCK_SERIES.keys, "month", ties=SOURCE_ORDER, keep=kept)
-        return reduced.withColumnRenamed("obs_date", "month_end")
+        rows = Blocks.of(usable_rows(obs, STOCK_SERIES), STOCK_SERIES.cell_key).rows
+        keys, kept = [BLOCK, *STOCK_SERIES.keys], ["num", *SOURCE_ORDER]
+        reduced = resample_last(rows, keys, "month", ties=SOURCE_ORDER, keep=kept)
+        return reduced.drop(BLOCK).withColumnRenamed("obs_date", "month_end")
 
     schema, priority = latest(stock_obs).schema, [LATEST_FIRST, *SOURCE_ORDER]
     table = UpsertTable.create(stock_obs.sparkSession, f"{folder}/table", schema, key, priority)

@@ -15,6 +15,8 @@ from panelspark.plans.stocks import rolling_volatility
 from panelspark.session import setting
 from panelspark.sources.tables import read_table
 from panelspark.sources.upserts import UpsertTable
+from panelspark.streaming.jobs import stream_table
+from panelspark.streaming.observations import month_end_values
 from panelspark.workspace import materialize_table
 from tests.support.compare import assert_same_rows, tuples
 from tests.support.traffic import traffic
@@ -207,3 +209,15 @@ def sorts_while_scanning(df: DataFrame, capsys) -> bool:
 
 def test_prices_are_sorted_only_in_tasks_of_a_bounded_size(obs, capsys):
     assert not sorts_while_scanning(rolling_volatility(obs), capsys)
+
+
+def test_month_ends_of_a_batch_are_sorted_only_in_tasks_of_a_bounded_size(
+    spark, obs, tmp_path, monkeypatch, capsys
+):
+    sorts = []
+    monkeypatch.setattr(
+        UpsertTable, "upsert", lambda _, rows: sorts.append(sorts_while_scanning(rows, capsys))
+    )
+    obs.write.parquet(landing := str(tmp_path / "landing"))
+    month_end_values(stream_table(spark, landing, "stock_obs"), str(tmp_path / "job")).catch_up()
+    assert sorts == [False]
