@@ -8,7 +8,7 @@ from panelspark.grains import SOURCE_ORDER, STOCK_SERIES
 from panelspark.operators.blocks import BLOCK, Blocks
 from panelspark.operators.joins import BROADCAST_BYTES_SETTING, ROWS_PER_TASK_SETTING, Lookup
 from panelspark.operators.resample import align_dataset
-from panelspark.plans import consolidation, maintenance, provenance, quality, vendors
+from panelspark.plans import aggregates, consolidation, maintenance, provenance, quality, vendors
 from panelspark.plans.identities import stitch_histories
 from panelspark.plans.market import Series
 from panelspark.plans.stocks import rolling_volatility
@@ -19,6 +19,7 @@ from panelspark.streaming.jobs import stream_table
 from panelspark.streaming.observations import month_end_values
 from panelspark.workspace import materialize_table
 from tests.support.compare import assert_same_rows, tuples
+from tests.support.tables import frame
 from tests.support.traffic import traffic
 
 N_ROWS = 44_800
@@ -221,3 +222,10 @@ def test_month_ends_of_a_batch_are_sorted_only_in_tasks_of_a_bounded_size(
     obs.write.parquet(landing := str(tmp_path / "landing"))
     month_end_values(stream_table(spark, landing, "stock_obs"), str(tmp_path / "job")).catch_up()
     assert sorts == [False]
+
+
+def test_index_members_are_sorted_only_in_tasks_of_a_bounded_size(spark, obs, monkeypatch, capsys):
+    stored = []
+    monkeypatch.setattr(aggregates, "materialize", lambda df: stored.append(df) or df)
+    aggregates.build_sector_indices(obs, frame(spark, "tagged_cells", []))
+    assert [sorts_while_scanning(df, capsys) for df in stored] == [False]
