@@ -11,6 +11,7 @@ from panelspark.operators.resample import align_dataset
 from panelspark.plans import aggregates, consolidation, maintenance, provenance, quality, vendors
 from panelspark.plans.identities import stitch_histories
 from panelspark.plans.market import Series
+from panelspark.plans.next_holdings import predict_next_holdings
 from panelspark.plans.stocks import rolling_volatility
 from panelspark.session import setting
 from panelspark.sources.tables import read_table
@@ -229,3 +230,14 @@ def test_index_members_are_sorted_only_in_tasks_of_a_bounded_size(spark, obs, mo
     monkeypatch.setattr(aggregates, "materialize", lambda df: stored.append(df) or df)
     aggregates.build_sector_indices(obs, frame(spark, "tagged_cells", []))
     assert [sorts_while_scanning(df, capsys) for df in stored] == [False]
+
+
+def test_a_forecast_shuffles_no_row_for_each_pair_of_stocks(spark, tmp_path):
+    holding_rows = spark.range(2000).selectExpr(
+        "string(id div 10) as fund_id",
+        "'2024年一季报' as period_label",
+        "string(pmod(xxhash64(id), 300)) as stock_id",
+    )
+    with traffic(spark) as shuffled:
+        forecast = predict_next_holdings(holding_rows, str(tmp_path / "hits"))
+    assert forecast.predictions.count() == 2000 and shuffled.n_rows < 20 * 2000
