@@ -77,8 +77,9 @@ def indicator_profile(series: Mapping[Grain, DataFrame]) -> DataFrame:
             number.alias("num"),
         )
         for grain, obs in series.items()
-    ).distinct()
-    return rows.groupBy("grain", "indicator").agg(
+    )
+    cells = Blocks.of(rows, SHEET).rows.distinct()
+    return cells.groupBy("grain", "indicator").agg(
         F.count("*").alias("n_cells"),
         F.count_if(F.isnull("num")).alias("n_missing"),
         F.count_if(F.col("num") == 0).alias("n_zero"),

@@ -241,3 +241,9 @@ def test_a_forecast_shuffles_no_row_for_each_pair_of_stocks(spark, tmp_path):
     with traffic(spark) as shuffled:
         forecast = predict_next_holdings(holding_rows, str(tmp_path / "hits"))
     assert forecast.predictions.count() == 2000 and shuffled.n_rows < 20 * 2000
+
+
+def test_a_profile_drops_redeliveries_sheet_by_sheet(spark, obs):
+    with setting(spark, "spark.sql.shuffle.partitions", "100"), traffic(spark) as shuffled:
+        counts = tuples(quality.indicator_profile({STOCK_SERIES: obs}), ["n_cells", "n_securities"])
+    assert counts == [(N_ROWS, 1400)] and shuffled.n_bytes < 25 * N_ROWS
