@@ -33,6 +33,8 @@ FITTING_PASSES = 10
 PROBES = 1024
 # The probes' recall must exceed the wanted one by this many standard errors.
 SAFETY_MARGIN = 3
+# The peers that are missed may make up this much of the mean similarity, as close ones matter most.
+MAX_SIMILARITY_MISSED = 0.02
 VECTORS_PER_TILE = 16_384
 # So many similarities fit the processor's cache while they are scanned.
 PAIRS_AT_ONCE = 1 << 19
@@ -116,13 +118,16 @@ class _Probes:
         wanted = vectors.sparkSession.createDataFrame(pa.table({"id": pairs["peer_id"]}))
         peers = vectors.join(F.broadcast(wanted), "id", "left_semi").toArrow()
         self._sample, self._peers = sample, peers.take(pc.index_in(pairs["peer_id"], peers["id"]))
+        self._similarities = np.abs(pairs["similarity"].to_numpy()).reshape(len(sample), -1, 1)
 
-    def assured_recalls(self, index: _Index) -> np.ndarray:
-        """Lower confidence bounds on the recall of asking one cell, two cells, and so on."""
+    def judge(self, index: _Index) -> tuple[np.ndarray, np.ndarray]:
+        """By cells asked: a lower confidence bound on the recall, and the similarity missed."""
         asked = index.nearest(self._sample)
         homes = index.nearest(self._peers)[:, 0].reshape(len(asked), -1, 1)
-        recalls = (homes == asked[:, None]).mean(axis=1).cumsum(axis=1)
-        return recalls.mean(axis=0) - SAFETY_MARGIN * recalls.std(axis=0) / sqrt(len(recalls))
+        found = (homes == asked[:, None]).cumsum(axis=2)
+        recalls, missed = found.mean(axis=1), (1 - found) * self._similarities
+        assured = recalls.mean(axis=0) - SAFETY_MARGIN * recalls.std(axis=0) / sqrt(len(recalls))
+        return assured, missed.mean(axis=(0, 1))
 
 
 def _fit_index(
@@ -138,9 +143,9 @@ def _fit_index(
         centres = _fit_centres(rows, n_cells >> step, 2 * (k + 1))
         if len(centres) < 2:
             continue
-        assured = probes.assured_recalls(_Index(dimensions, centres))[:-1][:MAX_CELLS_ASKED]
-        enough = assured >= recall
-        n_asked = int(enough.argmax()) + 1 if enough.any() else len(assured)
+        assured, missed = probes.judge(_Index(dimensions, centres))
+        enough = ((assured >= recall) & (missed <= MAX_SIMILARITY_MISSED))[:-1][:MAX_CELLS_ASKED]
+        n_asked = int(enough.argmax()) + 1 if enough.any() else len(enough)
         message = "recall after step %d: at least %.3f in %d of %d cells"
         log.info(message, step + 1, assured[n_asked - 1], n_asked, len(centres))
         if enough.any():
