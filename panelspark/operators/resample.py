@@ -13,6 +13,8 @@ from panelspark.operators.merge import first_by, has_whole_key
 
 LATEST_FIRST = "-unix_date(source_date)"
 
+_DATED = [spec for spec in GRAINS.values() if spec.period]
+
 
 def resample_last(
     long: DataFrame,
@@ -48,22 +50,30 @@ def resample_last_cell(long: DataFrame, keys: Sequence[str], period: Period | Co
     )
 
 
+def aligned_date() -> Column:
+    """The end of the period that a dataset's row is aligned to; null in the static grains."""
+    ends = [F.when(F.col("grain") == g.name, period_end("obs_date", g.period)) for g in _DATED]
+    return F.coalesce(*ends)
+
+
 def align_dataset(
-    cells: DataFrame, mode: Literal["per_indicator", "last_cell"] = "per_indicator"
+    cells: DataFrame,
+    mode: Literal["per_indicator", "last_cell"] = "per_indicator",
+    within: Sequence[str] = (),
 ) -> DataFrame:
     """Move stock series to month ends and fund series and holdings to quarter ends.
 
     `mode` chooses between `resample_last` and `resample_last_cell`. Static grains pass through.
+    Cells that are partitioned by the columns `within`, which a key and its `aligned_date` decide,
+    need no shuffle. Those columns are dropped.
     """
-    grain = F.col("grain")
-    dated = [spec for spec in GRAINS.values() if spec.period]
-    end = F.coalesce(*[F.when(grain == g.name, period_end("obs_date", g.period)) for g in dated])
-    usable = has_whole_key() | ~grain.isin(*[spec.name for spec in dated])
+    keys, end = [*within, *ROW_KEY], aligned_date()
+    usable = has_whole_key() | ~F.col("grain").isin(*[spec.name for spec in _DATED])
     rows = cells.drop("source_date", "n_lost").where(usable)
     if mode == "per_indicator":
-        return resample_last(rows, ROW_KEY, end)
+        return resample_last(rows, keys, end).drop(*within)
     if mode == "last_cell":
-        return resample_last_cell(rows, ROW_KEY, end)
+        return resample_last_cell(rows, keys, end).drop(*within)
     raise ValueError(f"unknown alignment mode: {mode!r}")
 
 

@@ -28,8 +28,9 @@ from panelspark.operators.cleaning import (
     drop_redeliveries,
 )
 from panelspark.operators.columns import compute_once
-from panelspark.operators.merge import as_grain, consolidate, union_sheets
+from panelspark.operators.merge import as_grain, consolidate, thin_to_firsts, union_sheets
 from panelspark.operators.panels import cell_traits, profile_indicators
+from panelspark.operators.resample import aligned_date
 from panelspark.plans.build import Build
 from panelspark.plans.staged import holding_cells, usable_rows
 from panelspark.sources.snapshots import write_snapshot
@@ -60,12 +61,19 @@ def staged_observations(
     )
 
 
-def merge_staged(tables: Mapping[str, DataFrame], rules: ExportRules = DEFAULT_RULES) -> DataFrame:
-    """The staged tables merged cell by cell, with the `path` of each winner."""
+def merge_staged(
+    tables: Mapping[str, DataFrame], rules: ExportRules = DEFAULT_RULES, keep_blocks: bool = False
+) -> DataFrame:
+    """The staged tables merged cell by cell, with the `path` of each winner.
+
+    `keep_blocks` adds each cell's `BLOCK`, within which it can be aligned without another shuffle.
+    """
     # A fund's list of stocks stays together, as it is in the exports.
-    series = ["grain", F.coalesce("fund_id", "stock_id"), "obs_date"]
-    blocks = Blocks.of(staged_observations(tables, rules), series)
-    return consolidate([blocks.rows], STAGED_PRIORITY, within=[BLOCK])
+    series = ["grain", F.coalesce("fund_id", "stock_id"), aligned_date()]
+    thinning = thin_to_firsts(CELL_KEY, STAGED_PRIORITY)
+    blocks = Blocks.of(staged_observations(tables, rules), series, thinning=thinning)
+    merged = consolidate([blocks.rows], STAGED_PRIORITY, within=[BLOCK])
+    return merged if keep_blocks else merged.drop(BLOCK)
 
 
 def consolidate_dataset(

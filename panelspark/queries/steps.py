@@ -15,6 +15,7 @@ from panelspark.grains import (
     STOCK_SERIES,
 )
 from panelspark.operators import checks, cleaning, merge, normalize, resample, reshape, routing
+from panelspark.operators.blocks import BLOCK
 from panelspark.operators.columns import other_columns
 from panelspark.operators.headers import describe_sheets
 from panelspark.operators.ranking import number_rows
@@ -173,8 +174,10 @@ def consolidate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def align_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """All staged tables merged, then moved to month and quarter ends."""
-    merged = consolidation.merge_staged(read_tables(spark, data_dir, *STAGED_TABLES))
-    return resample.align_dataset(merged).select(*CELL_KEY, *cell_fields(), "source_date", "path")
+    tables = read_tables(spark, data_dir, *STAGED_TABLES)
+    merged = consolidation.merge_staged(tables, keep_blocks=True)
+    aligned = resample.align_dataset(merged, within=[BLOCK])
+    return aligned.select(*CELL_KEY, *cell_fields(), "source_date", "path")
 
 
 def resolve_report_periods(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,10 +10,11 @@ from pyspark.sql import SparkSession
 
 @dataclass
 class Traffic:
-    """The rows and bytes written to shuffles."""
+    """The rows and bytes written to shuffles, and the most rows that one task read from them."""
 
     n_rows: int = 0
     n_bytes: int = 0
+    largest_task: int = 0
 
 
 @contextmanager
@@ -33,3 +34,9 @@ def traffic(spark: SparkSession) -> Iterator[Traffic]:
             stage = jvm_context.statusStore().lastStageAttempt(stage_id)
             total.n_rows += stage.shuffleWriteRecords()
             total.n_bytes += stage.shuffleWriteBytes()
+            if stage.shuffleReadRecords() > total.largest_task:
+                top = context._gateway.new_array(context._jvm.double, 1)
+                top[0] = 1.0
+                tasks = jvm_context.statusStore().taskSummary(stage_id, stage.attemptId(), top)
+                most = tasks.get().shuffleReadMetrics().readRecords().head()
+                total.largest_task = max(total.largest_task, int(most))

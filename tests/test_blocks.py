@@ -13,6 +13,7 @@ from panelspark.plans.identities import stitch_histories
 from panelspark.plans.market import Series
 from panelspark.plans.next_holdings import predict_next_holdings
 from panelspark.plans.stocks import rolling_volatility
+from panelspark.queries import steps
 from panelspark.session import setting
 from panelspark.sources.tables import read_table
 from panelspark.sources.upserts import UpsertTable
@@ -47,6 +48,15 @@ def obs(spark) -> DataFrame:
     )
 
 
+@pytest.fixture(scope="module")
+def with_yardstick(obs) -> DataFrame:
+    """The exports, with one stock in every fourth row and a close of its own in each of those."""
+    yardstick = obs.where("row_no % 4 = 0").withColumns(
+        {"stock_id": F.lit("Y"), "stock_name": F.lit("Y"), "num": F.crc32("stock_id") + obs.num}
+    )
+    return materialize_table(obs.where("row_no % 4 > 0").union(yardstick))
+
+
 @pytest.fixture
 def few_broadcasts(spark):
     with setting(spark, BROADCAST_BYTES_SETTING, "10000"):
@@ -152,6 +162,32 @@ def test_aligning_merged_cells_shuffles_only_the_period_ends_again(spark, obs):
     assert len(ends) == 1400 and shuffled.n_rows < 1.2 * N_ROWS
 
 
+def test_cells_are_aligned_in_the_tasks_that_merged_them(spark, obs):
+    fund_obs = obs.withColumnsRenamed({"stock_id": "fund_id", "stock_name": "fund_name"})
+    weekly = fund_obs.withColumn("obs_date", F.expr("obs_date + 6 * col_no"))
+    merged = consolidation.merge_staged({"stock_obs": obs, "fund_obs": weekly}, keep_blocks=True)
+    for mode in ("per_indicator", "last_cell"):
+        with traffic(spark) as shuffled:
+            ends = tuples(align_dataset(merged, mode, within=[BLOCK]))
+        assert len(ends) == 1400 * (1 + 3) and shuffled.n_rows == 2 * N_ROWS
+        assert_same_rows(align_dataset(merged.drop(BLOCK), mode), ends)
+
+
+def test_a_stock_in_every_export_overloads_no_task_of_the_merge(spark, with_yardstick, monkeypatch):
+    expected = tuples(consolidation.merge_staged({"stock_obs": with_yardstick}))
+    monkeypatch.setattr("panelspark.operators.blocks.MOST_ROWS_PER_TASK", N_ROWS // 10)
+    with traffic(spark) as shuffled:
+        assert_same_rows(consolidation.merge_staged({"stock_obs": with_yardstick}), expected)
+    assert 0 < shuffled.largest_task < 1.5 * N_ROWS / 10
+
+
+def test_thinning_changes_no_aligned_cell(spark, odd_dir, monkeypatch):
+    expected = tuples(steps.align_dataset(spark, odd_dir))
+    monkeypatch.setattr("panelspark.operators.blocks.MOST_ROWS_PER_TASK", 1000)
+    monkeypatch.setattr("panelspark.operators.blocks.CROWDED_SHARE", 0.003)
+    assert_same_rows(steps.align_dataset(spark, odd_dir), expected)
+
+
 def test_the_segments_of_an_upsert_table_are_merged_in_blocks(spark, obs, tmp_path):
     table = UpsertTable.create(spark, str(tmp_path / "table"), obs.schema, KEY, SOURCE_ORDER)
     early = F.expr("exported_at < timestamp_ntz'2024-03-01'")

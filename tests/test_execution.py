@@ -59,7 +59,7 @@ def count_steps(plan_text: str, *names: str) -> list[int]:
 
 
 def test_aligning_reads_each_table_once(plan):
-    assert count_steps(plan(steps.align_dataset), "Scan parquet", "Exchange") == [5, 2]
+    assert count_steps(plan(steps.align_dataset), "Scan parquet", "Exchange") == [5, 1]
 
 
 def test_both_key_checks_share_a_scan_and_a_shuffle(plan):
