@@ -70,7 +70,7 @@ def merge_staged(
     """
     # A fund's list of stocks stays together, as it is in the exports.
     series = ["grain", F.coalesce("fund_id", "stock_id"), aligned_date()]
-    thinning = thin_to_firsts(CELL_KEY, STAGED_PRIORITY)
+    thinning = thin_to_firsts(CELL_KEY, STAGED_PRIORITY, spread_by=["path"])
     blocks = Blocks.of(staged_observations(tables, rules), series, thinning=thinning)
     merged = consolidate([blocks.rows], STAGED_PRIORITY, within=[BLOCK])
     return merged if keep_blocks else merged.drop(BLOCK)

@@ -39,7 +39,7 @@ def fund_drawdowns(fund_obs: DataFrame) -> DataFrame:
     nav, date = F.col("num"), F.col("obs_date")
     trough = F.min_by(F.struct("obs_date", "peak"), F.struct(-F.col("drawdown"), "obs_date"))
     readings = (
-        staged.positive_readings(fund_obs, "fund_id", ["nav"])
+        staged.positive_readings(fund_obs, "fund_id", ["nav"], whole_series=True)
         .withColumn("peak", F.max(nav).over(fund))
         .withColumn("drawdown", 1 - nav / F.col("peak"))
         .withColumn("trough", F.when(F.max("drawdown").over(whole) > 0, trough.over(whole)))

@@ -118,7 +118,7 @@ class Market:
         in_time = Window.partitionBy("stock_id").orderBy("obs_date")
         growth = plausible_growth(F.col("num"), F.lag("num").over(in_time))
         prices = materialize(
-            staged.positive_readings(stock_obs, "stock_id", ["close"]).select(
+            staged.positive_readings(stock_obs, "stock_id", ["close"], whole_series=True).select(
                 "stock_id", "obs_date", F.coalesce(growth, F.lit(1.0)).alias("growth")
             )
         )

@@ -92,7 +92,7 @@ def approx_correlated_stocks(stock_obs: DataFrame, k: int = 5, recall: float = 0
 
     At least the share `recall` of the true peers is found; 1 gives exactly those.
     """
-    prices = staged.positive_readings(stock_obs, "stock_id", ["close"])
+    prices = staged.positive_readings(stock_obs, "stock_id", ["close"], whole_series=True)
     returns = prices.select(
         F.col("stock_id").alias("id"),
         F.unix_date("obs_date").alias("dimension"),

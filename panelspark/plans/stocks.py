@@ -47,7 +47,7 @@ def monthly_stock_returns(stock_obs: DataFrame) -> DataFrame:
 
 def rolling_volatility(stock_obs: DataFrame, days: int = 20) -> DataFrame:
     """Every price with its log return, and the mean and volatility of the last `days` prices."""
-    prices = staged.positive_readings(stock_obs, "stock_id", ["close"])
+    prices = staged.positive_readings(stock_obs, "stock_id", ["close"], whole_series=True)
     in_time = Window.partitionBy("stock_id").orderBy("obs_date")
     recent = in_time.rowsBetween(1 - days, 0)
     n_prices = F.row_number().over(in_time)

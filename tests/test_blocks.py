@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 from panelspark.grains import SOURCE_ORDER, STOCK_SERIES
 from panelspark.operators.blocks import BLOCK, Blocks
 from panelspark.operators.joins import BROADCAST_BYTES_SETTING, ROWS_PER_TASK_SETTING, Lookup
+from panelspark.operators.merge import merge_first_non_null
 from panelspark.operators.resample import align_dataset
 from panelspark.plans import aggregates, consolidation, maintenance, provenance, quality, vendors
+from panelspark.plans.funds import fund_drawdowns
 from panelspark.plans.identities import stitch_histories
-from panelspark.plans.market import Series
+from panelspark.plans.market import Market, Series
 from panelspark.plans.next_holdings import predict_next_holdings
 from panelspark.plans.stocks import rolling_volatility
 from panelspark.queries import steps
@@ -249,6 +251,39 @@ def test_prices_are_sorted_only_in_tasks_of_a_bounded_size(obs, capsys):
     assert not sorts_while_scanning(rolling_volatility(obs), capsys)
 
 
+def assert_runs_in_bounded_tasks(plan, rows: DataFrame, monkeypatch) -> None:
+    """A plan gives the same result if its tasks may sort only a tenth of the rows, and they do."""
+    expected = tuples(plan(rows))
+    monkeypatch.setattr("panelspark.operators.blocks.MOST_ROWS_PER_TASK", N_ROWS // 10)
+    with traffic(rows.sparkSession) as shuffled:
+        assert_same_rows(plan(rows), expected)
+    assert expected and 0 < shuffled.largest_task < 1.5 * N_ROWS / 10
+    assert shuffled.n_rows < 1.2 * N_ROWS
+
+
+def drawdowns_of_closes(stock_obs: DataFrame) -> DataFrame:
+    as_fund = {"fund_id": F.col("stock_id"), "indicator": F.lit("nav")}
+    return fund_drawdowns(stock_obs.withColumns(as_fund))
+
+
+def daily_moves(stock_obs: DataFrame) -> DataFrame:
+    return Market.of(stock_obs).moves
+
+
+@pytest.mark.parametrize("plan", [rolling_volatility, drawdowns_of_closes, daily_moves])
+def test_windows_over_series_run_in_the_tasks_of_the_merge(plan, with_yardstick, monkeypatch):
+    assert_runs_in_bounded_tasks(plan, with_yardstick, monkeypatch)
+
+
+def test_thinning_follows_a_computed_priority_and_its_ties(with_yardstick, monkeypatch):
+    def last_row_wins(rows: DataFrame) -> DataFrame:
+        nested = rows.withColumn("sheet", F.struct("sheet_no"))
+        priority = [-F.col("row_no"), "sheet.sheet_no"]
+        return merge_first_non_null(nested, STOCK_SERIES.keys, priority=priority, keep=["path"])
+
+    assert_runs_in_bounded_tasks(last_row_wins, with_yardstick, monkeypatch)
+
+
 def test_month_ends_of_a_batch_are_sorted_only_in_tasks_of_a_bounded_size(
     spark, obs, tmp_path, monkeypatch, capsys
 ):
