@@ -29,12 +29,15 @@ def build_sector_indices(
     weighted mean, and its `level` the product of its growth so far. A date without members is
     skipped, and no row depends on a later reading.
     """
-    readings = staged.positive_readings(stock_obs, "stock_id", ["close", "mkt_cap"])
-    in_time = Window.partitionBy("stock_id").orderBy(F.unix_date("obs_date"))
-    earlier_days = in_time.rangeBetween(Window.unboundedPreceding, -1)
+    indicators = ["close", "mkt_cap"]
+    readings = staged.positive_readings(stock_obs, "stock_id", indicators, whole_series=True)
+    # Only SQL can range over the dates themselves, by which the merge has already sorted its rows.
+    earlier_days = (
+        "partition by stock_id order by obs_date range between unbounded preceding and 1 preceding"
+    )
     previous, weight = (
-        F.last(F.when(F.col("indicator") == name, F.col("num")), True).over(earlier_days)
-        for name in ("close", "mkt_cap")
+        F.expr(f"last(if(indicator = '{name}', num, null), true) over ({earlier_days})")
+        for name in indicators
     )
     members = materialize(
         readings.withColumns({"growth": plausible_growth(F.col("num"), previous), "weight": weight})

@@ -303,6 +303,14 @@ def test_index_members_are_sorted_only_in_tasks_of_a_bounded_size(spark, obs, mo
     assert [sorts_while_scanning(df, capsys) for df in stored] == [False]
 
 
+def test_index_members_are_found_in_the_tasks_of_the_merge(spark, with_yardstick, monkeypatch):
+    def indices(rows: DataFrame) -> DataFrame:
+        weighted = rows.withColumn("indicator", F.expr("if(col_no % 7 = 0, 'mkt_cap', indicator)"))
+        return aggregates.build_sector_indices(weighted, frame(spark, "tagged_cells", []))
+
+    assert_runs_in_bounded_tasks(indices, with_yardstick, monkeypatch)
+
+
 def test_a_forecast_shuffles_no_row_for_each_pair_of_stocks(spark, tmp_path):
     holding_rows = spark.range(2000).selectExpr(
         "string(id div 10) as fund_id",
