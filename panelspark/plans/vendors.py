merge_second_vendor: read the measurements 4 times, not 13

Symptom: The job read its stored measurements in full 13 times.
Evidence: On 14.8 million input rows it read 173,813,812 rows. Each of the four grain tables scanned all 10.3 million measurements twice, three more scans only listed the vendor's indicators and dates, and the ratios took a scan for each side.
Fix: Store the measurements by grain, so each save reads only its own files. List the vendor's indicators and dates in one scan, and collect both sides of the ratios in another; match_indicators now takes the measurements and a lookup of the foreign indicators.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2250 -> 2072 s, shuffle 4.40 -> 4.29 GB, spill 0.00 -> 0.00 GB, read 11.85 -> 4.37 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 12448 -> 10304 s, shuffle 26.67 -> 26.04 GB, spill 0.87 -> 0.86 GB, read 71.65 -> 26.64 GB, longest task 15 -> 28 s, peak JVM execution memory of a task 973 -> 940 MB; with hot keys, at 1 GB of input CPU 2080 -> 1858 s, shuffle 4.55 -> 4.45 GB, spill 0.00 -> 0.00 GB, read 11.28 -> 4.39 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -10,7 +10,7 @@ from fractions import Fraction
 from functools import partial
 from math import log
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelspark.functions.cells import is_finite
@@ -23,7 +23,7 @@ from panelspark.operators.normalize import split_tagged_labels
 from panelspark.operators.ranking import value_distribution
 from panelspark.plans.consolidation import STAGED_PRIORITY
 from panelspark.session import run_together
-from panelspark.workspace import materialize, materialize_table, save_table
+from panelspark.workspace import materialize, materialize_parts, save_table
 
 VENDOR_TABLE = "vendor_cells"
 MEASURED_GRAINS = (STOCK_STATIC, STOCK_SERIES, FUND_STATIC, FUND_SERIES)
@@ -67,19 +67,18 @@ def merge_second_vendor(
     indicators that match it, the one of the smallest name first. Every cell names its
     `source_indicator` and `path`.
     """
-    measured = materialize_table(measurements(tables))
-    only_vendor = F.every(F.col("source_table") == VENDOR_TABLE).alias("is_foreign")
-    foreign = Lookup.of(measured.groupBy(*_INDICATOR).agg(only_vendor).where("is_foreign"))
-    matches = match_indicators(
-        join_lookup(measured, foreign, _INDICATOR, _PLACE, "left_semi"),
-        join_lookup(measured, foreign, _INDICATOR, _PLACE, "left_anti"),
-        rules,
-    )
+    # Entities of any other type share one part. They are reported on, but not saved.
+    saved_grain = F.when(F.col("grain").isin([it.name for it in MEASURED_GRAINS]), F.col("grain"))
+    measured = materialize_parts(measurements(tables).withColumn("part", saved_grain), "part")
+    headings = materialize(_foreign_headings(measured))
+    foreign = Lookup.of(headings.select(*_INDICATOR, "is_foreign").distinct())
+    matches = match_indicators(_on_dates_of(measured, headings), foreign, rules)
     report = foreign.table.select(*_INDICATOR).join(matches, _INDICATOR, "left")
     status = F.expr("nvl2(factor, 'matched', 'unmatched')")
     translations = save_table(report.withColumn("status", status), f"{output_folder}/translations")
 
-    merged = translate(measured, translations)
+    # With the part as its grain, each save reads only its own files.
+    merged = translate(measured.withColumn("grain", F.col("part")), translations, headings)
     saves = [
         partial(save_table, merged.where(F.col("grain") == it.name), f"{output_folder}/{it.name}")
         for it in MEASURED_GRAINS
@@ -101,15 +100,18 @@ def measurements(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def match_indicators(
-    foreign: DataFrame, known: DataFrame, rules: MatchRules = DEFAULT_MATCH_RULES
+    measured: DataFrame, foreign: Lookup, rules: MatchRules = DEFAULT_MATCH_RULES
 ) -> DataFrame:
     """Each foreign indicator's match with the most ratios: `known_indicator` and `factor`.
 
     The factor is the exact median of known ÷ foreign, the lower of two middle ones, over the places
     where both are measured and not zero. Of its `n_ratios`, `n_agreeing` lie close to it. Ties
     between matches go to the smallest name.
+
+    `foreign` has a row with `is_foreign` for each foreign indicator of a grain. All other
+    indicators of `measured` are known.
     """
-    ratios = _ratios(foreign, known)
+    ratios = _ratios(measured, foreign)
     hopeful = join_lookup(ratios, _concentrated(ratios, rules), _PAIR, ["ratio"], "left_semi")
     counted = materialize(value_distribution(materialize(hopeful), _PAIR, "ratio"))
     medians = counted.where("(n_total + 1) div 2 between n_before + 1 and n_before + n")
@@ -125,13 +127,18 @@ def match_indicators(
     return first_by(matches, _INDICATOR, [-F.col("n_ratios"), "known_indicator"])
 
 
-def translate(measured: DataFrame, translations: DataFrame) -> DataFrame:
+def translate(
+    measured: DataFrame, translations: DataFrame, headings: DataFrame | None = None
+) -> DataFrame:
     """Rename and convert the matched indicators, and let them fill what their match lacks.
 
     `translations` may be a saved report that someone has reviewed and corrected. `measured` has one
     row per cell, so only the indicators and dates that get a converted value are merged again.
+    Finding those takes a scan of `measured`, unless `headings` lists every `grain`, `indicator` and
+    `obs_date` at which a matched indicator is measured.
     """
-    matched = translations.where("factor is not null").select(*_PAIR, "factor")
+    matched = Lookup.of(translations.where("factor is not null").select(*_PAIR, "factor"))
+    new_heading = "struct(grain, coalesce(known_indicator, indicator), obs_date) as heading"
     renamed = join_lookup(measured, matched, _INDICATOR, _PLACE, "left").selectExpr(
         "grain",
         *_PLACE,
@@ -140,9 +147,11 @@ def translate(measured: DataFrame, translations: DataFrame) -> DataFrame:
         "indicator as source_indicator",
         "path",
         "factor is not null as is_converted",
-        "struct(grain, coalesce(known_indicator, indicator), obs_date) as heading",
+        new_heading,
     )
-    filled = Lookup.of(renamed.where("is_converted").select("heading").distinct())
+    headings = measured if headings is None else headings
+    converted = join_lookup(headings, matched, _INDICATOR, ["obs_date"])
+    filled = Lookup.of(converted.selectExpr(new_heading).distinct())
     contested, settled = (
         join_lookup(renamed, filled, ["heading"], _PLACE, how) for how in ("left_semi", "left_anti")
     )
@@ -171,22 +180,35 @@ def _numbers(table: DataFrame) -> DataFrame:
     )
 
 
-def _ratios(foreign: DataFrame, known: DataFrame) -> DataFrame:
+def _foreign_headings(measured: DataFrame) -> DataFrame:
+    """The indicators that only the vendor has measured, with a row for each of their dates."""
+    from_vendor = F.col("source_table") == VENDOR_TABLE
+    vendor_date = F.when(from_vendor, F.col("obs_date")).alias("obs_date")
+    seen = measured.select(*_INDICATOR, vendor_date, from_vendor.alias("from_vendor")).distinct()
+    only_vendor = F.every("from_vendor").over(Window.partitionBy(*_INDICATOR))
+    return seen.select(*_INDICATOR, "obs_date", only_vendor.alias("is_foreign")).where("is_foreign")
+
+
+def _on_dates_of(measured: DataFrame, headings: DataFrame) -> DataFrame:
+    # As part of a struct, the null date of a static grain is a join key like any other.
+    day = F.struct("grain", "obs_date").alias("day")
+    days = headings.select(day).distinct()
+    return join_lookup(measured.select("*", day), days, ["day"], ["entity_id"], "left_semi")
+
+
+def _ratios(measured: DataFrame, foreign: Lookup) -> DataFrame:
     """Every known ÷ foreign of a place, expanded from one stored row for each place.
 
     A place has one measurement per indicator, so its lists are no longer than a wide table's row.
     """
-    # As part of a struct, the null date of a static grain is a join key like any other.
-    columns = ["struct(grain, obs_date) as day", "entity_id"]
-    theirs = foreign.where("num != 0").selectExpr(*columns, "struct(indicator, num) as theirs")
-    ours = known.where("num != 0").selectExpr(*columns, "struct(indicator, num) as ours")
-    ours = join_lookup(ours, theirs.select("day").distinct(), ["day"], ["entity_id"], "left_semi")
+    value, is_foreign = F.struct("indicator", "num"), F.col("is_foreign").eqNullSafe(True)
+    sides = {"ours": F.when(~is_foreign, value), "theirs": F.when(is_foreign, value)}
     places = materialize(
-        union_sheets([ours, theirs])
-        .groupBy("entity_id", "day")
-        .agg(*[F.collect_list(side).alias(side) for side in ("ours", "theirs")])
+        join_lookup(measured.where("num != 0"), foreign, _INDICATOR, _PLACE, "left")
+        .groupBy(*_PLACE, "grain")
+        .agg(*[F.collect_list(values).alias(side) for side, values in sides.items()])
         .where("size(ours) > 0 and size(theirs) > 0")
-        .select("day.grain", "ours", "theirs")
+        .select("grain", "ours", "theirs")
     )
     paired = places.withColumn("ours", F.explode("ours")).withColumn("theirs", F.explode("theirs"))
     return paired.selectExpr(

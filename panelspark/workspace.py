@@ -8,9 +8,12 @@ from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from panelspark.session import setting
 from panelspark.sources.paths import locate
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# A task that meets more parts of a table than this sorts its remaining rows by part.
+MOST_OPEN_FILES = 16
 
 _stage_folder: ContextVar[str | None] = ContextVar("stage_folder", default=None)
 
@@ -84,6 +87,15 @@ def materialize_table(df: DataFrame, *partition_by: str) -> DataFrame:
     return save_table(df, stage_path(df.sparkSession), *partition_by)
 
 
+def materialize_parts(df: DataFrame, *partition_by: str) -> DataFrame:
+    """Like `materialize_table`, in a few parts that can be read without each other.
+
+    A task keeps a file open for each part, where Spark would first sort all its rows by part.
+    """
+    with setting(df.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", str(MOST_OPEN_FILES)):
+        return materialize_table(df, *partition_by)
+
+
 def materialize_with(
     df: DataFrame, *totals: Column, store: Callable[[DataFrame], DataFrame] = materialize
 ) -> tuple[DataFrame, list]:

@@ -1,4 +1,4 @@
-"""What the jobs of a block of code shuffle."""
+"""What the jobs of a block of code scan and shuffle."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -10,11 +10,15 @@ from pyspark.sql import SparkSession
 
 @dataclass
 class Traffic:
-    """The rows and bytes written to shuffles, and the most rows that one task read from them."""
+    """The rows and bytes written to shuffles, and the most rows that one task read from them.
+
+    `n_scanned` are the rows read from tables.
+    """
 
     n_rows: int = 0
     n_bytes: int = 0
     largest_task: int = 0
+    n_scanned: int = 0
 
 
 @contextmanager
@@ -34,6 +38,7 @@ def traffic(spark: SparkSession) -> Iterator[Traffic]:
             stage = jvm_context.statusStore().lastStageAttempt(stage_id)
             total.n_rows += stage.shuffleWriteRecords()
             total.n_bytes += stage.shuffleWriteBytes()
+            total.n_scanned += stage.inputRecords()
             if stage.shuffleReadRecords() > total.largest_task:
                 top = context._gateway.new_array(context._jvm.double, 1)
                 top[0] = 1.0

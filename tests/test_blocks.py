@@ -22,6 +22,7 @@ from panelspark.sources.upserts import UpsertTable
 from panelspark.streaming.jobs import stream_table
 from panelspark.streaming.observations import month_end_values
 from panelspark.workspace import materialize_table
+from tests.support.by_hand import tagged
 from tests.support.compare import assert_same_rows, tuples
 from tests.support.tables import frame
 from tests.support.traffic import traffic
@@ -130,6 +131,15 @@ def test_only_the_dates_of_a_second_vendor_are_shuffled_again(spark, obs, few_br
     assert merged.cells.count() == 1400 * 28 and shuffled.n_rows < 1.3 * N_ROWS
 
 
+def test_a_second_vendor_takes_four_scans_of_the_measurements(spark, obs, tmp_path):
+    offered = [tagged("stock", f"S{n}", "cents [d]2024-01-01", 1000) for n in range(1380, 1410)]
+    tables = {"stock_obs": obs, "vendor_cells": frame(spark, "vendor_cells", offered)}
+    with traffic(spark) as read:
+        merged = vendors.merge_second_vendor(tables, str(tmp_path))
+    assert merged.cells.where("indicator = 'close'").count() == 1400 * 28 + 10
+    assert read.n_scanned < 2 * N_ROWS + 4.1 * 1400 * 28
+
+
 def test_portfolios_add_up_their_days_without_shuffling_them(spark, few_broadcasts):
     pages = spark.range(80).selectExpr(
         "string(id div 4) as stock_id",

@@ -83,6 +83,52 @@ def test_converted_values_only_fill_holes(spark, two_vendors):
     assert saved("fund_series", "F") == []
 
 
+def test_odd_and_repeated_rows_of_a_second_vendor(spark, tmp_path):
+    stocks = [f"S{n}" for n in range(20)]
+    stock_obs = [price(stock, Q1, 2.0) for stock in [*stocks, None]]
+    stock_obs += [price("S0", None, 2.0), price("S0", Q1, 2.0, None), price("hole", Q1, None)]
+    stock_obs += [price("S0", Q1, 1.0, "overruled", path="z"), price("S0", day(1, 4), 1.0, "both")]
+    offered = [("stock", stock, f"cents [d]{Q1}", 200) for stock in [*stocks, "hole", None]]
+    offered += [("stock", "S0", f"{name} [d]{Q1}", 7) for name in ("overruled", "both")]
+    offered += [("stock", "S0", f"cents [d]{day(1, 4)}", 0), ("stock", "S0", None, 1)]
+    offered += [("fund", "", "", 3), ("fund", "F", "blank", None)]
+    offered += [(kind, "X", "size", 1) for kind in (None, "债/=" * 99)]
+    vendor_cells = [tagged(*row, path="v", row_no=n) for n, row in enumerate(offered)]
+    rows = {"stock_obs": stock_obs, "vendor_cells": vendor_cells}
+    tables = {name: frame(spark, name, it * 2) for name, it in rows.items()}
+
+    merged = vendors.merge_second_vendor(tables, str(tmp_path))
+    assert_same_rows(
+        merged.translations.select("grain", "indicator", "factor"),
+        [
+            ("stock_series", "cents", 0.01),
+            ("stock_series", "overruled", None),
+            ("fund_static", "", None),
+            (None, "size", None),
+            ("债/=" * 99 + "_static", "size", None),
+        ],
+    )
+    cells = [
+        *[("stock_series", stock, Q1, "close", 2.0, "close", "a.xlsx") for stock in stocks],
+        ("stock_series", "hole", Q1, "close", 2.0, "cents", "v"),
+        ("stock_series", "S0", day(1, 4), "close", 0.0, "cents", "v"),
+        ("stock_series", "S0", Q1, "overruled", 7.0, "overruled", "v"),
+        ("stock_series", "S0", Q1, "both", 7.0, "both", "v"),
+        ("stock_series", "S0", day(1, 4), "both", 1.0, "both", "a.xlsx"),
+        ("fund_static", "", None, "", 3.0, "", "v"),
+    ]
+    assert_same_rows(merged.cells, cells)
+    again = vendors.translate(vendors.measurements(tables), merged.translations)
+    assert_same_rows(again.where("entity_id != 'X'"), cells)
+
+
+def test_empty_tables_of_two_vendors_are_saved_empty(spark, tmp_path):
+    tables = {name: frame(spark, name, []) for name in ("stock_obs", "vendor_cells")}
+    merged = vendors.merge_second_vendor(tables, str(tmp_path))
+    assert tuples(merged.cells) == tuples(merged.translations) == []
+    assert spark.read.parquet(str(tmp_path / "fund_static")).columns == merged.cells.columns
+
+
 def renamed(grid: list[list], **names: str) -> list[list]:
     return [[names.get(value, value) for value in row] for row in grid]
 
