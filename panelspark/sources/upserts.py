@@ -3,22 +3,23 @@
 Each upsert is saved as a segment of its own, and reading keeps the best row per key. Whenever
 several segments of one size class have gathered, they are folded into one, so a table of n upserts
 has about log n segments. Applying the same rows twice changes nothing, which makes a retried batch
-harmless.
+harmless. The journal keeps each segment's size, so that reads and folds need no scan to count rows.
 """
 
 import posixpath
 from collections.abc import Sequence
+from functools import partial
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from panelspark.operators.blocks import BLOCK, Blocks
+from panelspark.operators.blocks import BLOCK, Blocks, size_bounds
 from panelspark.operators.merge import first_by
 from panelspark.sources.journal import Journal
 from panelspark.sources.paths import list_folders
-from panelspark.workspace import unique_name
+from panelspark.workspace import materialize_with, save_table, unique_name
 
 SEGMENTS_PER_FOLD = 6
 
@@ -74,9 +75,9 @@ class UpsertTable:
             F.lit(version).cast("long").alias("_version"),
             F.lit(deleted).alias("_deleted"),
         )
-        segments = [*state["segments"], self._write(stamped, level=0)]
+        segments = [*state["segments"], self._write(state, stamped, level=0)]
         while (due := _due_for_folding(segments)) is not None:
-            folded = self._write(self._resolve(state, due), level=due[0]["level"] + 1)
+            folded = self._write(state, self._resolve(state, due), level=due[0]["level"] + 1)
             segments = [*segments[: -len(due)], folded]
         self._journal.append({**state, "version": version, "segments": segments})
 
@@ -92,10 +93,11 @@ class UpsertTable:
             raise FileNotFoundError(f"no table in {self.folder}")
         return state
 
-    def _write(self, rows: DataFrame, level: int) -> dict:
+    def _write(self, state: dict, rows: DataFrame, level: int) -> dict:
         name = unique_name("segment")
-        rows.write.parquet(f"{self.folder}/{name}")
-        return {"name": name, "level": level}
+        save = partial(save_table, folder=f"{self.folder}/{name}")
+        _, (n_rows, largest) = materialize_with(rows, *size_bounds(rows, state["keys"]), store=save)
+        return {"name": name, "level": level, "n_rows": n_rows, "most_in_block": largest}
 
     def _resolve(self, state: dict, segments: Sequence[dict]) -> DataFrame:
         schema = _schema(state).add("_version", "long").add("_deleted", "boolean")
@@ -105,7 +107,7 @@ class UpsertTable:
             return rows
         terms = [*state["priority"], "-_version"]
         order = [term if term in schema.names else F.expr(term) for term in terms]
-        blocks = Blocks.of(rows, state["keys"])
+        blocks = Blocks.of(rows, state["keys"], bounds=_bounds(segments))
         return first_by(blocks.rows, [BLOCK, *state["keys"]], order).drop(BLOCK)
 
 
@@ -113,6 +115,13 @@ def _schema(state: dict) -> StructType:
     return StructType.fromJson(state["schema"])
 
 
+def _bounds(segments: Sequence[dict]) -> list[int]:
+    """The `size_bounds` of the segments together; none if one was saved without its size."""
+    if not all("n_rows" in segment for segment in segments):
+        return []
+    return [sum(segment[size] for segment in segments) for size in ("n_rows", "most_in_block")]
+
+
 def _due_for_folding(segments: Sequence[dict]) -> Sequence[dict] | None:
     """The newest segments, if there are enough of them on one level."""
     newest = segments[-SEGMENTS_PER_FOLD:]

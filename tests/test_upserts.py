@@ -7,9 +7,11 @@ from panelspark.grains import STOCK_SERIES
 from panelspark.operators.merge import merge_first_non_null
 from panelspark.plans import maintenance
 from panelspark.sources import upserts
+from panelspark.sources.journal import Journal
 from panelspark.sources.tables import read_table
 from panelspark.sources.upserts import UpsertTable
 from tests.support.compare import assert_same_rows, tuples
+from tests.support.traffic import traffic
 
 
 def rows(spark, *values: str):
@@ -44,6 +46,42 @@ def test_priority_outranks_arrival_also_after_folding(spark, tmp_path, monkeypat
     assert spent == {folder.name for folder in tmp_path.glob("segment-*")} - live != set()
 
 
+def test_reading_and_folding_scan_each_segment_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(upserts, "SEGMENTS_PER_FOLD", 4)
+    table = create(spark, tmp_path)
+    table.upsert(rows(spark, "('a', 1)", "('', NULL)", "(NULL, 1)"))
+    table.upsert(rows(spark, "('b', 1)").where("false"))
+    table.upsert(rows(spark, "('a', 2)", "(NULL, 2)"))
+    with traffic(spark) as reading:
+        found = {tuple(row) for row in table.read().collect()}
+    with traffic(spark) as folding:
+        table.upsert(rows(spark, "('a', 2)", "(NULL, 2)"))
+    assert (reading.n_scanned, folding.n_scanned) == (5, 7)
+    assert found == {("a", 2), ("", None), (None, 2)}
+    assert_same_rows(table.read(), list(found))
+
+
+def test_segments_saved_without_their_size_are_still_read(spark, tmp_path):
+    table = create(spark, tmp_path)
+    table.upsert(rows(spark, "('a', 1)", "('b', 1)"))
+    journal = Journal(spark, f"{tmp_path}/_versions")
+    state = journal.latest()
+    bare = [{"name": it["name"], "level": it["level"]} for it in state["segments"]]
+    journal.append({**state, "segments": bare})
+    table.upsert(rows(spark, "('a', 2)"))
+    assert_same_rows(table.read(), [("a", 2), ("b", 1)])
+
+
+def test_a_key_with_very_many_indicators_is_not_read_by_one_task(spark, tmp_path, as_if_large):
+    cells = spark.range(1000).selectExpr("'a' as key", "string(id) as indicator", "id as value")
+    table = UpsertTable.create(spark, str(tmp_path), cells.schema, ["key", "indicator"])
+    table.upsert(cells)
+    table.upsert(cells)
+    with traffic(spark) as reading:
+        assert len(table.read().collect()) == 1000
+    assert reading.largest_task < 1000
+
+
 def test_a_folder_without_a_table_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         UpsertTable(spark, str(tmp_path)).read()
