@@ -34,7 +34,7 @@ from panelspark.operators.resample import aligned_date
 from panelspark.plans.build import Build
 from panelspark.plans.staged import holding_cells, usable_rows
 from panelspark.sources.snapshots import write_snapshot
-from panelspark.workspace import materialize_table, save_table
+from panelspark.workspace import materialize_parts, save_table
 
 # One file can feed two staged tables; the table's name then decides before the position does.
 STAGED_PRIORITY = ("path", "source_table", "sheet_no", "row_no", "col_no")
@@ -80,7 +80,7 @@ def consolidate_dataset(
     tables: Mapping[str, DataFrame], output_folder: str, rules: ExportRules = DEFAULT_RULES
 ) -> Build:
     """Merge the staged tables into a snapshot, with the cells that do not convert in quarantine."""
-    cells = materialize_table(merge_staged(tables, rules), "grain")
+    cells = materialize_parts(merge_staged(tables, rules), "grain")
     problems = conversion_problems(tables, rules)
     reports = {} if problems is None else {"quarantine": problems}
     return Build(write_snapshot(cells, output_folder, reports=reports), cells)

@@ -1,5 +1,6 @@
 """What the jobs of a block of code scan and shuffle."""
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -45,3 +46,11 @@ def traffic(spark: SparkSession) -> Iterator[Traffic]:
                 tasks = jvm_context.statusStore().taskSummary(stage_id, stage.attemptId(), top)
                 most = tasks.get().shuffleReadMetrics().readRecords().head()
                 total.largest_task = max(total.largest_task, int(most))
+
+
+def write_plan(spark: SparkSession, folder_name: str) -> str:
+    """The physical plan of the latest job that saved a table in a folder of this name."""
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    runs = spark._jsparkSession.sharedState().statusStore().executionsList()
+    plans = (runs.apply(i).physicalPlanDescription() for i in reversed(range(runs.size())))
+    return next(plan for plan in plans if re.search(rf"Arguments: \S+/{folder_name},", plan))
